@@ -4,6 +4,7 @@
 * ``operators``: skew-safe relational building blocks that know nothing of deliveries.
 * ``sources``: declared schemas, readers, writers, stored tables and message feeds.
 * ``plans``: the batch analyses, each from DataFrames to a DataFrame.
+* ``models``: arrival-time, late-risk and impact models.
 * ``jobs``: batch jobs that read, run plans and write, and the resumable run of them all.
 * ``streaming``: the live services.
 * ``queries``: every analysis, job and service as a function of ``(spark, data_dir)``.

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import functools
 import math
+import operator
 from collections.abc import Iterable, Mapping
 from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -16,6 +18,31 @@ def column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def total(terms: Iterable[Column]) -> Column:
+    return functools.reduce(operator.add, terms)
+
+
+def all_of(conditions: Iterable[Column]) -> Column:
+    return functools.reduce(operator.and_, conditions)
+
+
+def any_of(conditions: Iterable[Column]) -> Column:
+    return functools.reduce(operator.or_, conditions)
+
+
+def all_present(*names: str) -> Column:
+    return all_of(F.col(name).isNotNull() for name in names)
+
+
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    return [value.alias(name) for name, value in columns.items()]
+
+
+def with_costly(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """``withColumn`` for a costly value. Spark copies a plain column's expression into each filter that uses it."""
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
 def finite(number: ColumnOrName) -> Column:
     """The number, or null for NaN and the infinities."""
     number = column(number)
@@ -28,6 +55,12 @@ def positive(number: ColumnOrName) -> Column:
     return F.when(number > 0, number)
 
 
+def clipped(number: ColumnOrName, least: float, greatest: float) -> Column:
+    """The number held within the bounds; null stays null."""
+    number = column(number)
+    return F.when(number < least, float(least)).when(number > greatest, float(greatest)).otherwise(number)
+
+
 def or_default(value: ColumnOrName, default: object) -> Column:
     return F.coalesce(value, F.lit(default))
 
@@ -70,11 +103,17 @@ def rounded_weighted_sum(weights: Mapping[str, Decimal], digits: int) -> Column:
 
     Values too large for a decimal have no fraction left to round and are summed as doubles.
     """
-    exact = sum(F.col(name).try_cast("decimal(30,18)") * F.lit(weight) for name, weight in weights.items())
-    binary = sum(F.col(name) * float(weight) for name, weight in weights.items())
+    exact = total(F.col(name).try_cast("decimal(30,18)") * F.lit(weight) for name, weight in weights.items())
+    binary = total(F.col(name) * float(weight) for name, weight in weights.items())
     return F.coalesce(F.round(exact, digits).cast("double"), F.round(binary, digits))
 
 
+def fingerprint(names: Iterable[str]) -> list[Column]:
+    """128 bits that stand in for the columns' values, so that comparing wide rows shuffles narrow ones."""
+    values = [part for name in names for part in (F.col(name).isNull(), F.col(name))]
+    return [F.xxhash64(F.lit(seed), *values).alias(f"_fingerprint_{seed}") for seed in (1, 2)]
+
+
 def stable_fraction(seed: int, *values: ColumnOrName) -> Column:
     """A pseudo-random number in [0, 1) fixed by the values alone, not by partitioning or row order."""
     steps = 1 << 30

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import functools
-import operator
 from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stormlane.functions.columns import ColumnOrName, band, column, first_match, flag, or_default
+from stormlane.functions.columns import ColumnOrName, all_of, band, column, first_match, flag, or_default
 
 # Labels of the weather station's condition codes 1 to 27.
 CONDITION_LABELS = (
@@ -128,6 +126,4 @@ SEGMENT_POLICIES: dict[str, dict[str, tuple[Callable[[], Column], ...]]] = {
 def segment(policy: str) -> Column:
     """The row's label under one of ``SEGMENT_POLICIES``; never null."""
     *cases, (rest, _) = SEGMENT_POLICIES[policy].items()
-    return first_match(
-        ((functools.reduce(operator.and_, (test() for test in tests)), label) for label, tests in cases), rest
-    )
+    return first_match(((all_of(test() for test in tests), label) for label, tests in cases), rest)

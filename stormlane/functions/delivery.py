@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import functools
-import operator
 from decimal import Decimal
 
 from pyspark.sql import Column
@@ -11,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stormlane.functions.columns import (
     ColumnOrName,
+    any_of,
     column,
     flag,
     rounded_product,
@@ -64,7 +63,7 @@ def has_plausible_duration() -> Column:
 
 
 def is_peak(local_hour: ColumnOrName) -> Column:
-    return functools.reduce(operator.or_, (column(local_hour).between(*hours) for hours in PEAK_HOURS))
+    return any_of(column(local_hour).between(*hours) for hours in PEAK_HOURS)
 
 
 def shipping_km() -> Column:

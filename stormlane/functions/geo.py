@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stormlane.functions.columns import ColumnOrName, column, or_default
+from stormlane.functions.columns import ColumnOrName, column, total
 
 EARTH_RADIUS_M = 6_371_000.0
-METRES_PER_DEGREE = math.radians(EARTH_RADIUS_M)
 
 # Metres per degree on the flat city map used for distances to a line.
 PLANE_M_PER_LAT = 111_200.0
@@ -52,21 +52,15 @@ class Area:
         lat, lng = place.columns()
         return lat.between(self.south, self.north) & lng.between(self.west, self.east)
 
-    def span_degrees(self, metres: float) -> tuple[float, float]:
-        """Degrees of latitude and longitude that cover the distance from anywhere in the area."""
-        lat_span = 1.001 * metres / METRES_PER_DEGREE
-        widest = min(89.0, max(abs(self.south), abs(self.north)) + lat_span)
-        return lat_span, lat_span / math.cos(math.radians(widest))
-
-    def padded(self, metres: float) -> Area:
-        lat_span, lng_span = self.span_degrees(metres)
-        return Area(self.south - lat_span, self.north + lat_span, self.west - lng_span, self.east + lng_span)
-
 
 # The served city.
 CITY = Area(south=10.4, north=11.2, west=106.3, east=107.1)
 
 
+def both_ends_in(area: Area) -> Column:
+    return area.contains(SENDER) & area.contains(RECEIVER)
+
+
 def great_circle_m(a: Place, b: Place) -> Column:
     """Haversine distance: symmetric, and exactly 0 between equal places."""
     (lat_a, lng_a), (lat_b, lng_b) = a.columns(), b.columns()
@@ -75,45 +69,55 @@ def great_circle_m(a: Place, b: Place) -> Column:
     return 2 * EARTH_RADIUS_M * F.asin(F.sqrt(across + along))
 
 
-def distance_to_line_m(point: Place, start: Place, end: Place) -> Column:
-    """Distance on the flat city map to the straight segment from ``start`` to ``end``."""
-    (line_x, line_y), (x, y) = _plane_offset(start, end), _plane_offset(start, point)
-    along = or_default(F.try_divide(x * line_x + y * line_y, F.pow(line_x, 2) + F.pow(line_y, 2)), 0.0)
-    share = F.least(F.greatest(along, F.lit(0.0)), F.lit(1.0))
-    return F.sqrt(F.pow(x - share * line_x, 2) + F.pow(y - share * line_y, 2))
+def in_space(place: Place) -> list[Column]:
+    """The place as x, y and z metres from the earth's centre, where nearness needs no trigonometry."""
+    lat, lng = (F.radians(coordinate) for coordinate in place.columns())
+    return [EARTH_RADIUS_M * axis for axis in (F.cos(lat) * F.cos(lng), F.cos(lat) * F.sin(lng), F.sin(lat))]
 
 
-def _plane_offset(origin: Place, place: Place) -> tuple[Column, Column]:
-    (origin_lat, origin_lng), (lat, lng) = origin.columns(), place.columns()
-    return (lng - origin_lng) * PLANE_M_PER_LNG, (lat - origin_lat) * PLANE_M_PER_LAT
+def chord_of(great_circle: float) -> float:
+    """The straight distance through the earth between two places that far apart on its surface."""
+    return 2 * EARTH_RADIUS_M * math.sin(min(great_circle / (2 * EARTH_RADIUS_M), math.pi / 2))
 
 
-def map_cell(place: Place, cells_per_degree: int, prefix: str = "") -> list[Column]:
-    """The ``lat_cell`` and ``lng_cell`` of a place on a square grid."""
-    return [
-        F.floor(coordinate * cells_per_degree).cast("int").alias(f"{prefix}{axis}_cell")
-        for axis, coordinate in zip(Place._fields, place.columns())
-    ]
+def arc_of(chord: ColumnOrName) -> Column:
+    return 2 * EARTH_RADIUS_M * F.asin(column(chord) / (2 * EARTH_RADIUS_M))
 
 
-@dataclass(frozen=True)
-class SearchGrid:
-    """Cells as wide as a search radius, which turn "within the radius" into an equi-join.
+def on_plane(place: Place) -> list[Column]:
+    """The place as x and y metres on the flat city map."""
+    lat, lng = place.columns()
+    return [lng * PLANE_M_PER_LNG, lat * PLANE_M_PER_LAT]
 
-    Two places within the radius of each other lie in the same cell or in adjacent ones.
-    """
 
-    radius_m: float
-    area: Area = CITY
+def straight_distance(a: Sequence[ColumnOrName], b: Sequence[ColumnOrName]) -> Column:
+    return F.sqrt(total(F.pow(column(p) - column(q), 2) for p, q in zip(a, b, strict=True)))
 
-    _ROW = 1 << 32
 
-    def cell(self, place: Place) -> Column:
-        lat, lng = place.columns()
-        lat_step, lng_step = self.area.span_degrees(max(self.radius_m, 1.0))
-        return F.floor(lat / lat_step) * self._ROW + F.floor(lng / lng_step)
+def distance_to_segment(point: Sequence[str], start: Sequence[str], end: Sequence[str]) -> Column:
+    """Distance from a point to the straight segment between two others, which may be equal."""
+    line = [F.col(to) - F.col(origin) for origin, to in zip(start, end)]
+    offset = [F.col(to) - F.col(origin) for origin, to in zip(start, point)]
+    along = F.try_divide(total(a * b for a, b in zip(offset, line)), total(F.pow(a, 2) for a in line))
+    share = F.least(F.greatest(along, F.lit(0.0)), F.lit(1.0))
+    return straight_distance(offset, [share * step for step in line])
+
+
+def z_order(*axes: Column, bits: int = 16) -> Column:
+    """A sort key under which near points are mostly near each other: the axes' lowest bits, interleaved."""
+    whole = [F.floor(axis) for axis in axes]
+
+    def spread(code: Column, bit: Column) -> Column:
+        for axis in whole:
+            code = code * 2 + F.getbit(axis, bit)
+        return code
+
+    return F.aggregate(F.sequence(F.lit(bits - 1), F.lit(0)), F.lit(0).cast("long"), spread)
+
 
-    def cells_around(self, place: Place) -> Column:
-        """The array of the place's cell and its eight neighbours."""
-        steps = [row * self._ROW + step for row in (-1, 0, 1) for step in (-1, 0, 1)]
-        return F.zip_with(F.array_repeat(self.cell(place), len(steps)), F.lit(steps), lambda cell, step: cell + step)
+def map_cell(place: Place, cells_per_degree: int, prefix: str = "") -> list[Column]:
+    """The ``lat_cell`` and ``lng_cell`` of a place on a square grid."""
+    return [
+        F.floor(coordinate * cells_per_degree).cast("int").alias(f"{prefix}{axis}_cell")
+        for axis, coordinate in zip(Place._fields, place.columns())
+    ]

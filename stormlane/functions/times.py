@@ -15,7 +15,9 @@ from stormlane.functions.columns import ColumnOrName, column
 
 # The city's clock is UTC+7 all year.
 LOCAL_OFFSET = timedelta(hours=7)
+MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
+DAY = timedelta(days=1)
 MICROS_PER_MINUTE = 60_000_000
 MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
 

@@ -1,20 +1,17 @@
-"""Joins that broadcast a side only after measuring it, and split hot keys when they cannot."""
+"""Joins that broadcast a side only after measuring it, and split off hot keys when they cannot."""
 
 from __future__ import annotations
 
-import functools
-import operator
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stormlane.functions.columns import all_of
 from stormlane.scratch import Stored, store
 
 # With this many of the most frequent keys taken out, no other key holds over a thousandth of the rows.
 HOT_KEY_COUNT = 1000
-# Row pairs of one key above which that key is sliced across tasks.
-PAIRS_PER_SLICE = 5_000_000
 
 
 def lookup(facts: DataFrame, table: DataFrame | Stored, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -26,8 +23,8 @@ def lookup(facts: DataFrame, table: DataFrame | Stored, keys: Sequence[str], how
     """
     keys = list(keys)
     table = table if isinstance(table, Stored) else store(table, "lookup")
-    if table.fits_broadcast:
-        return facts.join(F.broadcast(table.rows), keys, how)
+    if table.fits_broadcast or facts.isStreaming:
+        return facts.join(broadcast_if_small(table), keys, how)
 
     by_frequency = facts.groupBy(*keys).agg(F.count("*").alias("_rows")).orderBy(F.desc("_rows"))
     hot_keys = store(by_frequency.limit(HOT_KEY_COUNT).select(*_prefixed(keys)), "hot-keys").rows
@@ -35,33 +32,13 @@ def lookup(facts: DataFrame, table: DataFrame | Stored, keys: Sequence[str], how
     def by_heat(rows: DataFrame, side: str) -> DataFrame:
         return rows.join(F.broadcast(hot_keys), _same_keys(keys), side)
 
-    hot = by_heat(facts, "semi").join(F.broadcast(by_heat(table.rows, "semi")), keys, how)
+    hot_rows = store(by_heat(table.rows, "semi"), "hot-rows")
+    hot = by_heat(facts, "semi").join(broadcast_if_small(hot_rows), keys, how)
     return hot.unionByName(by_heat(facts, "anti").join(table.rows, keys, how))
 
 
-def sliced_join(left: DataFrame, right: DataFrame | Stored, keys: Sequence[str]) -> DataFrame:
-    """Inner many-to-many join in which a key with many rows on both sides is shared among tasks.
-
-    A small right side is broadcast. Otherwise the left rows of a heavy key are dealt into slices by their
-    hash, and its right rows are repeated for each slice. Equal left rows share a slice, so aggregate first.
-    """
-    keys = list(keys)
-    right = right if isinstance(right, Stored) else store(right, "join-side")
-    if right.fits_broadcast:
-        return left.join(F.broadcast(right.rows), keys)
-
-    def sizes(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy(*keys).agg(F.count("*").cast("double").alias(name))
-
-    slices = F.least(F.ceil(F.col("_left") * F.col("_right") / PAIRS_PER_SLICE), F.ceil("_left"))
-    both = sizes(left, "_left").join(sizes(right.rows, "_right"), keys)
-    heavy = store(both.select(*keys, slices.alias("_slices")).where(F.col("_slices") > 1), "heavy-keys")
-    slice_count = F.coalesce("_slices", F.lit(1))
-    dealt = lookup(left, heavy, keys).withColumn("_slice", F.pmod(F.xxhash64(*left.columns), slice_count))
-    repeated = lookup(right.rows, heavy, keys).withColumn("_slice", F.explode(F.sequence(F.lit(0), slice_count - 1)))
-    # A fixed partition count keeps Spark from merging partitions that are small before the join but not after.
-    spread = dealt.drop("_slices").repartition(shuffle_partitions(left), *keys, "_slice")
-    return spread.join(repeated.drop("_slices"), [*keys, "_slice"]).drop("_slice")
+def broadcast_if_small(table: Stored) -> DataFrame:
+    return F.broadcast(table.rows) if table.fits_broadcast else table.rows
 
 
 def join_null_safe(rows: DataFrame, small: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -70,13 +47,9 @@ def join_null_safe(rows: DataFrame, small: DataFrame, keys: Sequence[str]) -> Da
     return rows.join(F.broadcast(renamed), _same_keys(keys), "left").drop(*(f"_key_{key}" for key in keys))
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _prefixed(keys: Sequence[str]) -> list[Column]:
     return [F.col(key).alias(f"_key_{key}") for key in keys]
 
 
 def _same_keys(keys: Sequence[str]) -> Column:
-    return functools.reduce(operator.and_, (F.col(key).eqNullSafe(F.col(f"_key_{key}")) for key in keys))
+    return all_of(F.col(key).eqNullSafe(F.col(f"_key_{key}")) for key in keys)

@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from stormlane.functions.columns import ColumnOrName, or_default
 from stormlane.operators.joins import join_null_safe, lookup
-from stormlane.scratch import store
+from stormlane.scratch import Stored, store
 
 _BLOCK = "_block"
+# ``monotonically_increasing_id`` counts a task's rows in this many low bits.
+_POSITION_BITS = 33
 
 
 @dataclass(frozen=True)
@@ -67,9 +69,23 @@ class Ordered:
         return replace(self, blocks=join_null_safe(self.blocks, carried, keys).withColumn(name, running).drop("_carry"))
 
 
+def positioned(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> Stored:
+    """Store the rows with positions that rise in the given order: by one within a block, by a leap between."""
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return store(in_order.withColumn(name, F.monotonically_increasing_id()), "positioned")
+
+
 def numbered(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
     """Number all rows from 1 without gaps."""
-    return Ordered.of(rows, order).running_sum(name, F.lit(1)).rows
+    blocks = positioned(rows, order, name).rows.withColumn(_BLOCK, F.shiftright(name, _POSITION_BITS))
+    shifts = (
+        blocks.groupBy(_BLOCK)
+        .agg(F.count("*").alias("_size"), F.max(name).alias("_last"))
+        .select(_BLOCK, (F.sum("_size").over(Window.orderBy(_BLOCK)) - F.col("_last")).alias("_shift"))
+    )
+    # There is one shift per block, and so per task.
+    shifted = blocks.join(F.broadcast(shifts), _BLOCK)
+    return shifted.select(*rows.columns, (F.col(name) + F.col("_shift")).alias(name))
 
 
 def ranked(rows: DataFrame, score: str, name: str) -> DataFrame:

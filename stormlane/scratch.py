@@ -6,20 +6,30 @@ which is what every broadcast in this library is checked against.
 
 from __future__ import annotations
 
+import contextlib
+import contextvars
 import functools
 import tempfile
+import threading
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stormlane.sources.files import Location
+
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 BROADCAST_BYTES_SETTING = "spark.stormlane.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
 
 _WORD_BYTES = 8
+_RUN = f"stormlane-{uuid.uuid4().hex}"
+_run_folders: set[str] = set()
+_run_folders_lock = threading.Lock()
+_scope: contextvars.ContextVar[str | None] = contextvars.ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,10 +47,30 @@ def _local_folder() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="stormlane-", ignore_cleanup_errors=True)
 
 
+def _run_folder(spark: SparkSession) -> str:
+    """A folder that this run makes for itself in the shared one, and that goes when the run ends."""
+    path = f"{shared_folder(spark)}/{_RUN}"
+    with _run_folders_lock:
+        if path not in _run_folders:
+            Location(spark, path).make_temporary_folder()
+            _run_folders.add(path)
+    return path
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in this application's part of the shared folder."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/stormlane-{application}/{label}-{uuid.uuid4().hex[:12]}"
+    """An unused path that lasts until the run, or the enclosing ``short_lived`` block, ends."""
+    return f"{_scope.get() or _run_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextlib.contextmanager
+def short_lived(spark: SparkSession) -> Iterator[None]:
+    """Give a block its own scratch folder and drop it afterwards, so a service's micro-batches leave nothing."""
+    with Location(spark, new_folder(spark, "scope")).made_for_block() as folder:
+        token = _scope.set(folder.path)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
 
 
 @dataclass(frozen=True)
@@ -56,15 +86,23 @@ class Stored:
         limit = self.rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
         return self.bytes <= int(limit)
 
+    def narrowed(self, rows: DataFrame) -> Stored:
+        """A filter or projection of these rows, which the measured size still bounds."""
+        return Stored(rows, self.count, self.bytes)
+
+
+def store(rows: DataFrame, label: str, read_by: SparkSession | None = None) -> Stored:
+    """Compute ``rows`` once into the shared folder, measuring them in the same pass.
 
-def store(rows: DataFrame, label: str) -> Stored:
-    """Compute ``rows`` once into the shared folder, measuring them in the same pass."""
-    spark = rows.sparkSession
+    They are read back by their own session, unless ``read_by`` names another.
+    """
+    spark = read_by or rows.sparkSession
     path = new_folder(spark, label)
     size = Observation()
     measures = F.count("*").alias("count"), F.sum(_row_bytes(rows.schema)).alias("bytes")
     rows.observe(size, *measures).write.parquet(path)
-    return Stored(spark.read.schema(rows.schema).parquet(path), size.get["count"], size.get["bytes"] or 0)
+    measured = size.get
+    return Stored(spark.read.schema(rows.schema).parquet(path), measured["count"], measured["bytes"] or 0)
 
 
 def _row_bytes(schema: T.StructType) -> Column:

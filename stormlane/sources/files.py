@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -26,10 +28,11 @@ class Location:
         """Sorted names of the entries in this folder; none if it does not exist."""
         if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in self._files.listStatus(self._handle))
-
-    def size_bytes(self) -> int:
-        return self._files.getContentSummary(self._handle).getLength()
+        # The paths cross from the JVM as one text, because a call per entry is slow for thousands of them.
+        jvm = self.spark._jvm
+        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._handle))
+        listing = jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+        return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
     def fingerprint(self) -> str:
         """Text that changes when a file here is added, removed or rewritten."""
@@ -40,6 +43,25 @@ class Location:
     def make_folder(self) -> None:
         self._files.mkdirs(self._handle)
 
+    def make_temporary_folder(self) -> None:
+        """Make a new folder here that is removed when the application ends."""
+        self._make_new_folder()
+        self._files.deleteOnExit(self._handle)
+
+    @contextlib.contextmanager
+    def made_for_block(self) -> Iterator[Location]:
+        """Make a new folder here that is removed when the ``with`` block ends."""
+        self._make_new_folder()
+        try:
+            yield self
+        finally:
+            self._files.delete(self._handle, True)
+
+    def _make_new_folder(self) -> None:
+        if self.exists():
+            raise FileExistsError(f"{self.path} exists already.")
+        self.make_folder()
+
     def read_text(self) -> str | None:
         """The contents of a small file; ``None`` if it does not exist."""
         if not self.exists():

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,35 +38,46 @@ def read_csv(spark: SparkSession, path: str, schema: Schema, multiline: bool = F
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Overwrite a folder of CSV files, one per task."""
-    rows.write.mode("overwrite").options(**_CSV_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path)
+    as_text = rows.withColumns({name: F.col(name).cast("string") for name, kind in rows.dtypes if kind == "timestamp_ntz"})
+    as_text.write.mode("overwrite").options(**_CSV_DIALECT).csv(path)
+
+
+def counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
+    """The rows, and an observation that holds their number as ``rows`` after the next action on them."""
+    observation = Observation()
+    return rows.observe(observation, F.count("*").alias("rows")), observation
 
 
 def write_parquet(rows: DataFrame, path: str) -> int:
     """Overwrite a Parquet table and return its row count, taken in the same pass."""
-    written = Observation()
-    rows.observe(written, F.count("*").alias("rows")).write.mode("overwrite").parquet(path)
+    observed, written = counted(rows)
+    observed.write.mode("overwrite").parquet(path)
     return written.get["rows"]
 
 
-def find_raw(spark: SparkSession, folder: str, table: str) -> Location:
-    """The file or folder ``<table>.parquet`` or else ``<table>.csv``."""
-    for suffix in ("parquet", "csv"):
-        location = Location(spark, f"{folder}/{table}.{suffix}")
-        if location.exists():
-            return location
-    raise FileNotFoundError(f"{folder} holds neither {table}.parquet nor {table}.csv.")
-
-
-def read_raw(spark: SparkSession, folder: str, table: str, multiline: bool = False) -> DataFrame:
-    """One of ``RAW_TABLES``, from Parquet or CSV."""
-    path, schema = find_raw(spark, folder, table).path, RAW_TABLES[table]
-    if path.endswith(".csv"):
-        return read_csv(spark, path, schema, multiline)
-    return spark.read.schema(ddl(schema)).parquet(path)
-
-
-def raw_column_names(spark: SparkSession, folder: str, table: str) -> list[str]:
-    """The column names that a raw table really has, whatever is declared for it."""
-    path = find_raw(spark, folder, table).path
-    reader = spark.read.options(**_CSV_DIALECT).csv if path.endswith(".csv") else spark.read.parquet
-    return reader(path).columns
+@dataclass(frozen=True)
+class RawFolder:
+    """A folder that holds each of ``RAW_TABLES`` as a file or folder ``<table>.parquet`` or ``<table>.csv``."""
+
+    spark: SparkSession
+    path: str
+    multiline_csv: bool = False
+
+    def locate(self, table: str) -> Location:
+        for suffix in ("parquet", "csv"):
+            location = Location(self.spark, f"{self.path}/{table}.{suffix}")
+            if location.exists():
+                return location
+        raise FileNotFoundError(f"{self.path} holds neither {table}.parquet nor {table}.csv.")
+
+    def read(self, table: str) -> DataFrame:
+        path, schema = self.locate(table).path, RAW_TABLES[table]
+        if path.endswith(".csv"):
+            return read_csv(self.spark, path, schema, self.multiline_csv)
+        return self.spark.read.schema(ddl(schema)).parquet(path)
+
+    def column_names(self, table: str) -> list[str]:
+        """The column names that a table really has, whatever is declared for it."""
+        path = self.locate(table).path
+        reader = self.spark.read.options(**_CSV_DIALECT).csv if path.endswith(".csv") else self.spark.read.parquet
+        return reader(path).columns

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark.sql.types import StructType
+
 Schema = Mapping[str, str]
 
 DELIVERIES: Schema = {
@@ -148,3 +150,7 @@ def ddl(schema: Schema) -> str:
 
 def columns_of_type(schema: Schema, data_type: str) -> list[str]:
     return [name for name, declared in schema.items() if declared == data_type]
+
+
+def field_names(declared: str) -> list[str]:
+    return StructType.fromDDL(declared).names

@@ -7,7 +7,8 @@ and one writer per table.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import contextlib
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,11 +22,15 @@ _SNAPSHOT = "snapshot"
 
 
 class CommitLog:
-    """An append-only table made of folders named ``<number>-<label>``."""
+    """An append-only table made of folders named ``<number>-<label>``.
 
-    def __init__(self, spark: SparkSession, path: str):
+    A label makes a write repeatable: rows under a label that is already there are not added again.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
         self.spark = spark
         self.folder = Location(spark, path)
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
     def commits(self) -> list[str]:
         return [name for name in self.folder.children() if name[0].isdigit()]
@@ -34,34 +39,40 @@ class CommitLog:
         commits = self.commits()
         return int(commits[-1].partition("-")[0]) + 1 if commits else 0
 
-    def has(self, label: str) -> bool:
-        return any(name.partition("-")[2] == label for name in self.commits())
+    def has(self, label: str | None) -> bool:
+        return label is not None and any(name.partition("-")[2] == label for name in self.commits())
 
-    def append(self, rows: DataFrame, label: str | None = None) -> None:
-        """Add the rows. A label makes the call repeatable: rows under a known label are not added again."""
-        if label is not None and self.has(label):
-            return
-        commit = self.folder / f"{self.next_number():010d}-{label or ''}"
+    def next_commit(self, label: str | None) -> Location:
+        return self.folder / f"{self.next_number():010d}-{label or ''}"
+
+    @contextlib.contextmanager
+    def committing(self, label: str | None) -> Iterator[Location]:
+        """Yield a hidden folder to fill, which becomes the next commit if the block succeeds."""
+        commit = self.next_commit(label)
         draft = commit.draft()
-        rows.write.parquet(draft.path)
+        yield draft
         commit.publish(draft)
 
-    def read(self, commits: Sequence[str] | None = None) -> DataFrame:
+    def append(self, rows: DataFrame, label: str | None = None) -> None:
+        if not self.has(label):
+            with self.committing(label) as draft:
+                rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema)).write.parquet(draft.path)
+
+    def read(self, commits: Sequence[str] | None = None, part: str = "") -> DataFrame:
+        """The rows of all commits, or of the named ones; ``part`` names a folder within each."""
         commits = self.commits() if commits is None else commits
-        if not commits:
-            raise FileNotFoundError(f"Nothing has been committed to {self.folder.path}.")
-        return self.spark.read.parquet(*(f"{self.folder.path}/{name}" for name in commits))
+        return self.spark.read.schema(self.schema).parquet(*(f"{self.folder.path}/{name}/{part}" for name in commits))
 
-    def read_stream(self, schema: StructType) -> DataFrame:
+    def read_stream(self) -> DataFrame:
         """The table as a stream in which a commit is never split across micro-batches."""
         self.folder.make_folder()
-        return self.spark.readStream.schema(schema).parquet(f"{self.folder.path}/[0-9]*")
+        return self.spark.readStream.schema(self.schema).parquet(f"{self.folder.path}/[0-9]*")
 
 
 class KeyedTable:
     """A table with one current row per key.
 
-    An upsert writes only its own rows, sorted by key so that lookups skip most files; reads resolve the
+    An upsert writes only its own rows, sorted by key so that lookups skip most of them; reads resolve the
     versions. After ``compact_after`` commits they are folded into a snapshot, which bounds that work.
     Of several rows with one key the greatest by ``newest_by`` wins, and then the later commit.
     """
@@ -70,23 +81,19 @@ class KeyedTable:
         self,
         spark: SparkSession,
         path: str,
+        schema: StructType | str,
         key: Sequence[str],
         newest_by: Sequence[str] = (),
-        compact_after: int = 16,
+        compact_after: int = 32,
     ):
-        self.log = CommitLog(spark, path)
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.log = CommitLog(spark, path, StructType(list(self.schema)).add(_COMMIT, "long"))
         self.key = list(key)
         self.newest_by = list(newest_by)
         self.compact_after = compact_after
 
-    def exists(self) -> bool:
-        return bool(self.log.commits())
-
-    def has(self, label: str) -> bool:
-        return self.log.has(label)
-
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
-        """Merge rows that are unique by key; see ``CommitLog.append`` for the label."""
+        """Merge rows that are unique by key; see ``CommitLog`` for the label."""
         self._commit(rows, label)
         if len(self._live_commits()) > self.compact_after:
             self.compact()
@@ -94,13 +101,15 @@ class KeyedTable:
     def compact(self) -> None:
         self._commit(self.read(), f"{self.log.next_number()}.{_SNAPSHOT}")
 
-    def read(self) -> DataFrame:
-        """The current rows. Filters on the key reach the Parquet scan."""
+    def read(self, columns: Sequence[str] | None = None) -> DataFrame:
+        """The current rows, or some of their columns. Filters on the key reach the Parquet scan."""
+        columns = self.schema.names if columns is None else columns
         live = self._live_commits()
         versions = self.log.read(live)
         if len(live) > 1:
-            versions = newest_per_key(versions, self.key, [*self.newest_by, _COMMIT])
-        return versions.drop(_COMMIT)
+            order = [*self.newest_by, _COMMIT]
+            versions = newest_per_key(versions.select(*dict.fromkeys([*self.key, *order, *columns])), self.key, order)
+        return versions.select(*columns)
 
     def superseded(self) -> list[str]:
         """Paths that a snapshot has replaced. Nothing reads them again, so a retention policy may drop them."""
@@ -108,7 +117,7 @@ class KeyedTable:
         return [f"{self.log.folder.path}/{name}" for name in self.log.commits() if name not in live]
 
     def _commit(self, rows: DataFrame, label: str | None) -> None:
-        numbered = rows.withColumn(_COMMIT, F.lit(self.log.next_number()).cast("long"))
+        numbered = rows.withColumn(_COMMIT, F.lit(self.log.next_number()))
         self.log.append(numbered.sortWithinPartitions(*self.key), label)
 
     def _live_commits(self) -> list[str]:
