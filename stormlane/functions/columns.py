@@ -5,15 +5,35 @@ from __future__ import annotations
 import functools
 import math
 import operator
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from decimal import Decimal
+from typing import ParamSpec
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
+# An aggregate, such as ``sum``, ``min`` or ``max``, that can be applied again to its own results.
+Aggregate = Callable[[str], Column]
+P = ParamSpec("P")
 
 
+def reusable(build: Callable[P, Column]) -> Callable[P, Column]:
+    """Keep the expressions that a function builds from names and constants: each step of building calls the JVM."""
+    remembered = functools.lru_cache(maxsize=512, typed=True)(build)
+
+    @functools.wraps(build)
+    def expression(*arguments: P.args, **options: P.kwargs) -> Column:
+        try:
+            hash((*arguments, *options.values()))
+        except TypeError:
+            return build(*arguments, **options)
+        return remembered(*arguments, **options)
+
+    return expression
+
+
+@reusable
 def column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
@@ -30,6 +50,7 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return functools.reduce(operator.or_, conditions)
 
 
+@reusable
 def all_present(*names: str) -> Column:
     return all_of(F.col(name).isNotNull() for name in names)
 
@@ -38,29 +59,39 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [value.alias(name) for name, value in columns.items()]
 
 
-def with_costly(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """``withColumn`` for a costly value. Spark copies a plain column's expression into each filter that uses it."""
-    return rows.withColumn(name, F.explode(F.array(value)))
+def aggregated(measures: Mapping[str, Aggregate]) -> list[Column]:
+    """Each column under its aggregate, keeping its name."""
+    return [aggregate(name).alias(name) for name, aggregate in measures.items()]
+
+
+def with_costly(rows: DataFrame, **values: Column) -> DataFrame:
+    """``withColumns`` for costly values. Spark copies a plain column's expression into each filter that uses it."""
+    computed = rows.withColumn("_costly", F.explode(F.array(F.struct(*named(values)))))
+    return computed.withColumns({name: column(f"_costly.{name}") for name in values}).drop("_costly")
 
 
+@reusable
 def finite(number: ColumnOrName) -> Column:
     """The number, or null for NaN and the infinities."""
     number = column(number)
     return F.when(F.abs(number) < math.inf, number)
 
 
+@reusable
 def positive(number: ColumnOrName) -> Column:
     """The number if it is above zero, else null."""
     number = column(number)
     return F.when(number > 0, number)
 
 
+@reusable
 def clipped(number: ColumnOrName, least: float, greatest: float) -> Column:
     """The number held within the bounds; null stays null."""
     number = column(number)
     return F.when(number < least, float(least)).when(number > greatest, float(greatest)).otherwise(number)
 
 
+@reusable
 def or_default(value: ColumnOrName, default: object) -> Column:
     return F.coalesce(value, F.lit(default))
 

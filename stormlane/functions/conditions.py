@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stormlane.functions.columns import ColumnOrName, all_of, band, column, first_match, flag, or_default
+from stormlane.functions.columns import ColumnOrName, all_of, band, column, first_match, flag, or_default, reusable
 
 # Labels of the weather station's condition codes 1 to 27.
 CONDITION_LABELS = (
@@ -38,21 +38,25 @@ SEVERITY_PER_CM = 0.7
 SEVERITY_PER_MINUTE = 0.3
 
 
+@reusable
 def condition_label(code: ColumnOrName) -> Column:
     code = column(code)
     known = F.when(code.between(1, len(CONDITION_LABELS)), F.element_at(F.lit(list(CONDITION_LABELS)), code))
     return or_default(known, "Unknown")
 
 
+@reusable
 def heavy_rain_flag(prcp_mm: ColumnOrName, code: ColumnOrName) -> Column:
     return flag((column(prcp_mm) > HEAVY_RAIN_MM) | column(code).isin(*RAIN_CODES))
 
 
+@reusable
 def rain_level(prcp_mm: ColumnOrName) -> Column:
     """``no_rain`` (also without a reading), ``light``, ``moderate`` or ``heavy``."""
     return F.when(or_default(prcp_mm, 0.0) == 0, "no_rain").otherwise(band(prcp_mm, RAIN_LEVELS, "heavy"))
 
 
+@reusable
 def congestion_level(index: ColumnOrName, unknown: str = "gridlock") -> Column:
     """One of five levels. A missing index is priced as the worst unless ``unknown`` names another label."""
     return F.when(column(index).isNull(), unknown).otherwise(band(index, CONGESTION_LEVELS, "gridlock"))
@@ -62,6 +66,7 @@ def is_high_congestion(index: ColumnOrName = "traffic_congestion_index") -> Colu
     return column(index) >= CONGESTION_LEVELS["congested"]
 
 
+@reusable
 def weighted_severity(depth_cm: ColumnOrName, duration_min: ColumnOrName) -> Column:
     return SEVERITY_PER_CM * column(depth_cm) + SEVERITY_PER_MINUTE * column(duration_min)
 
@@ -73,10 +78,12 @@ def product_severity(depth_cm: ColumnOrName, duration_min: ColumnOrName) -> Colu
 SeverityFormula = Callable[[ColumnOrName, ColumnOrName], Column]
 
 
+@reusable
 def is_wet() -> Column:
     return F.col("prcp_mm") > HEAVY_RAIN_MM
 
 
+@reusable
 def is_flooded() -> Column:
     return F.col("has_flood") == 1
 
@@ -123,6 +130,7 @@ SEGMENT_POLICIES: dict[str, dict[str, tuple[Callable[[], Column], ...]]] = {
 }
 
 
+@reusable
 def segment(policy: str) -> Column:
     """The row's label under one of ``SEGMENT_POLICIES``; never null."""
     *cases, (rest, _) = SEGMENT_POLICIES[policy].items()

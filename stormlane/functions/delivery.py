@@ -12,6 +12,7 @@ from stormlane.functions.columns import (
     any_of,
     column,
     flag,
+    reusable,
     rounded_product,
     rounded_weighted_sum,
     translate,
@@ -40,28 +41,34 @@ PRESSURE_WEIGHTS = {
 }
 
 
+@reusable
 def is_fast_service() -> Column:
     return F.col("service_type").isin(*FAST_SERVICES)
 
 
+@reusable
 def promised_minutes() -> Column:
     """The promise of the row's service; null for services without one."""
     return translate("service_type", PROMISED_MIN)
 
 
+@reusable
 def is_late() -> Column:
     return F.col("is_late") == 1
 
 
+@reusable
 def meets_sla() -> Column:
     return F.col("actual_duration_min") <= translate("service_type", SLA_MIN)
 
 
+@reusable
 def has_plausible_duration() -> Column:
     duration = F.col("actual_duration_min")
     return (duration > 0) & (duration <= LONGEST_TRIP_MIN)
 
 
+@reusable
 def is_peak(local_hour: ColumnOrName) -> Column:
     return any_of(column(local_hour).between(*hours) for hours in PEAK_HOURS)
 

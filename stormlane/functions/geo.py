@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stormlane.functions.columns import ColumnOrName, column, total
+from stormlane.functions.columns import ColumnOrName, column, or_default, reusable, total
 
 EARTH_RADIUS_M = 6_371_000.0
 
@@ -48,6 +48,7 @@ class Area:
     west: float
     east: float
 
+    @reusable
     def contains(self, place: Place) -> Column:
         lat, lng = place.columns()
         return lat.between(self.south, self.north) & lng.between(self.west, self.east)
@@ -61,6 +62,7 @@ def both_ends_in(area: Area) -> Column:
     return area.contains(SENDER) & area.contains(RECEIVER)
 
 
+@reusable
 def great_circle_m(a: Place, b: Place) -> Column:
     """Haversine distance: symmetric, and exactly 0 between equal places."""
     (lat_a, lng_a), (lat_b, lng_b) = a.columns(), b.columns()
@@ -94,25 +96,41 @@ def straight_distance(a: Sequence[ColumnOrName], b: Sequence[ColumnOrName]) -> C
     return F.sqrt(total(F.pow(column(p) - column(q), 2) for p, q in zip(a, b, strict=True)))
 
 
-def distance_to_segment(point: Sequence[str], start: Sequence[str], end: Sequence[str]) -> Column:
-    """Distance from a point to the straight segment between two others, which may be equal."""
-    line = [F.col(to) - F.col(origin) for origin, to in zip(start, end)]
-    offset = [F.col(to) - F.col(origin) for origin, to in zip(start, point)]
-    along = F.try_divide(total(a * b for a, b in zip(offset, line)), total(F.pow(a, 2) for a in line))
-    share = F.least(F.greatest(along, F.lit(0.0)), F.lit(1.0))
-    return straight_distance(offset, [share * step for step in line])
-
-
-def z_order(*axes: Column, bits: int = 16) -> Column:
+@dataclass(frozen=True)
+class Segment:
+    """The names of the columns that hold a straight segment on the flat city map."""
+
+    middle_x: str = "middle_x"
+    middle_y: str = "middle_y"
+    half_length: str = "half_length"
+    heading_x: str = "heading_x"
+    heading_y: str = "heading_y"
+
+    def between(self, start: Place, end: Place) -> dict[str, Column]:
+        """These columns for the segment between two places, which may be equal."""
+        (x0, y0), (x1, y1) = on_plane(start), on_plane(end)
+        length = straight_distance((x0, y0), (x1, y1))
+        return {
+            self.middle_x: (x0 + x1) / 2,
+            self.middle_y: (y0 + y1) / 2,
+            self.half_length: length / 2,
+            self.heading_x: or_default(F.try_divide(x1 - x0, length), 1.0),
+            self.heading_y: or_default(F.try_divide(y1 - y0, length), 0.0),
+        }
+
+    def distance_to(self, x: ColumnOrName, y: ColumnOrName) -> Column:
+        east, north = column(x) - column(self.middle_x), column(y) - column(self.middle_y)
+        along = east * column(self.heading_x) + north * column(self.heading_y)
+        across = east * column(self.heading_y) - north * column(self.heading_x)
+        beyond_end = F.greatest(F.abs(along) - column(self.half_length), F.lit(0.0))
+        return F.sqrt(F.pow(beyond_end, 2) + F.pow(across, 2))
+
+
+def z_order(*axes: Column, bits: int = 20) -> Column:
     """A sort key under which near points are mostly near each other: the axes' lowest bits, interleaved."""
-    whole = [F.floor(axis) for axis in axes]
-
-    def spread(code: Column, bit: Column) -> Column:
-        for axis in whole:
-            code = code * 2 + F.getbit(axis, bit)
-        return code
-
-    return F.aggregate(F.sequence(F.lit(bits - 1), F.lit(0)), F.lit(0).cast("long"), spread)
+    # Reading binary digits in a greater base leaves room between them for the other axes.
+    spread = (F.conv(F.bin(F.pmod(F.floor(axis), F.lit(1 << bits))), 1 << len(axes), 10) for axis in axes)
+    return total(F.shiftleft(digits.cast("long"), place) for place, digits in enumerate(spread))
 
 
 def map_cell(place: Place, cells_per_degree: int, prefix: str = "") -> list[Column]:

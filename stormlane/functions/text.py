@@ -6,7 +6,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stormlane.functions.columns import ColumnOrName, column, finite
+from stormlane.functions.columns import ColumnOrName, column, finite, reusable
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SEAL = "__seal"
@@ -17,18 +17,18 @@ _DECIMAL_NUMBER = r"\A[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\z"
 _BYTE_ORDER_MARK = "\ufeff"
 
 
-def json_object(payload: ColumnOrName, fields: list[str]) -> Column:
-    """A struct with the named fields as variants; null unless the payload is exactly one JSON object.
+@reusable
+def json_object(payload: ColumnOrName, fields: str) -> Column:
+    """A struct of the ``fields``, given as DDL; null unless the payload is exactly one JSON object.
 
-    An absent field is null, while a field set to JSON's null is a variant. ``from_json`` ignores
-    whatever follows the first value, so the payload is parsed as the first element of an array whose
-    second element, the payload's own checksum, can only be reached if nothing else came between.
+    A number field that holds anything else is null. A ``variant`` field is null only if it is absent.
+    ``from_json`` ignores whatever follows the first value, so the payload is parsed as the first element of an
+    array whose second element, the payload's own checksum, can only be reached if nothing else came between.
     """
     payload = column(payload)
     checksum = F.crc32(payload.cast("binary"))
     wrapped = F.concat(F.lit("["), payload, F.lit(f',{{"{_SEAL}":'), checksum.cast("string"), F.lit("}]"))
-    declared = ", ".join(f"`{name}` variant" for name in fields)
-    parsed = F.from_json(wrapped, f"array<struct<{declared}, {_SEAL} bigint>>", _STRICT_JSON)
+    parsed = F.from_json(wrapped, f"array<struct<{fields}, {_SEAL} bigint>>", _STRICT_JSON)
 
     def first_if_sealed(values: Column) -> Column:
         return F.when((F.array_size(values) == 2) & (F.get(values, 1)[_SEAL] == checksum), F.get(values, 0))
@@ -36,15 +36,17 @@ def json_object(payload: ColumnOrName, fields: list[str]) -> Column:
     return F.transform(F.array(parsed), first_if_sealed)[0]
 
 
-def json_value(variant: Column, data_type: str) -> Column:
-    """The variant as ``string``, ``double`` or ``int`` if JSON holds it as that kind of value, else null."""
-    kind = F.schema_of_variant(variant)
-    if data_type == "string":
-        return F.when(kind == "STRING", variant.cast("string"))
-    if data_type == "int":
-        return F.when(kind == "BIGINT", variant.try_cast("int"))
-    is_number = F.substring(kind, 1, 6).isin("DECIMA", "BIGINT", "DOUBLE")
-    return F.when(is_number, finite(variant.try_cast("double")))
+@reusable
+def json_text(variant: ColumnOrName) -> Column:
+    """The variant if it is a text, else null. Every value casts to a string, but only a text casts to binary."""
+    return column(variant).try_cast("binary").cast("string")
+
+
+@reusable
+def json_number(variant: ColumnOrName) -> Column:
+    """The variant if it is a finite number, else null."""
+    is_number = F.substring(F.schema_of_variant(variant), 1, 6).isin("DECIMA", "BIGINT", "DOUBLE")
+    return F.when(is_number, finite(column(variant).try_cast("double")))
 
 
 def csv_cells(line: ColumnOrName) -> Column:

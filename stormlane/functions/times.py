@@ -11,7 +11,7 @@ from datetime import timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stormlane.functions.columns import ColumnOrName, column
+from stormlane.functions.columns import ColumnOrName, column, reusable
 
 # The city's clock is UTC+7 all year.
 LOCAL_OFFSET = timedelta(hours=7)
@@ -27,6 +27,11 @@ _ISO_TIME = rf"\A{_DATE}[T ]{_CLOCK}(\.\d+)?({_ZONE})?\z"
 _PLAIN_TIME = rf"\A{_DATE} {_CLOCK}\z"
 
 
+def micros(length: timedelta) -> int:
+    return length // timedelta(microseconds=1)
+
+
+@reusable
 def _epoch() -> Column:
     return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
 
@@ -35,10 +40,12 @@ def _exact_seconds(time: Column) -> Column:
     return (time - _epoch()).cast("decimal(18,6)")
 
 
+@reusable
 def epoch_micros(time: ColumnOrName) -> Column:
     return (_exact_seconds(column(time)) * 1_000_000).cast("long")
 
 
+@reusable
 def epoch_seconds(time: ColumnOrName) -> Column:
     """Whole seconds since 1970, the fraction cut off. ``unix_timestamp`` cuts earlier times upwards."""
     time = column(time)
@@ -50,11 +57,13 @@ def from_epoch(unit: str, count: ColumnOrName) -> Column:
     return F.timestamp_add(unit, column(count), _epoch())
 
 
+@reusable
 def period_number(time: ColumnOrName, length: timedelta = HOUR) -> Column:
     """The position of the period that holds the time; consecutive periods differ by one."""
     return F.floor(epoch_seconds(time) / length.total_seconds())
 
 
+@reusable
 def period_start(time: ColumnOrName, length: timedelta = HOUR) -> Column:
     return from_epoch("SECOND", period_number(time, length) * int(length.total_seconds()))
 
@@ -68,10 +77,12 @@ def month_start(time: ColumnOrName) -> Column:
     return F.trunc(column(time).cast("date"), "month")
 
 
+@reusable
 def to_local(utc_time: ColumnOrName, offset: timedelta = LOCAL_OFFSET) -> Column:
     return column(utc_time) + offset
 
 
+@reusable
 def to_instant(utc_time: ColumnOrName) -> Column:
     """The ``timestamp`` of a zone-less UTC time, as watermarks and time windows need it."""
     return F.timestamp_micros(epoch_micros(utc_time))
@@ -86,6 +97,7 @@ def iso_text(time: ColumnOrName) -> Column:
     return F.replace(column(time).cast("string"), F.lit(" "), F.lit("T"))
 
 
+@reusable
 def parse_iso(text: ColumnOrName) -> Column:
     """UTC time of an ISO date-time with seconds, in UTC unless it names an offset; else null."""
     text = column(text)
@@ -100,6 +112,7 @@ def parse_plain(text: ColumnOrName) -> Column:
     return F.when(text.rlike(_PLAIN_TIME), text).try_cast("timestamp_ntz")
 
 
+@reusable
 def minutes_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Minutes between the times cut to whole seconds, rounded to 2 decimals."""
     return hundredths((epoch_seconds(end) - epoch_seconds(start)) / 60)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 import logging
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,9 +19,9 @@ from stormlane.functions.delivery import is_late
 from stormlane.plans import cleaning
 from stormlane.plans.features import hourly_conditions, order_features
 from stormlane.scratch import store
-from stormlane.session import concurrently
-from stormlane.sources.files import Location
-from stormlane.sources.tables import CommitLog
+from stormlane.session import concurrently, overridden
+from stormlane.sources.schemas import field_names
+from stormlane.sources.tables import Commits
 
 log = logging.getLogger(__name__)
 
@@ -29,6 +30,8 @@ _REPORT_SCHEMA = (
     "severity_score double, rainfall_trigger_mm double"
 )
 _INDEX_FILE = "index.json"
+_DATE = "order_date"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 # The partition of the orders without a time of creation.
 _NO_DATE = "unknown"
 
@@ -40,7 +43,7 @@ def _partition_of(time: str) -> Column:
 class FeatureTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self._log = CommitLog(spark, path, _REPORT_SCHEMA)
+        self._loads = Commits(spark, path)
 
     def apply_load(
         self, name: str, deliveries: DataFrame, flood_reports: DataFrame, weather: DataFrame, market: DataFrame
@@ -49,48 +52,55 @@ class FeatureTable:
 
         A load whose name is known has been applied and is ignored. One that stops halfway leaves no trace.
         """
-        if self._log.has(name):
+        if self._loads.labelled(name):
             return []
         current = self._index().get("dates", {})
         orders = cleaning.clean_orders(deliveries)
         reports = cleaning.clean_flood_reports(flood_reports).where(F.col("reported_at").isNotNull())
-        reports = reports.select(*self._log.schema.names)
+        reports = reports.select(*field_names(_REPORT_SCHEMA))
         ordered_on, flooded_on = concurrently(
             self.spark, lambda: _dates(orders, "created_at"), lambda: _dates(reports, "reported_at")
         )
         touched = sorted(ordered_on | (flooded_on & set(current)))
 
-        all_reports = self._log.read(part="reports").unionByName(reports).where(_on_dates("reported_at", touched))
+        earlier = self._read_folders((f"{load}/reports" for load in self._loads.names()), _REPORT_SCHEMA)
+        all_reports = earlier.unionByName(reports).where(_on_dates("reported_at", touched))
         hours = store(hourly_conditions(weather, all_reports, market), "hours")
         if stored_before := [day for day in touched if day in current]:
             orders = orders.unionByName(self.read(stored_before).select(*orders.columns))
-        features = order_features(orders, hours)
         # Rebalancing gathers each date into few files, and splits a date that is too large for one task.
-        by_date = features.withColumn("order_date", _partition_of("created_at")).hint("rebalance", "order_date")
+        by_date = orders.withColumn(_DATE, _partition_of("created_at")).hint("rebalance", _DATE)
+        features = order_features(by_date, hours)
 
-        commit = self._log.next_commit(name).path.rpartition("/")[2]
-        with self._log.committing(name) as draft:
+        with self._loads.folder.draft() as draft:
             concurrently(
                 self.spark,
-                lambda: by_date.write.partitionBy("order_date").parquet((draft / "features").path),
-                lambda: reports.write.parquet((draft / "reports").path),
+                lambda: features.write.partitionBy(_DATE).parquet(f"{draft.path}/features"),
+                lambda: reports.write.parquet(f"{draft.path}/reports"),
             )
-            index = {"schema": features.schema.jsonValue(), "dates": {**current, **dict.fromkeys(touched, commit)}}
+            dates = {**current, **dict.fromkeys(touched, self._loads.next_name(name))}
+            index = {"schema": features.drop(_DATE).schema.jsonValue(), "dates": dates}
             (draft / _INDEX_FILE).write_text(json.dumps(index))
+            self._loads.add(draft, name)
         log.info("Load %s rewrote %d dates.", name, len(touched))
         return touched
 
     def read(self, dates: list[str] | None = None) -> DataFrame:
         """The current features of all dates, or of some stored ones, written as ``yyyy-MM-dd``."""
         if not (index := self._index()):
-            raise FileNotFoundError(f"No load has been applied to {self._log.folder.path}.")
-        chosen = index["dates"] if dates is None else dates
-        paths = [f"{self._log.folder.path}/{index['dates'][day]}/features/order_date={day}" for day in chosen]
-        return self.spark.read.schema(StructType.fromJson(index["schema"])).parquet(*paths)
+            raise FileNotFoundError(f"No load has been applied to {self._loads.folder.path}.")
+        loads = index["dates"]
+        folders = (f"{loads[day]}/features/{_DATE}={day}" for day in (loads if dates is None else dates))
+        return self._read_folders(folders, StructType.fromJson(index["schema"]))
+
+    def _read_folders(self, folders: Iterable[str], schema: StructType | str) -> DataFrame:
+        # Left alone, Spark starts a task per folder to list it.
+        with overridden(self.spark, {_LISTING_TASKS: self.spark.sparkContext.defaultParallelism}):
+            return self.spark.read.schema(schema).parquet(*(f"{self._loads.folder.path}/{name}" for name in folders))
 
     def _index(self) -> dict:
-        commits = self._log.commits()
-        return json.loads(Location(self.spark, f"{self._log.folder.path}/{commits[-1]}/{_INDEX_FILE}").read_text()) if commits else {}
+        latest = self._loads.latest()
+        return json.loads((latest / _INDEX_FILE).read_text()) if latest else {}
 
 
 def _dates(rows: DataFrame, time: str) -> set[str]:

@@ -13,7 +13,7 @@ from stormlane.operators.versions import newest_per_key
 from stormlane.plans import exports, quotes, routes
 from stormlane.session import concurrently
 from stormlane.sources.schemas import DELIVERIES, ETA_POSTS, ddl
-from stormlane.sources.tables import CommitLog, KeyedTable
+from stormlane.sources.tables import AppendTable, KeyedTable
 from stormlane.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -35,7 +35,7 @@ class OrderTable:
     def __init__(self, spark: SparkSession, path: str):
         schema = ddl({**DELIVERIES, "line_id": "bigint"})
         self.current = KeyedTable(spark, f"{path}/current", schema, ["order_id"], exports.NEWEST_BY)
-        self.without_id = CommitLog(spark, f"{path}/without_id", schema)
+        self.without_id = AppendTable(spark, f"{path}/without_id", schema)
 
     def merge_export(self, deliveries: DataFrame, name: str) -> None:
         """Merge rows of the order export; ``name`` tells a repeated merge from a new one."""
@@ -60,13 +60,13 @@ class ResultStore:
     )
 
     def __init__(self, spark: SparkSession, path: str):
-        self._records = CommitLog(spark, f"{path}/records", self._SCHEMA)
-        self._rejected = CommitLog(spark, f"{path}/rejected", ddl(ETA_POSTS))
+        self._records = AppendTable(spark, f"{path}/records", self._SCHEMA)
+        self._rejected = AppendTable(spark, f"{path}/rejected", ddl(ETA_POSTS))
 
     def add(self, posts: DataFrame) -> int:
         """Store the valid posts that are new, and set the others aside; return the number of invalid ones."""
 
-        def unseen(rows: DataFrame, table: CommitLog) -> DataFrame:
+        def unseen(rows: DataFrame, table: AppendTable) -> DataFrame:
             return rows.join(table.read().select("post_id"), "post_id", "anti")
 
         records = newest_per_key(quotes.result_records(posts), ["post_id"], ["received_at"])

@@ -35,7 +35,10 @@ MODEL_COLUMNS = (
 
 
 def train_eta(out: Warehouse, recipe: eta.Recipe = eta.BASIC_RECIPE, name: str = ETA_MODELS) -> eta.EtaModels:
-    return eta.train(training_table(out.read(FEATURES)), out.model_path(name), recipe)
+    """Train the models on the stored features, and save them in place of the earlier ones of that name."""
+    models = eta.train(training_table(out.read(FEATURES)), recipe)
+    models.save(out.spark, out.model_path(name))
+    return models
 
 
 def score_history(out: Warehouse) -> DataFrame:

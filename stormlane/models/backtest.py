@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from collections.abc import Iterable, Iterator
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from stormlane.functions.delivery import promised_minutes
@@ -12,6 +13,7 @@ from stormlane.functions.times import month_start
 from stormlane.models.eta import BASIC_RECIPE, Recipe
 from stormlane.models.moments import Moments, moments_of
 from stormlane.models.training_data import LABEL, SEGMENT, usable_rows
+from stormlane.sources.formats import from_records
 
 _SCHEMA = (
     "service_type string, context_segment string, month_start date, train_rows long, test_rows long, "
@@ -22,7 +24,7 @@ _SCHEMA = (
 def monthly_backtest(table: DataFrame, recipe: Recipe = BASIC_RECIPE) -> DataFrame:
     """Per segment and month, the error of the promise and of a model fitted on all earlier months.
 
-    The rows are scanned once, for their monthly moments; every fit and error follows from those.
+    The orders are scanned once, into four rows of moments per month; every fit and error follows from those.
     """
     months = (
         usable_rows(table, recipe.inputs)
@@ -32,15 +34,16 @@ def monthly_backtest(table: DataFrame, recipe: Recipe = BASIC_RECIPE) -> DataFra
             moments_of(recipe.inputs, LABEL).alias("moments"),
         )
     )
-    fewest_rows, penalty = recipe.fewest_rows, (recipe.strength, recipe.l1_share)
-
-    def walk_forward(segment: pd.DataFrame) -> pd.DataFrame:
-        past, results = None, []
-        for *key, static_rmse, aggregate in segment.sort_values("month_start").itertuples(index=False):
-            month = Moments.of(aggregate)
-            if past is not None and past.rows >= fewest_rows:
-                results.append((*key, past.rows, month.rows, static_rmse, month.rmse(*past.fit(*penalty))))
-            past = month if past is None else past.merged(month)
-        return pd.DataFrame(results)
-
-    return months.groupBy(*SEGMENT).applyInPandas(walk_forward, _SCHEMA)
+    in_order = sorted(months.collect(), key=lambda month: month.month_start)
+    return from_records(table.sparkSession, _walk_forward(in_order, recipe), _SCHEMA)
+
+
+def _walk_forward(months: Iterable[Row], recipe: Recipe) -> Iterator[dict]:
+    pasts: dict[tuple[str, str], Moments] = {}
+    for month in months:
+        segment, present = (month.service_type, month.context_segment), Moments.of(month.moments)
+        past = pasts.get(segment)
+        if past and past.rows >= recipe.fewest_rows:
+            model_rmse = present.rmse(*past.fit(recipe.strength, recipe.l1_share))
+            yield {**month.asDict(), "train_rows": past.rows, "test_rows": present.rows, "model_rmse": model_rmse}
+        pasts[segment] = past.merged(present) if past else present

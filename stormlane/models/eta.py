@@ -1,38 +1,33 @@
 """One elastic-net regression of the delivery time per fast service and context.
 
-Each model is saved as an MLlib pipeline, scaling included. A summary beside them holds their coefficients in
-the inputs' own units, so that any number of models scores a table or a stream as one column expression.
+One aggregation over the orders trains and tests the models of all segments. Their coefficients are kept in the
+inputs' own units, so that any number of models scores a table or a stream as one column expression.
 """
 
 from __future__ import annotations
 
-import functools
 import itertools
 import json
 import logging
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 
-import numpy as np
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormlane.functions.columns import all_present, first_match, stable_fraction, total
 from stormlane.functions.conditions import segment
 from stormlane.functions.delivery import FAST_SERVICES
+from stormlane.models.moments import Moments, moments_of
 from stormlane.models.training_data import BASIC_FEATURES, LABEL, SEGMENT, WIDE_FEATURES, is_compliant, with_eta_inputs
-from stormlane.scratch import store
-from stormlane.session import concurrently
-from stormlane.sources.files import Location
+from stormlane.sources.formats import from_records
+from stormlane.sources.tables import Commits
 
 log = logging.getLogger(__name__)
 
 NORMAL, RAIN, FLOOD = "normal", "rain_only", "flood_only"
 
-_SUMMARY_FILE = "summary.json"
 _SUMMARY_SCHEMA = (
     "service_type string, context_segment string, row_count long, usable_rows long, trained boolean, "
     "train_rows long, test_rows long, test_rmse double, intercept double, coefficients array<double>"
@@ -62,8 +57,11 @@ WIDE_RECIPE = Recipe(WIDE_FEATURES, rain_models=True)
 
 @dataclass(frozen=True)
 class SegmentModel:
+    """A model with the means and spreads that its inputs were standardised by, or the note that it was skipped."""
+
     service_type: str
     context_segment: str
+    inputs: Sequence[str]
     row_count: int = 0
     usable_rows: int = 0
     trained: bool = False
@@ -72,83 +70,71 @@ class SegmentModel:
     test_rmse: float | None = None
     intercept: float | None = None
     coefficients: Sequence[float] | None = None
+    input_means: Sequence[float] | None = None
+    input_spreads: Sequence[float] | None = None
 
     def applies(self, context: Column) -> Column:
         return (F.col("service_type") == self.service_type) & (context == self.context_segment)
 
+    def minutes(self, inputs: Mapping[str, Column]) -> Column:
+        values = (inputs.get(name, F.col(name)) for name in self.inputs)
+        return self.intercept + total(weight * value for weight, value in zip(self.coefficients, values))
+
 
 @dataclass(frozen=True)
 class EtaModels:
-    """The models of all segments, trained or skipped, as they are saved under ``path``."""
+    """The models of all segments, trained or skipped."""
 
-    path: str
-    inputs: Sequence[str]
     segments: Sequence[SegmentModel]
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> EtaModels:
-        text = Location(spark, f"{path}/{_SUMMARY_FILE}").read_text()
-        if text is None:
+        saved = Commits(spark, path).latest()
+        if saved is None:
             raise FileNotFoundError(f"No arrival-time models are saved in {path}; train them first.")
-        saved = json.loads(text)
-        return cls(path, saved["inputs"], [SegmentModel(**model) for model in saved["segments"]])
+        return cls([SegmentModel(**json.loads((saved / name).read_text())) for name in saved.children()])
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Replace all saved models in one step, so that a service never loads a mix of old and new ones."""
+        versions = Commits(spark, path)
+        with versions.folder.draft() as draft:
+            for model in self.segments:
+                (draft / f"{model.service_type}_{model.context_segment}.json").write_text(json.dumps(asdict(model)))
+            versions.add(draft, "models")
+
+    @property
+    def trained(self) -> list[SegmentModel]:
+        return [model for model in self.segments if model.trained]
 
     def summary(self, spark: SparkSession) -> DataFrame:
         """One row per segment with its row counts, test error and coefficients."""
-        saved = spark.read.schema(f"segments array<struct<{_SUMMARY_SCHEMA}>>").json(f"{self.path}/{_SUMMARY_FILE}")
-        return saved.select(F.inline("segments"))
-
-    def pipeline(self, service_type: str, context: str) -> PipelineModel:
-        return PipelineModel.load(_pipeline_path(self.path, service_type, context))
+        return from_records(spark, map(asdict, self.segments), _SUMMARY_SCHEMA)
 
     def is_trained(self, context: Column) -> Column:
         """Whether the row's service has a model for the context."""
-        return first_match(((model.applies(context), True) for model in self.segments if model.trained), False)
+        return first_match(((model.applies(context), True) for model in self.trained), False)
 
     def predict(self, context: Column, inputs: Mapping[str, Column] | None = None) -> Column:
         """Minutes by the model of the row's service and that context; null if there is none.
 
         The inputs are the columns of their names, unless ``inputs`` gives them.
         """
-        values = [(inputs or {}).get(name, F.col(name)) for name in self.inputs]
-
-        def minutes(model: SegmentModel) -> Column:
-            return model.intercept + total(weight * value for weight, value in zip(model.coefficients, values))
-
-        trained = (model for model in self.segments if model.trained)
-        return first_match((model.applies(context), minutes(model)) for model in trained).cast("double")
-
-
-def train(table: DataFrame, path: str, recipe: Recipe = BASIC_RECIPE) -> EtaModels:
-    """Train, evaluate and save the model of every segment of a training table that has enough rows."""
-    spark = table.sparkSession
-    sample = store(_split(table, recipe), "training").rows
-    usable = F.col("train") + F.col("test")
-    sizes = sample.groupBy(*SEGMENT).agg(F.sum("count"), F.sum(usable), F.sum("train"), F.sum("test")).collect()
-    counts = {tuple(row[:2]): row[2:] for row in sizes}
-
-    def train_segment(service_type: str, context: str) -> SegmentModel:
-        row_count, usable_rows, train_rows, test_rows = counts.get((service_type, context), (0, 0, 0, 0))
-        model = SegmentModel(service_type, context, row_count, usable_rows)
-        if row_count < recipe.fewest_rows or not usable_rows:
-            log.warning("Skipped %s %s: %d rows, %d of them usable.", service_type, context, row_count, usable_rows)
-            return model
-        rows = sample.where(model.applies(F.col("context_segment")))
-        if not train_rows:
-            rows, train_rows, test_rows = rows.withColumn("train", F.col("test")), test_rows, 0
-        fitted = _pipeline(recipe).fit(rows.where(F.col("train") > 0))
-        fitted.write().overwrite().save(_pipeline_path(path, service_type, context))
-        return replace(model, trained=True, train_rows=train_rows, test_rows=test_rows, **_in_own_units(fitted))
-
-    trainings = (functools.partial(train_segment, *pair) for pair in itertools.product(FAST_SERVICES, recipe.contexts))
-    models = _evaluated(EtaModels(path, list(recipe.inputs), concurrently(spark, *trainings)), sample)
-    saved = {"inputs": models.inputs, "segments": [asdict(model) for model in models.segments]}
-    Location(spark, f"{path}/{_SUMMARY_FILE}").write_text(json.dumps(saved))
-    return models
-
-
-def _split(table: DataFrame, recipe: Recipe) -> DataFrame:
-    """Distinct rows with how many of their copies ``train`` and ``test``; none if an input is missing.
+        cases = ((model.applies(context), model.minutes(inputs or {})) for model in self.trained)
+        return first_match(cases).cast("double")
+
+
+def train(table: DataFrame, recipe: Recipe = BASIC_RECIPE) -> EtaModels:
+    """Train and test the model of every segment of a training table that has enough rows."""
+    moments = moments_of(recipe.inputs, LABEL, "copies")
+    sides = defaultdict(dict)
+    for service_type, context, side, aggregate in split(table, recipe).groupBy(*SEGMENT, "side").agg(moments).collect():
+        sides[service_type, context][side] = aggregate
+    segments = itertools.product(FAST_SERVICES, recipe.contexts)
+    return EtaModels([_fit_segment(*key, sides[key], recipe) for key in sorted(segments)])
+
+
+def split(table: DataFrame, recipe: Recipe) -> DataFrame:
+    """The distinct compliant rows, with their number of ``copies`` on each ``side``: train, test or unusable.
 
     A row's side is drawn from its own values, so it does not depend on partitioning. The copies of a frequent
     row are shared out in proportion, so they cannot tip the split.
@@ -157,70 +143,52 @@ def _split(table: DataFrame, recipe: Recipe) -> DataFrame:
     rows = table.where(is_compliant())
     if recipe.rain_models:
         rows = rows.withColumn("context_segment", segment("three_way"))
-    copies = F.when(all_present(*recipe.inputs), F.col("count")).otherwise(0)
-    test = F.floor(copies * recipe.test_share + stable_fraction(recipe.seed, *values))
-    return rows.groupBy(*values).count().withColumns({"train": copies - test, "test": test})
-
-
-def _pipeline(recipe: Recipe) -> Pipeline:
-    regression = LinearRegression(
-        labelCol=LABEL,
-        weightCol="train",
-        regParam=recipe.strength,
-        elasticNetParam=recipe.l1_share,
-        # The normal equations need one pass over the rows. Solving them to the last digit costs next to nothing.
-        solver="normal",
-        tol=1e-14,
-        maxIter=1000,
+    usable = F.when(all_present(*recipe.inputs), F.col("count")).otherwise(0)
+    test = F.floor(usable * recipe.test_share + stable_fraction(recipe.seed, *values))
+    sides = {"train": usable - test, "test": test, "unusable": F.col("count") - usable}
+    counted = rows.groupBy(*values).count().withColumns(sides)
+    return counted.unpivot(values, list(sides), "side", "copies").where(F.col("copies") > 0)
+
+
+def _fit_segment(service_type: str, context: str, sides: Mapping[str, Mapping], recipe: Recipe) -> SegmentModel:
+    usable = [Moments.of(sides[side]) for side in ("train", "test") if side in sides]
+    row_count, usable_rows = sum(side["rows"] for side in sides.values()), sum(side.rows for side in usable)
+    skipped = SegmentModel(service_type, context, list(recipe.inputs), row_count, usable_rows)
+    if row_count < recipe.fewest_rows or not usable:
+        log.warning("Skipped %s %s: %d rows, %d of them usable.", service_type, context, row_count, usable_rows)
+        return skipped
+
+    # If the draw left only test rows, they train the model instead.
+    training, *held_out = usable
+    intercept, weights = training.fit(recipe.strength, recipe.l1_share)
+    test_rmse = held_out[0].rmse(intercept, weights) if held_out else None
+    log.info("%s %s: test RMSE %s minutes.", service_type, context, test_rmse)
+    return replace(
+        skipped,
+        trained=True,
+        train_rows=training.rows,
+        test_rows=usable_rows - training.rows,
+        test_rmse=test_rmse,
+        intercept=intercept,
+        coefficients=weights.tolist(),
+        input_means=training.means[:-1].tolist(),
+        input_spreads=training.spreads[:-1].tolist(),
     )
-    assembler = VectorAssembler(inputCols=list(recipe.inputs), outputCol="inputs", handleInvalid="skip")
-    return Pipeline(stages=[assembler, StandardScaler(inputCol="inputs", outputCol="features", withMean=True), regression])
-
-
-def _pipeline_path(path: str, service_type: str, context: str) -> str:
-    return f"{path}/{service_type}_{context}"
-
-
-def _in_own_units(fitted: PipelineModel) -> dict[str, object]:
-    _, scaler, regression = fitted.stages
-    spread = scaler.std.toArray()
-    weights = np.divide(regression.coefficients.toArray(), spread, out=np.zeros_like(spread), where=spread > 0)
-    return {"intercept": float(regression.intercept - weights @ scaler.mean.toArray()), "coefficients": weights.tolist()}
-
-
-def _evaluated(models: EtaModels, sample: DataFrame) -> EtaModels:
-    """Add every model's test error, from one pass over the test rows."""
-    error = models.predict(F.col("context_segment")) - F.col(LABEL)
-    rmse = F.sqrt(F.sum(F.col("test") * F.pow(error, 2)) / F.sum("test"))
-    errors = {tuple(row[:2]): row[2] for row in sample.where(F.col("test") > 0).groupBy(*SEGMENT).agg(rmse).collect()}
-
-    def with_error(model: SegmentModel) -> SegmentModel:
-        if not model.test_rows:
-            return model
-        test_rmse = errors[model.service_type, model.context_segment]
-        log.info("%s %s: test RMSE %.2f minutes.", model.service_type, model.context_segment, test_rmse)
-        return replace(model, test_rmse=test_rmse)
-
-    return replace(models, segments=[with_error(model) for model in models.segments])
 
 
 def is_scorable() -> Column:
     return all_present("created_at", "shipping_distance", "traffic_congestion_index")
 
 
-def score(features: DataFrame, models: EtaModels) -> DataFrame:
-    """Predict each scorable fast-service order with the model of its context, or else with the normal one."""
+def with_predictions(features: DataFrame, models: EtaModels) -> DataFrame:
+    """The scorable fast-service orders with ``eta_min`` by the model of their context, or else the normal one."""
     choices = (F.col("context_segment"), F.lit(NORMAL))
     chosen = first_match((models.is_trained(context), context) for context in choices)
-    return (
-        with_eta_inputs(features.where(is_scorable()))
-        .withColumn("model_segment", chosen)
-        .select(
-            "order_id",
-            "created_at",
-            *SEGMENT,
-            "model_segment",
-            *BASIC_FEATURES,
-            models.predict(F.col("model_segment")).alias("eta_min"),
-        )
-    )
+    with_model = with_eta_inputs(features.where(is_scorable())).withColumn("model_segment", chosen)
+    return with_model.withColumn("eta_min", models.predict(F.col("model_segment")))
+
+
+def score(features: DataFrame, models: EtaModels) -> DataFrame:
+    """Each prediction beside the model and the inputs that it came from."""
+    shown = ("order_id", "created_at", *SEGMENT, "model_segment", *BASIC_FEATURES, "eta_min")
+    return with_predictions(features, models).select(*shown)

@@ -1,11 +1,12 @@
 """Linear models from means and covariances.
 
-A linear fit depends on its rows only through these, and those of several groups can be merged. So one Spark
-aggregation serves any number of fits, where an estimator would scan the rows again for each.
+A linear fit and its error depend on their rows only through these, and those of several groups can be merged.
+So one Spark aggregation serves any number of models, where an estimator scans the rows several times for each.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -13,22 +14,23 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stormlane.session import send_with_tasks
-
-send_with_tasks(__name__)
+from stormlane.functions.columns import reusable
 
 _MOST_SWEEPS = 10_000
 _CONVERGED = 1e-12
 
 
-def moments_of(inputs: Sequence[str], label: str) -> Column:
-    """The aggregate that ``Moments.of`` reads. The columns must hold no nulls."""
+@reusable
+def moments_of(inputs: Sequence[str], label: str, copies: str | None = None) -> Column:
+    """The aggregate that ``Moments.of`` reads, over rows that count ``copies`` times. They must hold no nulls."""
     values = [F.col(name).cast("double") for name in (*inputs, label)]
-    upper_triangle = (F.covar_pop(a, b) for place, a in enumerate(values) for b in values[place:])
+    weight = F.col(copies) if copies else F.lit(1)
+    products = (weight * a * b for a, b in itertools.combinations_with_replacement(values, 2))
     return F.struct(
-        F.count("*").alias("rows"),
-        F.array(*map(F.avg, values)).alias("means"),
-        F.array(*upper_triangle).alias("covariances"),
+        F.sum(weight).alias("rows"),
+        F.array(*(F.sum(weight * value) for value in values)).alias("sums"),
+        F.array(*map(F.sum, products)).alias("products"),
+        F.array(*(F.min(value) < F.max(value) for value in values)).alias("varies"),
     )
 
 
@@ -42,15 +44,23 @@ class Moments:
 
     @classmethod
     def of(cls, aggregate: Mapping) -> Moments:
-        means = np.array(aggregate["means"], dtype=float)
+        rows, varies = aggregate["rows"], aggregate["varies"]
+        means = np.array(aggregate["sums"]) / rows
         upper = np.zeros((len(means), len(means)))
-        upper[np.triu_indices(len(means))] = aggregate["covariances"]
-        return cls(int(aggregate["rows"]), means, upper + np.triu(upper, 1).T)
+        upper[np.triu_indices(len(means))] = aggregate["products"]
+        covariances = (upper + np.triu(upper, 1).T) / rows - np.outer(means, means)
+        # Rounding would leave a constant column with a tiny variance.
+        return cls(rows, means, covariances * np.outer(varies, varies))
+
+    @property
+    def spreads(self) -> np.ndarray:
+        return np.sqrt(np.diag(self.covariances).clip(0))
 
     def merged(self, other: Moments, same_level: bool = True) -> Moments:
         """The moments of both groups' rows. Without ``same_level`` each group varies around its own means."""
         rows = self.rows + other.rows
-        share, gap = other.rows / rows, other.means - self.means
+        share = other.rows / rows
+        gap = np.where(np.isclose(other.means, self.means, rtol=1e-9, atol=0), 0, other.means - self.means)
         within = (1 - share) * self.covariances + share * other.covariances
         between = share * (1 - share) * np.outer(gap, gap) if same_level else 0
         return Moments(rows, self.means + share * gap, within + between)
@@ -58,28 +68,37 @@ class Moments:
     def fit(
         self, strength: float = 0.0, l1_share: float = 0.0, never_negative: Collection[int] = ()
     ) -> tuple[float, np.ndarray]:
-        """Intercept and weights of the elastic net on standardised inputs, as MLlib defines it.
+        """Intercept and weights, in the inputs' own units, of the elastic net as MLlib defines it.
 
-        It is solved by coordinate descent. A constant input gets weight 0.
+        The penalty applies to standardised inputs. A constant input gets weight 0.
         """
-        spreads = np.sqrt(np.diag(self.covariances))
-        varying = spreads > 1e-12 * np.abs(self.means)
-        scale = np.where(varying, spreads, np.inf)
+        scale = np.where(self.spreads > 0, self.spreads, np.inf)
         correlations = self.covariances / np.outer(scale, scale)
-        weights = np.zeros(len(scale) - 1)
         l1, l2 = strength * l1_share / scale[-1], strength * (1 - l1_share) / scale[-1]
-        for _ in range(_MOST_SWEEPS):
-            before = weights.copy()
-            for place in np.flatnonzero(varying[:-1]):
-                pull = correlations[place, -1] - correlations[place, :-1] @ weights + weights[place]
-                pull = max(pull, 0.0) if place in never_negative else pull
-                weights[place] = np.sign(pull) * max(abs(pull) - l1, 0.0) / (1 + l2)
-            if np.abs(weights - before).max() < _CONVERGED:
-                break
-        weights *= spreads[-1] / scale[:-1]
+        curvature = correlations[:-1, :-1] + l2 * np.eye(len(scale) - 1)
+        weights = _descend(curvature, correlations[:-1, -1], l1, never_negative) * self.spreads[-1] / scale[:-1]
         return float(self.means[-1] - weights @ self.means[:-1]), weights
 
     def rmse(self, intercept: float, weights: np.ndarray) -> float:
         """The root mean squared error of a linear model over these rows."""
         error = np.append(weights, -1.0)
         return float(np.sqrt(max(error @ self.covariances @ error, 0.0) + (intercept + error @ self.means) ** 2))
+
+
+def _descend(curvature: np.ndarray, slope: np.ndarray, l1: float, never_negative: Collection[int]) -> np.ndarray:
+    """Coordinate descent to the least ``w @ curvature @ w / 2 - slope @ w + l1 * sum(abs(w))``."""
+    weights = np.zeros(len(slope))
+    for _ in range(_MOST_SWEEPS):
+        before = weights.copy()
+        for place in np.flatnonzero(curvature.diagonal()):
+            pull = slope[place] - curvature[place] @ weights + curvature[place, place] * weights[place]
+            pull = max(pull, 0.0) if place in never_negative else pull
+            weights[place] = np.sign(pull) * max(abs(pull) - l1, 0.0) / curvature[place, place]
+        if np.abs(weights - before).max() < _CONVERGED:
+            break
+        # Descent crawls between similar inputs. Once the signs are right, the rest is a linear system.
+        used, signs = weights != 0, np.sign(weights)
+        exact = np.linalg.lstsq(curvature[np.ix_(used, used)], (slope - l1 * signs)[used], rcond=None)[0]
+        if np.array_equal(np.sign(exact), signs[used]):
+            weights[used] = exact
+    return weights

@@ -3,31 +3,35 @@
 Twice the orders and twice the flood reports make four times the near pairs. So the points are sorted along a
 space-filling curve and summarised in nested balls of 16, 256, ... points, one table per level. Probes descend
 by one join per level: a ball that is wholly out of reach is dropped, one wholly within reach contributes its
-summary, and only those on the edge are opened. The result is exact.
+summary, and only those that can still change the answer are opened. The result is exact.
 """
 
 from __future__ import annotations
 
 import functools
 import math
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from stormlane.functions.columns import ColumnOrName, named
+from stormlane.functions.columns import Aggregate, aggregated, any_of, column, named, or_default, with_costly
 from stormlane.functions.geo import straight_distance
-from stormlane.operators.intervals import Aggregate
 from stormlane.operators.joins import lookup
 from stormlane.operators.ordered import positioned
+from stormlane.operators.versions import with_copies_counted, with_copies_restored
 from stormlane.scratch import Stored, store
-from stormlane.session import concurrently, shuffle_partitions
+from stormlane.session import concurrently
+
+Transform = Callable[[DataFrame], DataFrame]
 
 # Each ball holds 2**4 balls of the level below.
 _CHILD_BITS = 4
 # Levels are added until no key has more balls at the top than this.
 _MOST_ROOTS = 64
+# The parent of the balls at the top.
+_ROOT = -1
 # Metres added to a ball's radius, far more than rounding can take from it.
 _SLACK = 1e-5
 
@@ -36,19 +40,34 @@ _SLACK = 1e-5
 class Reach:
     """Which points a probe matches, as conditions on the columns of a probe and a ball side by side.
 
-    ``distance`` runs from the probe to the ball's centre. Further limits are stated twice over the balls'
-    measures: ``some`` must hold if any point of the ball could pass them, ``every`` only if all do.
+    ``distance`` runs from the probe to the ball's centre. Further limits are stated over the balls' measures:
+    ``some`` must hold if any point of the ball could pass them, ``every`` only if all do.
     """
 
     distance: Column
     radius: float = math.inf
-    some: Column | None = None
-    every: Column | None = None
+    some: Column | bool = True
+    every: Column | bool = True
+
+
+@dataclass(frozen=True)
+class Least:
+    """A value of which only the least among a probe's matches is sought.
+
+    No point of a ball has less than ``bound``. Unless ``found`` is null, a match in the ball has at most that;
+    for a single point that matches, both are its own value.
+    """
+
+    bound: Column
+    found: Column
 
 
 @dataclass(frozen=True)
 class BallTree:
-    """``levels`` run from the largest balls down to the distinct points, which are balls of radius 0."""
+    """``levels`` run from the largest balls down to the distinct points, which are balls of radius 0.
+
+    Every search returns all probes, repeats included; the answers are null for those without a match.
+    """
 
     levels: Sequence[Stored]
     keys: Sequence[str]
@@ -61,76 +80,104 @@ class BallTree:
         points: DataFrame,
         keys: Sequence[str],
         axes: Sequence[str],
-        curve: Sequence[ColumnOrName],
+        curve: Sequence[Column],
         measures: Mapping[str, Aggregate],
     ) -> BallTree:
         """Index distinct points, one tree per key. ``curve`` is a sort order that keeps near points together."""
-        sort_keys = {f"_curve_{place}": F.col(by) if isinstance(by, str) else by for place, by in enumerate(curve)}
-        stored = positioned(points.withColumns(sort_keys), [*keys, *sort_keys, *axes, *measures], "_ball")
+        sort_keys = {f"_curve_{place}": by for place, by in enumerate(curve)}
+        located = points.select(*keys, *named(sort_keys), *axes, *measures)
+        stored = positioned(located, located.columns, "_ball")
         leaves = stored.narrowed(stored.rows.select(*keys, "_ball", *axes, F.lit(0.0).alias("_radius"), *measures))
         largest = leaves.rows.groupBy(*keys).count().agg(F.max("count")).first()[0] or 1
         height = max(0, math.ceil(math.log2(largest / _MOST_ROOTS) / _CHILD_BITS))
+        corner_to_corner = straight_distance([F.min(axis) for axis in axes], [F.max(axis) for axis in axes])
+        centre = {axis: (F.min(axis) + F.max(axis)) / 2 for axis in axes}
+        summary = [*named({**centre, "_radius": corner_to_corner / 2 + _SLACK}), *aggregated(measures)]
 
         def level(above_points: int) -> Stored:
-            corner_to_corner = straight_distance([F.min(axis) for axis in axes], [F.max(axis) for axis in axes])
             ball = F.shiftright("_ball", _CHILD_BITS * above_points).alias("_ball")
-            balls = leaves.rows.groupBy(*keys, ball).agg(
-                *(((F.min(axis) + F.max(axis)) / 2).alias(axis) for axis in axes),
-                (corner_to_corner / 2 + _SLACK).alias("_radius"),
-                *(aggregate(name).alias(name) for name, aggregate in measures.items()),
-            )
-            return store(balls, "balls")
+            return store(leaves.rows.groupBy(*keys, ball).agg(*summary), "balls")
 
         upper = concurrently(points.sparkSession, *(functools.partial(level, up) for up in range(height, 0, -1)))
         return cls([*upper, leaves], keys, axes, measures)
 
     def summarise(self, probes: DataFrame, reach: Reach, nearest: bool = False) -> DataFrame:
-        """One row per distinct probe that matches a point, with the measures of all points that it matches.
+        """Add the measures over all points that a probe matches and, if asked for, the ``nearest`` distance."""
+        on_edge = ~((_distances().found <= reach.radius) & reach.every)
 
-        With ``nearest`` the distance to the closest of them is added under that name.
-        """
-        aggregates = [aggregate(name).alias(name) for name, aggregate in self.measures.items()]
-        closest = [F.min(F.col("_distance") + F.col("_radius")).alias("nearest")] if nearest else []
-        return self._descend(probes, reach, nearest).groupBy(*probes.columns).agg(*aggregates, *closest)
+        def open_edge(balls: DataFrame) -> DataFrame:
+            return with_costly(balls, _parent=F.when(on_edge, F.col("_ball")))
+
+        def answer(asking: DataFrame) -> DataFrame:
+            totals = self._descend(asking, reach, open_edge).groupBy(*asking.columns).agg(*aggregated(self.measures))
+            return replace(self, measures={})._least(totals, reach, {"nearest": _distances()}) if nearest else totals
+
+        return self._ask(probes, answer)
+
+    def least(self, probes: DataFrame, reach: Reach, **sought: Least) -> DataFrame:
+        """Add the least of each ``sought`` value. A ball that cannot beat what is found elsewhere stays closed."""
+        return self._ask(probes, lambda asking: self._least(asking, reach, sought))
 
     def closest(self, probes: DataFrame, distance: Column, tie: float) -> DataFrame:
-        """One row per distinct probe, with the measures of its closest point and of those within ``tie`` of it."""
-        found = self._descend(probes, Reach(distance), nearest=True, only_nearest=True)
-        tied = F.col("_distance") <= F.min("_distance").over(Window.partitionBy(*probes.columns)) + tie
-        aggregates = [aggregate(name).alias(name) for name, aggregate in self.measures.items()]
-        return found.withColumn("_tied", tied).where("_tied").groupBy(*probes.columns).agg(*aggregates)
-
-    def _descend(self, probes: DataFrame, reach: Reach, nearest: bool, only_nearest: bool = False) -> DataFrame:
-        near, far = F.col("_distance") - F.col("_radius"), F.col("_distance") + F.col("_radius")
-        touched, covered = near <= reach.radius, far <= reach.radius
-        if reach.some is not None:
-            touched, covered = touched & reach.some, covered & reach.every
-        may_be_nearest = near <= F.min(far).over(Window.partitionBy(*probes.columns))
-
-        def reached(pairs: DataFrame) -> DataFrame:
-            return pairs.withColumn("_distance", reach.distance).where(touched)
-
-        # A fixed task count keeps Spark from merging partitions that are small now but busy below.
-        spread = probes.distinct().repartition(shuffle_partitions(probes.sparkSession), *probes.columns)
-        frontier = reached(lookup(spread, self.levels[0], self.keys, "inner"))
+        """Add the measures over a probe's closest point and those within ``tie`` of it."""
+
+        def answer(asking: DataFrame) -> DataFrame:
+            of_probe = Window.partitionBy(*asking.columns)
+            points = self._descend(asking, Reach(distance), _open_promising(of_probe, [_distances()]))
+            tied = points.withColumn("_tied", F.col("_distance") <= F.min("_distance").over(of_probe) + tie)
+            return tied.where("_tied").groupBy(*asking.columns).agg(*aggregated(self.measures))
+
+        return self._ask(probes, answer)
+
+    def _ask(self, probes: DataFrame, answer: Transform) -> DataFrame:
+        """Answer equal probes together. Those whose key has no points are not even shuffled."""
+        known = self.levels[0].narrowed(self.levels[0].rows.select(*self.keys))
+        answered = with_copies_restored(answer(with_copies_counted(lookup(probes, known, self.keys, "semi"))))
+        return answered.unionByName(lookup(probes, known, self.keys, "anti"), allowMissingColumns=True)
+
+    def _least(self, asking: DataFrame, reach: Reach, sought: Mapping[str, Least]) -> DataFrame:
+        balls = self._descend(asking, reach, _open_promising(Window.partitionBy(*asking.columns), sought.values()))
+        return balls.groupBy(*asking.columns).agg(*(F.min(value.found).alias(name) for name, value in sought.items()))
+
+    def _descend(self, asking: DataFrame, reach: Reach, choose: Transform) -> DataFrame:
+        """Each probe with the balls that decide its answer, and once without a ball so that none is lost.
+
+        Between two levels, ``choose`` names the balls to open as ``_parent``.
+        """
+        is_kept = F.col("_ball").isNull() | (reach.some & (_distances().bound <= reach.radius))
+
+        def step(balls: DataFrame, level: Stored, parent: Column) -> DataFrame:
+            return self._opened(balls, level, parent).withColumn("_distance", reach.distance).where(is_kept)
+
+        start = asking.withColumn("_parent", F.explode(F.lit([_ROOT, None]).cast("array<long>")))
+        frontier = step(start, self.levels[0], F.lit(_ROOT).cast("long"))
         for level in self.levels[1:]:
-            is_open = may_be_nearest if only_nearest else (~covered | may_be_nearest) if nearest else ~covered
-            frontier = frontier.withColumn("_parent", F.when(is_open, F.col("_ball")))
-            if only_nearest:
-                frontier = frontier.where(F.col("_parent").isNotNull())
-            frontier = reached(self._opened(frontier, level))
+            frontier = step(choose(frontier), level, F.shiftright("_ball", _CHILD_BITS))
         return frontier
 
-    def _opened(self, frontier: DataFrame, level: Stored) -> DataFrame:
+    def _opened(self, frontier: DataFrame, level: Stored, parent: Column) -> DataFrame:
         """Replace each ball named in ``_parent`` with its children; the others stay as they are."""
-        values = ["_ball", *self.axes, "_radius", *self.measures]
-        parent = F.shiftright("_ball", _CHILD_BITS).alias("_parent")
-        children = level.rows.select(*self.keys, parent, *named({f"_child{name}": F.col(name) for name in values}))
+        values = {name: f"_child_{name}" for name in ("_ball", *self.axes, "_radius", *self.measures)}
+        children = level.rows.select(*self.keys, parent.alias("_parent"), *values).withColumnsRenamed(values)
         if not level.fits_broadcast:
             frontier = store(frontier, "frontier").rows
-        is_child = F.col("_parent").isNotNull()
-        return (
-            lookup(frontier, level.narrowed(children), [*self.keys, "_parent"])
-            .withColumns({name: F.when(is_child, F.col(f"_child{name}")).otherwise(F.col(name)) for name in values})
-            .drop("_parent", *(f"_child{name}" for name in values))
-        )
+        stays, present = F.col("_parent").isNull(), frontier.columns
+        replaced = {
+            name: F.when(stays, column(name)).otherwise(column(child)) if name in present else column(child)
+            for name, child in values.items()
+        }
+        joined = lookup(frontier, level.narrowed(children), [*self.keys, "_parent"])
+        return joined.withColumns(replaced).drop("_parent", *values.values())
+
+
+def _distances() -> Least:
+    return Least(column("_distance") - column("_radius"), column("_distance") + column("_radius"))
+
+
+def _open_promising(of_probe: WindowSpec, sought: Iterable[Least]) -> Transform:
+    """Open the balls that may beat a probe's best so far, keep those that hold it, and drop the rest."""
+    rivals = [(value.bound, F.min(value.found).over(of_probe)) for value in sought]
+    may_beat = any_of(or_default(bound < best, True) for bound, best in rivals)
+    matters = any_of(or_default(bound <= best, True) for bound, best in rivals)
+    marks = {"_parent": F.when(may_beat, F.col("_ball")), "_matters": matters}
+    return lambda balls: balls.withColumns(marks).where("_matters").drop("_matters")

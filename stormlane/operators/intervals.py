@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stormlane.functions.columns import or_default
+from stormlane.functions.columns import Aggregate, aggregated, or_default
 from stormlane.functions.times import HOUR, MINUTE, period_start
 from stormlane.operators.joins import lookup
 from stormlane.operators.ordered import Ordered
 from stormlane.scratch import store
 
-Aggregate = Callable[[str], Column]
-
 
 def summarise_spans(spans: DataFrame, steps: DataFrame, measures: Mapping[str, Aggregate]) -> DataFrame:
     """For each distinct span of whole steps, from ``first`` to ``last``, aggregate the steps in it.
@@ -27,7 +25,7 @@ def summarise_spans(spans: DataFrame, steps: DataFrame, measures: Mapping[str, A
     spans = store(spans.select("first", "last").where(first < end).distinct(), "spans").rows
     longest = spans.agg(F.max(end - first)).first()[0] or 1
     at_every_level = F.explode(F.sequence(F.lit(0), F.lit(longest.bit_length() - 1)))
-    aggregates = [aggregate(name).alias(name) for name, aggregate in measures.items()]
+    aggregates = aggregated(measures)
     blocks = (
         steps.withColumn("_level", at_every_level)
         .groupBy("_level", _halved(F.col("step"), level).alias("_block"))
@@ -49,7 +47,7 @@ def _halved(number: Column, times: Column) -> Column:
 
 def merge_overlapping(periods: DataFrame, group: list[str], measures: Mapping[str, Aggregate]) -> DataFrame:
     """Merge each group's periods, from ``started_at`` to ``ended_at``, that overlap or touch."""
-    aggregates = [F.max("ended_at").alias("ended_at"), *(how(name).alias(name) for name, how in measures.items())]
+    aggregates = aggregated({"ended_at": F.max, **measures})
     by_start = Ordered.of(periods.groupBy(*group, "started_at").agg(*aggregates), ["started_at"], group)
     continues = F.col("started_at") <= F.col("_covered_until")
     merged = by_start.running_max("_covered_until", "ended_at", include_current=False).running_max(

@@ -60,14 +60,13 @@ class NearestSite:
     def __init__(self, sites: DataFrame, site: Place, key: str, most_in_task: int = MOST_SITES_IN_TASK):
         self._key_type = sites.schema[key].dataType
         located = sites.where(on_globe(site)).select(
-            *named(dict(zip(_AXES, in_space(site)))), z_order(*on_plane(site), bits=20).alias("_curve"), key
+            *named(dict(zip(_AXES, in_space(site)))), z_order(*on_plane(site)).alias("_curve"), key
         )
         first_sites = located.select(key, *_AXES).orderBy(key).limit(most_in_task + 1).collect()
-        self._key = key
         self._sites = first_sites if len(first_sites) <= most_in_task else None
         if self._sites is None:
-            keyed = located.withColumn("_all", F.lit(0))
-            self._tree = BallTree.build(keyed, ["_all"], _AXES, ["_curve"], {key: F.min})
+            keyed = located.withColumns({"_all": F.lit(0), "_site": F.col(key)})
+            self._tree = BallTree.build(keyed, ["_all"], _AXES, [F.col("_curve")], {"_site": F.min})
 
     def attach(self, rows: DataFrame, place: Place, name: str) -> DataFrame:
         """Add the nearest site's key as ``name``; it is null without a place or without sites."""
@@ -82,10 +81,9 @@ class NearestSite:
 
     def _attach_by_tree(self, rows: DataFrame, place: Place, name: str) -> DataFrame:
         probe = [f"_probe{axis}" for axis in _AXES]
-        located = rows.withColumns(dict(zip(probe, in_space(place.where(on_globe(place))))))
-        probes = located.select(*probe, F.lit(0).alias("_all")).dropna()
-        found = self._tree.closest(probes, straight_distance(probe, _AXES), TIE_M)
-        return lookup(located, found.select(*probe, F.col(self._key).alias(name)), probe).select(*rows.columns, name)
+        located = rows.withColumns({**dict(zip(probe, in_space(place))), "_all": F.when(on_globe(place), 0)})
+        found = self._tree.closest(located, straight_distance(probe, _AXES), TIE_M)
+        return found.select(*rows.columns, F.col("_site").alias(name))
 
 
 def _nearest_among(keys: list, positions: np.ndarray) -> Callable[[pd.Series, pd.Series, pd.Series], pd.Series]:

@@ -136,7 +136,7 @@ class RoadGraph:
 
     def _spread(self, questions: DataFrame, *keys: str | Column) -> DataFrame:
         # The rows are small but costly, so Spark must not merge their partitions by size.
-        return questions.repartition(shuffle_partitions(self._spark), *keys)
+        return questions.repartition(shuffle_partitions(self._spark), F.xxhash64(*keys))
 
     def _search_by_joins(self, trips: DataFrame, flooded: DataFrame, cost: tuple[str, str]) -> DataFrame:
         """Bellman-Ford: extend the routes that improved last by one edge, until none improves."""

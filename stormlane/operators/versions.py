@@ -28,3 +28,17 @@ def agreed_per_key(rows: DataFrame, key: str, status: str) -> DataFrame:
         .agg(F.when(agreed, "ok").otherwise("conflict").alias(status), F.when(agreed, F.min(values)).alias("_row"))
         .select(key, status, "_row.*")
     )
+
+
+def with_copies_counted(rows: DataFrame) -> DataFrame:
+    """Distinct rows that remember, in two more columns, how many equal ones they stand for.
+
+    Copies are counted per input partition, so restoring a very frequent row is still the work of many tasks.
+    """
+    located = rows.withColumn("_origin", F.spark_partition_id())
+    return located.groupBy(*located.columns).agg(F.count("*").alias("_copies"))
+
+
+def with_copies_restored(distinct: DataFrame) -> DataFrame:
+    """Undo ``with_copies_counted``."""
+    return distinct.withColumn("_copies", F.explode(F.sequence(F.lit(1), "_copies"))).drop("_copies", "_origin")

@@ -37,7 +37,7 @@ def with_local_time(
     rows: DataFrame, name: str, offset: timedelta, parse: Callable[[str], Column] = parse_iso
 ) -> DataFrame:
     """Replace a column of UTC times written as text with local times; null where it is unreadable."""
-    return with_costly(rows, name, to_local(parse(name), offset))
+    return with_costly(rows, **{name: to_local(parse(name), offset)})
 
 
 def clean_weather(raw: DataFrame, offset: timedelta = LOCAL_OFFSET) -> DataFrame:

@@ -9,7 +9,7 @@ from stormlane.functions.columns import all_of, named, or_default, with_costly
 from stormlane.functions.text import csv_cells, csv_text, has_open_quote, parse_number
 from stormlane.functions.times import parse_iso
 from stormlane.operators.versions import newest_per_key
-from stormlane.sources.schemas import DELIVERIES
+from stormlane.sources.schemas import DELIVERIES, columns_of_type
 
 HEADER_FIRST_FIELD = "id"
 # Which row of an order is current: that of the newest line, and among exported rows the most advanced.
@@ -25,21 +25,19 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     and an unclosed quote.
     """
     cells = F.col("_cells")
-    split = with_costly(lines.where(F.col("csv_line") != ""), "_cells", csv_cells("csv_line"))
-    texts = split.select(
-        *lines.columns,
-        ((F.array_size(cells) == len(DELIVERIES)) & ~has_open_quote(F.element_at(cells, -1))).alias("_is_whole"),
-        *(csv_text(F.get(cells, place)).alias(f"_{name}") for place, name in enumerate(DELIVERIES)),
-    ).where(or_default("_order_id", "") != HEADER_FIRST_FIELD)
-
-    def typed(name: str) -> Column:
-        text = F.col(f"_{name}")
-        return _PARSERS[DELIVERIES[name]](text) if DELIVERIES[name] in _PARSERS else text
-
-    fits = (F.col(f"_{name}").isNull() | F.col(name).isNotNull() for name in DELIVERIES if DELIVERIES[name] in _PARSERS)
-    return texts.select("*", *named({name: typed(name) for name in DELIVERIES})).select(
-        *lines.columns, *DELIVERIES, (F.col("_is_whole") & all_of(fits)).alias("is_clean")
-    )
+    texts = {name: F.get("_texts", place) for place, name in enumerate(DELIVERIES)}
+    parsed = {name: _PARSERS[kind](texts[name]) for name, kind in DELIVERIES.items() if kind in _PARSERS}
+    is_whole = (F.array_size(cells) == len(DELIVERIES)) & ~has_open_quote(F.element_at(cells, -1))
+    fits = all_of(texts[name].isNull() | F.col(name).isNotNull() for name in parsed)
+
+    split = with_costly(lines.where(F.col("csv_line") != ""), _cells=csv_cells("csv_line"))
+    unquoted = with_costly(split, _texts=F.transform(cells, csv_text), _is_whole=is_whole)
+    typed = unquoted.where(or_default(texts["order_id"], "") != HEADER_FIRST_FIELD)
+    # A step per type keeps each generated method small enough for the JVM to compile it.
+    for kind in _PARSERS:
+        typed = with_costly(typed, **{name: parsed[name] for name in columns_of_type(DELIVERIES, kind)})
+    values = {name: F.col(name) if name in parsed else text for name, text in texts.items()}
+    return typed.select(*lines.columns, *named(values), (F.col("_is_whole") & fits).alias("is_clean"))
 
 
 def as_versions(rows: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stormlane.functions import delivery, statistics
-from stormlane.functions.columns import positive
+from stormlane.functions.columns import positive, with_costly
 from stormlane.functions.conditions import is_flooded, segment
 from stormlane.functions.geo import CITY, RECEIVER, SENDER, Area, both_ends_in, great_circle_m, map_cell
 from stormlane.operators.ordered import exact_quantiles
@@ -46,7 +46,7 @@ def flood_duration_correlation(features: DataFrame) -> DataFrame:
 def with_detours(orders: DataFrame, area: Area = CITY) -> DataFrame:
     """Add the straight distance between an order's ends, and the shipping distance as its multiple and excess."""
     shipped, straight = positive("shipping_distance"), positive("straight_m")
-    measured = orders.withColumn("straight_m", F.when(both_ends_in(area), great_circle_m(SENDER, RECEIVER)))
+    measured = with_costly(orders, straight_m=F.when(both_ends_in(area), great_circle_m(SENDER, RECEIVER)))
     return measured.withColumns({"detour_index": shipped / straight, "excess_m": shipped - straight})
 
 

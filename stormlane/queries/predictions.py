@@ -16,9 +16,11 @@ def _training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return training_data.training_table(History(spark, data_dir).features)
 
 
-def saved_eta_models(spark: SparkSession, data_dir: str) -> str:
+def saved_eta_models(spark: SparkSession, data_dir: str, recipe: eta.Recipe = eta.BASIC_RECIPE) -> str:
     """Train the arrival-time models on the history and return the folder that they are saved in."""
-    return eta.train(_training_table(spark, data_dir), new_folder(spark, "models")).path
+    path = new_folder(spark, "models")
+    eta.train(_training_table(spark, data_dir), recipe).save(spark, path)
+    return path
 
 
 def eta_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,13 +36,14 @@ def eta_feature_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_eta_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a five-input model per fast service and flood context; their errors and coefficients."""
     models = training.train_eta(with_stored_features(spark, data_dir, training.MODEL_COLUMNS))
-    coefficients = {f"coef_{name}": F.col("coefficients")[place] for place, name in enumerate(models.inputs)}
+    inputs = enumerate(eta.BASIC_RECIPE.inputs)
+    coefficients = {f"coef_{name}": F.col("coefficients")[place] for place, name in inputs}
     return models.summary(spark).withColumns(coefficients).drop("coefficients")
 
 
 def train_eta_nine_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a nine-input model per fast service and for normal, rainy and flooded hours."""
-    return eta.train(_training_table(spark, data_dir), new_folder(spark, "models"), eta.WIDE_RECIPE).summary(spark)
+    return eta.EtaModels.load(spark, saved_eta_models(spark, data_dir, eta.WIDE_RECIPE)).summary(spark)
 
 
 def score_eta_batch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,14 +73,14 @@ def parse_order_messages(spark: SparkSession, data_dir: str, portions: int | Non
     """Every order message decoded, and marked as usable and on time or not."""
     replay = _Recording(spark, data_dir, portions)
     archive, _ = intake.add_archive(replay.service, "orders", replay.orders())
-    return replay.result(archive)
+    return replay.result(archive).drop("payload")
 
 
 def parse_weather_messages(spark: SparkSession, data_dir: str, portions: int | None = None) -> DataFrame:
     """Every weather message decoded, and marked as usable and on time or not."""
     replay = _Recording(spark, data_dir, portions)
     archive, _ = intake.add_archive(replay.service, "readings", replay.weather())
-    return replay.result(archive)
+    return replay.result(archive).drop("payload")
 
 
 def order_weather_join_stream(spark: SparkSession, data_dir: str, portions: int | None = None) -> DataFrame:
@@ -93,13 +93,13 @@ def eta_stream(spark: SparkSession, data_dir: str, portions: int | None = None)
     """Live arrival times by the saved models, per order and weather reading within ten minutes."""
     replay = _Recording(spark, data_dir, portions)
     table = eta.add_arrival_times(replay.service, replay.orders(), replay.weather(), replay.models(), replay.output)
-    return replay.result(table)
+    return replay.result(table).drop("order_time")
 
 
 def live_run_all(spark: SparkSession, data_dir: str, portions: int | None = None) -> DataFrame:
     """Run intake and scoring as one service; how many messages reached each stage."""
     replay = _Recording(spark, data_dir, portions)
-    weather = FolderTopic(spark, replay.log("weather_messages").folder.path)
+    weather = FolderTopic(spark, replay.played("weather_messages").path)
     model_path = saved_eta_models(spark, data_dir)
     live = LiveSide(replay.service, replay.feed("order_messages"), weather, model_path, replay.output)
     replay.play()

@@ -15,8 +15,11 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._handle = spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        self._files = self._handle.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._handle = self._jvm_class("org.apache.hadoop.fs.Path")(self.path)
+        self._files = self._handle.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def _jvm_class(self, name: str):
+        return getattr(self.spark._jvm, name)
 
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
@@ -29,9 +32,8 @@ class Location:
         if not self.exists():
             return []
         # The paths cross from the JVM as one text, because a call per entry is slow for thousands of them.
-        jvm = self.spark._jvm
-        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._handle))
-        listing = jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+        paths = self._jvm_class("org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._handle))
+        listing = self._jvm_class("scala.Predef").genericWrapArray(paths).mkString("\n")
         return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
     def fingerprint(self) -> str:
@@ -79,9 +81,11 @@ class Location:
         finally:
             stream.close()
 
-    def draft(self) -> Location:
-        """An unused hidden sibling, to be filled and then made visible with ``publish``."""
-        return Location(self.spark, f"{self._handle.getParent().toString()}/_draft-{uuid.uuid4().hex}")
+    @contextlib.contextmanager
+    def draft(self) -> Iterator[Location]:
+        """A hidden, unused path in this folder. What is not published from there by the block's end is removed."""
+        with (self / f"_draft-{uuid.uuid4().hex}").made_for_block() as hidden:
+            yield hidden / "draft"
 
     def publish(self, draft: Location) -> None:
         """Give a finished draft this name in one step, so that readers see all of it or nothing."""

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from stormlane.functions.times import parse_iso
 from stormlane.sources.files import Location
@@ -38,10 +42,17 @@ def read_csv(spark: SparkSession, path: str, schema: Schema, multiline: bool = F
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Overwrite a folder of CSV files, one per task."""
-    as_text = rows.withColumns({name: F.col(name).cast("string") for name, kind in rows.dtypes if kind == "timestamp_ntz"})
+    times = columns_of_type(dict(rows.dtypes), "timestamp_ntz")
+    as_text = rows.withColumns({name: F.col(name).cast("string") for name in times})
     as_text.write.mode("overwrite").options(**_CSV_DIALECT).csv(path)
 
 
+def from_records(spark: SparkSession, records: Iterable[Mapping], schema: str) -> DataFrame:
+    """A few local records as a table with the columns of the DDL. Going by Arrow needs no Python worker."""
+    declared = StructType.fromDDL(schema)
+    return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(declared)), declared)
+
+
 def counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
     """The rows, and an observation that holds their number as ``rows`` after the next action on them."""
     observation = Observation()

@@ -7,8 +7,7 @@ and one writer per table.
 
 from __future__ import annotations
 
-import contextlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,57 +15,70 @@ from pyspark.sql.types import StructType
 
 from stormlane.operators.versions import newest_per_key
 from stormlane.sources.files import Location
+from stormlane.sources.formats import write_parquet
 
 _COMMIT = "_commit"
 _SNAPSHOT = "snapshot"
 
 
-class CommitLog:
-    """An append-only table made of folders named ``<number>-<label>``.
+class Commits:
+    """The finished writes in a folder, each a subfolder named ``<number>-<label>``."""
 
-    A label makes a write repeatable: rows under a label that is already there are not added again.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, path: str):
         self.folder = Location(spark, path)
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
-    def commits(self) -> list[str]:
+    def names(self) -> list[str]:
+        """Oldest first."""
         return [name for name in self.folder.children() if name[0].isdigit()]
 
+    def labelled(self, label: str | None) -> list[str]:
+        return [name for name in self.names() if name.partition("-")[2] == label]
+
+    def latest(self) -> Location | None:
+        names = self.names()
+        return self.folder / names[-1] if names else None
+
     def next_number(self) -> int:
-        commits = self.commits()
-        return int(commits[-1].partition("-")[0]) + 1 if commits else 0
+        names = self.names()
+        return int(names[-1].partition("-")[0]) + 1 if names else 0
 
-    def has(self, label: str | None) -> bool:
-        return label is not None and any(name.partition("-")[2] == label for name in self.commits())
+    def next_name(self, label: str | None) -> str:
+        return f"{self.next_number():010d}-{label or ''}"
+
+    def add(self, draft: Location, label: str | None = None) -> None:
+        (self.folder / self.next_name(label)).publish(draft)
 
-    def next_commit(self, label: str | None) -> Location:
-        return self.folder / f"{self.next_number():010d}-{label or ''}"
 
-    @contextlib.contextmanager
-    def committing(self, label: str | None) -> Iterator[Location]:
-        """Yield a hidden folder to fill, which becomes the next commit if the block succeeds."""
-        commit = self.next_commit(label)
-        draft = commit.draft()
-        yield draft
-        commit.publish(draft)
+class AppendTable:
+    """A table that only grows. A label makes a write repeatable: rows under a known one are not added again."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+        self.spark = spark
+        self.commits = Commits(spark, path)
+        self.path = self.commits.folder.path
+        self.schema = _as_struct(schema)
+
+    def has(self, label: str | None) -> bool:
+        return bool(self.commits.labelled(label))
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
-        if not self.has(label):
-            with self.committing(label) as draft:
-                rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema)).write.parquet(draft.path)
+        """The rows are computed once even under a known label, because a micro-batch saves its state that way."""
+        with self.commits.folder.draft() as draft:
+            if write_parquet(rows.select(*self.schema.names).to(self.schema), draft.path) and not self.has(label):
+                self.commits.add(draft, label)
+
+    def read(self, commits: Sequence[str] | None = None) -> DataFrame:
+        """The rows of all commits, or of the named ones."""
+        commits = self.commits.names() if commits is None else commits
+        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{name}" for name in commits))
 
-    def read(self, commits: Sequence[str] | None = None, part: str = "") -> DataFrame:
-        """The rows of all commits, or of the named ones; ``part`` names a folder within each."""
-        commits = self.commits() if commits is None else commits
-        return self.spark.read.schema(self.schema).parquet(*(f"{self.folder.path}/{name}/{part}" for name in commits))
+    def read_labelled(self, label: str) -> DataFrame:
+        return self.read(self.commits.labelled(label))
 
     def read_stream(self) -> DataFrame:
         """The table as a stream in which a commit is never split across micro-batches."""
-        self.folder.make_folder()
-        return self.spark.readStream.schema(self.schema).parquet(f"{self.folder.path}/[0-9]*")
+        self.commits.folder.make_folder()
+        return self.spark.readStream.schema(self.schema).parquet(f"{self.path}/[0-9]*")
 
 
 class KeyedTable:
@@ -86,26 +98,26 @@ class KeyedTable:
         newest_by: Sequence[str] = (),
         compact_after: int = 32,
     ):
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.log = CommitLog(spark, path, StructType(list(self.schema)).add(_COMMIT, "long"))
+        self.schema = _as_struct(schema)
+        self.versions = AppendTable(spark, path, StructType(list(self.schema)).add(_COMMIT, "long"))
         self.key = list(key)
         self.newest_by = list(newest_by)
         self.compact_after = compact_after
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
-        """Merge rows that are unique by key; see ``CommitLog`` for the label."""
+        """Merge rows that are unique by key; see ``AppendTable`` for the label."""
         self._commit(rows, label)
         if len(self._live_commits()) > self.compact_after:
             self.compact()
 
     def compact(self) -> None:
-        self._commit(self.read(), f"{self.log.next_number()}.{_SNAPSHOT}")
+        self._commit(self.read(), f"{self.versions.commits.next_number()}.{_SNAPSHOT}")
 
     def read(self, columns: Sequence[str] | None = None) -> DataFrame:
         """The current rows, or some of their columns. Filters on the key reach the Parquet scan."""
         columns = self.schema.names if columns is None else columns
         live = self._live_commits()
-        versions = self.log.read(live)
+        versions = self.versions.read(live)
         if len(live) > 1:
             order = [*self.newest_by, _COMMIT]
             versions = newest_per_key(versions.select(*dict.fromkeys([*self.key, *order, *columns])), self.key, order)
@@ -114,13 +126,17 @@ class KeyedTable:
     def superseded(self) -> list[str]:
         """Paths that a snapshot has replaced. Nothing reads them again, so a retention policy may drop them."""
         live = set(self._live_commits())
-        return [f"{self.log.folder.path}/{name}" for name in self.log.commits() if name not in live]
+        return [f"{self.versions.path}/{name}" for name in self.versions.commits.names() if name not in live]
 
     def _commit(self, rows: DataFrame, label: str | None) -> None:
-        numbered = rows.withColumn(_COMMIT, F.lit(self.log.next_number()))
-        self.log.append(numbered.sortWithinPartitions(*self.key), label)
+        numbered = rows.withColumn(_COMMIT, F.lit(self.versions.commits.next_number()))
+        self.versions.append(numbered.sortWithinPartitions(*self.key), label)
 
     def _live_commits(self) -> list[str]:
-        commits = self.log.commits()
+        commits = self.versions.commits.names()
         snapshots = [position for position, name in enumerate(commits) if name.endswith(f".{_SNAPSHOT}")]
         return commits[max(snapshots, default=0) :]
+
+
+def _as_struct(schema: StructType | str) -> StructType:
+    return (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stormlane.functions.times import from_instant
 from stormlane.sources.schemas import MESSAGES, ddl
-from stormlane.sources.tables import CommitLog
+from stormlane.sources.tables import AppendTable
 
 ORDER_FILE_PATTERN = "order_*.json"
 
@@ -48,16 +48,16 @@ class FolderTopic:
     """A topic in a shared folder. Every message is published exactly once."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.log = CommitLog(spark, path, ddl(MESSAGES))
+        self.messages = AppendTable(spark, path, ddl(MESSAGES))
 
     def subscribe(self) -> DataFrame:
-        return self.log.read_stream()
+        return self.messages.read_stream()
 
     def read(self) -> DataFrame:
-        return self.log.read()
+        return self.messages.read()
 
     def publish(self, messages: DataFrame, label: str) -> None:
-        self.log.append(messages, label)
+        self.messages.append(messages, label)
 
 
 @dataclass(frozen=True)

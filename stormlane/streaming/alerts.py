@@ -56,7 +56,7 @@ def add_rain_onsets(service: Service, weather: DataFrame) -> DataFrame:
     def handle(batch: DataFrame, label: str) -> None:
         if table.has(label):
             return
-        known = table.read(table.commits()[-1:]).select(*batch.columns, F.lit(False).alias("is_new"))
+        known = table.read(table.commits.names()[-1:]).select(*batch.columns, F.lit(False).alias("is_new"))
         in_order = Ordered.of(batch.withColumn("is_new", F.lit(True)).union(known), ["event_time"])
         compared = in_order.running_max("previous", reading, include_current=False).rows.where("is_new")
         is_onset = is_wet() & ~or_default(F.col("previous.prcp_mm") > HEAVY_RAIN_MM, False)
@@ -64,7 +64,7 @@ def add_rain_onsets(service: Service, weather: DataFrame) -> DataFrame:
         onsets = compared.where(is_onset).select(*batch.columns, F.lit(True).alias("is_onset"))
         table.append(onsets.union(last.toDF(*onsets.columns)), label)
 
-    service.add("rain_onsets", settled, handle, waits_for_watermark=True)
+    service.process("rain_onsets", settled, handle, waits_for_watermark=True)
     return table.read_stream()
 
 
@@ -78,9 +78,9 @@ def add_onset_notices(service: Service, first_orders: DataFrame, weather: DataFr
         "msg_id", "order_id", "service_type", "order_clock"
     )
     longest = max(PROMISED_MIN.values()) * MINUTE
-    pairs = interval_join(busy, sparse, ("order_clock", "onset_clock"), timedelta(0), longest, service.state_partitions)
+    pairs = interval_join(busy, sparse, ("order_clock", "onset_clock"), timedelta(0), longest, service.salts)
     elapsed = F.unix_micros("onset_clock") - F.unix_micros("order_clock")
     left = (promised_minutes().cast("long") * MICROS_PER_MINUTE - elapsed) / MICROS_PER_MINUTE
     notices = pairs.withColumn("minutes_left", left).where(F.col("minutes_left") > 0)
     messages = as_messages(notices, as_json(*field_names(NOTICE_SCHEMA)), received_at="onset_time")
-    service.add("onset_notices", messages, topic.publish)
+    service.write("onset_notices", messages, topic.publish)

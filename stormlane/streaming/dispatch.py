@@ -122,7 +122,7 @@ def add_dispatch_advice(
     current = service.keyed_table("advice", ADVICE_SCHEMA, ["order_time", "order_id"], newest_by=["revision"])
 
     def handle(batch: Surroundings, label: str) -> None:
-        if current.log.has(label):
+        if current.versions.has(label):
             return
         earliest = batch.orders.agg(F.min("order_time").cast("string")).first()[0]
         standing = current.read().where(F.col("order_time") >= F.lit(earliest).cast("timestamp_ntz"))

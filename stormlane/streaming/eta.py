@@ -5,15 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stormlane.functions.columns import ColumnOrName, all_present, or_default
+from stormlane.functions.columns import all_present, or_default
 from stormlane.functions.conditions import segment, weighted_severity
 from stormlane.functions.delivery import eta_inputs, is_fast_service
 from stormlane.functions.times import to_local
 from stormlane.models.eta import FLOOD, NORMAL, EtaModels
 from stormlane.plans.quotes import eta_change
-from stormlane.session import concurrently
 from stormlane.sources.schemas import field_names
-from stormlane.sources.tables import CommitLog
+from stormlane.sources.tables import AppendTable
 from stormlane.sources.topics import Topic, as_json, as_messages
 from stormlane.streaming.matching import MATCH_WINDOW, clocked, interval_join
 from stormlane.streaming.messages import is_ok
@@ -31,11 +30,15 @@ def is_scorable() -> Column:
     return is_fast_service() & all_present("distance_km", "traffic_congestion_index")
 
 
-def live_inputs(utc_time: ColumnOrName, km: Column | None = None, depth_cm: Column | None = None) -> dict[str, Column]:
-    """The model inputs of a live order; dry unless a depth is given. A live water level has no duration."""
+def with_local_hour(orders: DataFrame, utc_time: str) -> DataFrame:
+    return orders.withColumn("order_hour", F.hour(to_local(utc_time)))
+
+
+def live_inputs(km: Column | None = None, depth_cm: Column | None = None) -> dict[str, Column]:
+    """The model inputs of an order ``with_local_hour``; dry unless a depth is given. Live water has no duration."""
     depth_cm = F.lit(0.0) if depth_cm is None else depth_cm
     km = F.col("distance_km") if km is None else km
-    return eta_inputs(km, F.hour(to_local(utc_time)), depth_cm > 0, weighted_severity(depth_cm, F.lit(0)))
+    return eta_inputs(km, F.col("order_hour"), depth_cm > 0, weighted_severity(depth_cm, F.lit(0)))
 
 
 def with_all_readings(service: Service, orders: DataFrame, weather: DataFrame, wanted: Column) -> DataFrame:
@@ -47,11 +50,12 @@ def with_all_readings(service: Service, orders: DataFrame, weather: DataFrame, w
         F.col("msg_id").alias("weather_msg_id"), F.col("event_time").alias("weather_time"), "weather_clock", "prcp_mm"
     )
     clocks = ("order_clock", "weather_clock")
-    pairs = interval_join(busy, sparse, clocks, MATCH_WINDOW, MATCH_WINDOW, service.state_partitions)
-    return pairs.withColumns({**live_inputs("order_time"), "order_msg_id": F.col("msg_id"), "context": segment("live")})
+    pairs = interval_join(busy, sparse, clocks, MATCH_WINDOW, MATCH_WINDOW, service.salts)
+    described = {**live_inputs(), "order_msg_id": F.col("msg_id"), "context": segment("live")}
+    return with_local_hour(pairs, "order_time").withColumns(described)
 
 
-def add_live_features(service: Service, orders: DataFrame, weather: DataFrame) -> CommitLog:
+def add_live_features(service: Service, orders: DataFrame, weather: DataFrame) -> AppendTable:
     """The inputs that the models would get for every order and reading close in time."""
     rows = with_all_readings(service, orders, weather, F.lit(True)).select(
         "order_msg_id",
@@ -67,13 +71,13 @@ def add_live_features(service: Service, orders: DataFrame, weather: DataFrame) -
         "context",
     )
     table = service.table("live_features", rows.schema)
-    service.add("live_features", rows, table.append)
+    service.write("live_features", rows, table.append)
     return table
 
 
 def add_arrival_times(
     service: Service, orders: DataFrame, weather: DataFrame, models: EtaModels, topic: Topic, show: bool = False
-) -> CommitLog:
+) -> AppendTable:
     """Publish the normal model's arrival time for every scorable order and reading close in time.
 
     All services are scored by one expression behind one join, so its state exists once. With ``show`` the
@@ -89,16 +93,17 @@ def add_arrival_times(
         "context",
         "order_time",
     )
-    table = service.table("arrival_times", rows.drop("order_time").schema)
+    table = service.table("arrival_times", rows.schema)
     message = as_json("order_id", F.col("service_type").alias("serviceType"), "shipping_km", "eta_min", "context")
 
-    def handle(batch: DataFrame, label: str) -> None:
-        messages = as_messages(batch, message, "order_msg_id", "order_time")
-        concurrently(service.spark, lambda: table.append(batch, label), lambda: topic.publish(messages, label))
+    def publish(batch: DataFrame, label: str) -> None:
+        table.append(batch, label)
+        scored = table.read_labelled(label)
+        topic.publish(as_messages(scored, message, "order_msg_id", "order_time"), label)
         if show:
-            batch.select(*RUNNING_VIEW).show(truncate=False)
+            scored.select(*RUNNING_VIEW).show(truncate=False)
 
-    service.add("arrival_times", rows, handle)
+    service.write("arrival_times", rows, publish)
     return table
 
 
@@ -106,12 +111,12 @@ def with_quotes(orders: DataFrame, models: EtaModels, km: Column | None = None)
     """Add the dry quote, and the adaptive one: over ``km`` if given, and by the flood model if water is near."""
     depth = F.col("max_depth_cm")
     in_flood = depth.isNotNull() & models.is_trained(F.lit(FLOOD))
-    chosen = orders.withColumn("model_segment", F.when(in_flood, FLOOD).otherwise(NORMAL))
+    chosen = with_local_hour(orders, "at").withColumn("model_segment", F.when(in_flood, FLOOD).otherwise(NORMAL))
     counted_depth = or_default(F.when(F.col("model_segment") == FLOOD, depth), 0.0)
     quoted = chosen.withColumns(
         {
-            "original_eta_min": models.predict(F.lit(NORMAL), live_inputs("at")),
-            "adaptive_eta_min": models.predict(F.col("model_segment"), live_inputs("at", km, counted_depth)),
+            "original_eta_min": models.predict(F.lit(NORMAL), live_inputs()),
+            "adaptive_eta_min": models.predict(F.col("model_segment"), live_inputs(km, counted_depth)),
         }
     )
     return quoted.withColumn("eta_change_min", eta_change("adaptive_eta_min", "original_eta_min"))

@@ -10,11 +10,11 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stormlane.functions.columns import first_match, named, with_costly
+from stormlane.functions.columns import finite, first_match, with_costly
 from stormlane.functions.geo import CITY, REPORT
-from stormlane.functions.text import json_object, json_value
+from stormlane.functions.text import json_number, json_object, json_text
 from stormlane.functions.times import MINUTE, parse_iso
-from stormlane.sources.schemas import FLOOD_PAYLOAD, ORDER_PAYLOAD, WEATHER_PAYLOAD, Schema
+from stormlane.sources.schemas import FLOOD_PAYLOAD, ORDER_PAYLOAD, WEATHER_PAYLOAD, Schema, columns_of_type, ddl
 
 # A message that arrives longer than this after its own time is late.
 ALLOWED_LATENESS = 10 * MINUTE
@@ -38,22 +38,28 @@ def is_heartbeat() -> Column:
     return F.col("msg_id").isNull()
 
 
-def with_fields(messages: DataFrame, schema: Schema) -> DataFrame:
-    """Add ``json``: the payload's declared fields as they came; null unless it is one JSON object."""
-    return with_costly(messages, "json", json_object("payload", list(schema)))
+def with_fields(messages: DataFrame, schema: Schema, defaults: Mapping[str, Column] | None = None) -> DataFrame:
+    """Add whether the payload ``is_object`` in JSON, and its fields, each null unless it has its declared type.
 
+    A default stands in only for a field that is absent, not for one that is null or mistyped.
+    """
+    defaults = defaults or {}
+    as_they_came = {*defaults, *columns_of_type(schema, "string")}
 
-def typed_fields(schema: Schema) -> dict[str, Column]:
-    """The fields of ``json``, each null unless it has its declared type."""
-    return {name: json_value(F.col("json")[name], data_type) for name, data_type in schema.items()}
+    def typed(name: str) -> Column:
+        field = f"json.{name}"
+        if name not in as_they_came:
+            return finite(field) if schema[name] == "double" else F.col(field)
+        value = json_text(field) if schema[name] == "string" else json_number(field)
+        return F.when(F.col(field).isNull(), defaults[name]).otherwise(value) if name in defaults else value
+
+    declared = ddl({**schema, **dict.fromkeys(as_they_came, "variant")})
+    fields = {"is_object": F.col("json").isNotNull(), **{name: typed(name) for name in schema}}
+    return with_costly(messages, json=json_object("payload", declared)).withColumns(fields).drop("json")
 
 
 def _decode(messages: DataFrame, schema: Schema, names: Mapping[str, str]) -> DataFrame:
-    fields = {names.get(name, name): value for name, value in typed_fields(schema).items()}
-    is_object = F.col("json").isNotNull().alias("is_object")
-    typed = with_fields(messages, schema).select(
-        "msg_id", "received_at", "payload", F.inline(F.array(F.struct(is_object, *named(fields))))
-    )
+    typed = with_fields(messages, schema).withColumnsRenamed(names)
     arrived, happened = F.col("received_at"), F.col("event_time")
     status = first_match(
         [
@@ -65,7 +71,8 @@ def _decode(messages: DataFrame, schema: Schema, names: Mapping[str, str]) -> Da
         ],
         OK,
     )
-    timed = with_costly(typed, "event_time", parse_iso("event_time"))
+    timed = with_costly(typed, event_time=parse_iso("event_time"))
+    fields = (names.get(name, name) for name in schema)
     return timed.select("msg_id", "received_at", status.alias("status"), *fields, "payload")
 
 
@@ -81,9 +88,7 @@ def decode_weather(messages: DataFrame) -> DataFrame:
 
 def decode_water_levels(messages: DataFrame) -> DataFrame:
     """Water levels, which are ``ok`` in the city with a depth of 0 or more. Their time is that of arrival."""
-    levels = with_fields(messages, FLOOD_PAYLOAD).select(
-        "msg_id", "received_at", F.inline(F.array(F.struct(*named(typed_fields(FLOOD_PAYLOAD)))))
-    )
+    levels = with_fields(messages, FLOOD_PAYLOAD).select("msg_id", "received_at", *FLOOD_PAYLOAD)
     usable = CITY.contains(REPORT) & (F.col("depth_cm") >= 0)
     status = first_match([(is_heartbeat(), HEARTBEAT), (usable, OK)], "unusable")
     return levels.withColumns({"event_time": F.col("received_at"), "status": status})

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from stormlane.functions.columns import or_default
 from stormlane.functions.conditions import segment
 from stormlane.functions.geo import RECEIVER, REPORT, SENDER
-from stormlane.functions.times import MINUTE, epoch_micros, period_start, to_local
+from stormlane.functions.times import MINUTE, epoch_micros, micros, period_start, to_local
 from stormlane.operators.joins import broadcast_if_small
 from stormlane.plans.exposure import with_sightings_near_ends
 from stormlane.plans.features import HOUR_KEY, with_conditions
 from stormlane.scratch import Stored, store
-from stormlane.sources.tables import CommitLog
+from stormlane.sources.tables import AppendTable
 from stormlane.streaming.matching import MATCH_WINDOW, Held, of_kind, release_by_slot
 from stormlane.streaming.messages import HEARTBEAT, OK, is_ok, is_readable
 from stormlane.streaming.service import Service
@@ -24,7 +24,7 @@ from stormlane.streaming.service import Service
 ORDER_FIELDS = ("service_type", "distance_km", "traffic_congestion_index")
 ENDS = (*SENDER, *RECEIVER)
 
-_WINDOW_MICROS = MATCH_WINDOW // timedelta(microseconds=1)
+_WINDOW_MICROS = micros(MATCH_WINDOW)
 
 
 def add_first_messages(service: Service, decoded: DataFrame) -> DataFrame:
@@ -49,7 +49,7 @@ def add_first_messages(service: Service, decoded: DataFrame) -> DataFrame:
         .drop("batch_time")
     )
     table = service.table("first_messages", first.schema)
-    service.add("first_messages", first, table.append, "update")
+    service.write("first_messages", first, table.append, "update")
     return table.read_stream()
 
 
@@ -124,10 +124,10 @@ def add_surroundings(
         due = of_kind(released, "subject", subjects).drop("copies")
         handle(Surroundings(due, around.get("reading"), around.get("sighting")), label)
 
-    service.add(name, release_by_slot(subjects, context, horizon), handle_slots, waits_for_watermark=True)
+    service.process(name, release_by_slot(subjects, context, horizon), handle_slots, waits_for_watermark=True)
 
 
-def add_closest_weather(service: Service, first_orders: DataFrame, weather: DataFrame) -> CommitLog:
+def add_closest_weather(service: Service, first_orders: DataFrame, weather: DataFrame) -> AppendTable:
     """One final row per order, with the closest weather reading if there is one."""
     table = service.table(
         "closest_weather",
@@ -143,7 +143,7 @@ def add_closest_weather(service: Service, first_orders: DataFrame, weather: Data
     return table
 
 
-def add_flood_proximity(service: Service, orders: DataFrame, water_levels: DataFrame) -> CommitLog:
+def add_flood_proximity(service: Service, orders: DataFrame, water_levels: DataFrame) -> AppendTable:
     """One final row per order message, with the water that was seen near its ends."""
     table = service.table(
         "flood_proximity",
@@ -157,7 +157,7 @@ def add_flood_proximity(service: Service, orders: DataFrame, water_levels: DataF
     return table
 
 
-def add_history_context(service: Service, orders: DataFrame, hours: Stored) -> CommitLog:
+def add_history_context(service: Service, orders: DataFrame, hours: Stored) -> AppendTable:
     """Each readable order message with the stored conditions of its hour. Nothing is waited for."""
     keyed = orders.where(is_readable()).select("msg_id", "order_id", period_start(to_local("event_time")).alias(HOUR_KEY))
     enriched = with_conditions(keyed, hours).select(
@@ -169,5 +169,5 @@ def add_history_context(service: Service, orders: DataFrame, hours: Stored) -> C
         segment("risk").alias("risk_segment"),
     )
     table = service.table("history_context", enriched.schema)
-    service.add("history_context", enriched, table.append)
+    service.write("history_context", enriched, table.append)
     return table

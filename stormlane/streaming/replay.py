@@ -8,19 +8,29 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stormlane.functions.times import MICROS_PER_HOUR, epoch_micros, from_epoch
+from stormlane.functions.times import DAY, epoch_micros, from_epoch, micros
 from stormlane.scratch import new_folder
-from stormlane.session import concurrently, shuffle_partitions
+from stormlane.session import concurrently
 from stormlane.sources.files import Location
 from stormlane.sources.formats import RawFolder
-from stormlane.sources.tables import CommitLog
-from stormlane.streaming.service import Service
+from stormlane.sources.schemas import RAW_TABLES, ddl
+from stormlane.sources.tables import AppendTable
+from stormlane.streaming.service import STATE_STORE_SETTING, Service
 
 # A micro-batch of a replay holds about this many messages per core, which bounds the services' state.
 MESSAGES_PER_CORE = 250_000
 # The last heartbeat comes this long after the last message, so that nothing is left waiting.
-_CLOSING_MICROS = 24 * MICROS_PER_HOUR
+_CLOSING_TIME = DAY
 _SMALLEST_FILE_ROWS = 2000
+_SMALLEST_STATE_PARTITION_ROWS = 10_000
+
+_STREAMING = "org.apache.spark.sql.execution.streaming"
+# A replay's checkpoints have one writer and go with the run, so they need no guard against a second one or decay.
+_SCRATCH_CHECKPOINTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+_STATE_IN_MEMORY = {STATE_STORE_SETTING: f"{_STREAMING}.state.HDFSBackedStateStoreProvider"}
 
 
 class Replay:
@@ -35,49 +45,52 @@ class Replay:
         self._spark = raw.spark
         self._cores = self._spark.sparkContext.defaultParallelism
         self._folder = Location(self._spark, new_folder(self._spark, "replay"))
-        self._feeds: dict[str, CommitLog] = {}
-        self.service = Service(self._spark, (self._folder / "service").path, min(self._cores, shuffle_partitions(self._spark)))
+        self._feeds: dict[str, AppendTable] = {}
+        self.service = Service(self._spark, f"{self._folder.path}/service", salts=self._cores)
 
-    def log(self, table: str) -> CommitLog:
+    def played(self, table: str) -> AppendTable:
         """Where the table's messages appear as they are played."""
         if table not in self._feeds:
-            self._feeds[table] = CommitLog(self._spark, (self._folder / f"feeds/{table}").path, self.raw.read(table).schema)
+            self._feeds[table] = AppendTable(self._spark, f"{self._folder.path}/feeds/{table}", ddl(RAW_TABLES[table]))
         return self._feeds[table]
 
     def feed(self, table: str) -> DataFrame:
-        return self.log(table).read_stream()
+        return self.played(table).read_stream()
 
     def play(self) -> None:
         """Play every table that was asked for as a ``feed`` to its end."""
-        arrivals = functools.reduce(
-            DataFrame.union, (rows.select(_arrival(rows).alias("at")) for rows in map(self.raw.read, self._feeds))
-        )
+        recordings = {table: self.raw.read(table) for table in self._feeds}
+        arrivals = functools.reduce(DataFrame.union, (rows.select(_arrival(rows)) for rows in recordings.values()))
         count, last = arrivals.agg(F.count("*"), F.max("at")).first()
         portions = self.portions or math.ceil(count / (MESSAGES_PER_CORE * self._cores))
         shares = [number / portions for number in range(1, portions)]
         cuts = arrivals.agg(F.percentile_approx("at", shares)).first()[0] if shares and count else []
-        ends = [*sorted(set(cuts)), (last or 0) + _CLOSING_MICROS]
+        ends = [*sorted(set(cuts)), (last or 0) + micros(_CLOSING_TIME)]
 
         file_rows = max(_SMALLEST_FILE_ROWS, math.ceil(count / len(ends) / self._cores))
-        concurrently(self._spark, *(functools.partial(self._cut, table, ends, file_rows) for table in self._feeds))
+        cutting = (functools.partial(self._cut, table, rows, ends, file_rows) for table, rows in recordings.items())
+        concurrently(self._spark, *cutting)
         for number in range(len(ends)):
             for table, feed in self._feeds.items():
-                feed.next_commit("replayed").publish(self._folder / f"portions/{table}/portion={number}")
-            self.service.catch_up()
+                feed.commits.add(self._folder / f"portions/{table}/portion={number}")
+            self.service.catch_up(self._settings_for(count))
+
+    def _settings_for(self, message_count: int) -> dict[str, object]:
+        partitions = min(self._cores, 1 + message_count // _SMALLEST_STATE_PARTITION_ROWS)
+        state = _STATE_IN_MEMORY if message_count <= MESSAGES_PER_CORE * self._cores else {}
+        return {"spark.sql.shuffle.partitions": partitions, **_SCRATCH_CHECKPOINTS, **state}
 
-    def _cut(self, table: str, ends: list[int], file_rows: int) -> None:
+    def _cut(self, table: str, rows: DataFrame, ends: list[int], file_rows: int) -> None:
         """Write the table's rows, and a heartbeat, into one folder per portion."""
-        rows = self.raw.read(table)
         end_times = F.lit(ends).cast("array<long>")
         heartbeats = self._spark.range(0, 1, 1, 1).select(F.posexplode(end_times).alias("portion", "end"))
         heartbeats = heartbeats.select("portion", from_epoch("MICROSECOND", "end").alias(_arrival_column(rows)))
         if len(ends) > 1:
             rows = rows.repartitionByRange(len(ends) * self._cores, _arrival_column(rows), rows.columns[0])
-        rows = rows.withColumn("at", _arrival(rows))
         portion = F.array_size(F.filter(end_times, lambda end: end <= F.col("at"))) if len(ends) > 1 else F.lit(0)
-        portioned = rows.withColumn("portion", portion).drop("at").unionByName(heartbeats, allowMissingColumns=True)
-        writer = portioned.write.option("maxRecordsPerFile", file_rows).partitionBy("portion")
-        writer.parquet((self._folder / f"portions/{table}").path)
+        portioned = rows.select("*", _arrival(rows)).withColumn("portion", portion).drop("at")
+        writer = portioned.unionByName(heartbeats, allowMissingColumns=True).write.partitionBy("portion")
+        writer.option("maxRecordsPerFile", file_rows).parquet(f"{self._folder.path}/portions/{table}")
 
 
 def _arrival_column(rows: DataFrame) -> str:
@@ -85,4 +98,4 @@ def _arrival_column(rows: DataFrame) -> str:
 
 
 def _arrival(rows: DataFrame) -> Column:
-    return epoch_micros(_arrival_column(rows))
+    return epoch_micros(_arrival_column(rows)).alias("at")

@@ -15,13 +15,19 @@ from pyspark.sql.types import StructType
 from stormlane.scratch import short_lived, store
 from stormlane.session import overridden, shuffle_partitions
 from stormlane.sources.files import Location
-from stormlane.sources.tables import CommitLog, KeyedTable
+from stormlane.sources.tables import AppendTable, KeyedTable
 
 log = logging.getLogger(__name__)
 
 # Takes a micro-batch and a label that is the same whenever that batch is run again after a failure.
 Handler = Callable[[DataFrame, str], None]
 
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+# Some services remember every order, so state is kept on disk unless the session says otherwise.
+_STATE_ON_DISK = {
+    STATE_STORE_SETTING: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 _POLL_SECONDS = 0.2
 
 
@@ -29,58 +35,76 @@ _POLL_SECONDS = 0.2
 class Step:
     name: str
     rows: DataFrame
-    handle: Handler
-    output_mode: str
-    waits_for_watermark: bool
+    sink: Handler
+    output_mode: str = "append"
+    waits_for_watermark: bool = False
 
 
 class Service:
-    """Keeps its checkpoints and tables in one shared folder; started on that folder again, it resumes."""
+    """Keeps its checkpoints and tables in one shared folder; started on that folder again, it resumes.
 
-    def __init__(self, spark: SparkSession, folder: str, state_partitions: int | None = None):
+    A join spreads each period of time over ``salts`` keys, by default as many as there are shuffle partitions.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, salts: int | None = None):
         self.spark = spark
         self.folder = Location(spark, folder)
-        self.steps: list[Step] = []
+        self.steps: dict[str, Step] = {}
         self.identity = self._remembered("identity", uuid.uuid4().hex[:12])
-        self.state_partitions = int(self._remembered("state-partitions", state_partitions or shuffle_partitions(spark)))
+        self.salts = int(self._remembered("salts", salts or shuffle_partitions(spark)))
 
     def _remembered(self, name: str, first_value: object) -> str:
         """A value that the checkpoints depend on, and that therefore stays as it was at the first start."""
-        note = self.folder / f"checkpoints/{name}"
+        checkpoints = self.folder / "checkpoints"
+        note = checkpoints / name
         if not note.exists():
-            draft = note.draft()
-            draft.write_text(str(first_value))
-            note.publish(draft)
+            with checkpoints.draft() as draft:
+                draft.write_text(str(first_value))
+                note.publish(draft)
         return note.read_text()
 
     def path(self, name: str) -> str:
         return f"{self.folder.path}/{name}"
 
-    def table(self, name: str, schema: StructType | str) -> CommitLog:
-        return CommitLog(self.spark, self.path(name), schema)
+    def table(self, name: str, schema: StructType | str) -> AppendTable:
+        return AppendTable(self.spark, self.path(name), schema)
 
     def keyed_table(self, name: str, schema: StructType | str, key: Sequence[str], **options) -> KeyedTable:
         return KeyedTable(self.spark, self.path(name), schema, key, **options)
 
-    def add(
-        self, name: str, rows: DataFrame, handle: Handler, output_mode: str = "append", waits_for_watermark: bool = False
-    ) -> None:
-        """Add a query. ``waits_for_watermark`` says that it can have output even when no new input has come."""
-        if any(step.name == name for step in self.steps):
-            raise ValueError(f"The service has a step named {name} already.")
-        self.steps.append(Step(name, rows, handle, output_mode, waits_for_watermark))
+    def write(self, name: str, rows: DataFrame, sink: Handler, output_mode: str = "append") -> None:
+        """Add a query whose ``sink`` computes each micro-batch once and in full, as tables and topics do."""
+        self._add(Step(name, rows, sink, output_mode))
+
+    def process(self, name: str, rows: DataFrame, handle: Handler, waits_for_watermark: bool = False) -> None:
+        """Add a query whose micro-batches are stored first, so that ``handle`` can run any batch plans on them.
+
+        ``waits_for_watermark`` says that the query can have output even when no new input has come.
+        """
+
+        def sink(batch: DataFrame, label: str) -> None:
+            computed = store(batch, name, read_by=self.spark)
+            if computed.count:
+                handle(computed.rows, label)
+
+        self._add(Step(name, rows, sink, waits_for_watermark=waits_for_watermark))
+
+    def _add(self, step: Step) -> None:
+        if step.name in self.steps:
+            raise ValueError(f"The service has a step named {step.name} already.")
+        self.steps[step.name] = step
 
-    def catch_up(self) -> None:
-        """Process what has arrived, one step after the other, and return."""
-        for step in self.steps:
-            self._start(step, {"availableNow": True}).awaitTermination()
+    def catch_up(self, settings: Mapping[str, object] | None = None) -> None:
+        """Process what has arrived, one step after the other, and return. ``settings`` hold for the queries only."""
+        for step in self.steps.values():
+            self._start(step, {"availableNow": True}, settings or {}).awaitTermination()
 
     def run(self, stop: threading.Event, trigger_interval: str = "10 seconds") -> None:
         """Run all steps until ``stop`` is set. If one fails, all are stopped and its error is raised."""
         queries: list[StreamingQuery] = []
         try:
-            for step in self.steps:
-                queries.append(self._start(step, {"processingTime": trigger_interval}))
+            for step in self.steps.values():
+                queries.append(self._start(step, {"processingTime": trigger_interval}, {}))
             while all(query.isActive for query in queries) and not stop.wait(_POLL_SECONDS):
                 pass
             failures = [failure for query in queries if (failure := query.exception())]
@@ -90,20 +114,15 @@ class Service:
         if failures:
             raise failures[0]
 
-    def _start(self, step: Step, trigger: Mapping[str, object]) -> StreamingQuery:
+    def _start(self, step: Step, trigger: Mapping[str, object], settings: Mapping[str, object]) -> StreamingQuery:
         def run_batch(batch: DataFrame, batch_id: int) -> None:
             with short_lived(self.spark):
-                # Computing the batch once and in full commits its state, however often the handler reads it.
-                computed = store(batch, step.name, read_by=self.spark)
-                log.info("Step %s, batch %d: %d rows.", step.name, batch_id, computed.count)
-                if computed.count:
-                    step.handle(computed.rows, f"{self.identity}.{step.name}.{batch_id}")
+                step.sink(batch, f"{self.identity}.{step.name}.{batch_id}")
+            log.info("Step %s finished batch %d.", step.name, batch_id)
 
         writer = step.rows.writeStream.outputMode(step.output_mode).foreachBatch(run_batch).trigger(**trigger)
-        settings = {
-            "spark.sql.shuffle.partitions": self.state_partitions,
-            "spark.sql.streaming.noDataMicroBatches.enabled": step.waits_for_watermark,
-        }
+        defaults = {name: self.spark.conf.get(name, value) for name, value in _STATE_ON_DISK.items()}
+        defaults["spark.sql.streaming.noDataMicroBatches.enabled"] = step.waits_for_watermark
         # A query copies the session's settings when it starts.
-        with overridden(self.spark, settings):
+        with overridden(self.spark, {**defaults, **settings}):
             return writer.option("checkpointLocation", self.path(f"checkpoints/{step.name}")).start()

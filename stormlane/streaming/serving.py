@@ -29,7 +29,7 @@ REFRESH = 10 * MINUTE
 
 def _upserted(service: Service, name: str, aggregate: DataFrame, key: Sequence[str]) -> KeyedTable:
     table = service.keyed_table(name, aggregate.schema, key)
-    service.add(name, aggregate, table.upsert, "update")
+    service.write(name, aggregate, table.upsert, "update")
     return table
 
 
@@ -105,5 +105,5 @@ def add_hourly_weather(service: Service, weather: DataFrame, station: DataFrame)
         )
         hourly.upsert(means, label)
 
-    service.add("hourly_weather", live, handle)
+    service.process("hourly_weather", live, handle)
     return hourly
