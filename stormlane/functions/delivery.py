@@ -68,6 +68,10 @@ def has_plausible_duration() -> Column:
     return (duration > 0) & (duration <= LONGEST_TRIP_MIN)
 
 
+def is_plausible_fast_trip() -> Column:
+    return is_fast_service() & has_plausible_duration() & (F.col("shipping_distance") > 0)
+
+
 @reusable
 def is_peak(local_hour: ColumnOrName) -> Column:
     return any_of(column(local_hour).between(*hours) for hours in PEAK_HOURS)

@@ -92,6 +92,7 @@ def on_plane(place: Place) -> list[Column]:
     return [lng * PLANE_M_PER_LNG, lat * PLANE_M_PER_LAT]
 
 
+@reusable
 def straight_distance(a: Sequence[ColumnOrName], b: Sequence[ColumnOrName]) -> Column:
     return F.sqrt(total(F.pow(column(p) - column(q), 2) for p, q in zip(a, b, strict=True)))
 
@@ -118,7 +119,9 @@ class Segment:
             self.heading_y: or_default(F.try_divide(y1 - y0, length), 0.0),
         }
 
-    def distance_to(self, x: ColumnOrName, y: ColumnOrName) -> Column:
+    @reusable
+    def distance_to(self, point: Sequence[str]) -> Column:
+        x, y = point
         east, north = column(x) - column(self.middle_x), column(y) - column(self.middle_y)
         along = east * column(self.heading_x) + north * column(self.heading_y)
         across = east * column(self.heading_y) - north * column(self.heading_x)

@@ -45,10 +45,14 @@ STAGES = {
     "delays": Stage(reports.analyse_delays, ["delay_analysis", "compound_risk", "late_hotspots"], needs=["features"]),
     "income": Stage(reports.analyse_income, ["income_analysis", "pricing_simulation"], needs=["features"]),
     "routes": Stage(reports.analyse_routes, ["route_analysis", "flood_duration_correlation"], needs=["features"]),
+    "quality": Stage(processing.check_orders, [processing.ORDER_QUALITY], "deliveries"),
+    "market_fees": Stage(processing.derive_market_fees, [processing.MARKET_FEES], "market_hours"),
+    "catalog": Stage(processing.publish_catalog, raw_table="flood_points"),
     "models": Stage(training.train_eta, needs=["features"]),
+    "predictions": Stage(training.score_history, [training.PREDICTIONS], needs=["models"]),
 }
-# Training is asked for by name, because it replaces the models that live services load.
-DEFAULT_STAGES = tuple(name for name in STAGES if name != "models")
+# The others are asked for by name. Training, for one, replaces the models that live services load.
+DEFAULT_STAGES = (*PROCESSING_STAGES, "features", "delays", "income", "routes")
 
 
 class BatchRun:

@@ -18,7 +18,7 @@ log = logging.getLogger(__name__)
 
 WEATHER, ORDERS, MARKET = "clean_weather", "clean_orders", "clean_market"
 FLOOD_REPORTS, FLOOD_PLACES = "clean_flood_reports", "flood_hourly_by_place"
-FEATURES = "final_features"
+FEATURES, MARKET_FEES, ORDER_QUALITY = "final_features", "market_fee_features", "order_quality_report"
 
 CATALOG_SIZE = 159
 SAMPLE_SIZE = 1000
@@ -52,7 +52,7 @@ def publish_flood_places(reports: DataFrame, out: Warehouse) -> DataFrame:
 
 def derive_market_fees(raw: RawFolder, out: Warehouse) -> DataFrame:
     rows, read = counted(raw.read("market_hours"))
-    fees, written = out.write("market_fee_features", market.fee_features(rows))
+    fees, written = out.write(MARKET_FEES, market.fee_features(rows))
     log.info("Market fees: read %d rows and wrote %d.", read.get["rows"], written)
     summarise_fees(fees)
     return fees
@@ -60,12 +60,12 @@ def derive_market_fees(raw: RawFolder, out: Warehouse) -> DataFrame:
 
 def summarise_fees(fees: DataFrame) -> DataFrame:
     """Log the five congestion levels by falling count and by falling adjusted fee; return them."""
-    summary = market.fee_by_congestion(fees)
+    summary = store(market.fee_by_congestion(fees), "fee-summary").rows
     levels = summary.collect()
     for measure in ("record_count", "avg_adjusted_fee"):
         ranking = sorted(levels, key=lambda level: level[measure] or 0, reverse=True)
         log.info("Congestion levels by %s:\n%s", measure, "\n".join(str(level.asDict()) for level in ranking))
-    return summary.orderBy(F.desc("record_count"), F.desc("avg_adjusted_fee"))
+    return summary
 
 
 def catalog_problems(raw: RawFolder, expected_size: int = CATALOG_SIZE) -> list[str]:
@@ -118,6 +118,6 @@ def build_features(out: Warehouse) -> DataFrame:
     return table
 
 
-def check_orders(orders: DataFrame, out: Warehouse) -> DataFrame:
-    report, _ = out.write("order_quality_report", quality.order_checks(orders))
+def check_orders(raw: RawFolder, out: Warehouse) -> DataFrame:
+    report, _ = out.write(ORDER_QUALITY, quality.order_checks(cleaning.clean_orders(raw.read("deliveries"))))
     return report

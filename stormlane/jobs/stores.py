@@ -12,6 +12,7 @@ from stormlane.functions.columns import all_of
 from stormlane.operators.versions import newest_per_key
 from stormlane.plans import exports, quotes, routes
 from stormlane.session import concurrently
+from stormlane.sources.formats import RawFolder
 from stormlane.sources.schemas import DELIVERIES, ETA_POSTS, ddl
 from stormlane.sources.tables import AppendTable, KeyedTable
 from stormlane.sources.warehouse import Warehouse
@@ -33,6 +34,7 @@ class OrderTable:
     """One current row per order. Merges commute and can be repeated, so exports may come in any order."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.path = path
         schema = ddl({**DELIVERIES, "line_id": "bigint"})
         self.current = KeyedTable(spark, f"{path}/current", schema, ["order_id"], exports.NEWEST_BY)
         self.without_id = AppendTable(spark, f"{path}/without_id", schema)
@@ -50,6 +52,16 @@ class OrderTable:
         """Merge the clean ones of the rows that ``load_export_lines`` returned."""
         self.merge_export(loaded.where("is_clean"), name)
 
+    def merge_load(self, load: RawFolder) -> None:
+        """Merge a folder's order export and raw export lines. The lines and their quarantine are kept per load."""
+        kept = Warehouse(load.spark, f"{self.path}/loads/{load.label}")
+        lines, _ = concurrently(
+            load.spark,
+            lambda: load_export_lines(load.read_or_empty("delivery_csv_lines"), kept),
+            lambda: self.merge_export(load.read_or_empty("deliveries"), f"{load.label}.export"),
+        )
+        self.merge_lines(lines, f"{load.label}.lines")
+
 
 class ResultStore:
     """Every valid quote that was ever posted, once."""

@@ -16,6 +16,7 @@ from stormlane.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 ETA_MODELS = "eta"
+PREDICTIONS = "eta_predictions"
 # The columns of the feature table that training and scoring read.
 MODEL_COLUMNS = (
     "order_id",
@@ -46,6 +47,6 @@ def score_history(out: Warehouse) -> DataFrame:
     models = eta.EtaModels.load(out.spark, out.model_path(ETA_MODELS))
     skipped = Observation()
     orders = out.read(FEATURES).where(is_fast_service()).observe(skipped, F.count_if(~eta.is_scorable()).alias("rows"))
-    predictions, _ = out.write("eta_predictions", eta.score(orders, models))
+    predictions, _ = out.write(PREDICTIONS, eta.score(orders, models))
     log.info("Skipped %d orders for missing inputs.", skipped.get.get("rows", 0))
     return predictions

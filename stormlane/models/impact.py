@@ -52,7 +52,7 @@ def measure_impact(features: DataFrame) -> Impact:
     """Regress the log duration of plausible fast trips on the factors, holding service and distance fixed."""
     factors = _factors()
     trips = (
-        features.where(delivery.is_fast_service() & delivery.has_plausible_duration() & (F.col("shipping_distance") > 0))
+        features.where(delivery.is_plausible_fast_trip())
         .select(
             "service_type",
             *named(factors),

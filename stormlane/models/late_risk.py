@@ -15,13 +15,12 @@ from pyspark.sql import functions as F
 from stormlane.functions import delivery
 from stormlane.functions.columns import clipped, flag, named, or_default, positive, total
 from stormlane.functions.geo import CITY, RECEIVER, SENDER, both_ends_in, great_circle_m
+from stormlane.models.training_data import CUT_OFF, is_before
 from stormlane.scratch import store
 from stormlane.session import concurrently
 
 log = logging.getLogger(__name__)
 
-# Orders created before this local time train the model; the later ones are predicted.
-CUT_OFF = datetime(2024, 7, 1)
 # No order is ever called certain.
 LEAST_PROBABILITY = 1e-6
 
@@ -64,8 +63,7 @@ def train_and_predict(features: DataFrame, path: str, cut_off: datetime = CUT_OF
     inputs = risk_inputs()
     known = features.where(delivery.is_fast_service() & F.col("delay_min").isNotNull())
     rows = store(known.select(*_IDENTITY, *named(inputs)), "late-risk").rows
-    is_earlier = F.col("created_at") < F.lit(cut_off.isoformat()).cast("timestamp_ntz")
-    earlier, later = rows.where(is_earlier), rows.where(~is_earlier)
+    earlier, later = rows.where(is_before(cut_off)), rows.where(~is_before(cut_off))
     if earlier.isEmpty():
         log.warning("No orders before %s to learn the late risk from.", cut_off)
         return later.select(*_IDENTITY, F.lit(None).cast("double").alias("late_probability"))
@@ -84,6 +82,7 @@ def train_and_predict(features: DataFrame, path: str, cut_off: datetime = CUT_OF
 def quality(predictions: DataFrame) -> dict[str, float | None]:
     """Log loss, and the area under the ROC curve as a measure of how well the orders are ranked."""
     probability = F.col("late_probability")
-    log_loss = predictions.agg(F.avg(-F.log(F.when(delivery.is_late(), probability).otherwise(1 - probability)))).first()[0]
+    of_outcome = F.when(delivery.is_late(), probability).otherwise(1 - probability)
+    log_loss = predictions.agg(F.avg(-F.log(of_outcome))).first()[0]
     ranking = BinaryClassificationEvaluator(rawPredictionCol="late_probability", labelCol="is_late")
     return {"log_loss": log_loss, "area_under_roc": None if log_loss is None else ranking.evaluate(predictions)}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,11 +27,18 @@ WIDE_FEATURES = (
     "flood_peak_interaction",
     "is_peak_hour",
 )
+# Where a model is judged on the future: orders created before this local time train it, the later ones test it.
+CUT_OFF = datetime(2024, 7, 1)
+
+
+def is_before(cut_off: datetime) -> Column:
+    return F.col("created_at") < F.lit(cut_off.isoformat()).cast("timestamp_ntz")
 
 
 def with_eta_inputs(features: DataFrame) -> DataFrame:
     """The fast-service orders with their model inputs. Here a flood needs water: a drill does not count."""
-    inputs = delivery.eta_inputs(delivery.shipping_km(), F.col("order_hour"), is_under_water(), F.col("flood_avg_severity"))
+    hour, severity = F.col("order_hour"), F.col("flood_avg_severity")
+    inputs = delivery.eta_inputs(delivery.shipping_km(), hour, is_under_water(), severity)
     return features.where(delivery.is_fast_service()).withColumns(
         {**inputs, "has_flood": flag(is_under_water()), "context_segment": segment("training")}
     )

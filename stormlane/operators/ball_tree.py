@@ -10,10 +10,10 @@ from __future__ import annotations
 
 import functools
 import math
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stormlane.functions.columns import Aggregate, aggregated, any_of, column, named, or_default, with_costly
@@ -24,8 +24,6 @@ from stormlane.operators.versions import with_copies_counted, with_copies_restor
 from stormlane.scratch import Stored, store
 from stormlane.session import concurrently
 
-Transform = Callable[[DataFrame], DataFrame]
-
 # Each ball holds 2**4 balls of the level below.
 _CHILD_BITS = 4
 # Levels are added until no key has more balls at the top than this.
@@ -35,16 +33,19 @@ _ROOT = -1
 # Metres added to a ball's radius, far more than rounding can take from it.
 _SLACK = 1e-5
 
+# The distance from a probe to the position in the named columns, one per axis.
+Distance = Callable[[Sequence[str]], Column]
+
 
 @dataclass(frozen=True)
 class Reach:
-    """Which points a probe matches, as conditions on the columns of a probe and a ball side by side.
+    """Which points a probe matches: those at most ``radius`` away that pass any further limits.
 
-    ``distance`` runs from the probe to the ball's centre. Further limits are stated over the balls' measures:
-    ``some`` must hold if any point of the ball could pass them, ``every`` only if all do.
+    The limits are conditions on a probe and a ball's measures: ``some`` must hold if any point of the ball could
+    pass them, ``every`` only if all do.
     """
 
-    distance: Column
+    distance: Distance
     radius: float = math.inf
     some: Column | bool = True
     every: Column | bool = True
@@ -64,7 +65,7 @@ class Least:
 
 @dataclass(frozen=True)
 class BallTree:
-    """``levels`` run from the largest balls down to the distinct points, which are balls of radius 0.
+    """``levels`` run from the largest balls down to the points, which are balls of radius 0.
 
     Every search returns all probes, repeats included; the answers are null for those without a match.
     """
@@ -87,30 +88,37 @@ class BallTree:
         sort_keys = {f"_curve_{place}": by for place, by in enumerate(curve)}
         located = points.select(*keys, *named(sort_keys), *axes, *measures)
         stored = positioned(located, located.columns, "_ball")
-        leaves = stored.narrowed(stored.rows.select(*keys, "_ball", *axes, F.lit(0.0).alias("_radius"), *measures))
-        largest = leaves.rows.groupBy(*keys).count().agg(F.max("count")).first()[0] or 1
+        members = dict(zip(_member(axes), map(column, axes)))
+        leaves = stored.rows.withColumns({"_radius": F.lit(0.0), **members})
+        largest = leaves.groupBy(*keys).count().agg(F.max("count")).first()[0] or 1
         height = max(0, math.ceil(math.log2(largest / _MOST_ROOTS) / _CHILD_BITS))
-        corner_to_corner = straight_distance([F.min(axis) for axis in axes], [F.max(axis) for axis in axes])
-        centre = {axis: (F.min(axis) + F.max(axis)) / 2 for axis in axes}
-        summary = [*named({**centre, "_radius": corner_to_corner / 2 + _SLACK}), *aggregated(measures)]
+
+        corners = [F.min(axis) for axis in axes], [F.max(axis) for axis in axes]
+        shape = {
+            **{axis: (low + high) / 2 for axis, low, high in zip(axes, *corners)},
+            **{name: F.min_by(axis, "_ball") for name, axis in members.items()},
+            "_radius": straight_distance(*corners) / 2 + _SLACK,
+        }
 
         def level(above_points: int) -> Stored:
             ball = F.shiftright("_ball", _CHILD_BITS * above_points).alias("_ball")
-            return store(leaves.rows.groupBy(*keys, ball).agg(*summary), "balls")
+            return store(leaves.groupBy(*keys, ball).agg(*named(shape), *aggregated(measures)), "balls")
 
         upper = concurrently(points.sparkSession, *(functools.partial(level, up) for up in range(height, 0, -1)))
-        return cls([*upper, leaves], keys, axes, measures)
+        return cls([*upper, stored.narrowed(leaves)], keys, axes, measures)
 
     def summarise(self, probes: DataFrame, reach: Reach, nearest: bool = False) -> DataFrame:
         """Add the measures over all points that a probe matches and, if asked for, the ``nearest`` distance."""
-        on_edge = ~((_distances().found <= reach.radius) & reach.every)
-
-        def open_edge(balls: DataFrame) -> DataFrame:
-            return with_costly(balls, _parent=F.when(on_edge, F.col("_ball")))
+        on_edge = ~((column("_distance") + column("_radius") <= reach.radius) & reach.every)
 
         def answer(asking: DataFrame) -> DataFrame:
-            totals = self._descend(asking, reach, open_edge).groupBy(*asking.columns).agg(*aggregated(self.measures))
-            return replace(self, measures={})._least(totals, reach, {"nearest": _distances()}) if nearest else totals
+            balls = self._roots(asking, reach)
+            for level in self.levels[1:]:
+                balls = self._opened(with_costly(balls, _parent=F.when(on_edge, column("_ball"))), level, reach)
+            totals = balls.groupBy(*asking.columns).agg(*aggregated(self.measures))
+            if not nearest:
+                return totals
+            return replace(self, measures={})._least(totals, reach, {"nearest": self._least_distance(reach)})
 
         return self._ask(probes, answer)
 
@@ -118,66 +126,73 @@ class BallTree:
         """Add the least of each ``sought`` value. A ball that cannot beat what is found elsewhere stays closed."""
         return self._ask(probes, lambda asking: self._least(asking, reach, sought))
 
-    def closest(self, probes: DataFrame, distance: Column, tie: float) -> DataFrame:
+    def closest(self, probes: DataFrame, distance: Distance, tie: float) -> DataFrame:
         """Add the measures over a probe's closest point and those within ``tie`` of it."""
+        reach = Reach(distance)
+        nearest = self._least_distance(reach)
 
         def answer(asking: DataFrame) -> DataFrame:
-            of_probe = Window.partitionBy(*asking.columns)
-            points = self._descend(asking, Reach(distance), _open_promising(of_probe, [_distances()]))
-            tied = points.withColumn("_tied", F.col("_distance") <= F.min("_distance").over(of_probe) + tie)
-            return tied.where("_tied").groupBy(*asking.columns).agg(*aggregated(self.measures))
+            points = self._promising(asking, reach, [Least(nearest.bound, nearest.found + tie)])
+            tied = column("_distance") <= F.min("_distance").over(Window.partitionBy(*asking.columns)) + tie
+            closest = points.withColumn("_tied", tied).where("_tied")
+            return closest.groupBy(*asking.columns).agg(*aggregated(self.measures))
 
         return self._ask(probes, answer)
 
-    def _ask(self, probes: DataFrame, answer: Transform) -> DataFrame:
+    def _ask(self, probes: DataFrame, answer: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Answer equal probes together. Those whose key has no points are not even shuffled."""
         known = self.levels[0].narrowed(self.levels[0].rows.select(*self.keys))
         answered = with_copies_restored(answer(with_copies_counted(lookup(probes, known, self.keys, "semi"))))
         return answered.unionByName(lookup(probes, known, self.keys, "anti"), allowMissingColumns=True)
 
+    def _least_distance(self, reach: Reach) -> Least:
+        to_member = reach.distance(_member(self.axes))
+        return Least(column("_distance") - column("_radius"), F.when(to_member <= reach.radius, to_member))
+
     def _least(self, asking: DataFrame, reach: Reach, sought: Mapping[str, Least]) -> DataFrame:
-        balls = self._descend(asking, reach, _open_promising(Window.partitionBy(*asking.columns), sought.values()))
+        balls = self._promising(asking, reach, list(sought.values()))
         return balls.groupBy(*asking.columns).agg(*(F.min(value.found).alias(name) for name, value in sought.items()))
 
-    def _descend(self, asking: DataFrame, reach: Reach, choose: Transform) -> DataFrame:
-        """Each probe with the balls that decide its answer, and once without a ball so that none is lost.
-
-        Between two levels, ``choose`` names the balls to open as ``_parent``.
-        """
-        is_kept = F.col("_ball").isNull() | (reach.some & (_distances().bound <= reach.radius))
-
-        def step(balls: DataFrame, level: Stored, parent: Column) -> DataFrame:
-            return self._opened(balls, level, parent).withColumn("_distance", reach.distance).where(is_kept)
-
-        start = asking.withColumn("_parent", F.explode(F.lit([_ROOT, None]).cast("array<long>")))
-        frontier = step(start, self.levels[0], F.lit(_ROOT).cast("long"))
+    def _promising(self, asking: DataFrame, reach: Reach, sought: Sequence[Least]) -> DataFrame:
+        """Level by level, open the balls that may beat a probe's best so far and drop those that cannot match it."""
+        best = {f"_best_{place}": value for place, value in enumerate(sought)}
+        so_far = {name: F.min(value.found).over(Window.partitionBy(*asking.columns)) for name, value in best.items()}
+        may_beat = any_of(or_default(value.bound < column(name), True) for name, value in best.items())
+        may_match = any_of(or_default(value.bound <= column(name), True) for name, value in best.items())
+        balls = self._roots(asking, reach)
         for level in self.levels[1:]:
-            frontier = step(choose(frontier), level, F.shiftright("_ball", _CHILD_BITS))
-        return frontier
-
-    def _opened(self, frontier: DataFrame, level: Stored, parent: Column) -> DataFrame:
-        """Replace each ball named in ``_parent`` with its children; the others stay as they are."""
-        values = {name: f"_child_{name}" for name in ("_ball", *self.axes, "_radius", *self.measures)}
-        children = level.rows.select(*self.keys, parent.alias("_parent"), *values).withColumnsRenamed(values)
+            chosen = balls.withColumns(so_far).withColumn("_parent", F.when(may_beat, column("_ball")))
+            balls = self._opened(chosen, level, reach).where(may_match)
+        return balls
+
+    def _roots(self, asking: DataFrame, reach: Reach) -> DataFrame:
+        """Each probe with the largest balls in its reach, and once without a ball so that none is lost."""
+        starts = asking.withColumn("_parent", F.explode(F.lit([_ROOT, None]).cast("array<long>")))
+        return self._opened(starts, self.levels[0], reach)
+
+    def _opened(self, balls: DataFrame, level: Stored, reach: Reach) -> DataFrame:
+        """Replace each ball named in ``_parent`` with its children in reach; the others stay as they are."""
+        parent = F.lit(_ROOT) if level is self.levels[0] else F.shiftright("_ball", _CHILD_BITS)
+        of_ball = ("_ball", "_radius", *self.axes, *_member(self.axes), *self.measures)
+        of_child = {name: f"_child_{name}" for name in of_ball}
+        children = level.rows.select(*self.keys, parent.alias("_parent"), *of_ball).withColumnsRenamed(of_child)
         if not level.fits_broadcast:
-            frontier = store(frontier, "frontier").rows
-        stays, present = F.col("_parent").isNull(), frontier.columns
+            balls = store(balls, "balls-in-reach").rows
+        stays, present = column("_parent").isNull(), balls.columns
         replaced = {
             name: F.when(stays, column(name)).otherwise(column(child)) if name in present else column(child)
-            for name, child in values.items()
+            for name, child in of_child.items()
         }
-        joined = lookup(frontier, level.narrowed(children), [*self.keys, "_parent"])
-        return joined.withColumns(replaced).drop("_parent", *values.values())
-
-
-def _distances() -> Least:
-    return Least(column("_distance") - column("_radius"), column("_distance") + column("_radius"))
-
-
-def _open_promising(of_probe: WindowSpec, sought: Iterable[Least]) -> Transform:
-    """Open the balls that may beat a probe's best so far, keep those that hold it, and drop the rest."""
-    rivals = [(value.bound, F.min(value.found).over(of_probe)) for value in sought]
-    may_beat = any_of(or_default(bound < best, True) for bound, best in rivals)
-    matters = any_of(or_default(bound <= best, True) for bound, best in rivals)
-    marks = {"_parent": F.when(may_beat, F.col("_ball")), "_matters": matters}
-    return lambda balls: balls.withColumns(marks).where("_matters").drop("_matters")
+        is_in_reach = reach.some & (column("_distance") - column("_radius") <= reach.radius)
+        return (
+            lookup(balls, level.narrowed(children), [*self.keys, "_parent"])
+            .withColumns(replaced)
+            .drop("_parent", *of_child.values())
+            .withColumn("_distance", reach.distance(self.axes))
+            .where(column("_ball").isNull() | is_in_reach)
+        )
+
+
+def _member(axes: Sequence[str]) -> list[str]:
+    """The columns that hold the position of one of a ball's points."""
+    return [f"_member_{axis}" for axis in axes]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -38,7 +39,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     return lookup(lowest.rows, merged, ["a"]).select("node", F.coalesce("component", "a").alias("component"))
 
 
-def _label_block(batches):
+def _label_block(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     edges = [batch.to_numpy(dtype=np.int64) for batch in batches]
     if edges:
         nodes, ends = np.unique(np.concatenate(edges), return_inverse=True)

@@ -1,0 +1,85 @@
+"""The questions of ``RoadGraph``, answered by repeated joins for maps that no single task can hold."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from stormlane.functions.columns import or_default
+from stormlane.operators.components import connected_components
+from stormlane.operators.joins import lookup
+from stormlane.scratch import Stored, store
+
+_TRIP = ["scenario", "source", "target"]
+_SHORTEST, _DRIEST = ("metres", "wet"), ("wet", "metres")
+
+
+@dataclass(frozen=True)
+class LargeRoadGraph:
+    edges: Stored
+    junction_count: int
+
+    def distances(self, trips: DataFrame) -> DataFrame:
+        dry = store(trips.withColumn("scenario", F.lit(0)).select(*_TRIP).distinct(), "trips").rows
+        no_water = store(dry.select("scenario", F.col("source").alias("junction")).limit(0), "flooded")
+        return self._best_routes(dry, no_water, _SHORTEST).select("source", "target", F.col("metres").alias("route_m"))
+
+    def safe_routes(self, trips: DataFrame, flooded: DataFrame) -> DataFrame:
+        trips, water = store(trips.select(*_TRIP).distinct(), "trips").rows, store(flooded, "flooded")
+        shortest = self._best_routes(trips, water, _SHORTEST).drop("path")
+        safe = self._best_routes(trips, water, _DRIEST).toDF(*_TRIP, "safe_route_m", "safe_flooded_m", "safe_path")
+        return shortest.toDF(*_TRIP, "shortest_m", "shortest_flooded_m").join(safe, _TRIP)
+
+    def cut_off(self, flooded: DataFrame) -> DataFrame:
+        """Gives every scenario its own copy of the map, less its flooded junctions, and labels them all at once."""
+        slots = self.junction_count + 1
+        # Scenarios are periods of time, so the calendar bounds their number.
+        scenarios = [row.scenario for row in flooded.select("scenario").distinct().collect()]
+        every_scenario, start = F.explode(F.lit(scenarios).cast("array<long>")), F.col("scenario") * slots
+        gone = store(flooded.select((start + F.col("junction")).alias("node")), "flooded")
+
+        def dry(rows: DataFrame, node: str) -> DataFrame:
+            return lookup(rows, gone.narrowed(gone.rows.toDF(node)), [node], "anti")
+
+        edges = self.edges.rows.withColumn("scenario", every_scenario)
+        links = edges.select((start + F.col("tail")).alias("a"), (start + F.col("head")).alias("b"))
+        junctions = flooded.sparkSession.range(1, slots).toDF("junction").withColumn("scenario", every_scenario)
+        nodes = dry(junctions.withColumn("node", start + F.col("junction")), "node")
+        labelled = nodes.join(connected_components(dry(dry(links, "a"), "b")), "node", "left")
+        area = (F.coalesce("component", "node") - start).alias("area")
+        areas = store(labelled.select("scenario", "junction", area), "areas").rows
+        sizes = areas.groupBy("scenario", "area").count()
+        largest = sizes.groupBy("scenario").agg(F.min_by("area", F.struct(-F.col("count"), "area")).alias("area"))
+        return lookup(areas, largest, ["scenario", "area"], "anti").select("scenario", "junction", "area")
+
+    def _best_routes(self, trips: DataFrame, flooded: Stored, cost: tuple[str, str]) -> DataFrame:
+        """Bellman-Ford: extend the routes that improved last by one edge, until none improves."""
+        zero = F.lit(0).cast("long")
+        starts = trips.select("scenario", "source", F.col("source").alias("junction")).distinct()
+        best = starts.withColumns({"metres": zero, "wet": zero, "path": F.array("source"), "improved": F.lit(True)})
+        # At equal cost the known route sorts first and stays.
+        choice = F.min(F.struct(*cost, "improved", "path")).alias("_best")
+        while not (frontier := best.where("improved")).isEmpty():
+            rivals = best.withColumn("improved", F.lit(False)).unionByName(self._extended(frontier, flooded))
+            best = store(rivals.groupBy(*starts.columns).agg(choice).select(*starts.columns, "_best.*"), "routes").rows
+        arrived = best.withColumnRenamed("junction", "target").join(trips, _TRIP, "semi")
+        return arrived.select(*_TRIP, "metres", "wet", "path")
+
+    def _extended(self, routes: DataFrame, flooded: Stored) -> DataFrame:
+        """Each route continued along every edge that leaves its last ``junction``."""
+
+        def marked(rows: DataFrame, name: str) -> DataFrame:
+            return lookup(rows, flooded.narrowed(flooded.rows.withColumn(name, F.lit(True))), ["scenario", "junction"])
+
+        edges = self.edges.rows.withColumnsRenamed({"tail": "junction", "metres": "length"})
+        onward = lookup(marked(routes, "from_water"), self.edges.narrowed(edges), ["junction"], "inner")
+        in_water = or_default(F.col("from_water") | F.col("to_water"), False)
+        longer = {
+            "metres": F.col("metres") + F.col("length"),
+            "wet": F.col("wet") + F.when(in_water, F.col("length")).otherwise(0),
+            "path": F.array_append("path", F.col("head")),
+        }
+        arrived = marked(onward.withColumn("junction", F.col("head")), "to_water")
+        return arrived.withColumns(longer).select(*routes.columns)

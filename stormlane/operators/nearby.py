@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import itertools
 from collections.abc import Callable
 
@@ -82,7 +83,7 @@ class NearestSite:
     def _attach_by_tree(self, rows: DataFrame, place: Place, name: str) -> DataFrame:
         probe = [f"_probe{axis}" for axis in _AXES]
         located = rows.withColumns({**dict(zip(probe, in_space(place))), "_all": F.when(on_globe(place), 0)})
-        found = self._tree.closest(located, straight_distance(probe, _AXES), TIE_M)
+        found = self._tree.closest(located, functools.partial(straight_distance, probe), TIE_M)
         return found.select(*rows.columns, F.col("_site").alias(name))
 
 

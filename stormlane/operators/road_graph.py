@@ -1,189 +1,134 @@
-"""Routes and connectivity on a road map, under many scenarios of flooded junctions.
+"""Routes and connectivity on a city's road map, under many scenarios of flooded junctions.
 
-Spark groups the distinct questions and spreads them over tasks. A map measured to be small is broadcast and
-searched inside each task; a larger one is searched by repeated joins.
+Spark reduces the trips to distinct questions and spreads those over tasks, each of which searches the broadcast
+map. ``large_road_graph`` answers the same questions for maps that are too large for that.
 """
 
 from __future__ import annotations
 
 import heapq
+import itertools
 from collections import defaultdict
-from collections.abc import Iterator
-from functools import cached_property
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stormlane.functions.columns import or_default
-from stormlane.operators.components import connected_components, smallest_connected
+from stormlane.functions.columns import ColumnOrName
+from stormlane.operators.components import smallest_connected
 from stormlane.operators.joins import lookup
-from stormlane.scratch import Stored, store
+from stormlane.operators.large_road_graph import LargeRoadGraph
+from stormlane.scratch import Stored
 from stormlane.session import send_with_tasks, shuffle_partitions
 
 send_with_tasks(__name__)
 
+Rows = Iterator[tuple]
+
 MOST_EDGES_IN_TASK = 500_000
 # The scenarios of one target are dealt into this many parts, so that a popular target keeps several tasks busy.
 _PARTS_PER_TARGET = 4
+_ROWS_PER_BATCH = 10_000
 
-_TRIP = ["scenario", "source", "target"]
 _ROUTE_SCHEMA = (
     "scenario long, source long, target long, shortest_m long, shortest_flooded_m long, "
     "safe_route_m long, safe_flooded_m long, safe_path array<long>"
 )
 
 
+def road_graph(
+    edges: Stored, junction_count: int, most_in_task: int = MOST_EDGES_IN_TASK
+) -> RoadGraph | LargeRoadGraph:
+    """The graph of one-way ``edges`` ``(tail, head, metres)`` of positive length between the junctions 1, 2, ..."""
+    return (RoadGraph if edges.count <= most_in_task else LargeRoadGraph)(edges, junction_count)
+
+
 class RoadGraph:
-    """One-way ``edges`` ``(tail, head, metres)`` of positive length between the junctions 1 to ``junction_count``.
+    """``flooded`` tables list distinct ``(scenario, junction)`` pairs. An edge is flooded if either end is.
 
-    ``flooded`` tables list distinct ``(scenario, junction)`` pairs. An edge is flooded if either end is.
+    Every set that is collected here is a set of junctions, so the checked size of the map bounds it.
     """
 
-    def __init__(self, edges: Stored, junction_count: int, most_edges_in_task: int = MOST_EDGES_IN_TASK):
-        self.edges = edges
+    def __init__(self, edges: Stored, junction_count: int):
         self.junction_count = junction_count
         self._spark = edges.rows.sparkSession
-        self._fits_task = edges.count <= most_edges_in_task
-
-    @cached_property
-    def _shared_edges(self):
-        edges = self.edges.rows.select("tail", "head", "metres").toArrow()
-        return self._spark.sparkContext.broadcast(np.column_stack([values.to_numpy() for values in edges.columns]))
+        columns = edges.rows.select("tail", "head", "metres").toArrow().columns
+        self._edges = self._spark.sparkContext.broadcast(np.column_stack([values.to_numpy() for values in columns]))
 
     def distances(self, trips: DataFrame) -> DataFrame:
         """``route_m`` of each distinct ``(source, target)`` that has a route."""
-        if not self._fits_task:
-            dry = trips.select(F.lit(0).cast("long").alias("scenario"), "source", "target").distinct()
-            nothing = dry.select("scenario", F.col("source").alias("junction")).limit(0)
-            found = self._search_by_joins(store(dry, "trips").rows, nothing, ("metres", "wet"))
-            return found.select("source", "target", F.col("metres").alias("route_m"))
-        shared = self._shared_edges
-
-        def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            incoming = _adjacency(shared.value[:, [1, 0, 2]])
-            for batch in batches:
-                for target, sources in batch.itertuples(index=False):
-                    remaining = _distances_to(incoming, target)
-                    linked = [source for source in sources.tolist() if source in remaining]
-                    if linked:
-                        yield pd.DataFrame({"source": linked, "target": target, "route_m": map(remaining.get, linked)})
-
-        # The sources of one target are junctions, of which a checked number exists.
+        edges = self._edges
+
+        def search(questions: Rows) -> Rows:
+            incoming = _adjacency(edges.value[:, [1, 0, 2]])
+            for target, sources in questions:
+                remaining = _distances_to(incoming, target)
+                yield from ((source, target, remaining[source]) for source in sources.tolist() if source in remaining)
+
         by_target = trips.groupBy("target").agg(F.collect_set("source"))
-        return self._spread(by_target, "target").mapInPandas(search, "source long, target long, route_m long")
+        return _map_rows(self._spread(by_target, "target"), search, "source long, target long, route_m long")
 
     def safe_routes(self, trips: DataFrame, flooded: DataFrame) -> DataFrame:
         """The shortest and the safe route of each distinct ``(scenario, source, target)`` that has a route.
 
         The shortest has the least length and then the least flooded length; the safe one the reverse.
         """
-        if not self._fits_task:
-            trips = store(trips.select(*_TRIP).distinct(), "trips").rows
-            shortest = self._search_by_joins(trips, flooded, ("metres", "wet")).drop("path")
-            safe = self._search_by_joins(trips, flooded, ("wet", "metres"))
-            return shortest.withColumnsRenamed({"metres": "shortest_m", "wet": "shortest_flooded_m"}).join(
-                safe.select(*_TRIP, "metres", "wet", "path").toDF(*_TRIP, "safe_route_m", "safe_flooded_m", "safe_path"),
-                _TRIP,
-            )
-        shared = self._shared_edges
-
-        def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            outgoing, incoming = _adjacency(shared.value), _adjacency(shared.value[:, [1, 0, 2]])
+        edges = self._edges
+
+        def search(questions: Rows) -> Rows:
+            outgoing, incoming = _adjacency(edges.value), _adjacency(edges.value[:, [1, 0, 2]])
             searched, remaining = None, {}
-            for batch in batches:
-                routes = []
-                for scenario, target, sources, under_water in batch.itertuples(index=False):
-                    if target != searched:
-                        searched, remaining = target, _distances_to(incoming, target)
-                    wet = set(() if under_water is None else under_water.tolist())
-                    for source in filter(remaining.__contains__, sources.tolist()):
-                        shortest = _driest_route(outgoing, remaining, wet, source, longest=remaining[source])
-                        safe = _driest_route(outgoing, remaining, wet, source) if shortest[1] else shortest
-                        routes.append((scenario, source, target, *shortest[:2], *safe))
-                if routes:
-                    yield pd.DataFrame(routes)
+            for scenario, target, sources, under_water in questions:
+                if target != searched:
+                    searched, remaining = target, _distances_to(incoming, target)
+                wet = set(() if under_water is None else under_water.tolist())
+                for source in remaining.keys() & sources.tolist():
+                    shortest = _driest_route(outgoing, remaining, wet, source, longest=remaining[source])
+                    safe = _driest_route(outgoing, remaining, wet, source) if shortest[1] else shortest
+                    yield scenario, source, target, *shortest[:2], *safe
 
         questions = trips.groupBy("scenario", "target").agg(F.collect_set("source").alias("sources"))
         with_water = lookup(questions, _junctions_by_scenario(flooded), ["scenario"])
         spread = self._spread(with_water, "target", F.pmod(F.xxhash64("scenario"), F.lit(_PARTS_PER_TARGET)))
         in_order = spread.sortWithinPartitions("target").select("scenario", "target", "sources", "junctions")
-        return in_order.mapInPandas(search, _ROUTE_SCHEMA)
+        return _map_rows(in_order, search, _ROUTE_SCHEMA)
 
     def cut_off(self, flooded: DataFrame) -> DataFrame:
         """Per ``scenario``, each dry ``junction`` outside the largest connected dry area, with its own ``area``.
 
         Directions are ignored. An area is named by its smallest junction.
         """
-        if not self._fits_task:
-            return self._cut_off_by_joins(flooded)
-        shared, slots = self._shared_edges, self.junction_count + 1
-
-        def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            tails, heads, _ = shared.value.T
-            for batch in batches:
-                for scenario, under_water in batch.itertuples(index=False):
-                    dry = np.ones(slots, dtype=bool)
-                    dry[0] = dry[under_water] = False
-                    usable = dry[tails] & dry[heads]
-                    area = smallest_connected(slots, tails[usable], heads[usable])
-                    outside = np.flatnonzero(dry & (area != np.bincount(area[dry], minlength=1).argmax()))
-                    yield pd.DataFrame({"scenario": scenario, "junction": outside, "area": area[outside]})
-
-        scenarios = self._spread(_junctions_by_scenario(flooded), "scenario")
-        return scenarios.mapInPandas(split, "scenario long, junction long, area long")
-
-    def _spread(self, questions: DataFrame, *keys: str | Column) -> DataFrame:
+        edges, slots = self._edges, self.junction_count + 1
+
+        def split(scenarios: Rows) -> Rows:
+            tails, heads, _ = edges.value.T
+            for scenario, under_water in scenarios:
+                dry = np.ones(slots, dtype=bool)
+                dry[0] = dry[under_water] = False
+                usable = dry[tails] & dry[heads]
+                area = smallest_connected(slots, tails[usable], heads[usable])
+                outside = np.flatnonzero(dry & (area != np.bincount(area[dry], minlength=1).argmax()))
+                yield from ((scenario, junction, area[junction]) for junction in outside)
+
+        spread = self._spread(_junctions_by_scenario(flooded), "scenario")
+        return _map_rows(spread, split, "scenario long, junction long, area long")
+
+    def _spread(self, questions: DataFrame, *keys: ColumnOrName) -> DataFrame:
         # The rows are small but costly, so Spark must not merge their partitions by size.
         return questions.repartition(shuffle_partitions(self._spark), F.xxhash64(*keys))
 
-    def _search_by_joins(self, trips: DataFrame, flooded: DataFrame, cost: tuple[str, str]) -> DataFrame:
-        """Bellman-Ford: extend the routes that improved last by one edge, until none improves."""
-        key = ["scenario", "source", "junction"]
-        water = store(flooded.withColumn("_flooded", F.lit(True)), "flooded")
-        roads = self.edges.narrowed(self.edges.rows.select(F.col("tail").alias("junction"), "head", F.col("metres").alias("_m")))
-        zero = F.lit(0).cast("long")
-        starts = trips.select("scenario", "source", F.col("source").alias("junction")).distinct()
-        best = starts.withColumns({"metres": zero, "wet": zero, "path": F.array("source"), "improved": F.lit(True)})
-        while not (frontier := best.where("improved")).isEmpty():
-            leaving = lookup(frontier, water, ["scenario", "junction"]).withColumnRenamed("_flooded", "_left_water")
-            arriving = lookup(leaving, roads, ["junction"], "inner").drop("junction").withColumnRenamed("head", "junction")
-            is_wet = or_default(F.col("_left_water") | F.col("_flooded"), False)
-            longer = lookup(arriving, water, ["scenario", "junction"]).withColumns(
-                {
-                    "metres": F.col("metres") + F.col("_m"),
-                    "wet": F.col("wet") + F.when(is_wet, F.col("_m")).otherwise(0),
-                    "path": F.array_append("path", F.col("junction")),
-                }
-            )
-            known = best.withColumn("improved", F.lit(False))
-            # At equal cost the known route sorts first and stays.
-            choice = F.min(F.struct(*cost, "improved", "path")).alias("_best")
-            chosen = known.unionByName(longer.select(*known.columns)).groupBy(*key).agg(choice)
-            best = store(chosen.select(*key, "_best.*"), "routes").rows
-        return best.withColumnRenamed("junction", "target").join(trips, _TRIP, "semi").drop("improved")
-
-    def _cut_off_by_joins(self, flooded: DataFrame) -> DataFrame:
-        """Give every scenario its own copy of the map, less its flooded junctions, and label them all at once."""
-        slots = self.junction_count + 1
-        # Scenarios are periods of time, so the calendar bounds their number.
-        scenarios = F.lit([row.scenario for row in flooded.select("scenario").distinct().collect()]).cast("array<long>")
-        start = F.col("scenario") * slots
-        gone = store(flooded.select((start + F.col("junction")).alias("node")), "flooded")
-
-        def dry(rows: DataFrame, node: str) -> DataFrame:
-            return lookup(rows, gone.narrowed(gone.rows.toDF(node)), [node], "anti")
-
-        copies = self.edges.rows.withColumn("scenario", F.explode(scenarios))
-        links = copies.select((start + F.col("tail")).alias("a"), (start + F.col("head")).alias("b"))
-        junctions = self._spark.range(1, slots).select(F.col("id").alias("junction"), F.explode(scenarios).alias("scenario"))
-        nodes = dry(junctions.withColumn("node", start + F.col("junction")), "node")
-        labelled = nodes.join(connected_components(dry(dry(links, "a"), "b")), "node", "left")
-        areas = store(labelled.select("scenario", "junction", (F.coalesce("component", "node") - start).alias("area")), "areas")
-        sizes = areas.rows.groupBy("scenario", "area").count()
-        largest = sizes.groupBy("scenario").agg(F.min_by("area", F.struct(-F.col("count"), "area")).alias("area"))
-        return lookup(areas.rows, largest, ["scenario", "area"], "anti").select("scenario", "junction", "area")
+
+def _map_rows(questions: DataFrame, answer: Callable[[Rows], Rows], schema: str) -> DataFrame:
+    """Answer each task's questions in batches of bounded size, however many answers one question has."""
+
+    def in_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        answers = answer(row for batch in batches for row in batch.itertuples(index=False))
+        while some := list(itertools.islice(answers, _ROWS_PER_BATCH)):
+            yield pd.DataFrame(some)
+
+    return questions.mapInPandas(in_batches, schema)
 
 
 def _junctions_by_scenario(flooded: DataFrame) -> DataFrame:

@@ -31,14 +31,14 @@ def agreed_per_key(rows: DataFrame, key: str, status: str) -> DataFrame:
 
 
 def with_copies_counted(rows: DataFrame) -> DataFrame:
-    """Distinct rows that remember, in two more columns, how many equal ones they stand for.
+    """Distinct rows that remember how many equal ones they stand for. Grouping by them again needs no shuffle.
 
-    Copies are counted per input partition, so restoring a very frequent row is still the work of many tasks.
+    Copies are counted per input partition, so a very frequent row is still the work of many tasks.
     """
-    located = rows.withColumn("_origin", F.spark_partition_id())
-    return located.groupBy(*located.columns).agg(F.count("*").alias("_copies"))
+    dealt = rows.select(F.xxhash64(*rows.columns, F.spark_partition_id()).alias("_hash"), "*").repartition("_hash")
+    return dealt.groupBy(*dealt.columns).agg(F.count("*").alias("_copies"))
 
 
 def with_copies_restored(distinct: DataFrame) -> DataFrame:
     """Undo ``with_copies_counted``."""
-    return distinct.withColumn("_copies", F.explode(F.sequence(F.lit(1), "_copies"))).drop("_copies", "_origin")
+    return distinct.withColumn("_copies", F.explode(F.sequence(F.lit(1), "_copies"))).drop("_copies", "_hash")

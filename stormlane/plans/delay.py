@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 from stormlane.functions import statistics
 from stormlane.functions.columns import all_present, first_match, named, or_default
 from stormlane.functions.conditions import is_flooded, is_wet, rain_level, segment
-from stormlane.functions.delivery import has_plausible_duration, is_fast_service, is_late, is_peak, meets_sla
+from stormlane.functions.delivery import (
+    has_plausible_duration,
+    is_fast_service,
+    is_late,
+    is_peak,
+    is_plausible_fast_trip,
+    meets_sla,
+)
 from stormlane.functions.times import month_start
 from stormlane.operators.ordered import exact_quantiles
 from stormlane.plans.features import with_conditions
@@ -186,6 +193,41 @@ def monthly_trend(features: DataFrame) -> DataFrame:
     return months.withColumns({"prev_month_late_pct": months_before(1), "prev_year_late_pct": months_before(12)})
 
 
+def flood_effect(features: DataFrame) -> DataFrame:
+    """Per service, the extra minutes and lateness of trips in flooded hours: plainly, and like for like.
+
+    Floods come with rain and at certain hours. So each flooded trip is also compared only with the dry trips of
+    its hour of day, rain level and distance, the last in bands that double in length.
+    """
+    outcomes = {"extra_min": "actual_duration_min", "extra_late_rate": "is_late"}
+    states = {"flooded": is_flooded(), "dry": ~is_flooded()}
+    sums = {
+        f"{state}_{name}": F.sum(F.when(holds, F.col(outcome)))
+        for (state, holds), (name, outcome) in itertools.product(states.items(), outcomes.items())
+    }
+    alike = (
+        features.where(is_plausible_fast_trip())
+        .groupBy("service_type", "order_hour", "rain_level", F.rint(F.log2("shipping_distance")))
+        .agg(*(F.count_if(holds).alias(state) for state, holds in states.items()), *named(sums))
+    )
+    compared = or_default(F.sum(F.when(F.col("dry") > 0, F.col("flooded"))), 0)
+
+    def plain(name: str) -> Column:
+        flooded, dry = (F.try_divide(F.sum(f"{state}_{name}"), F.sum(state)) for state in states)
+        return (flooded - dry).alias(f"plain_{name}")
+
+    def like_for_like(name: str) -> Column:
+        if_dry = F.col("flooded") * F.try_divide(f"dry_{name}", "dry")
+        return F.try_divide(F.sum(F.col(f"flooded_{name}") - if_dry), compared).alias(name)
+
+    return alike.groupBy("service_type").agg(
+        F.sum("flooded").alias("flooded_orders"),
+        compared.alias("compared_orders"),
+        *map(plain, outcomes),
+        *map(like_for_like, outcomes),
+    )
+
+
 def cancellations(orders: DataFrame, hours: Stored) -> DataFrame:
     """The share of distinct orders that is cancelled under each rain level and flood, against dry hours."""
     is_cancelled = F.lower(F.trim("order_status")) == "cancelled"

@@ -9,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stormlane.functions.columns import all_present, first_match, or_default, positive
+from stormlane.functions.columns import aggregated, all_present, first_match, or_default, positive
 from stormlane.functions.conditions import is_flooded, is_rainy
-from stormlane.functions.times import month_start
-from stormlane.operators.intervals import hourly_changes
+from stormlane.functions.delivery import has_plausible_duration
+from stormlane.functions.times import MICROS_PER_MINUTE, epoch_micros, month_start
+from stormlane.operators.intervals import hourly_changes, merge_overlapping
 from stormlane.plans.delay import ALL
 from stormlane.plans.features import HOUR_KEY
 from stormlane.plans.income import FEE
@@ -49,6 +50,32 @@ def daily_income(features: DataFrame) -> DataFrame:
     return days.withColumn("income_7d_vnd", F.sum("income_vnd").over(week))
 
 
+def busy_time(features: DataFrame) -> DataFrame:
+    """Each shipper's time with at least one order under way, and the income per such minute, by starting day.
+
+    Drivers carry several orders at once, so the fee per minute of one order understates what their time earns.
+    """
+    minutes = (epoch_micros("ended_at") - epoch_micros("started_at")) / MICROS_PER_MINUTE
+    trips = (
+        features.where(all_present("order_id", "shipper") & has_plausible_duration())
+        .groupBy("shipper", "order_id", F.col("created_at").alias("started_at"))
+        .agg(F.max("delivered_at").alias("ended_at"), F.max(or_default(FEE, 0)).alias("income_vnd"))
+        .withColumns({"trip_count": F.lit(1), "trip_min": minutes})
+    )
+    totals = {"trip_count": F.sum, "trip_min": F.sum, "income_vnd": F.sum}
+    return (
+        merge_overlapping(trips, ["shipper"], totals)
+        .groupBy("shipper", F.col("started_at").cast("date").alias("work_date"))
+        .agg(F.count("*").alias("stint_count"), F.sum(minutes).alias("busy_min"), *aggregated(totals))
+        .withColumns(
+            {
+                "orders_at_once": F.col("trip_min") / F.col("busy_min"),
+                "income_per_busy_min": F.col("income_vnd") / F.col("busy_min"),
+            }
+        )
+    )
+
+
 def retention(features: DataFrame) -> DataFrame:
     """Per month and flood exposure, the shippers that were active and how many of them stayed for the next."""
     flooded, month = F.count_if(is_flooded()), F.col("month_start")
@@ -58,9 +85,8 @@ def retention(features: DataFrame) -> DataFrame:
         features.where(all_present("shipper", "created_at"))
         .groupBy("shipper", month_start("created_at").alias("month_start"))
         .agg(exposure.alias("exposure"))
-        .withColumns(
-            {"is_new": F.lag(month).over(career).isNull(), "stays": F.lead(month).over(career) == F.add_months(month, 1)}
-        )
+        .withColumn("is_new", F.lag(month).over(career).isNull())
+        .withColumn("stays", F.lead(month).over(career) == F.add_months(month, 1))
         .groupBy(month, "exposure")
         .agg(
             F.count("*").alias("driver_count"),

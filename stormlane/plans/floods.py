@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stormlane.functions import conditions
-from stormlane.functions.columns import all_present, flag, or_default
+from stormlane.functions.columns import all_present, first_match, flag, named, or_default
 from stormlane.functions.geo import CATALOG_POINT, REPORT, great_circle_m, map_cell
 from stormlane.functions.statistics import correlation
 from stormlane.functions.text import canonical_name
@@ -24,6 +24,10 @@ SEVERITY_FORMULAS = {"weighted": conditions.weighted_severity, "product": condit
 # A report belongs to a catalog point up to this many metres away.
 POINT_RADIUS_M = 300.0
 EVENT_CELLS_PER_DEGREE = 100
+# A flood warning looks at the rain of this many hours, in bands from these amounts up, and holds for this many more.
+RAIN_HOURS = 3
+RAIN_BANDS_MM = (0, 1, 10, 25, 50)
+WARNING_HOURS = 2
 
 # Room for any latitude or longitude cell, of either sign, in a spot's number.
 _CELL_SPAN = 400 * EVENT_CELLS_PER_DEGREE
@@ -70,11 +74,11 @@ def severity_variants(
     reports: DataFrame, formulas: Mapping[str, conditions.SeverityFormula] = SEVERITY_FORMULAS
 ) -> DataFrame:
     """Each hour's mean severity under several formulas, over the reports that all of them can score."""
-    scores = (F.avg(score("depth_cm", "duration_min")).alias(f"avg_{name}_severity") for name, score in formulas.items())
+    scores = {f"avg_{name}_severity": F.avg(score("depth_cm", "duration_min")) for name, score in formulas.items()}
     return (
         reports.where(all_present("reported_at", "depth_cm", "duration_min"))
         .groupBy("hour_timestamp")
-        .agg(F.count("*").alias("report_count"), *scores, F.avg("duration_min").alias("avg_duration_min"))
+        .agg(F.count("*").alias("report_count"), *named(scores), F.avg("duration_min").alias("avg_duration_min"))
     )
 
 
@@ -204,3 +208,31 @@ def point_activity(by_point: DataFrame, catalog: DataFrame) -> DataFrame:
     )
     listed = catalog.select("flood_point_id", "nominal_severity").join(activity, "flood_point_id", "left")
     return listed.withColumns({name: or_default(name, 0) for name in ("report_count", "flooded_hours", "flooded_days")})
+
+
+def chance_after_rain(by_point: DataFrame, catalog: DataFrame, hours: Stored) -> DataFrame:
+    """For each catalog point and band of recent rain, the share of hours after which it was soon under water.
+
+    Dispatchers can look up the rain of the last hours here to see which places to avoid in the next ones.
+    """
+    hour, fallen = period_number("hour_timestamp"), F.round(F.sum(F.greatest("prcp_mm", F.lit(0.0))), 6)
+    band = first_match((fallen >= mm, mm) for mm in reversed(RAIN_BANDS_MM))
+    bands = store(
+        hours.rows.where(F.col("prcp_mm").isNotNull())
+        .withColumn("hour", F.explode(F.sequence(hour, hour + RAIN_HOURS - 1)))
+        .groupBy("hour")
+        .agg(F.count("*").alias("known"), band.alias("from_mm"))
+        .where(F.col("known") == RAIN_HOURS),
+        "rain-bands",
+    )
+    warned = by_point.select("flood_point_id", F.explode(F.sequence(hour - WARNING_HOURS, hour - 1)).alias("hour"))
+    floods = lookup(warned.distinct(), bands, ["hour"], "inner").groupBy("flood_point_id", "from_mm").count()
+    every_band = F.explode(F.lit(list(RAIN_BANDS_MM))).alias("from_mm")
+    listed = catalog.select("flood_point_id", "nominal_severity", every_band)
+    observed = lookup(listed, bands.rows.groupBy("from_mm").agg(F.count("*").alias("hour_count")), ["from_mm"], "inner")
+    return observed.join(floods, ["flood_point_id", "from_mm"], "left").select(
+        *listed.columns,
+        "hour_count",
+        or_default("count", 0).alias("followed_by_flood"),
+        (or_default("count", 0) / F.col("hour_count")).alias("flood_chance"),
+    )

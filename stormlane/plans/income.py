@@ -8,7 +8,7 @@ from __future__ import annotations
 import itertools
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from stormlane.functions import delivery
@@ -29,7 +29,7 @@ RAIN_THRESHOLDS_MM = (0.0, 2.5, 5.0, 7.5)
 BONUS_PERCENTS = tuple(range(10, 101, 10))
 
 
-def _by_economic_segment(features: DataFrame):
+def _by_economic_segment(features: DataFrame) -> GroupedData:
     return features.withColumn("context_segment", segment("economic")).groupBy("context_segment")
 
 

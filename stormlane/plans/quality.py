@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stormlane.functions.columns import all_present, any_of, fingerprint, flag, named, or_default, positive
@@ -30,7 +30,7 @@ def order_checks(orders: DataFrame, area: Area = CITY) -> DataFrame:
     outcomes = sum(flag(failed) * (1 << bit) for bit, failed in enumerate(row_checks.values()))
     versions = orders.groupBy("order_id", outcomes.alias("outcomes"), *fingerprint(orders.columns)).count()
 
-    def rows_where(condition):
+    def rows_where(condition: Column) -> Column:
         return or_default(F.sum(F.when(condition, F.col("count"))), 0)
 
     totals = versions.agg(
@@ -39,7 +39,8 @@ def order_checks(orders: DataFrame, area: Area = CITY) -> DataFrame:
         (rows_where(F.col("order_id").isNotNull()) - F.count_distinct("order_id")).alias("repeated_order_id"),
         or_default(F.sum(F.col("count") - 1), 0).alias("repeated_row"),
     )
-    return totals.unpivot("total_rows", None, "check_name", "failed_rows").select("check_name", "failed_rows", "total_rows")
+    by_check = totals.unpivot("total_rows", None, "check_name", "failed_rows")
+    return by_check.select("check_name", "failed_rows", "total_rows")
 
 
 def duplicate_orders(orders: DataFrame) -> DataFrame:
@@ -72,8 +73,8 @@ def feed_gaps(feeds: Mapping[str, DataFrame], orders: DataFrame) -> DataFrame:
     per_hour = orders.where(F.col("created_at").isNotNull()).groupBy(period_number("created_at").alias("hour")).count()
     timeline = per_hour.withColumn("feed", F.explode(F.lit(list(feeds))))
     for name, feed in feeds.items():
-        known = settled_hours(feed, "status").select(F.lit(name).alias("feed"), period_number(HOUR_KEY).alias("hour"), "status")
-        timeline = timeline.unionByName(known, allowMissingColumns=True)
+        known = settled_hours(feed, "status").select(period_number(HOUR_KEY).alias("hour"), "status")
+        timeline = timeline.unionByName(known.withColumn("feed", F.lit(name)), allowMissingColumns=True)
 
     in_time = Window.partitionBy("feed").orderBy("hour")
     known_hours = store(

@@ -51,6 +51,7 @@ def with_recency(records: DataFrame) -> DataFrame:
 def current_quotes(posts: DataFrame) -> DataFrame:
     """Per order its last valid post, the quote of its first, and their number. Works on a stream in any order."""
     quote = F.col(QUOTES["adaptive"]).alias("adaptive_eta_min")
+    of_last = ("post_id", "received_at", "current_context", "adaptive_eta_min")
     return (
         posts.where(is_valid_post())
         .groupBy("order_id")
@@ -59,7 +60,7 @@ def current_quotes(posts: DataFrame) -> DataFrame:
             F.min(F.struct(*POST_ORDER, quote))["adaptive_eta_min"].alias("first_eta_min"),
             F.count("*").alias("post_count"),
         )
-        .select("order_id", "last.post_id", "last.received_at", "last.current_context", "last.adaptive_eta_min", "first_eta_min", "post_count")
+        .select("order_id", *(f"last.{name}" for name in of_last), "first_eta_min", "post_count")
     )
 
 

@@ -12,7 +12,7 @@ from stormlane.functions.times import from_epoch, period_number
 from stormlane.operators.joins import lookup
 from stormlane.operators.nearby import NearestSite, on_globe, within
 from stormlane.operators.ordered import numbered
-from stormlane.operators.road_graph import MOST_EDGES_IN_TASK, RoadGraph
+from stormlane.operators.road_graph import MOST_EDGES_IN_TASK, road_graph
 from stormlane.plans.floods import with_water
 from stormlane.scratch import Stored, store
 from stormlane.session import concurrently
@@ -39,7 +39,7 @@ class RoadMap:
             lambda: store(edges.select("tail", "head", F.col("length_m").cast("long").alias("metres")), "edges"),
             lambda: NearestSite(self.junctions.rows, JUNCTION, "junction"),
         )
-        self.graph = RoadGraph(stored, self.junctions.count, most_edges_in_task)
+        self.graph = road_graph(stored, self.junctions.count, most_edges_in_task)
 
     def junctions_as(self, place: Place, number: str) -> Stored:
         return self.junctions.narrowed(self.junctions.rows.toDF(*place, number))
@@ -59,8 +59,9 @@ def shortest_routes(orders: DataFrame, roads: RoadMap, area: Area = CITY) -> Dat
     inside = orders.where(both_ends_in(area)).select("order_id", "created_at", *SENDER, *RECEIVER)
     trips = store(roads.snapped(inside).drop(*SENDER, *RECEIVER), "trips").rows
     routed = lookup(trips, roads.graph.distances(trips.dropna(subset="source")), ["source", "target"])
-    located = lookup(lookup(routed, roads.junctions_as(_FROM, "source"), ["source"]), roads.junctions_as(_TO, "target"), ["target"])
-    return located.select("order_id", "created_at", *_FROM, *_TO, "route_m")
+    for end, place in (("source", _FROM), ("target", _TO)):
+        routed = lookup(routed, roads.junctions_as(place, end), [end])
+    return routed.select("order_id", "created_at", *_FROM, *_TO, "route_m")
 
 
 def _flooded_by_hour(reports: DataFrame, roads: RoadMap) -> Stored:

@@ -69,10 +69,9 @@ def detours_by_context(features: DataFrame) -> DataFrame:
 
 def cell_pair_profiles(features: DataFrame, area: Area = CITY) -> DataFrame:
     """The typical fast trip between two map cells, dry and flooded, and how much floods slow it."""
-    usable = delivery.is_fast_service() & delivery.has_plausible_duration() & (F.col("shipping_distance") > 0)
     cells = [*map_cell(SENDER, ROUTE_CELLS_PER_DEGREE, "from_"), *map_cell(RECEIVER, ROUTE_CELLS_PER_DEGREE, "to_")]
     profiles = (
-        features.where(usable & both_ends_in(area))
+        features.where(delivery.is_plausible_fast_trip() & both_ends_in(area))
         .groupBy(*cells, "has_flood")
         .agg(
             F.count("*").alias("trip_count"),

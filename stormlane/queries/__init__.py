@@ -4,3 +4,24 @@
 ``stormlane.jobs`` or ``stormlane.streaming`` with a folder of your own. The ``sql`` folder states most results
 a second time, in plain SQL.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from stormlane.queries import analyses, places, predictions, replays, tables
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def catalog() -> dict[str, Query]:
+    """The public functions of this package's modules, by name."""
+    return {
+        name: query
+        for module in (tables, analyses, places, predictions, replays)
+        for name, query in vars(module).items()
+        if inspect.isfunction(query) and query.__module__ == module.__name__ and not name.startswith("_")
+    }

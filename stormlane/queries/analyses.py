@@ -2,26 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from stormlane.jobs import reports, stores
-from stormlane.jobs.processing import FEATURES
 from stormlane.plans import delay, features, fleet, income, quotes, routes
 from stormlane.plans.history import History
+from stormlane.queries.groundwork import with_stored_features
 from stormlane.scratch import new_folder
 from stormlane.sources.formats import RawFolder
 from stormlane.sources.warehouse import Warehouse
 
 
-def with_stored_features(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> Warehouse:
-    """A scratch warehouse whose feature table has just the columns that one job reads."""
-    out = Warehouse.temporary(spark)
-    out.write(FEATURES, History(spark, data_dir).features.select(*columns))
-    return out
-
-
 def delay_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the three delay reports; the effect of rain on the lateness of the fast services."""
     return reports.analyse_delays(with_stored_features(spark, data_dir, reports.REPORT_COLUMNS))
@@ -62,6 +53,11 @@ def monthly_sla_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return delay.monthly_trend(History(spark, data_dir).features)
 
 
+def flood_delay_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What floods add to trips that are alike in hour, rain and distance, beside the plain difference."""
+    return delay.flood_effect(History(spark, data_dir).features)
+
+
 def cancellation_by_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """How rain and floods raise the share of cancelled orders."""
     history = History(spark, data_dir)
@@ -114,6 +110,11 @@ def driver_daily_income(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.daily_income(History(spark, data_dir).features)
 
 
+def driver_busy_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each shipper's time under way per day, overlapping trips counted once, and the income per such minute."""
+    return fleet.busy_time(History(spark, data_dir).features)
+
+
 def driver_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether shippers who worked through more floods leave more often in the next month."""
     return fleet.retention(History(spark, data_dir).features)

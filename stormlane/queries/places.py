@@ -56,6 +56,13 @@ def flood_point_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return floods.point_activity(by_point, catalog)
 
 
+def flood_chance_by_rain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each catalog point's chance of flooding within two hours, by the rain of the last three."""
+    history = History(spark, data_dir)
+    catalog = history.raw.read("flood_points")
+    return floods.chance_after_rain(floods.reports_by_point(history.flood_reports, catalog), catalog, history.hours)
+
+
 def flood_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flood reports near each order's sender or receiver in its hour of creation."""
     history = History(spark, data_dir)

@@ -6,23 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormlane.jobs import training
-from stormlane.models import backtest, baselines, eta, impact, late_risk, training_data
+from stormlane.models import backtest, baselines, drift, eta, impact, late_risk, promises, training_data
 from stormlane.plans.history import History
-from stormlane.queries.analyses import with_stored_features
+from stormlane.queries.groundwork import saved_eta_models, with_stored_features
 from stormlane.scratch import new_folder
+from stormlane.sources.formats import RawFolder
+from stormlane.streaming.eta import is_scorable, live_inputs, with_local_hour
+from stormlane.streaming.messages import decode_orders, is_ok
 
 
 def _training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return training_data.training_table(History(spark, data_dir).features)
 
 
-def saved_eta_models(spark: SparkSession, data_dir: str, recipe: eta.Recipe = eta.BASIC_RECIPE) -> str:
-    """Train the arrival-time models on the history and return the folder that they are saved in."""
-    path = new_folder(spark, "models")
-    eta.train(_training_table(spark, data_dir), recipe).save(spark, path)
-    return path
-
-
 def eta_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training table of the arrival-time models."""
     return _training_table(spark, data_dir)
@@ -63,6 +59,18 @@ def eta_monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest.monthly_backtest(_training_table(spark, data_dir))
 
 
+def eta_promise_margins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The margin that turns a predicted arrival time into a promise kept nine times in ten, tried on later orders."""
+    return promises.promise_margins(History(spark, data_dir).features)
+
+
+def eta_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day by day, how far the live orders' distance and traffic have moved from what the models were trained on."""
+    orders = decode_orders(RawFolder(spark, data_dir).read("order_messages")).where(is_ok() & is_scorable())
+    live_orders = with_local_hour(orders, "event_time").withColumns(live_inputs())
+    return drift.input_drift(_training_table(spark, data_dir), live_orders)
+
+
 def late_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each later fast-service order's chance of being late, learned from the earlier ones."""
     return late_risk.train_and_predict(History(spark, data_dir).features, new_folder(spark, "late-risk-model"))

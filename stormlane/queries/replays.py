@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from stormlane.models.eta import EtaModels
 from stormlane.plans.history import History
 from stormlane.plans.roads import RoadMap
-from stormlane.queries.predictions import saved_eta_models
+from stormlane.queries.groundwork import saved_eta_models
 from stormlane.session import concurrently
 from stormlane.sources.formats import RawFolder
+from stormlane.sources.tables import AppendTable, KeyedTable
 from stormlane.sources.topics import FolderTopic, read_payloads
 from stormlane.streaming import alerts, dispatch, eta, intake, messages, orders, pricing, serving
 from stormlane.streaming.live import LiveSide
@@ -39,10 +40,13 @@ class _Recording(Replay):
     def water_levels(self) -> DataFrame:
         return messages.decode_water_levels(self.feed("flood_messages"))
 
+    def all_feeds(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        return self.first_orders(), self.weather(), self.water_levels()
+
     def models(self) -> EtaModels:
         return EtaModels.load(self.raw.spark, saved_eta_models(self.raw.spark, self.raw.path))
 
-    def result(self, table) -> DataFrame:
+    def result(self, table: AppendTable | KeyedTable | FolderTopic) -> DataFrame:
         self.play()
         return table.read()
 
@@ -127,15 +131,14 @@ def order_flood_proximity_stream(spark: SparkSession, data_dir: str, portions: i
 def flood_aware_eta_stream(spark: SparkSession, data_dir: str, portions: int | None = None) -> DataFrame:
     """One live quote per order, by the flood model near water, with its change against the dry quote."""
     replay = _Recording(spark, data_dir, portions)
-    feeds = replay.first_orders(), replay.weather(), replay.water_levels()
-    eta.add_flood_aware_quotes(replay.service, *feeds, replay.models(), replay.output)
+    eta.add_flood_aware_quotes(replay.service, *replay.all_feeds(), replay.models(), replay.output)
     return replay.published(eta.QUOTE_SCHEMA)
 
 
 def risk_alerts_stream(spark: SparkSession, data_dir: str, portions: int | None = None) -> DataFrame:
     """At most one warning per live order that meets heavy rain or a nearby flood."""
     replay = _Recording(spark, data_dir, portions)
-    alerts.add_risk_alerts(replay.service, replay.first_orders(), replay.weather(), replay.water_levels(), replay.output)
+    alerts.add_risk_alerts(replay.service, *replay.all_feeds(), replay.output)
     return replay.published(alerts.ALERT_SCHEMA)
 
 
@@ -187,5 +190,4 @@ def dispatch_advice_stream(spark: SparkSession, data_dir: str, portions: int | N
         lambda: pricing.base_fees(History(spark, data_dir).market),
         lambda: RoadMap(replay.raw.read("road_segments")),
     )
-    feeds = replay.first_orders(), replay.weather(), replay.water_levels()
-    return replay.result(dispatch.add_dispatch_advice(replay.service, *feeds, *known, replay.output))
+    return replay.result(dispatch.add_dispatch_advice(replay.service, *replay.all_feeds(), *known, replay.output))

@@ -12,5 +12,6 @@ WITH once AS (
     GROUP BY ALL
 )
 SELECT *,
-    cancel_rate_pct / (SELECT nullif(cancel_rate_pct, 0) FROM rates WHERE rain_level = 'no_rain' AND has_flood = 0) AS lift
+    cancel_rate_pct / (SELECT nullif(cancel_rate_pct, 0) FROM rates
+                       WHERE rain_level = 'no_rain' AND has_flood = 0) AS lift
 FROM rates

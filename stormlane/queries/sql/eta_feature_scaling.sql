@@ -1,7 +1,8 @@
 -- uses: eta_features
 WITH long AS (
     SELECT service_type, context_segment,
-        unnest(['shipping_km', 'traffic_penalty', 'flood_severity', 'flood_peak_interaction', 'is_peak_hour']) AS feature,
+        unnest(['shipping_km', 'traffic_penalty', 'flood_severity', 'flood_peak_interaction',
+                'is_peak_hour']) AS feature,
         unnest([shipping_km, traffic_penalty, flood_severity, flood_peak_interaction, is_peak_hour]) AS v
     FROM eta_features
     WHERE sla_compliant = 1 AND shipping_km IS NOT NULL AND traffic_penalty IS NOT NULL

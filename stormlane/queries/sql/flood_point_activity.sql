@@ -1,15 +1,7 @@
--- uses: clean_flood_reports
-WITH matched AS (
-    SELECT flood_point_id, reported_at, hour_timestamp, depth_cm,
-        2 * 6371000 * asin(sqrt(pow(sin(radians(latitude - lat) / 2), 2)
-        + cos(radians(lat)) * cos(radians(latitude)) * pow(sin(radians(longitude - lng) / 2), 2))) AS metres
-    FROM (SELECT row_number() OVER () AS number, * FROM clean_flood_reports), flood_points
-    WHERE reported_at IS NOT NULL AND depth_cm > 0 AND metres <= 300
-    QUALIFY row_number() OVER (PARTITION BY number ORDER BY metres, flood_point_id) = 1
-)
+-- uses: reports_at_points
 SELECT flood_point_id, nominal_severity, count(depth_cm) AS report_count,
     count(DISTINCT hour_timestamp) AS flooded_hours, count(DISTINCT reported_at::DATE) AS flooded_days,
     max(depth_cm) AS max_depth_cm, avg(depth_cm) AS avg_depth_cm, max(reported_at) AS last_reported_at
 FROM flood_points
-LEFT JOIN matched USING (flood_point_id)
+LEFT JOIN reports_at_points USING (flood_point_id)
 GROUP BY ALL

@@ -2,7 +2,8 @@ SELECT msg_id, received_at, file_name, doc,
     CASE WHEN json_type(doc, '$.order_id') = 'VARCHAR' THEN doc ->> '$.order_id' END AS order_id,
     CASE WHEN json_type(doc, '$.createdAt') = 'VARCHAR' THEN doc ->> '$.createdAt' END AS written,
     CASE WHEN regexp_full_match(written, '\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)?')
-         THEN try_cast(CASE WHEN regexp_matches(written[20:], '[Z+-]') THEN written ELSE written || 'Z' END AS TIMESTAMPTZ)
+         THEN try_cast(CASE WHEN regexp_matches(written[20:], '[Z+-]') THEN written
+                            ELSE written || 'Z' END AS TIMESTAMPTZ)
               AT TIME ZONE 'UTC' END AS event_time,
     CASE WHEN json_type(doc, '$.distance_km') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
          THEN (doc ->> '$.distance_km')::DOUBLE END AS distance_km,

@@ -9,7 +9,8 @@ WITH pairs AS (
         + cos(radians(receiver_lat)) * cos(radians(lat)) * pow(sin(radians(lng - receiver_lng) / 2), 2))) END
     ) AS matches
     FROM (SELECT * FROM parse_order_messages WHERE status = 'ok') o
-    LEFT JOIN water_levels w ON w.received_at BETWEEN event_time - INTERVAL 10 MINUTE AND event_time + INTERVAL 10 MINUTE
+    LEFT JOIN water_levels w
+        ON w.received_at BETWEEN event_time - INTERVAL 10 MINUTE AND event_time + INTERVAL 10 MINUTE
 )
 SELECT msg_id, order_id, event_time AS order_time, count(*) FILTER (matches) AS sighting_count,
     max(depth_cm) FILTER (matches) AS max_depth_cm

@@ -2,7 +2,8 @@ WITH fields AS (
     SELECT msg_id, received_at, doc,
     CASE WHEN json_type(doc, '$.timestamp') = 'VARCHAR' THEN doc ->> '$.timestamp' END AS written,
     CASE WHEN regexp_full_match(written, '\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)?')
-         THEN try_cast(CASE WHEN regexp_matches(written[20:], '[Z+-]') THEN written ELSE written || 'Z' END AS TIMESTAMPTZ)
+         THEN try_cast(CASE WHEN regexp_matches(written[20:], '[Z+-]') THEN written
+                            ELSE written || 'Z' END AS TIMESTAMPTZ)
               AT TIME ZONE 'UTC' END AS event_time,
     CASE WHEN json_type(doc, '$.prcp_mm') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
          THEN (doc ->> '$.prcp_mm')::DOUBLE END AS prcp_mm,

@@ -8,6 +8,7 @@ WITH onsets AS (
     FROM first_messages
     WHERE service_type IN ('3h', '5h')
 )
-SELECT order_id, onset_time, service_type, rain AS prcp_mm, (epoch_us(due) - epoch_us(onset_time)) / 60e6 AS minutes_left
+SELECT order_id, onset_time, service_type, rain AS prcp_mm,
+    (epoch_us(due) - epoch_us(onset_time)) / 60e6 AS minutes_left
 FROM open_orders
 JOIN onsets ON onset_time >= event_time AND onset_time < due

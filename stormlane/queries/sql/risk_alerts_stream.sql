@@ -2,7 +2,8 @@
 WITH rain AS (
     SELECT msg_id, max(prcp_mm) AS max_prcp_mm
     FROM first_messages
-    LEFT JOIN readings_on_time ON weather_time BETWEEN event_time - INTERVAL 10 MINUTE AND event_time + INTERVAL 10 MINUTE
+    LEFT JOIN readings_on_time
+        ON weather_time BETWEEN event_time - INTERVAL 10 MINUTE AND event_time + INTERVAL 10 MINUTE
     GROUP BY ALL
 )
 SELECT order_id, order_time,

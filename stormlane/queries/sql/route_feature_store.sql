@@ -12,4 +12,5 @@ WITH profiles AS (
 )
 SELECT p.*, CASE WHEN p.has_flood = 1 THEN p.avg_duration_min / dry.avg_duration_min END AS slowdown
 FROM profiles p
-LEFT JOIN (SELECT * FROM profiles WHERE has_flood = 0) dry USING (from_lat_cell, from_lng_cell, to_lat_cell, to_lng_cell)
+LEFT JOIN (SELECT * FROM profiles WHERE has_flood = 0) dry
+    USING (from_lat_cell, from_lng_cell, to_lat_cell, to_lng_cell)

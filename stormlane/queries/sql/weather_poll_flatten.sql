@@ -6,7 +6,8 @@ WITH polls AS (
          THEN (doc ->> '$.current_weather.weathercode')::DOUBLE END AS code,
     list_position(doc ->> '$.hourly.time[*]', strftime(polled_at + INTERVAL 7 HOUR, '%Y-%m-%dT%H:00')) AS place,
     (doc -> '$.hourly.precipitation[*]')[place] AS amount,
-    CASE WHEN place IS NULL THEN 0 WHEN json_type(amount) IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN amount::DOUBLE END AS rain
+    CASE WHEN place IS NULL THEN 0
+         WHEN json_type(amount) IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN amount::DOUBLE END AS rain
     FROM (SELECT *, CASE WHEN json_valid(payload) AND json_type(try(payload::JSON)) = 'OBJECT' THEN payload END AS doc
       FROM weather_polls)
     WHERE json_type(doc, '$.hourly.time') = 'ARRAY' AND json_type(doc, '$.hourly.precipitation') = 'ARRAY'

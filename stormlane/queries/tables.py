@@ -72,8 +72,8 @@ def batch_run_all(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weather, flood and market conditions in exactly one row per hour; conflicting rows are set aside."""
     history, out = History(spark, data_dir), Warehouse.temporary(spark)
-    weather, market_rows = history.weather, history.market
-    hours, _ = concurrently(spark, lambda: history.hours, lambda: processing.set_aside_conflicts(weather, market_rows, out))
+    feeds = history.weather, history.market
+    hours, _ = concurrently(spark, lambda: history.hours, lambda: processing.set_aside_conflicts(*feeds, out))
     return hours.rows.select(*features.CONTEXT_COLUMNS)
 
 
@@ -89,7 +89,7 @@ def order_risk_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many exported orders are repeated, incomplete or impossible."""
-    return processing.check_orders(History(spark, data_dir).orders, Warehouse.temporary(spark))
+    return processing.check_orders(RawFolder(spark, data_dir), Warehouse.temporary(spark))
 
 
 def duplicate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +111,5 @@ def order_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current row of every order, after merging the later exports into the first."""
     table = stores.OrderTable(spark, new_folder(spark, "orders"))
-    deliveries = RawFolder(spark, data_dir).read("deliveries")
-    lines, _ = concurrently(spark, lambda: order_csv_load(spark, data_dir), lambda: table.merge_export(deliveries, "export"))
-    table.merge_lines(lines, "later-exports")
+    table.merge_load(RawFolder(spark, data_dir))
     return table.current.read(["order_id", "line_id", "created_at", "delivered_at", "order_status"])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
@@ -40,11 +41,11 @@ def read_csv(spark: SparkSession, path: str, schema: Schema, multiline: bool = F
     return rows.withColumns({name: parse_iso(name) for name in times})
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Overwrite a folder of CSV files, one per task."""
+def write_csv(rows: DataFrame, path: str, replace: bool = True) -> None:
+    """Write a folder of CSV files, one per task."""
     times = columns_of_type(dict(rows.dtypes), "timestamp_ntz")
     as_text = rows.withColumns({name: F.col(name).cast("string") for name in times})
-    as_text.write.mode("overwrite").options(**_CSV_DIALECT).csv(path)
+    as_text.write.mode(_mode(replace)).options(**_CSV_DIALECT).csv(path)
 
 
 def from_records(spark: SparkSession, records: Iterable[Mapping], schema: str) -> DataFrame:
@@ -59,13 +60,17 @@ def counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
     return rows.observe(observation, F.count("*").alias("rows")), observation
 
 
-def write_parquet(rows: DataFrame, path: str) -> int:
-    """Overwrite a Parquet table and return its row count, taken in the same pass."""
+def write_parquet(rows: DataFrame, path: str, replace: bool = True) -> int:
+    """Write a Parquet table and return its row count, taken in the same pass."""
     observed, written = counted(rows)
-    observed.write.mode("overwrite").parquet(path)
+    observed.write.mode(_mode(replace)).parquet(path)
     return written.get["rows"]
 
 
+def _mode(replace: bool) -> str:
+    return "overwrite" if replace else "errorifexists"
+
+
 @dataclass(frozen=True)
 class RawFolder:
     """A folder that holds each of ``RAW_TABLES`` as a file or folder ``<table>.parquet`` or ``<table>.csv``."""
@@ -74,13 +79,23 @@ class RawFolder:
     path: str
     multiline_csv: bool = False
 
+    @property
+    def label(self) -> str:
+        """A name for this folder that can be part of a file name."""
+        return hashlib.sha256(self.path.rstrip("/").encode()).hexdigest()[:16]
+
+    def find(self, table: str) -> Location | None:
+        candidates = (Location(self.spark, f"{self.path}/{table}.{suffix}") for suffix in ("parquet", "csv"))
+        return next((location for location in candidates if location.exists()), None)
+
     def locate(self, table: str) -> Location:
-        for suffix in ("parquet", "csv"):
-            location = Location(self.spark, f"{self.path}/{table}.{suffix}")
-            if location.exists():
-                return location
+        if location := self.find(table):
+            return location
         raise FileNotFoundError(f"{self.path} holds neither {table}.parquet nor {table}.csv.")
 
+    def read_or_empty(self, table: str) -> DataFrame:
+        return self.read(table) if self.find(table) else from_records(self.spark, [], ddl(RAW_TABLES[table]))
+
     def read(self, table: str) -> DataFrame:
         path, schema = self.locate(table).path, RAW_TABLES[table]
         if path.endswith(".csv"):

@@ -35,7 +35,9 @@ def as_json(*fields: Column | str) -> Column:
     return F.to_json(F.struct(*fields), _JSON_FORMAT)
 
 
-def as_messages(rows: DataFrame, payload: Column, msg_id: str = "msg_id", received_at: str = "received_at") -> DataFrame:
+def as_messages(
+    rows: DataFrame, payload: Column, msg_id: str = "msg_id", received_at: str = "received_at"
+) -> DataFrame:
     return rows.select(F.col(msg_id).alias("msg_id"), F.col(received_at).alias("received_at"), payload.alias("payload"))
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from stormlane.functions.columns import ColumnOrName
 from stormlane.scratch import new_folder
 from stormlane.session import concurrently
+from stormlane.sources.files import Location
 from stormlane.sources.formats import write_csv, write_parquet
 
 log = logging.getLogger(__name__)
@@ -44,6 +45,11 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.table_path(name))
 
+    def register_views(self) -> None:
+        """Make every table available to ``spark.sql`` under its name."""
+        for name in Location(self.spark, self.table_path("")).children():
+            self.read(name).createOrReplaceTempView(name)
+
     def write(self, name: str, rows: DataFrame) -> tuple[DataFrame, int]:
         """Overwrite a table; return it as stored, and its row count."""
         count = write_parquet(rows, self.table_path(name))

@@ -73,7 +73,8 @@ def advise(batch: Surroundings, models: EtaModels, fees: Stored, roads: RoadMap)
     routed = _with_safe_routes(surrounded, batch.sightings, roads)
     stretch = or_default(F.col("safe_route_m") / positive("shortest_m"), 1.0)
     quoted = with_quotes(with_prices(routed, fees, "order_time"), models, F.col("distance_km") * stretch)
-    return quoted.withColumns({"eta_min": F.round("adaptive_eta_min", 1), "driver_bonus_vnd": _bonus()}).withColumnsRenamed(
+    advice = quoted.withColumns({"eta_min": F.round("adaptive_eta_min", 1), "driver_bonus_vnd": _bonus()})
+    return advice.withColumnsRenamed(
         {
             "at": "advised_at",
             "safe_route_m": "route_m",
@@ -132,6 +133,7 @@ def add_dispatch_advice(
         topic.publish(as_messages(messages, as_json(*revised.columns), received_at="advised_at"), label)
         current.upsert(newest_per_key(revised, current.key, current.newest_by), label)
 
-    columns, horizon = ("order_time", *ORDER_FIELDS, *ENDS), max(PROMISED_MIN.values()) * MINUTE
-    add_surroundings(service, "advice", handle, _with_reviews(first_orders), columns, weather, water_levels, horizon=horizon)
+    reviews, columns = _with_reviews(first_orders), ("order_time", *ORDER_FIELDS, *ENDS)
+    horizon = max(PROMISED_MIN.values()) * MINUTE
+    add_surroundings(service, "advice", handle, reviews, columns, weather, water_levels, horizon=horizon)
     return current

@@ -123,7 +123,12 @@ def with_quotes(orders: DataFrame, models: EtaModels, km: Column | None = None)
 
 
 def add_flood_aware_quotes(
-    service: Service, first_orders: DataFrame, weather: DataFrame, water_levels: DataFrame, models: EtaModels, topic: Topic
+    service: Service,
+    first_orders: DataFrame,
+    weather: DataFrame,
+    water_levels: DataFrame,
+    models: EtaModels,
+    topic: Topic,
 ) -> None:
     """Publish one quote per scorable order, with the fields of ``QUOTE_SCHEMA``."""
 

@@ -10,7 +10,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stormlane.functions.columns import or_default
+from stormlane.functions.columns import named, or_default
 from stormlane.functions.times import MINUTE, from_instant, period_number, to_instant
 from stormlane.streaming.messages import ALLOWED_LATENESS
 
@@ -85,9 +85,8 @@ def release_by_slot(subjects: Held, context: Mapping[str, Held], horizon: timede
     """
 
     def tagged(kind: str, feed: Held) -> DataFrame:
-        at = F.when(feed.keep, F.col("event_time")).alias("at")
-        rows = feed.decoded.select(F.lit(kind).alias("kind"), at, to_instant("received_at").alias("clock"), *feed.columns)
-        return rows.withWatermark("clock", seconds(ARRIVAL_SLACK))
+        tags = {"kind": F.lit(kind), "at": F.when(feed.keep, F.col("event_time")), "clock": to_instant("received_at")}
+        return feed.decoded.select(*named(tags), *feed.columns).withWatermark("clock", seconds(ARRIVAL_SLACK))
 
     feeds = (tagged(kind, feed) for kind, feed in {"subject": subjects, **context}.items())
     rows = functools.reduce(functools.partial(DataFrame.unionByName, allowMissingColumns=True), feeds)

@@ -69,7 +69,7 @@ class Surroundings:
         time, in_slot = epoch_micros("weather_time"), Window.partitionBy("slot").orderBy("weather_time")
         stretches = (
             self.readings.groupBy("slot", F.col("at").alias("weather_time"))
-            .agg(F.min("weather_msg_id").alias("weather_msg_id"), F.min_by("prcp_mm", "weather_msg_id").alias("prcp_mm"))
+            .agg(*(F.min_by(name, "weather_msg_id").alias(name) for name in ("weather_msg_id", "prcp_mm")))
             .withColumns(
                 {
                     "from": F.greatest(time - _WINDOW_MICROS, F.shiftright(F.lag(time).over(in_slot) + time, 1) + 1),
@@ -159,7 +159,8 @@ def add_flood_proximity(service: Service, orders: DataFrame, water_levels: DataF
 
 def add_history_context(service: Service, orders: DataFrame, hours: Stored) -> AppendTable:
     """Each readable order message with the stored conditions of its hour. Nothing is waited for."""
-    keyed = orders.where(is_readable()).select("msg_id", "order_id", period_start(to_local("event_time")).alias(HOUR_KEY))
+    hour = period_start(to_local("event_time")).alias(HOUR_KEY)
+    keyed = orders.where(is_readable()).select("msg_id", "order_id", hour)
     enriched = with_conditions(keyed, hours).select(
         *keyed.columns,
         "prcp_mm",

@@ -25,9 +25,10 @@ _SMALLEST_FILE_ROWS = 2000
 _SMALLEST_STATE_PARTITION_ROWS = 10_000
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
+_PLAIN_RENAMES = f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
 # A replay's checkpoints have one writer and go with the run, so they need no guard against a second one or decay.
 _SCRATCH_CHECKPOINTS = {
-    "spark.sql.streaming.checkpointFileManagerClass": f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager",
+    "spark.sql.streaming.checkpointFileManagerClass": _PLAIN_RENAMES,
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 _STATE_IN_MEMORY = {STATE_STORE_SETTING: f"{_STREAMING}.state.HDFSBackedStateStoreProvider"}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import json
 import math
 import os
@@ -12,8 +13,9 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from stormlane.models.eta import EtaModels, SegmentModel
 from stormlane.queries import statements
 from stormlane.sources.schemas import RAW_TABLES
 
@@ -28,7 +30,17 @@ _ARROW_TYPES = {
     "timestamp_ntz": pa.timestamp("us"),
 }
 
-START = datetime(2024, 10, 7)
+# The tests' session runs in this zone, whose clocks skip an hour soon after ``START``, in UTC and in local time.
+SESSION_ZONE = "America/New_York"
+START = datetime(2025, 3, 8, 18)
+CENTRE = (10.78, 106.70)
+# Both services take 30 minutes, and 5 more per kilometre.
+PLAIN_MODELS = EtaModels(
+    [
+        SegmentModel(service_type, "normal", ["shipping_km"], trained=True, intercept=30.0, coefficients=[5.0])
+        for service_type in ("3h", "5h")
+    ]
+)
 
 
 def data_dir(scale: str) -> str:
@@ -40,6 +52,21 @@ def at(minutes: float = 0, **more: float) -> datetime:
     return START + timedelta(minutes=minutes, **more)
 
 
+def local(utc_time: datetime | None) -> datetime | None:
+    return utc_time and utc_time + timedelta(hours=7)
+
+
+def metres(a: tuple[float, float], b: tuple[float, float]) -> float:
+    """The great-circle distance between two positions."""
+    lat_a, lng_a, lat_b, lng_b = map(math.radians, (*a, *b))
+    along = math.cos(lat_a) * math.cos(lat_b) * math.sin((lng_b - lng_a) / 2) ** 2
+    return 2 * 6_371_000 * math.asin(math.sqrt(math.sin((lat_b - lat_a) / 2) ** 2 + along))
+
+
+def ends(sender: tuple, receiver: tuple) -> dict:
+    return dict(zip(("sender_lat", "sender_lng", "receiver_lat", "receiver_lng"), (*sender, *receiver)))
+
+
 def arrow_table(schema: Mapping[str, str], rows: Iterable[Mapping]) -> pa.Table:
     """Rows under a declared schema; columns that a row leaves out are null."""
     return pa.Table.from_pylist(list(rows), pa.schema({name: _ARROW_TYPES[kind] for name, kind in schema.items()}))
@@ -50,6 +77,12 @@ def frame(spark: SparkSession, schema: Mapping[str, str], rows: Iterable[Mapping
     return spark.createDataFrame(arrow_table(schema, rows), declared)
 
 
+def evaluate(spark: SparkSession, expression: Column, values: Iterable, data_type: str = "string") -> list:
+    """The expression's result for each of the values of a column ``x``."""
+    rows = frame(spark, {"x": data_type}, ({"x": value} for value in values))
+    return rows.select(expression).toArrow()[0].to_pylist()
+
+
 def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     """A folder with all raw tables; those that are not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -78,7 +111,14 @@ def sql_result(folder: str, name: str) -> Rows:
     with duckdb.connect() as database:
         for table in RAW_TABLES:
             database.execute(f"CREATE VIEW {table} AS SELECT * FROM '{folder}/{table}.parquet'")
-        return database.execute(statements.statement(name)).to_arrow_table().to_pylist()
+        return database.sql(statements.statement(name)).to_arrow_table().to_pylist()
+
+
+def csv_rows(folder: str) -> Rows:
+    """The rows of the one CSV file in a folder."""
+    (file,) = Path(folder).glob("*.csv")
+    with file.open(encoding="utf-8", newline="") as lines:
+        return list(csv.DictReader(lines))
 
 
 def assert_same_rows(actual: DataFrame | pa.Table | Rows, expected: DataFrame | Rows, tolerance: float = 1e-9) -> None:
@@ -95,8 +135,8 @@ def assert_same_rows(actual: DataFrame | pa.Table | Rows, expected: DataFrame |
         return [(0, 0) if row[name] is None else (1, _sortable(row[name])) for name in names]
 
     for got, wanted in zip(sorted(actual, key=position), sorted(expected, key=position)):
-        differing = {name: (got[name], wanted[name]) for name in names if not _close(got[name], wanted[name], tolerance)}
-        assert not differing, f"(actual, expected) differ in {differing} of {got}"
+        differing = {name: wanted[name] for name in names if not _close(got[name], wanted[name], tolerance)}
+        assert not differing, f"expected {differing} in {got}"
 
 
 def _sortable(value: object) -> object:
