@@ -10,7 +10,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stormlane.functions.columns import named, or_default
+from stormlane.functions.columns import named
 from stormlane.functions.times import MINUTE, from_instant, period_number, to_instant
 from stormlane.streaming.messages import ALLOWED_LATENESS
 
@@ -33,12 +33,13 @@ def clocked(decoded: DataFrame, name: str, keep: Column, lateness: timedelta = A
     """
     time = F.when(keep, F.col("event_time")).otherwise(F.col("received_at"))
     watermarked = decoded.withColumn(name, to_instant(time)).withWatermark(name, seconds(lateness + ARRIVAL_SLACK))
-    return watermarked.where(_after_watermark(keep, name))
+    return _where_behind(watermarked, name, keep)
 
 
-def _after_watermark(condition: Column, clock: str) -> Column:
-    """The condition in a form that Spark cannot move ahead of the watermark, where it would hide rows from it."""
-    return or_default(condition & F.col(clock).isNotNull(), False)
+def _where_behind(rows: DataFrame, clock: str, condition: Column) -> DataFrame:
+    """``where`` as a generator. Spark would move a filter ahead of the watermark, and so hide rows from it."""
+    values = F.struct(*(name for name in rows.columns if name != clock))
+    return rows.select(clock, F.inline(F.when(condition, F.array(values))))
 
 
 def interval_join(
@@ -99,8 +100,7 @@ def release_by_slot(subjects: Held, context: Mapping[str, Held], horizon: timede
     reach = F.when(F.col("kind") == "subject", timedelta(0)).otherwise(MATCH_WINDOW)
     concerns_slot = (F.col("at") >= slot_end - SLOT - reach) & (F.col("at") < slot_end + reach)
     return (
-        rows.select(arrival, *values)
-        .where(_after_watermark(concerns_slot, "window"))
+        _where_behind(rows.select(arrival, *values), "window", concerns_slot)
         .groupBy("window", *values)
         .agg(F.count("*").alias("copies"))
         .select(period_number(slot_end, SLOT).alias("slot"), *values, "copies")

@@ -31,11 +31,15 @@ def tables(tmp_path_factory) -> str:
 
 
 @pytest.fixture(scope="session")
-def live_tables(tables, tmp_path_factory) -> str:
-    """The same history, but only the odd messages: they lie so close that every restart falls between matches."""
-    feeds = {name: rows for name, rows in odd_rows().items() if name.endswith("_messages")}
-    history = {name: raw_rows(tables, name) for name in RAW_TABLES}
-    return write_tables(tmp_path_factory.mktemp("live-tables"), **{**history, **feeds})
+def live_tables(tmp_path_factory) -> str:
+    """Only the odd messages, which lie so close that every restart falls between matches.
+
+    The history is large enough to train flood models.
+    """
+    rows = {name: [] if name.endswith("_messages") else raw_rows(data_dir("sf0.01"), name) for name in RAW_TABLES}
+    for name, odd in odd_rows().items():
+        rows[name] += odd
+    return write_tables(tmp_path_factory.mktemp("live-tables"), **rows)
 
 
 @pytest.fixture

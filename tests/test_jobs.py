@@ -23,48 +23,51 @@ def odd_tables(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_rows())
 
 
-class TestBatchRun:
-    @pytest.fixture(scope="class")
-    def run(self, spark, tables, tmp_path_factory):
-        """A run that failed halfway through writing its features, and was started again."""
-        run = batch.BatchRun(RawFolder(spark, tables), Warehouse(spark, str(tmp_path_factory.mktemp("out"))))
-
-        def half_written(out):
-            out.write(processing.FEATURES, out.read(processing.ORDERS).limit(3))
-            raise OSError("The disk is gone.")
-
-        with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError):
-            patch.setitem(batch.STAGES, "features", replace(batch.STAGES["features"], job=half_written))
-            run.run()
-        with pytest.raises(RuntimeError, match="before features"):
-            run.run(["delays"])
-        assert run.run() == ["features", "delays", "income", "routes"]
-        return run
-
-    def test_the_resumed_run_is_whole(self, run, tables):
-        assert_same_rows(run.row_counts(), sql_result(tables, "batch_run_all"))
-        assert run.run() == []
-
-    def test_reports_are_one_sorted_and_rounded_file(self, run, tables):
-        expected = sorted(sql_result(tables, "compound_risk"), key=lambda row: -row["late_probability_pct"])
-        written = csv_rows(run.out.csv_path("compound_risk"))
-        assert [row["risk_segment"] for row in written] == [row["risk_segment"] for row in expected]
-        assert [float(row["avg_delay_min"]) for row in written] == [round(row["avg_delay_min"], 2) for row in expected]
-
-        efficiencies = sorted(round(row["avg_efficiency"], 4) for row in sql_result(tables, "route_analysis"))
-        written = csv_rows(run.out.csv_path("route_efficiency"))
-        assert [float(row["avg_efficiency"]) for row in written] == efficiencies[::-1]
-
-    def test_copies_sample_and_conflicts_are_written(self, run, spark):
-        assert len(csv_rows(run.out.csv_path("final_features_sample"))) == processing.SAMPLE_SIZE
-        assert len(csv_rows(run.out.csv_path(processing.ORDERS))) == run.out.read(processing.ORDERS).count()
-        conflicting = run.out.read("conflicting_weather").where(F.year("hour_timestamp") == at().year)
-        assert conflicting.count() == 4
-
-    def test_a_stage_that_ran_again_makes_its_readers_due(self, run):
-        assert run.run(["models", "predictions"]) == ["models", "predictions"]
-        assert run.run(["models"], again=True) == ["models"]
-        assert run.run(["features", "models", "predictions"]) == ["predictions"]
+@pytest.fixture(scope="module")
+def run(spark, tables, tmp_path_factory):
+    """A run that failed halfway through writing its features, and was started again."""
+    run = batch.BatchRun(RawFolder(spark, tables), Warehouse(spark, str(tmp_path_factory.mktemp("out"))))
+
+    def half_written(out):
+        out.write(processing.FEATURES, out.read(processing.ORDERS).limit(3))
+        raise OSError("The disk is gone.")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError):
+        patch.setitem(batch.STAGES, "features", replace(batch.STAGES["features"], job=half_written))
+        run.run()
+    with pytest.raises(RuntimeError, match="before features"):
+        run.run(["delays"])
+    assert run.run() == ["features", "delays", "income", "routes"]
+    return run
+
+
+def test_the_resumed_run_is_whole(run, tables):
+    assert_same_rows(run.row_counts(), sql_result(tables, "batch_run_all"))
+    assert run.run() == []
+
+
+def test_reports_are_one_sorted_and_rounded_file(run, tables):
+    expected = sorted(sql_result(tables, "compound_risk"), key=lambda row: -row["late_probability_pct"])
+    written = csv_rows(run.out.csv_path("compound_risk"))
+    assert [row["risk_segment"] for row in written] == [row["risk_segment"] for row in expected]
+    assert [float(row["avg_delay_min"]) for row in written] == [round(row["avg_delay_min"], 2) for row in expected]
+
+    efficiencies = sorted(round(row["avg_efficiency"], 4) for row in sql_result(tables, "route_analysis"))
+    written = csv_rows(run.out.csv_path("route_efficiency"))
+    assert [float(row["avg_efficiency"]) for row in written] == efficiencies[::-1]
+
+
+def test_copies_sample_and_conflicts_are_written(run, spark):
+    assert len(csv_rows(run.out.csv_path("final_features_sample"))) == processing.SAMPLE_SIZE
+    assert len(csv_rows(run.out.csv_path(processing.ORDERS))) == run.out.read(processing.ORDERS).count()
+    conflicting = run.out.read("conflicting_weather").where(F.year("hour_timestamp") == at().year)
+    assert conflicting.count() == 4
+
+
+def test_a_stage_that_ran_again_makes_its_readers_due(run):
+    assert run.run(["models", "predictions"]) == ["models", "predictions"]
+    assert run.run(["models"], again=True) == ["models"]
+    assert run.run(["features", "models", "predictions"]) == ["predictions"]
 
 
 def test_a_changed_raw_table_makes_its_stage_due(spark, tmp_path):

@@ -42,67 +42,70 @@ def reading(msg_id, minute, prcp_mm=0):
     return message(msg_id, at(minute), {"timestamp": at(minute), "prcp_mm": prcp_mm})
 
 
-class TestQuotes:
-    @pytest.fixture(scope="class")
-    def predict(self, spark, live_tables):
-        trained = EtaModels.load(spark, saved_eta_models(spark, live_tables)).trained
-        models = {(model.service_type, model.context_segment): model for model in trained}
-
-        def minutes(order, depth_cm=None):
-            model = models.get((order["service_type"], "flood_only" if depth_cm else "normal"))
-            peak = local(order["event_time"]).hour in (7, 8, 9, 16, 17, 18, 19)
-            flood = (0.7 * depth_cm, peak) if depth_cm else (0, 0)
-            inputs = (order["distance_km"], order["traffic_congestion_index"] ** 2, *flood, peak)
-            return model and model.intercept + sum(weight * x for weight, x in zip(model.coefficients, inputs))
-
-        return minutes
-
-    @pytest.fixture(scope="class")
-    def scorable(self, live_tables):
+@pytest.fixture(scope="module")
+def predict(spark, live_tables):
+    trained = EtaModels.load(spark, saved_eta_models(spark, live_tables)).trained
+    models = {(model.service_type, model.context_segment): model for model in trained}
+
+    def minutes(order, depth_cm=None):
+        model = models.get((order["service_type"], "flood_only" if depth_cm else "normal"))
+        peak = local(order["event_time"]).hour in (7, 8, 9, 16, 17, 18, 19)
+        flood = (0.7 * depth_cm, peak) if depth_cm else (0, 0)
+        inputs = (order["distance_km"], order["traffic_congestion_index"] ** 2, *flood, peak)
+        return model and model.intercept + sum(weight * x for weight, x in zip(model.coefficients, inputs))
+
+    return minutes
+
+
+@pytest.fixture(scope="module")
+def scorable(live_tables):
+    return {
+        row["msg_id"]: row
+        for row in sql_result(live_tables, "parse_order_messages")
+        if row["service_type"] in ("3h", "5h") and None not in (row["distance_km"], row["traffic_congestion_index"])
+    }
+
+
+def test_arrival_times(spark, live_tables, predict, scorable):
+    kept = ("order_msg_id", "weather_msg_id", "order_id", "service_type", "shipping_km")
+    expected = [
+        {**{name: pair[name] for name in kept}, "eta_min": predict(live), "context": pair["context"]}
+        for pair in sql_result(live_tables, "order_weather_join_stream")
+        if (live := scorable.get(pair["order_msg_id"]))
+    ]
+    assert_same_rows(replays.eta_stream(spark, live_tables, portions=4), expected)
+
+
+def test_flood_aware_quotes(spark, live_tables, predict, scorable):
+    depths = {row["msg_id"]: row["max_depth_cm"] for row in sql_result(live_tables, "order_flood_proximity_stream")}
+
+    def quote(live, context):
+        depth = depths[live["msg_id"]]
+        dry, flooded = predict(live), depth and predict(live, depth)
         return {
-            row["msg_id"]: row
-            for row in sql_result(live_tables, "parse_order_messages")
-            if row["service_type"] in ("3h", "5h") and None not in (row["distance_km"], row["traffic_congestion_index"])
+            "order_id": live["order_id"],
+            "service_type": live["service_type"],
+            "weather_context": context,
+            "max_depth_cm": depth,
+            "model_segment": "flood_only" if flooded else "normal",
+            "original_eta_min": dry,
+            "adaptive_eta_min": flooded or dry,
+            "eta_change_min": round((flooded or dry) - dry, 1),
         }
 
-    def test_arrival_times(self, spark, live_tables, predict, scorable):
-        kept = ("order_msg_id", "weather_msg_id", "order_id", "service_type", "shipping_km")
-        expected = [
-            {**{name: pair[name] for name in kept}, "eta_min": predict(live), "context": pair["context"]}
-            for pair in sql_result(live_tables, "order_weather_join_stream")
-            if (live := scorable.get(pair["order_msg_id"]))
-        ]
-        assert_same_rows(replays.eta_stream(spark, live_tables, portions=4), expected)
-
-    def test_flood_aware_quotes(self, spark, live_tables, predict, scorable):
-        depths = {row["msg_id"]: row["max_depth_cm"] for row in sql_result(live_tables, "order_flood_proximity_stream")}
-
-        def quote(live, context):
-            depth = depths[live["msg_id"]]
-            dry, flooded = predict(live), depth and predict(live, depth)
-            return {
-                "order_id": live["order_id"],
-                "service_type": live["service_type"],
-                "weather_context": context,
-                "max_depth_cm": depth,
-                "model_segment": "flood_only" if flooded else "normal",
-                "original_eta_min": dry,
-                "adaptive_eta_min": flooded or dry,
-                "eta_change_min": round((flooded or dry) - dry, 1),
-            }
-
-        firsts = sql_result(live_tables, "order_nearest_weather_stream")
-        expected = [quote(live, row["context"]) for row in firsts if (live := scorable.get(row["order_msg_id"]))]
-        assert {row["model_segment"] for row in expected} == {"normal", "flood_only"}
-        assert_same_rows(replays.flood_aware_eta_stream(spark, live_tables, portions=2), expected)
-
-    def test_every_order_gets_advice_at_its_live_price(self, spark, live_tables):
-        prices = sql_result(live_tables, "dynamic_pricing_stream")
-        advice = replays.dispatch_advice_stream(spark, live_tables)
-        assert Counter(map(tuple, advice.select("order_id", "price_vnd").collect())) == Counter(
-            (row["order_id"], row["price_vnd"]) for row in prices
-        )
-        assert advice.where("route_m < shortest_m OR driver_bonus_vnd < 0").isEmpty()
+    firsts = sql_result(live_tables, "order_nearest_weather_stream")
+    expected = [quote(live, row["context"]) for row in firsts if (live := scorable.get(row["order_msg_id"]))]
+    assert {row["model_segment"] for row in expected} == {"normal", "flood_only"}
+    assert_same_rows(replays.flood_aware_eta_stream(spark, live_tables, portions=2), expected)
+
+
+def test_every_order_gets_advice_at_its_live_price(spark, live_tables):
+    prices = sql_result(live_tables, "dynamic_pricing_stream")
+    advice = replays.dispatch_advice_stream(spark, live_tables)
+    assert Counter(map(tuple, advice.select("order_id", "price_vnd").collect())) == Counter(
+        (row["order_id"], row["price_vnd"]) for row in prices
+    )
+    assert advice.where("route_m < shortest_m OR driver_bonus_vnd < 0").isEmpty()
 
 
 def test_advice_is_revised_when_a_flood_comes_and_goes(spark, tmp_path):
