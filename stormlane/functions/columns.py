@@ -139,12 +139,6 @@ def rounded_weighted_sum(weights: Mapping[str, Decimal], digits: int) -> Column:
     return F.coalesce(F.round(exact, digits).cast("double"), F.round(binary, digits))
 
 
-def fingerprint(names: Iterable[str]) -> list[Column]:
-    """128 bits that stand in for the columns' values, so that comparing wide rows shuffles narrow ones."""
-    values = [part for name in names for part in (F.col(name).isNull(), F.col(name))]
-    return [F.xxhash64(F.lit(seed), *values).alias(f"_fingerprint_{seed}") for seed in (1, 2)]
-
-
 def stable_fraction(seed: int, *values: ColumnOrName) -> Column:
     """A pseudo-random number in [0, 1) fixed by the values alone, not by partitioning or row order."""
     steps = 1 << 30

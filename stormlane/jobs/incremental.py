@@ -20,6 +20,7 @@ from stormlane.plans import cleaning
 from stormlane.plans.features import hourly_conditions, order_features
 from stormlane.scratch import store
 from stormlane.session import concurrently, overridden
+from stormlane.sources.formats import read_parquet
 from stormlane.sources.schemas import field_names
 from stormlane.sources.tables import Commits
 
@@ -31,6 +32,8 @@ _REPORT_SCHEMA = (
 )
 _INDEX_FILE = "index.json"
 _DATE = "order_date"
+# A date costs a file however few its rows, so even a small load is written by many tasks.
+_USE_ALL_CORES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1kb"}
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 # The partition of the orders without a time of creation.
 _NO_DATE = "unknown"
@@ -72,7 +75,7 @@ class FeatureTable:
         by_date = orders.withColumn(_DATE, _partition_of("created_at")).hint("rebalance", _DATE)
         features = order_features(by_date, hours)
 
-        with self._loads.folder.draft() as draft:
+        with self._loads.folder.draft() as draft, overridden(self.spark, _USE_ALL_CORES):
             concurrently(
                 self.spark,
                 lambda: features.write.partitionBy(_DATE).parquet(f"{draft.path}/features"),
@@ -96,7 +99,7 @@ class FeatureTable:
     def _read_folders(self, folders: Iterable[str], schema: StructType | str) -> DataFrame:
         # Left alone, Spark starts a task per folder to list it.
         with overridden(self.spark, {_LISTING_TASKS: self.spark.sparkContext.defaultParallelism}):
-            return self.spark.read.schema(schema).parquet(*(f"{self._loads.folder.path}/{name}" for name in folders))
+            return read_parquet(self.spark, [f"{self._loads.folder.path}/{name}" for name in folders], schema)
 
     def _index(self) -> dict:
         latest = self._loads.latest()

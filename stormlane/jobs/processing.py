@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from stormlane.plans import cleaning, features, floods, market, quality
 from stormlane.scratch import store

@@ -28,7 +28,7 @@ def compare_baselines(features: DataFrame, seed: int = BASIC_RECIPE.seed) -> Dat
 
     An order's id alone decides whether it is held out, so its repeats cannot leak into training.
     """
-    is_test = stable_fraction(seed, "order_id") < BASIC_RECIPE.test_share
+    is_test = stable_fraction(seed, "order_id") < 1 / BASIC_RECIPE.folds
     rows = store(
         features.withColumn("shipping_km", shipping_km())
         .where(all_present(LABEL, *INPUTS))

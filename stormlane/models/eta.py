@@ -6,6 +6,7 @@ inputs' own units, so that any number of models scores a table or a stream as on
 
 from __future__ import annotations
 
+import functools
 import itertools
 import json
 import logging
@@ -16,7 +17,7 @@ from dataclasses import asdict, dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormlane.functions.columns import all_present, first_match, stable_fraction, total
+from stormlane.functions.columns import all_present, first_match, named, stable_fraction, total, with_costly
 from stormlane.functions.conditions import segment
 from stormlane.functions.delivery import FAST_SERVICES
 from stormlane.models.moments import Moments, moments_of
@@ -28,6 +29,8 @@ log = logging.getLogger(__name__)
 
 NORMAL, RAIN, FLOOD = "normal", "rain_only", "flood_only"
 
+# Test inputs are like the training inputs if none has more than this many times their spread.
+_ALIKE_SPREAD = 2.0
 _SUMMARY_SCHEMA = (
     "service_type string, context_segment string, row_count long, usable_rows long, trained boolean, "
     "train_rows long, test_rows long, test_rmse double, intercept double, coefficients array<double>"
@@ -36,12 +39,15 @@ _SUMMARY_SCHEMA = (
 
 @dataclass(frozen=True)
 class Recipe:
-    """What is learned, and how. With ``rain_models``, rainy hours without a flood get models of their own."""
+    """What is learned, and how. One of the ``folds`` is held out to test each model.
+
+    With ``rain_models``, rainy hours without a flood get models of their own.
+    """
 
     inputs: Sequence[str] = BASIC_FEATURES
     rain_models: bool = False
     fewest_rows: int = 50
-    test_share: float = 0.2
+    folds: int = 5
     seed: int = 42
     strength: float = 0.1
     l1_share: float = 0.5
@@ -67,6 +73,7 @@ class SegmentModel:
     trained: bool = False
     train_rows: int | None = None
     test_rows: int | None = None
+    test_fold: int | None = None
     test_rmse: float | None = None
     intercept: float | None = None
     coefficients: Sequence[float] | None = None
@@ -74,7 +81,7 @@ class SegmentModel:
     input_spreads: Sequence[float] | None = None
 
     def applies(self, context: Column) -> Column:
-        return (F.col("service_type") == self.service_type) & (context == self.context_segment)
+        return (F.col("service_type") == self.service_type) & context.isin(self.context_segment)
 
     def minutes(self, inputs: Mapping[str, Column]) -> Column:
         values = (inputs.get(name, F.col(name)) for name in self.inputs)
@@ -125,49 +132,66 @@ class EtaModels:
 
 def train(table: DataFrame, recipe: Recipe = BASIC_RECIPE) -> EtaModels:
     """Train and test the model of every segment of a training table that has enough rows."""
-    moments = moments_of(recipe.inputs, LABEL, "copies")
-    sides = defaultdict(dict)
-    for service_type, context, side, aggregate in split(table, recipe).groupBy(*SEGMENT, "side").agg(moments).collect():
-        sides[service_type, context][side] = aggregate
+    by_fold = in_folds(table, recipe).groupBy(*SEGMENT, "fold").agg(moments_of(recipe.inputs, LABEL, "copies"))
+    folds = defaultdict(dict)
+    for service_type, context, fold, moments in by_fold.collect():
+        folds[service_type, context][fold] = moments
     segments = itertools.product(FAST_SERVICES, recipe.contexts)
-    return EtaModels([_fit_segment(*key, sides[key], recipe) for key in sorted(segments)])
+    return EtaModels([_fit_segment(*key, folds[key], recipe) for key in sorted(segments)])
 
 
-def split(table: DataFrame, recipe: Recipe) -> DataFrame:
-    """The distinct compliant rows, with their number of ``copies`` on each ``side``: train, test or unusable.
+def in_folds(table: DataFrame, recipe: Recipe) -> DataFrame:
+    """The distinct compliant rows, with their number of ``copies`` in each ``fold``; it is null for unusable rows.
 
-    A row's side is drawn from its own values, so it does not depend on partitioning. The copies of a frequent
-    row are shared out in proportion, so they cannot tip the split.
+    A row's fold is drawn from its own values, so it does not depend on partitioning. The copies of a frequent
+    row are shared out evenly, so they cannot tip the split.
     """
     values = [*SEGMENT, LABEL, *recipe.inputs]
     rows = table.where(is_compliant())
     if recipe.rain_models:
         rows = rows.withColumn("context_segment", segment("three_way"))
-    usable = F.when(all_present(*recipe.inputs), F.col("count")).otherwise(0)
-    test = F.floor(usable * recipe.test_share + stable_fraction(recipe.seed, *values))
-    sides = {"train": usable - test, "test": test, "unusable": F.col("count") - usable}
-    counted = rows.groupBy(*values).count().withColumns(sides)
-    return counted.unpivot(values, list(sides), "side", "copies").where(F.col("copies") > 0)
+    count, turn = F.col("count"), F.col("turn")
+    turns = F.sequence(F.lit(0), F.least(count, F.lit(recipe.folds)) - 1)
+    fold = (F.floor(stable_fraction(recipe.seed, *values) * recipe.folds) + turn) % recipe.folds
+    dealt = {"fold": F.when(all_present(*recipe.inputs), fold), "copies": F.ceil((count - turn) / recipe.folds)}
+    return rows.groupBy(*values).count().withColumn("turn", F.explode(turns)).select(*values, *named(dealt))
+
+
+def _test_fold(folds: Mapping[int, Moments]) -> int | None:
+    """The first fold whose inputs are like those of the others; none if it would leave nothing to train on.
+
+    If the only far outlier were held out, the model would never learn that such values occur.
+    """
+
+    def is_alike(fold: int) -> bool:
+        return all(folds[fold].spreads[:-1] <= _ALIKE_SPREAD * _all_but(fold, folds).spreads[:-1])
+
+    return next(filter(is_alike, folds), min(folds)) if len(folds) > 1 else None
+
+
+def _all_but(left_out: int | None, folds: Mapping[int, Moments]) -> Moments:
+    return functools.reduce(Moments.merged, (moments for fold, moments in folds.items() if fold != left_out))
 
 
-def _fit_segment(service_type: str, context: str, sides: Mapping[str, Mapping], recipe: Recipe) -> SegmentModel:
-    usable = [Moments.of(sides[side]) for side in ("train", "test") if side in sides]
-    row_count, usable_rows = sum(side["rows"] for side in sides.values()), sum(side.rows for side in usable)
+def _fit_segment(service_type: str, context: str, folds: Mapping[int | None, Mapping], recipe: Recipe) -> SegmentModel:
+    usable = {fold: Moments.of(folds[fold]) for fold in range(recipe.folds) if fold in folds}
+    row_count, usable_rows = sum(fold["rows"] for fold in folds.values()), sum(fold.rows for fold in usable.values())
     skipped = SegmentModel(service_type, context, list(recipe.inputs), row_count, usable_rows)
     if row_count < recipe.fewest_rows or not usable:
         log.warning("Skipped %s %s: %d rows, %d of them usable.", service_type, context, row_count, usable_rows)
         return skipped
 
-    # If the draw left only test rows, they train the model instead.
-    training, *held_out = usable
+    test_fold = _test_fold(usable)
+    training, test = _all_but(test_fold, usable), usable.get(test_fold)
     intercept, weights = training.fit(recipe.strength, recipe.l1_share)
-    test_rmse = held_out[0].rmse(intercept, weights) if held_out else None
+    test_rmse = test.rmse(intercept, weights) if test else None
     log.info("%s %s: test RMSE %s minutes.", service_type, context, test_rmse)
     return replace(
         skipped,
         trained=True,
         train_rows=training.rows,
         test_rows=usable_rows - training.rows,
+        test_fold=test_fold,
         test_rmse=test_rmse,
         intercept=intercept,
         coefficients=weights.tolist(),
@@ -184,7 +208,7 @@ def with_predictions(features: DataFrame, models: EtaModels) -> DataFrame:
     """The scorable fast-service orders with ``eta_min`` by the model of their context, or else the normal one."""
     choices = (F.col("context_segment"), F.lit(NORMAL))
     chosen = first_match((models.is_trained(context), context) for context in choices)
-    with_model = with_eta_inputs(features.where(is_scorable())).withColumn("model_segment", chosen)
+    with_model = with_costly(with_eta_inputs(features.where(is_scorable())), model_segment=chosen)
     return with_model.withColumn("eta_min", models.predict(F.col("model_segment")))
 
 

@@ -16,14 +16,16 @@ from pyspark.sql import functions as F
 
 from stormlane.functions.columns import reusable
 
-_MOST_SWEEPS = 10_000
+# Greater values count as this one, so that no sum of their products overflows.
+_LARGEST = 1e100
+_MOST_SWEEPS = 1000
 _CONVERGED = 1e-12
 
 
 @reusable
 def moments_of(inputs: Sequence[str], label: str, copies: str | None = None) -> Column:
     """The aggregate that ``Moments.of`` reads, over rows that count ``copies`` times. They must hold no nulls."""
-    values = [F.col(name).cast("double") for name in (*inputs, label)]
+    values = [F.greatest(F.least(name, F.lit(_LARGEST)), F.lit(-_LARGEST)) for name in (*inputs, label)]
     weight = F.col(copies) if copies else F.lit(1)
     products = (weight * a * b for a, b in itertools.combinations_with_replacement(values, 2))
     return F.struct(

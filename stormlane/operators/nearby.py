@@ -19,14 +19,14 @@ from stormlane.session import send_with_tasks
 
 send_with_tasks(__name__)
 
-# Up to this many sites, comparing a place with all of them inside its task is cheaper than any shuffle.
+# Up to this many sites, searching them inside each task is cheaper than any shuffle.
 MOST_SITES_IN_TASK = 4096
 # Sites whose distances differ by less than this many metres are equally near.
 TIE_M = 1e-7
 
 _AXES = ("_x", "_y", "_z")
 _CUBE_BITS = 20
-_PLACES_PER_PRODUCT = 256
+_MOST_PAIRS_AT_ONCE = 32_768
 
 
 def on_globe(place: Place) -> Column:
@@ -87,23 +87,27 @@ class NearestSite:
         return found.select(*rows.columns, F.col("_site").alias(name))
 
 
-def _nearest_among(keys: list, positions: np.ndarray) -> Callable[[pd.Series, pd.Series, pd.Series], pd.Series]:
-    # Measuring from amid the sites keeps the products small, and so their rounding errors.
-    origin = np.median(positions, axis=0)
-    sites = positions - origin
-    half_squares = (sites * sites).sum(axis=1) / 2
-
+def _nearest_among(keys: list, sites: np.ndarray) -> Callable[[pd.Series, pd.Series, pd.Series], pd.Series]:
     def nearest(x: pd.Series, y: pd.Series, z: pd.Series) -> pd.Series:
-        places = np.nan_to_num(np.column_stack([x, y, z]) - origin)
-        chosen = np.empty(len(places), dtype=np.int64)
-        for start in range(0, len(places), _PLACES_PER_PRODUCT):
-            some = places[start : start + _PLACES_PER_PRODUCT]
-            # Half the squared distance, less a term that is the same for all sites.
-            scores = half_squares - some @ sites.T
-            best = scores.argmin(axis=1)
-            distance = np.linalg.norm(some - sites[best], axis=1)
-            limit = scores[np.arange(len(some)), best] + distance * TIE_M
-            chosen[start : start + len(some)] = (scores <= limit[:, None]).argmax(axis=1)
+        chosen = _nearest_sites(np.nan_to_num(np.column_stack([x, y, z])), sites)
         return pd.Series(keys).take(chosen).reset_index(drop=True)
 
     return nearest
+
+
+def _nearest_sites(places: np.ndarray, sites: np.ndarray) -> np.ndarray:
+    """The position of each place's nearest site. The places are halved until few sites can be nearest to a part."""
+    low, high = places.min(axis=0), places.max(axis=0)
+    # Measuring from amid the places keeps the products small, and so their rounding errors.
+    places, sites = places - (low + high) / 2, sites - (low + high) / 2
+    from_middle = np.linalg.norm(sites, axis=1)
+    rivals = np.flatnonzero(from_middle <= from_middle.min() + np.linalg.norm(high - low) + TIE_M)
+    if len(places) * len(rivals) > _MOST_PAIRS_AT_ONCE:
+        chosen = np.empty(len(places), dtype=np.int64)
+        for half in np.array_split(places[:, (high - low).argmax()].argsort(), 2):
+            chosen[half] = _nearest_sites(places[half], sites[rivals])
+        return rivals[chosen]
+    # Half the squared distance, less a term that is the same for all sites.
+    scores = from_middle[rivals] ** 2 / 2 - places @ sites[rivals].T
+    distances = np.linalg.norm(places - sites[rivals[scores.argmin(axis=1)]], axis=1)
+    return rivals[(scores <= (scores.min(axis=1) + distances * TIE_M)[:, None]).argmax(axis=1)]

@@ -90,7 +90,10 @@ def numbered(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataF
 
 def ranked(rows: DataFrame, score: str, name: str) -> DataFrame:
     """Add 1 plus the number of rows with a greater score, so that ties share a rank."""
-    rows = store(rows, "ranked").rows
+    stored = store(rows, "ranked")
+    rows = stored.rows
+    if stored.fits_broadcast:
+        return rows.withColumn(name, F.rank().over(Window.orderBy(F.desc(score))))
     ties = rows.groupBy(score).agg(F.count("*").alias("_ties"))
     so_far = Ordered.of(ties, [F.desc(score)]).running_sum("_so_far", "_ties").rows
     ranks = so_far.select(score, (F.col("_so_far") - F.col("_ties") + 1).cast("int").alias(name))

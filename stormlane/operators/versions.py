@@ -21,11 +21,12 @@ def newest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
 def agreed_per_key(rows: DataFrame, key: str, status: str) -> DataFrame:
     """One row per non-null key: ``status`` is ``ok`` if its rows are equal, else ``conflict`` without values."""
     values = F.struct(*(name for name in rows.columns if name != key))
-    agreed = F.min(values) == F.max(values)
+    least = F.min(values)
+    agreed = least == F.max(values)
     return (
         rows.where(F.col(key).isNotNull())
         .groupBy(key)
-        .agg(F.when(agreed, "ok").otherwise("conflict").alias(status), F.when(agreed, F.min(values)).alias("_row"))
+        .agg(F.when(agreed, "ok").otherwise("conflict").alias(status), F.when(agreed, least).alias("_row"))
         .select(key, status, "_row.*")
     )
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stormlane.functions import statistics
-from stormlane.functions.columns import all_present, first_match, named, or_default
+from stormlane.functions.columns import first_match, named, or_default
 from stormlane.functions.conditions import is_flooded, is_wet, rain_level, segment
 from stormlane.functions.delivery import (
     has_plausible_duration,
@@ -20,6 +20,7 @@ from stormlane.functions.delivery import (
     meets_sla,
 )
 from stormlane.functions.times import month_start
+from stormlane.operators.correlations import pairwise_correlations
 from stormlane.operators.ordered import exact_quantiles
 from stormlane.plans.features import with_conditions
 from stormlane.scratch import Stored
@@ -252,24 +253,4 @@ def cancellations(orders: DataFrame, hours: Stored) -> DataFrame:
 
 def correlations(features: DataFrame, measures: Sequence[str] = CORRELATED_MEASURES) -> DataFrame:
     """The correlation of every two measures, each over the plausible fast trips that have both."""
-    pairs = list(itertools.combinations(measures, 2))
-    values = F.stack(F.lit(len(pairs)), *(part for n, (a, b) in enumerate(pairs) for part in (F.lit(n), a, b)))
-    trips = features.where(is_fast_service() & has_plausible_duration())
-    paired = trips.select(*(F.col(name).cast("double") for name in measures)).select(values.alias("pair", "a", "b"))
-    # A blank row per pair keeps the pairs without any trip.
-    blanks = features.sparkSession.range(len(pairs)).select(F.col("id").cast("int").alias("pair"))
-    firsts, seconds = (F.lit(list(names)) for names in zip(*pairs))
-    return (
-        paired.unionByName(blanks, allowMissingColumns=True)
-        .groupBy("pair")
-        .agg(
-            F.count_if(all_present("a", "b")).alias("pair_count"),
-            statistics.correlation("a", "b").alias("correlation"),
-        )
-        .select(
-            F.get(firsts, "pair").alias("measure_a"),
-            F.get(seconds, "pair").alias("measure_b"),
-            "pair_count",
-            "correlation",
-        )
-    )
+    return pairwise_correlations(features.where(is_fast_service() & has_plausible_duration()), measures)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stormlane.functions import conditions
-from stormlane.functions.columns import flag, or_default
+from stormlane.functions.columns import column, flag, or_default
 from stormlane.functions.delivery import meets_sla
 from stormlane.functions.times import MICROS_PER_HOUR, epoch_micros, hundredths, minutes_between, period_number
 from stormlane.operators.intervals import summarise_spans
@@ -52,43 +54,53 @@ def conflicting_rows(feed: DataFrame) -> DataFrame:
     return lookup(feed, conflicts, [HOUR_KEY], "semi")
 
 
-def hourly_conditions(weather: DataFrame, reports: DataFrame, market: DataFrame) -> DataFrame:
-    """All measures of the three cleaned sources, in exactly one row per hour so that a join multiplies nothing."""
-    hours = (
-        settled_hours(weather, "weather_status")
-        .join(floods.hourly(reports), HOUR_KEY, "full")
-        .join(settled_hours(market, "market_status"), HOUR_KEY, "full")
-    )
-    return _without_flood_gaps(hours).withColumns({name: or_default(name, "missing") for name in STATUSES})
+def hourly_conditions(
+    weather: DataFrame | None = None, flood_reports: DataFrame | None = None, market: DataFrame | None = None
+) -> DataFrame:
+    """All measures of the given cleaned sources, in exactly one row per hour so that a join multiplies nothing."""
+    sources = [
+        None if weather is None else settled_hours(weather, "weather_status"),
+        None if flood_reports is None else floods.hourly(flood_reports),
+        None if market is None else settled_hours(market, "market_status"),
+    ]
+    hours, *others = (source for source in sources if source is not None)
+    for other in others:
+        hours = hours.join(other, HOUR_KEY, "full")
+    return _filled(hours, {**dict.fromkeys(ZERO_WITHOUT_FLOOD, 0), **dict.fromkeys(STATUSES, "missing")})
 
 
-def _without_flood_gaps(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: or_default(name, 0) for name in ZERO_WITHOUT_FLOOD if name in rows.columns})
+def _filled(rows: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
+    return rows.withColumns({name: or_default(name, defaults[name]) for name in rows.columns if name in defaults})
 
 
 def with_conditions(rows: DataFrame, hours: Stored) -> DataFrame:
     """Add the ``hourly_conditions`` of each row's hour. No row is lost or multiplied; streams work too."""
     joined = lookup(rows, hours.narrowed(hours.rows.drop(*STATUSES)), [HOUR_KEY])
-    return _without_flood_gaps(joined.select(*rows.columns, *(n for n in joined.columns if n not in rows.columns)))
+    in_order = joined.select(*dict.fromkeys([*rows.columns, *joined.columns]))
+    return _filled(in_order, dict.fromkeys(ZERO_WITHOUT_FLOOD, 0))
+
+
+def with_delays(orders: DataFrame) -> DataFrame:
+    """Add each cleaned order's durations and delay, and its hour and day of the week."""
+    durations = {
+        "actual_duration_min": minutes_between("created_at", "delivered_at"),
+        "expected_duration_min": minutes_between("created_at", "expected_delivery_time"),
+    }
+    delay = hundredths(column("actual_duration_min") - column("expected_duration_min"))
+    marks = {
+        "is_late": flag(column("delay_min") > 0),
+        "order_hour": F.hour("created_at"),
+        "order_dow": F.dayofweek("created_at"),
+    }
+    return orders.withColumns(durations).withColumn("delay_min", delay).withColumns(marks)
 
 
 def order_features(orders: DataFrame, hours: Stored) -> DataFrame:
-    """Every cleaned order with its hour's conditions, its durations and its delay."""
-    timed = with_conditions(orders, hours).withColumns(
-        {
-            "actual_duration_min": minutes_between("created_at", "delivered_at"),
-            "expected_duration_min": minutes_between("created_at", "expected_delivery_time"),
-        }
-    )
-    delayed = timed.withColumn("delay_min", hundredths(F.col("actual_duration_min") - F.col("expected_duration_min")))
-    return delayed.withColumns(
-        {
-            "is_late": flag(F.col("delay_min") > 0),
-            "order_hour": F.hour("created_at"),
-            "order_dow": F.dayofweek("created_at"),
-            "rain_level": conditions.rain_level("prcp_mm"),
-        }
-    )
+    """Every cleaned order with its hour's conditions, its delay and, if the hours have weather, its rain level."""
+    features = with_delays(with_conditions(orders, hours))
+    if "prcp_mm" not in hours.rows.columns:
+        return features
+    return features.withColumn("rain_level", conditions.rain_level("prcp_mm"))
 
 
 def context_segments(features: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,15 +12,20 @@ from stormlane.plans.features import hourly_conditions, order_features
 from stormlane.scratch import Stored, store
 from stormlane.sources.formats import RawFolder
 
+# The sources of an hour's conditions.
+WEATHER, FLOODS, MARKET = "weather", "flood_reports", "market"
+
 
 class History:
     """Lazy views for ad-hoc analysis, so that each query scans only the raw columns and rows that it needs.
 
-    Only the small table of ``hours`` is ever computed ahead.
+    Only the small table of ``hours`` is ever computed ahead. It and the ``features`` have the columns of the
+    ``sources``; the others are not read for them.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, sources: Sequence[str] = (WEATHER, FLOODS, MARKET)):
         self.raw = RawFolder(spark, data_dir)
+        self.sources = sources
 
     @cached_property
     def orders(self) -> DataFrame:
@@ -39,7 +45,7 @@ class History:
 
     @cached_property
     def hours(self) -> Stored:
-        return store(hourly_conditions(self.weather, self.flood_reports, self.market), "hours")
+        return store(hourly_conditions(**{source: getattr(self, source) for source in self.sources}), "hours")
 
     @cached_property
     def features(self) -> DataFrame:

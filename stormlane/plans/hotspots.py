@@ -74,13 +74,13 @@ def late_heatmap(features: DataFrame, area: Area = CITY) -> DataFrame:
     )
 
 
-def by_flood_point(features: DataFrame, reports: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Catalog points ranked by the late deliveries around them in the hours when they were under water."""
+def by_flood_point(orders: DataFrame, reports: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Catalog points ranked by the late deliveries around them while under water. Orders come ``with_delays``."""
     key, points = ["flood_point_id", "hour_timestamp"], catalog.select("flood_point_id", *CATALOG_POINT)
     wet_hours = within(with_water(reports), REPORT, points, CATALOG_POINT, POINT_RADIUS_M).select(*key).distinct()
-    orders = features.where(is_fast_service() & F.col("delay_min").isNotNull())
+    judged = orders.where(is_fast_service() & F.col("delay_min").isNotNull())
     around = lookup(
-        within(orders, RECEIVER, points, CATALOG_POINT, SURROUNDINGS_M), wet_hours.withColumn("wet", F.lit(True)), key
+        within(judged, RECEIVER, points, CATALOG_POINT, SURROUNDINGS_M), wet_hours.withColumn("wet", F.lit(True)), key
     )
     states = {"wet": F.col("wet").isNotNull(), "dry": F.col("wet").isNull()}
     counts = {

@@ -4,19 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stormlane.functions.columns import all_present, any_of, fingerprint, flag, named, or_default, positive
+from stormlane.functions.columns import all_present, any_of, named, or_default, positive
 from stormlane.functions.geo import CITY, RECEIVER, SENDER, Area
 from stormlane.functions.times import DAY, from_epoch, period_number
+from stormlane.operators.joins import lookup
 from stormlane.plans.cleaning import ORDER_TIMES
 from stormlane.plans.features import HOUR_KEY, settled_hours
 from stormlane.scratch import store
 
 
 def order_checks(orders: DataFrame, area: Area = CITY) -> DataFrame:
-    """How many cleaned orders fail each check, from one scan."""
+    """How many cleaned orders fail each check."""
     created, delivered = F.col("created_at"), F.col("delivered_at")
     row_checks = {
         **{f"null_{name}": F.col(name).isNull() for name in ("order_id", *ORDER_TIMES)},
@@ -26,32 +27,23 @@ def order_checks(orders: DataFrame, area: Area = CITY) -> DataFrame:
         "over_one_day": delivered > created + DAY,
         "bad_distance": positive("shipping_distance").isNull(),
     }
-    # Equal rows fail the same checks, so the outcomes travel as one number in the key of each distinct row.
-    outcomes = sum(flag(failed) * (1 << bit) for bit, failed in enumerate(row_checks.values()))
-    versions = orders.groupBy("order_id", outcomes.alias("outcomes"), *fingerprint(orders.columns)).count()
-
-    def rows_where(condition: Column) -> Column:
-        return or_default(F.sum(F.when(condition, F.col("count"))), 0)
-
-    totals = versions.agg(
-        or_default(F.sum("count"), 0).alias("total_rows"),
-        *named({name: rows_where(F.getbit("outcomes", F.lit(bit)) == 1) for bit, name in enumerate(row_checks)}),
-        (rows_where(F.col("order_id").isNotNull()) - F.count_distinct("order_id")).alias("repeated_order_id"),
-        or_default(F.sum(F.col("count") - 1), 0).alias("repeated_row"),
+    in_total = {**{name: F.count_if(failed) for name, failed in row_checks.items()}, "total_rows": F.count("*")}
+    copies = F.col("count")
+    repeats = _versions_of_repeated_ids(orders).agg(
+        (F.sum(F.when(all_present("order_id"), copies)) - F.count_distinct("order_id")).alias("repeated_order_id"),
+        F.sum(copies - 1).alias("repeated_row"),
     )
+    both = orders.agg(*named(in_total)).unionByName(repeats, allowMissingColumns=True)
+    totals = both.agg(*(or_default(F.max(name), 0).alias(name) for name in both.columns))
     by_check = totals.unpivot("total_rows", None, "check_name", "failed_rows")
     return by_check.select("check_name", "failed_rows", "total_rows")
 
 
 def duplicate_orders(orders: DataFrame) -> DataFrame:
     """Ids with several rows. One version means plain copies; more mean that the rows conflict."""
-    versions = (
-        orders.where(F.col("order_id").isNotNull())
-        .groupBy("order_id", "order_status", "delivered_at", *fingerprint(orders.columns))
-        .count()
-    )
     return (
-        versions.groupBy("order_id")
+        _versions_of_repeated_ids(orders.where(all_present("order_id")))
+        .groupBy("order_id")
         .agg(
             F.sum("count").alias("row_count"),
             F.count("*").alias("version_count"),
@@ -63,6 +55,16 @@ def duplicate_orders(orders: DataFrame) -> DataFrame:
     )
 
 
+def _versions_of_repeated_ids(orders: DataFrame) -> DataFrame:
+    """The distinct rows, with their ``count``, of every id that may occur twice; null counts as an id.
+
+    Repeats are found among the ids' hashes first, so only their few rows are shuffled in full.
+    """
+    hashed = orders.withColumn("id_hash", F.xxhash64("order_id"))
+    repeated = hashed.groupBy("id_hash").count().where(F.col("count") > 1).select("id_hash")
+    return lookup(hashed, repeated, ["id_hash"], "semi").groupBy(*orders.columns).count()
+
+
 def feed_gaps(feeds: Mapping[str, DataFrame], orders: DataFrame) -> DataFrame:
     """Each feed's runs of missing and of conflicting hours, with the orders created in them.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stormlane.jobs import reports, stores
 from stormlane.plans import delay, features, fleet, income, quotes, routes
-from stormlane.plans.history import History
+from stormlane.plans.history import FLOODS, MARKET, WEATHER, History
 from stormlane.queries.groundwork import with_stored_features
 from stormlane.scratch import new_folder
 from stormlane.sources.formats import RawFolder
@@ -25,42 +25,42 @@ def compound_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late orders by service and rain level, with the flood severity that they met."""
-    return reports.late_hotspots(History(spark, data_dir).features, Warehouse.temporary(spark))
+    return reports.late_hotspots(History(spark, data_dir, [WEATHER, FLOODS]).features, Warehouse.temporary(spark))
 
 
 def delay_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How heavy rain and floods shift the median, tail, variance and skew of the delay."""
-    return delay.distribution(History(spark, data_dir).features)
+    return delay.distribution(History(spark, data_dir, [WEATHER, FLOODS]).features)
 
 
 def delay_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate delay and duration percentiles per month, service and flood state."""
-    return delay.approximate_quantiles(History(spark, data_dir).features)
+    return delay.approximate_quantiles(History(spark, data_dir, [FLOODS]).features)
 
 
 def peak_hour_delay_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lateness by service, peak hour, rain level and flood, with every subtotal."""
-    return delay.peak_hour_cube(History(spark, data_dir).features)
+    return delay.peak_hour_cube(History(spark, data_dir, [WEATHER, FLOODS]).features)
 
 
 def late_rate_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confidence intervals of the late rate, which tell real differences from thin data."""
-    return delay.late_rate_intervals(History(spark, data_dir).features)
+    return delay.late_rate_intervals(History(spark, data_dir, [WEATHER, FLOODS]).features)
 
 
 def monthly_sla_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lateness and service level per month, against the month and the year before."""
-    return delay.monthly_trend(History(spark, data_dir).features)
+    return delay.monthly_trend(History(spark, data_dir, [FLOODS]).features)
 
 
 def flood_delay_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """What floods add to trips that are alike in hour, rain and distance, beside the plain difference."""
-    return delay.flood_effect(History(spark, data_dir).features)
+    return delay.flood_effect(History(spark, data_dir, [WEATHER, FLOODS]).features)
 
 
 def cancellation_by_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """How rain and floods raise the share of cancelled orders."""
-    history = History(spark, data_dir)
+    history = History(spark, data_dir, [WEATHER, FLOODS])
     return delay.cancellations(history.orders, history.hours)
 
 
@@ -71,7 +71,7 @@ def context_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rain_during_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rain and floods that each order met during its whole trip."""
-    history = History(spark, data_dir)
+    history = History(spark, data_dir, [WEATHER, FLOODS])
     return features.conditions_en_route(history.orders, history.hours)
 
 
@@ -87,7 +87,7 @@ def pricing_simulation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_net_income(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's fee less fuel, in total, per kilometre and per minute."""
-    return income.net_income(History(spark, data_dir).features)
+    return income.net_income(History(spark, data_dir, [MARKET]).features)
 
 
 def income_floor_policy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +102,7 @@ def incentive_threshold_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def difficult_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours of the week in which routes are slow and drivers earn little."""
-    return income.difficult_hours(History(spark, data_dir).features)
+    return income.difficult_hours(History(spark, data_dir, [FLOODS, MARKET]).features)
 
 
 def driver_daily_income(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,12 +112,12 @@ def driver_daily_income(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def driver_busy_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shipper's time under way per day, overlapping trips counted once, and the income per such minute."""
-    return fleet.busy_time(History(spark, data_dir).features)
+    return fleet.busy_time(History(spark, data_dir, [MARKET]).features)
 
 
 def driver_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether shippers who worked through more floods leave more often in the next month."""
-    return fleet.retention(History(spark, data_dir).features)
+    return fleet.retention(History(spark, data_dir, [FLOODS]).features)
 
 
 def fleet_load_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +128,7 @@ def fleet_load_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def active_drivers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximately how many shippers work and addresses are served, per month and rain level."""
-    return fleet.active_estimates(History(spark, data_dir).features)
+    return fleet.active_estimates(History(spark, data_dir, [WEATHER]).features)
 
 
 def route_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,7 +138,7 @@ def route_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flood_duration_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely flood severity and delivery time go together in flooded hours."""
-    return reports.flood_duration_correlation(History(spark, data_dir).features, Warehouse.temporary(spark))
+    return reports.flood_duration_correlation(History(spark, data_dir, [FLOODS]).features, Warehouse.temporary(spark))
 
 
 def detour_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,7 +155,7 @@ def detour_by_context(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed table of typical trips between map cells, dry and flooded."""
     profiles = stores.RouteStore(spark, new_folder(spark, "route-profiles"))
-    profiles.refresh(History(spark, data_dir).features)
+    profiles.refresh(History(spark, data_dir, [FLOODS]).features)
     return profiles.table.read()
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormlane.jobs import processing
-from stormlane.plans import exposure, floods, hotspots, roads
-from stormlane.plans.history import History
+from stormlane.plans import exposure, features, floods, hotspots, roads
+from stormlane.plans.history import FLOODS, WEATHER, History
 from stormlane.scratch import store
 from stormlane.sources.warehouse import Warehouse
 
@@ -33,7 +33,7 @@ def flood_severity_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rain_flood_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long after rain the streets flood."""
-    return floods.lag_after_rain(History(spark, data_dir).hours)
+    return floods.lag_after_rain(History(spark, data_dir, [WEATHER, FLOODS]).hours)
 
 
 def flood_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def flood_point_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flood_chance_by_rain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each catalog point's chance of flooding within two hours, by the rain of the last three."""
-    history = History(spark, data_dir)
+    history = History(spark, data_dir, [WEATHER])
     catalog = history.raw.read("flood_points")
     return floods.chance_after_rain(floods.reports_by_point(history.flood_reports, catalog), catalog, history.hours)
 
@@ -77,19 +77,20 @@ def active_flood_on_route(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def district_delay_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The city's districts ranked by late fast-service orders."""
-    history = History(spark, data_dir)
+    history = History(spark, data_dir, [FLOODS])
     return hotspots.by_district(history.features, history.raw.read("flood_points"))
 
 
 def late_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lateness per map cell and in its neighbourhood, in flooded and in dry hours."""
-    return hotspots.late_heatmap(History(spark, data_dir).features)
+    return hotspots.late_heatmap(History(spark, data_dir, [FLOODS]).features)
 
 
 def flood_point_delay_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flood-prone places ranked by the late deliveries around them while they are under water."""
     history = History(spark, data_dir)
-    return hotspots.by_flood_point(history.features, history.flood_reports, history.raw.read("flood_points"))
+    orders = features.with_delays(history.orders)
+    return hotspots.by_flood_point(orders, history.flood_reports, history.raw.read("flood_points"))
 
 
 def shortest_road_routes(spark: SparkSession, data_dir: str) -> DataFrame:

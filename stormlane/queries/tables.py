@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stormlane.jobs import processing, stores
 from stormlane.jobs.batch import BatchRun
 from stormlane.plans import features, market, quality
-from stormlane.plans.history import History
+from stormlane.plans.history import FLOODS, WEATHER, History
 from stormlane.scratch import new_folder
 from stormlane.session import concurrently
 from stormlane.sources.formats import RawFolder
@@ -79,7 +79,7 @@ def hourly_context(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_context_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's label under all six definitions of rain and flood context."""
-    return features.context_segments(History(spark, data_dir).features)
+    return features.context_segments(History(spark, data_dir, [WEATHER, FLOODS]).features)
 
 
 def order_risk_flags(spark: SparkSession, data_dir: str) -> DataFrame:

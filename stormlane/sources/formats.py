@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from stormlane.functions.times import parse_iso
 from stormlane.sources.files import Location
-from stormlane.sources.schemas import RAW_TABLES, Schema, columns_of_type, ddl
+from stormlane.sources.schemas import RAW_TABLES, Schema, as_struct, columns_of_type, ddl
 
 # RFC 4180 in UTF-8 with a header. Blanks around a value belong to it.
 _CSV_DIALECT = {
@@ -48,12 +48,17 @@ def write_csv(rows: DataFrame, path: str, replace: bool = True) -> None:
     as_text.write.mode(_mode(replace)).options(**_CSV_DIALECT).csv(path)
 
 
-def from_records(spark: SparkSession, records: Iterable[Mapping], schema: str) -> DataFrame:
-    """A few local records as a table with the columns of the DDL. Going by Arrow needs no Python worker."""
-    declared = StructType.fromDDL(schema)
+def from_records(spark: SparkSession, records: Iterable[Mapping], schema: StructType | str) -> DataFrame:
+    """A few local records as a table with the schema's columns. Going by Arrow needs no Python worker."""
+    declared = as_struct(schema)
     return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(declared)), declared)
 
 
+def read_parquet(spark: SparkSession, paths: Sequence[str], schema: StructType | str) -> DataFrame:
+    """The rows in the folders, of which there may be none."""
+    return spark.read.schema(schema).parquet(*paths) if paths else from_records(spark, [], schema)
+
+
 def counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
     """The rows, and an observation that holds their number as ``rows`` after the next action on them."""
     observation = Observation()

@@ -152,5 +152,9 @@ def columns_of_type(schema: Schema, data_type: str) -> list[str]:
     return [name for name, declared in schema.items() if declared == data_type]
 
 
+def as_struct(schema: StructType | str) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
 def field_names(declared: str) -> list[str]:
-    return StructType.fromDDL(declared).names
+    return as_struct(declared).names

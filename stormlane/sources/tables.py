@@ -15,7 +15,8 @@ from pyspark.sql.types import StructType
 
 from stormlane.operators.versions import newest_per_key
 from stormlane.sources.files import Location
-from stormlane.sources.formats import write_parquet
+from stormlane.sources.formats import read_parquet, write_parquet
+from stormlane.sources.schemas import as_struct
 
 _COMMIT = "_commit"
 _SNAPSHOT = "snapshot"
@@ -56,7 +57,7 @@ class AppendTable:
         self.spark = spark
         self.commits = Commits(spark, path)
         self.path = self.commits.folder.path
-        self.schema = _as_struct(schema)
+        self.schema = as_struct(schema).toNullable()
 
     def has(self, label: str | None) -> bool:
         return bool(self.commits.labelled(label))
@@ -70,7 +71,7 @@ class AppendTable:
     def read(self, commits: Sequence[str] | None = None) -> DataFrame:
         """The rows of all commits, or of the named ones."""
         commits = self.commits.names() if commits is None else commits
-        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{name}" for name in commits))
+        return read_parquet(self.spark, [f"{self.path}/{name}" for name in commits], self.schema)
 
     def read_labelled(self, label: str) -> DataFrame:
         return self.read(self.commits.labelled(label))
@@ -98,7 +99,7 @@ class KeyedTable:
         newest_by: Sequence[str] = (),
         compact_after: int = 32,
     ):
-        self.schema = _as_struct(schema)
+        self.schema = as_struct(schema).toNullable()
         self.versions = AppendTable(spark, path, StructType(list(self.schema)).add(_COMMIT, "long"))
         self.key = list(key)
         self.newest_by = list(newest_by)
@@ -136,7 +137,3 @@ class KeyedTable:
         commits = self.versions.commits.names()
         snapshots = [position for position, name in enumerate(commits) if name.endswith(f".{_SNAPSHOT}")]
         return commits[max(snapshots, default=0) :]
-
-
-def _as_struct(schema: StructType | str) -> StructType:
-    return (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -53,19 +54,20 @@ def add_first_messages(service: Service, decoded: DataFrame) -> DataFrame:
     return table.read_stream()
 
 
+@dataclass(frozen=True)
 class Surroundings:
-    """One micro-batch of orders whose time ``at`` has passed, with every reading and sighting that concerns them."""
+    """One micro-batch of orders whose time ``at`` has passed, with every reading and sighting that concerns them.
 
-    def __init__(self, orders: DataFrame, readings: DataFrame | None, sightings: DataFrame | None):
-        self.orders = orders
-        self.readings = readings
-        self.sightings = sightings
+    Orders are not paired with readings. Each slot is cut into the stretches of time in which an answer stays
+    the same, and an order matches at most one of those.
+    """
 
-    def with_closest_reading(self, orders: DataFrame) -> DataFrame:
-        """Add the closest reading and its ``context``; ties go to the earlier one, then to the smaller id.
+    orders: DataFrame
+    readings: DataFrame | None
+    sightings: DataFrame | None
 
-        Each reading is given the stretch of time for which it is the closest, so an order matches at most one.
-        """
+    def with_closest_reading(self, orders: DataFrame) -> DataFrame:
+        """Add the closest reading and its ``context``; ties go to the earlier one, then to the smaller id."""
         time, in_slot = epoch_micros("weather_time"), Window.partitionBy("slot").orderBy("weather_time")
         stretches = (
             self.readings.groupBy("slot", F.col("at").alias("weather_time"))
@@ -81,11 +83,21 @@ class Surroundings:
 
     def with_heaviest_rain(self, orders: DataFrame) -> DataFrame:
         """Add ``max_prcp_mm``, the greatest rain among the readings close in time."""
-        time = epoch_micros("at")
-        stretches = self.readings.groupBy(
-            "slot", (time - _WINDOW_MICROS).alias("from"), (time + _WINDOW_MICROS).alias("until")
-        ).agg(F.max("prcp_mm").alias("prcp_mm"))
-        return self._matched(orders, stretches).groupBy(*orders.columns).agg(F.max("prcp_mm").alias("max_prcp_mm"))
+        time, in_slot = epoch_micros("at"), Window.partitionBy("slot").orderBy("from")
+        # The answer can change only where a reading comes into reach or leaves it.
+        marks = F.explode(F.array(time - _WINDOW_MICROS, time, time + _WINDOW_MICROS + 1))
+        stretches = (
+            self.readings.withColumn("from", marks)
+            .groupBy("slot", "from")
+            .agg(F.max(F.when(F.col("from") == time, F.col("prcp_mm"))).alias("prcp_mm"))
+            .select(
+                "slot",
+                "from",
+                (F.lead("from").over(in_slot) - 1).alias("until"),
+                F.max("prcp_mm").over(in_slot.rangeBetween(-_WINDOW_MICROS, _WINDOW_MICROS)).alias("max_prcp_mm"),
+            )
+        )
+        return self._matched(orders, stretches)
 
     def with_water(self, orders: DataFrame) -> DataFrame:
         """Add ``sighting_count`` and ``max_depth_cm`` of the water near either end and close in time."""

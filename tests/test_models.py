@@ -2,7 +2,7 @@
 
 import math
 import random
-from dataclasses import replace
+from dataclasses import asdict, replace
 
 import numpy as np
 import pandas as pd
@@ -76,6 +76,19 @@ def test_the_split_ignores_row_order_and_shares_out_copies(spark):
     assert forward.coefficients == pytest.approx(backward.coefficients)
 
 
+def test_a_lone_outlier_is_never_held_out(spark):
+    candidates = eta.in_folds(training_table(spark, trips(30, shipping_km=9000.0)), eta.BASIC_RECIPE)
+    rows = [*trips(1000), candidates.where("fold = 0").first().asDict()]
+    (model,) = eta.train(training_table(spark, rows)).trained
+    assert_close_to_least_squares(asdict(model), pd.DataFrame(rows), BASIC_FEATURES, model.coefficients)
+
+
+def test_an_absurd_value_costs_its_input_but_not_the_model(spark):
+    rows = [*trips(200), *trips(10, traffic_penalty=math.inf), *trips(11, flood_severity=-1e308)]
+    (model,) = eta.train(training_table(spark, rows)).trained
+    assert model.coefficients[:3] == pytest.approx([6, 0, 0], abs=0.1)
+
+
 def test_the_fit_and_its_test_error_are_those_of_an_mllib_pipeline(spark, folder):
     table, recipe = predictions.eta_features(spark, folder), eta.BASIC_RECIPE
     penalty = {"regParam": recipe.strength, "elasticNetParam": recipe.l1_share}
@@ -87,9 +100,10 @@ def test_the_fit_and_its_test_error_are_those_of_an_mllib_pipeline(spark, folder
         ]
     )
     for model in eta.train(table).trained[:2]:
-        rows = eta.split(table, recipe).where(model.applies(F.col("context_segment")))
-        fitted = pipeline.fit(rows.where("side = 'train'"))
-        tested = fitted.transform(rows.where("side = 'test'")).select("prediction", model.minutes({}), LABEL, "copies")
+        rows = eta.in_folds(table, recipe).where(model.applies(F.col("context_segment")))
+        is_test = F.col("fold") == model.test_fold
+        fitted = pipeline.fit(rows.where(~is_test))
+        tested = fitted.transform(rows.where(is_test)).select("prediction", model.minutes({}), LABEL, "copies")
         theirs, ours, actual, copies = np.array(tested.collect()).T
         assert ours == pytest.approx(theirs, abs=1e-3)
         assert model.test_rmse == pytest.approx(math.sqrt(np.average((ours - actual) ** 2, weights=copies)))

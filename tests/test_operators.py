@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from stormlane.functions.geo import Place
 from stormlane.operators import intervals, joins, nearby, ordered, versions
 from stormlane.operators.components import connected_components
+from stormlane.operators.correlations import pairwise_correlations
 from stormlane.scratch import BROADCAST_BYTES_SETTING, store
 from stormlane.session import overridden
 from tests.support import CENTRE, assert_same_rows, at, frame, metres, rows_of
@@ -82,6 +83,16 @@ def test_exact_quantiles(spark, either_size, grouped):
     assert_same_rows(quantiles, [expected(group) for group in ("hot", "a", "b", "alone")])
 
 
+def test_each_pair_is_correlated_over_the_rows_that_have_both(spark, draw):
+    rows = [{"a": n, "b": draw.choice((None, n + draw.gauss(0, 30))), "flat": 0.1, "unknown": None} for n in range(99)]
+    both = [(row["a"], row["b"]) for row in rows if row["b"] is not None]
+    table = frame(spark, {**dict.fromkeys(rows[0], "double"), "a": "int"}, rows)
+    result = {(a, b): rest for a, b, *rest in pairwise_correlations(table, table.columns).collect()}
+    assert result["a", "b"] == pytest.approx([len(both), np.corrcoef(*zip(*both))[0, 1]])
+    assert (result["a", "flat"], result["b", "unknown"]) == ([99, None], [0, None])
+    assert pairwise_correlations(table.limit(0), table.columns).where("pair_count = 0").count() == len(result) == 6
+
+
 def test_newest_and_agreed_rows(spark):
     rows = [("a", 1, 5.0), ("a", None, 9.0), ("a", 2, None), ("b", None, None), ("b", None, None), (None, 1, 1.0)]
     table = frame(spark, GROUPED, (dict(zip(GROUPED, row)) for row in rows))

@@ -1,13 +1,15 @@
 """Properties of the physical plans that decide whether they scale."""
 
 import re
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
 from stormlane.plans import delay, exposure
-from stormlane.plans.history import History
+from stormlane.plans.history import MARKET, History
 from stormlane.streaming.messages import decode_orders, is_ok
+from tests.support import assert_same_rows
 
 
 @pytest.fixture(scope="module")
@@ -39,6 +41,13 @@ def test_a_report_scans_only_its_own_columns_and_rows(history, plan_of):
     assert shuffles(plan) == 1
 
 
+def test_features_read_only_the_sources_that_are_asked_for(spark, tables, history, tmp_path):
+    for table in ("deliveries", "market_hours"):
+        shutil.copy(f"{tables}/{table}.parquet", tmp_path)
+    features = History(spark, str(tmp_path), [MARKET]).features
+    assert_same_rows(features, history.features.select(*features.columns))
+
+
 def test_the_city_and_trust_filters_reach_the_scan_of_the_reports(history, plan_of):
     pushed = re.search("PushedFilters.*", plan_of(history.flood_reports))[0]
     assert "GreaterThanOrEqual(lat,10.4)" in pushed and "report_source" in pushed

@@ -4,10 +4,21 @@ import pytest
 
 from stormlane import queries
 from stormlane.queries import replays, statements
-from tests.support import assert_same_rows, sql_result
+from tests.support import assert_same_rows, sql_result, write_tables
 
 STATED = {name: query for name, query in queries.catalog().items() if name in statements.names()}
 LIVE = [name for name, query in STATED.items() if query.__module__ == replays.__name__]
+# Reports whose rows, or lack of a grand total, do not follow from their input's groups.
+OF_FIXED_SHAPE = (
+    "order_quality_report",
+    "load_flood_catalog",
+    "context_correlations",
+    "incentive_threshold_search",
+    "rain_flood_lag",
+    "flood_duration_correlation",
+    "peak_hour_delay_cube",
+    "live_run_all",
+)
 
 
 @pytest.mark.parametrize("name", [name for name in STATED if name not in LIVE])
@@ -22,3 +33,9 @@ def test_live_service_restarted_twice(spark, live_tables, name):
     expected = sql_result(live_tables, name)
     assert expected
     assert_same_rows(STATED[name](spark, live_tables, portions=3), expected)
+
+
+@pytest.mark.parametrize("name", OF_FIXED_SHAPE)
+def test_report_without_any_input(spark, tmp_path, name):
+    folder = write_tables(tmp_path)
+    assert_same_rows(STATED[name](spark, folder), sql_result(folder, name))
