@@ -9,7 +9,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormlane.functions import delivery
@@ -18,6 +18,7 @@ from stormlane.functions.geo import CITY, RECEIVER, SENDER, both_ends_in, great_
 from stormlane.models.training_data import CUT_OFF, is_before
 from stormlane.scratch import store
 from stormlane.session import concurrently
+from stormlane.sources.tables import Commits
 
 log = logging.getLogger(__name__)
 
@@ -58,6 +59,20 @@ def predict(model: PipelineModel, inputs: DataFrame) -> DataFrame:
     return inputs.withColumn("late_probability", probability)
 
 
+def save(spark: SparkSession, model: PipelineModel, path: str) -> None:
+    """Add the model as the folder's newest version."""
+    versions = Commits(spark, path)
+    with versions.folder.draft() as draft:
+        model.save(draft.path)
+        versions.add(draft, "model")
+
+
+def load(spark: SparkSession, path: str) -> PipelineModel:
+    if saved := Commits(spark, path).latest():
+        return PipelineModel.load(saved.path)
+    raise FileNotFoundError(f"No late-risk model is saved in {path}; train it first.")
+
+
 def train_and_predict(features: DataFrame, path: str, cut_off: datetime = CUT_OFF) -> DataFrame:
     """Fit a logistic regression on the earlier orders, save it, and predict the later ones; logs its quality."""
     inputs = risk_inputs()
@@ -76,7 +91,7 @@ def train_and_predict(features: DataFrame, path: str, cut_off: datetime = CUT_OF
         log.info("Late risk on the later orders: %s", quality(predictions))
         return predictions
 
-    return concurrently(rows.sparkSession, predicted, lambda: model.write().overwrite().save(path))[0]
+    return concurrently(rows.sparkSession, predicted, lambda: save(rows.sparkSession, model, path))[0]
 
 
 def quality(predictions: DataFrame) -> dict[str, float | None]:

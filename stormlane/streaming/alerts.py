@@ -16,7 +16,7 @@ from stormlane.sources.schemas import field_names
 from stormlane.sources.topics import Topic, as_json, as_messages
 from stormlane.streaming.matching import clocked, interval_join
 from stormlane.streaming.messages import is_ok
-from stormlane.streaming.orders import ENDS, Surroundings, add_surroundings
+from stormlane.streaming.orders import ENDS, Surroundings, add_surroundings, once
 from stormlane.streaming.service import Service
 
 ALERT_SCHEMA = "order_id string, order_time timestamp_ntz, reason string, max_prcp_mm double, max_depth_cm double"
@@ -35,7 +35,7 @@ def add_risk_alerts(
         alerts = judged.withColumns({"reason": reason, "order_time": F.col("at")}).where(F.col("reason").isNotNull())
         topic.publish(as_messages(alerts, as_json(*field_names(ALERT_SCHEMA)), received_at="at"), label)
 
-    add_surroundings(service, "risk_alerts", handle, first_orders, ENDS, weather, water_levels)
+    add_surroundings(service, "risk_alerts", handle, once(first_orders, ENDS), weather, water_levels)
 
 
 def add_rain_onsets(service: Service, weather: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ advice is published as the next revision. The customer's price is that of the fi
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from stormlane.functions.columns import flag, or_default, positive
 from stormlane.functions.conditions import IMPASSABLE_DEPTH_CM, is_wet
 from stormlane.functions.delivery import PROMISED_MIN, RAIN_INCENTIVE_MULTIPLIER, promised_minutes
 from stormlane.functions.geo import CITY, REPORT, both_ends_in
-from stormlane.functions.times import MINUTE
+from stormlane.functions.times import HOUR, MINUTE, period_number
 from stormlane.models.eta import EtaModels
 from stormlane.operators.joins import lookup
 from stormlane.operators.versions import newest_per_key
@@ -23,11 +25,12 @@ from stormlane.sources.formats import write_parquet
 from stormlane.sources.tables import KeyedTable
 from stormlane.sources.topics import Topic, as_json, as_messages
 from stormlane.streaming.eta import with_quotes
-from stormlane.streaming.orders import ENDS, ORDER_FIELDS, Surroundings, add_surroundings
+from stormlane.streaming.matching import SLOT
+from stormlane.streaming.orders import ENDS, ORDER_FIELDS, Surroundings, add_surroundings, once
 from stormlane.streaming.pricing import with_prices
 from stormlane.streaming.service import Service
 
-REVIEW_EVERY_MIN = 60
+REVIEW_EVERY = HOUR
 # The bonus never exceeds this share of the base fee.
 GREATEST_BONUS_SHARE = 1.0
 
@@ -40,11 +43,17 @@ ADVICE_SCHEMA = (
 _DRY = -(2**62)
 
 
-def _with_reviews(first_orders: DataFrame) -> DataFrame:
-    """One row per review of an order, with the review's time as ``event_time``."""
-    minutes = F.sequence(F.lit(0), or_default(promised_minutes(), 1) - 1, F.lit(REVIEW_EVERY_MIN))
-    reviews = first_orders.withColumns({"order_time": F.col("event_time")}).withColumn("minutes", F.explode(minutes))
-    return reviews.withColumn("event_time", F.timestamp_add("MINUTE", "minutes", "order_time"))
+def _review_slots() -> Column:
+    """An order's own slot, and the later ones of its promised time in which it is reviewed."""
+    own = period_number("event_time", SLOT)
+    last = own + F.floor((or_default(promised_minutes(), 1) - 1) / (SLOT / MINUTE))
+    return F.sequence(own, last, F.lit(REVIEW_EVERY // SLOT))
+
+
+def _as_reviews(orders: DataFrame) -> DataFrame:
+    """Move each order's time ``at`` into the slot of its review; the original becomes ``order_time``."""
+    waited = (F.col("slot") - period_number("at", SLOT)) * F.lit(SLOT)
+    return orders.withColumn("order_time", F.col("at")).withColumn("at", F.col("at") + waited)
 
 
 def _with_safe_routes(reviews: DataFrame, sightings: DataFrame, roads: RoadMap) -> DataFrame:
@@ -69,7 +78,7 @@ def _bonus() -> Column:
 
 def advise(batch: Surroundings, models: EtaModels, fees: Stored, roads: RoadMap) -> DataFrame:
     """The advice of every review in the batch. A detour lengthens the order's distance in proportion."""
-    surrounded = batch.with_closest_reading(batch.with_water(batch.orders))
+    surrounded = batch.with_closest_reading(batch.with_water(_as_reviews(batch.orders)))
     routed = _with_safe_routes(surrounded, batch.sightings, roads)
     stretch = or_default(F.col("safe_route_m") / positive("shortest_m"), 1.0)
     quoted = with_quotes(with_prices(routed, fees, "order_time"), models, F.col("distance_km") * stretch)
@@ -125,7 +134,7 @@ def add_dispatch_advice(
     def handle(batch: Surroundings, label: str) -> None:
         if current.versions.has(label):
             return
-        earliest = batch.orders.agg(F.min("order_time").cast("string")).first()[0]
+        earliest = batch.orders.agg(F.min("at").cast("string")).first()[0]
         standing = current.read().where(F.col("order_time") >= F.lit(earliest).cast("timestamp_ntz"))
         revised = store(revisions(advise(batch, models, fees, roads), standing), "revisions").rows
         messages = revised.withColumn("msg_id", F.xxhash64("order_id", "revision"))
@@ -133,7 +142,6 @@ def add_dispatch_advice(
         topic.publish(as_messages(messages, as_json(*revised.columns), received_at="advised_at"), label)
         current.upsert(newest_per_key(revised, current.key, current.newest_by), label)
 
-    reviews, columns = _with_reviews(first_orders), ("order_time", *ORDER_FIELDS, *ENDS)
-    horizon = max(PROMISED_MIN.values()) * MINUTE
-    add_surroundings(service, "advice", handle, reviews, columns, weather, water_levels, horizon=horizon)
+    reviews = replace(once(first_orders, (*ORDER_FIELDS, *ENDS)), slots=_review_slots())
+    add_surroundings(service, "advice", handle, reviews, weather, water_levels, max(PROMISED_MIN.values()) * MINUTE)
     return current

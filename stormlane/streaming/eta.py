@@ -16,7 +16,7 @@ from stormlane.sources.tables import AppendTable
 from stormlane.sources.topics import Topic, as_json, as_messages
 from stormlane.streaming.matching import MATCH_WINDOW, clocked, interval_join
 from stormlane.streaming.messages import is_ok
-from stormlane.streaming.orders import ENDS, ORDER_FIELDS, Surroundings, add_surroundings
+from stormlane.streaming.orders import ENDS, ORDER_FIELDS, Surroundings, add_surroundings, once
 from stormlane.streaming.service import Service
 
 RUNNING_VIEW = ("order_id", "context", "eta_min")
@@ -137,5 +137,5 @@ def add_flood_aware_quotes(
         quotes = with_quotes(surrounded, models).withColumnRenamed("context", "weather_context")
         topic.publish(as_messages(quotes, as_json(*field_names(QUOTE_SCHEMA)), received_at="at"), label)
 
-    columns = (*ORDER_FIELDS, *ENDS)
-    add_surroundings(service, "quotes", handle, first_orders, columns, weather, water_levels, is_scorable())
+    scorable = once(first_orders, (*ORDER_FIELDS, *ENDS), is_scorable())
+    add_surroundings(service, "quotes", handle, scorable, weather, water_levels)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import itertools
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import timedelta
@@ -10,8 +11,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stormlane.functions.columns import named
-from stormlane.functions.times import MINUTE, from_instant, period_number, to_instant
+from stormlane.functions.columns import named, reusable
+from stormlane.functions.times import MINUTE, period_number, to_instant
 from stormlane.streaming.messages import ALLOWED_LATENESS
 
 # Messages concern each other if their times are at most this far apart.
@@ -67,43 +68,53 @@ def interval_join(
 
 @dataclass(frozen=True)
 class Held:
-    """A decoded feed, which of its rows matter, and the columns of theirs that are needed."""
+    """A decoded feed, which of its rows matter, the columns that are needed, and the ``slots`` that a row is in."""
 
     decoded: DataFrame
     keep: Column
     columns: tuple[str, ...]
+    slots: Column
 
 
-def release_by_slot(subjects: Held, context: Mapping[str, Held], horizon: timedelta = timedelta(0)) -> DataFrame:
-    """Hold rows back until nothing can arrive for their slot of time, and then emit the whole slot in one batch.
+@reusable
+def slots_within(reach: timedelta) -> Column:
+    """The numbers of the slots that have a time at most that far from the row's ``event_time``."""
+    time = F.col("event_time")
+    return F.sequence(period_number(time - reach, SLOT), period_number(time + reach, SLOT))
 
-    A subject belongs to the slot of its ``event_time``, which may lie up to ``horizon`` after its arrival. A
-    context row belongs to every slot with a time within ``MATCH_WINDOW`` of its own. So each batch has subjects
-    with all of their context, and can be finished by any batch plan.
+
+def release_by_slot(feeds: Mapping[str, Held], horizon: timedelta = MATCH_WINDOW) -> DataFrame:
+    """Hold rows back until nothing more can arrive for a slot of time, and then emit the whole slot in one batch.
+
+    A row's slots may begin up to ``horizon`` after its arrival, and end up to ``MATCH_WINDOW`` before its event
+    time. So each batch has orders with all that concerns them, and can be finished by any batch plan.
 
     The state is keyed by whole rows and holds no pairs, so it spreads evenly whatever place or minute is busy.
-    Rows come out with ``kind`` (``subject`` or a name in ``context``), ``slot``, their time ``at`` and ``copies``.
+    Rows come out with their feed's name as ``kind``, the ``slot``, their time ``at`` and their ``copies``.
     """
 
     def tagged(kind: str, feed: Held) -> DataFrame:
-        tags = {"kind": F.lit(kind), "at": F.when(feed.keep, F.col("event_time")), "clock": to_instant("received_at")}
+        tags = {
+            "clock": to_instant("received_at"),
+            "slots": F.when(feed.keep, feed.slots),
+            "kind": F.lit(kind),
+            "at": F.col("event_time"),
+        }
         return feed.decoded.select(*named(tags), *feed.columns).withWatermark("clock", seconds(ARRIVAL_SLACK))
 
-    feeds = (tagged(kind, feed) for kind, feed in {"subject": subjects, **context}.items())
-    rows = functools.reduce(functools.partial(DataFrame.unionByName, allowMissingColumns=True), feeds)
-    values = [name for name in rows.columns if name != "clock"]
+    together = functools.partial(DataFrame.unionByName, allowMissingColumns=True)
+    rows = functools.reduce(together, itertools.starmap(tagged, feeds.items()))
+    values = rows.drop("clock", "slots").columns
 
-    # All that concerns a slot arrives within one window, which ends when the slot's last context can be late no more.
+    # All rows of a slot arrive within one window, which ends when its last row can be late no more.
     wait = MATCH_WINDOW + ALLOWED_LATENESS
-    arrival = F.window("clock", seconds(max(MATCH_WINDOW, horizon) + SLOT + wait), seconds(SLOT))
-    slot_end = from_instant(F.col("window.end") - wait)
-    reach = F.when(F.col("kind") == "subject", timedelta(0)).otherwise(MATCH_WINDOW)
-    concerns_slot = (F.col("at") >= slot_end - SLOT - reach) & (F.col("at") < slot_end + reach)
+    arrival = F.window("clock", seconds(horizon + SLOT + wait), seconds(SLOT))
+    slot = F.floor((F.unix_seconds("window.end") - (SLOT + wait).total_seconds()) / SLOT.total_seconds())
     return (
-        _where_behind(rows.select(arrival, *values), "window", concerns_slot)
+        _where_behind(rows.select(arrival, "slots", *values), "window", F.array_contains("slots", slot))
         .groupBy("window", *values)
         .agg(F.count("*").alias("copies"))
-        .select(period_number(slot_end, SLOT).alias("slot"), *values, "copies")
+        .select(slot.alias("slot"), *values, "copies")
     )
 
 

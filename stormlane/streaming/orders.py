@@ -18,7 +18,7 @@ from stormlane.plans.exposure import with_sightings_near_ends
 from stormlane.plans.features import HOUR_KEY, with_conditions
 from stormlane.scratch import Stored, store
 from stormlane.sources.tables import AppendTable
-from stormlane.streaming.matching import MATCH_WINDOW, Held, of_kind, release_by_slot
+from stormlane.streaming.matching import MATCH_WINDOW, Held, of_kind, release_by_slot, slots_within
 from stormlane.streaming.messages import HEARTBEAT, OK, is_ok, is_readable
 from stormlane.streaming.service import Service
 
@@ -63,8 +63,8 @@ class Surroundings:
     """
 
     orders: DataFrame
-    readings: DataFrame | None
-    sightings: DataFrame | None
+    readings: DataFrame | None = None
+    sightings: DataFrame | None = None
 
     def with_closest_reading(self, orders: DataFrame) -> DataFrame:
         """Add the closest reading and its ``context``; ties go to the earlier one, then to the smaller id."""
@@ -111,32 +111,32 @@ class Surroundings:
         return timed.join(known, covers, "left").drop("micros", "its_slot", "from", "until")
 
 
+def once(orders: DataFrame, columns: Sequence[str], wanted: Column | bool = True) -> Held:
+    """The decoded orders that are ok and ``wanted``, each in the slot of its own time."""
+    return Held(orders, is_ok() & wanted, ("msg_id", "order_id", *columns), slots_within(timedelta(0)))
+
+
 def add_surroundings(
     service: Service,
     name: str,
     handle: Callable[[Surroundings, str], None],
-    orders: DataFrame,
-    order_columns: Sequence[str],
+    orders: Held,
     weather: DataFrame | None = None,
     water_levels: DataFrame | None = None,
-    wanted: Column | None = None,
-    horizon: timedelta = timedelta(0),
+    horizon: timedelta = MATCH_WINDOW,
 ) -> None:
-    """Call ``handle`` with the decoded orders that are ok and ``wanted``, each once its surroundings are final."""
-    subjects = Held(orders, is_ok() if wanted is None else is_ok() & wanted, ("msg_id", "order_id", *order_columns))
-    context = {}
+    """Call ``handle`` with the orders of each slot once their surroundings are final; see ``release_by_slot``."""
+    feeds, in_reach = {"orders": orders}, slots_within(MATCH_WINDOW)
     if weather is not None:
         readings = weather.withColumnRenamed("msg_id", "weather_msg_id")
-        context["reading"] = Held(readings, is_ok(), ("weather_msg_id", "prcp_mm"))
+        feeds["readings"] = Held(readings, is_ok(), ("weather_msg_id", "prcp_mm"), in_reach)
     if water_levels is not None:
-        context["sighting"] = Held(water_levels, is_ok() & (F.col("depth_cm") > 0), (*REPORT, "depth_cm"))
+        feeds["sightings"] = Held(water_levels, is_ok() & (F.col("depth_cm") > 0), (*REPORT, "depth_cm"), in_reach)
 
     def handle_slots(released: DataFrame, label: str) -> None:
-        around = {kind: of_kind(released, kind, feed) for kind, feed in context.items()}
-        due = of_kind(released, "subject", subjects).drop("copies")
-        handle(Surroundings(due, around.get("reading"), around.get("sighting")), label)
+        handle(Surroundings(**{kind: of_kind(released, kind, feed) for kind, feed in feeds.items()}), label)
 
-    service.process(name, release_by_slot(subjects, context, horizon), handle_slots, waits_for_watermark=True)
+    service.process(name, release_by_slot(feeds, horizon), handle_slots, waits_for_watermark=True)
 
 
 def add_closest_weather(service: Service, first_orders: DataFrame, weather: DataFrame) -> AppendTable:
@@ -151,7 +151,7 @@ def add_closest_weather(service: Service, first_orders: DataFrame, weather: Data
         matched = batch.with_closest_reading(batch.orders)
         table.append(matched.withColumnsRenamed({"msg_id": "order_msg_id", "at": "order_time"}), label)
 
-    add_surroundings(service, "closest_weather", handle, first_orders, ["service_type"], weather)
+    add_surroundings(service, "closest_weather", handle, once(first_orders, ["service_type"]), weather)
     return table
 
 
@@ -165,7 +165,7 @@ def add_flood_proximity(service: Service, orders: DataFrame, water_levels: DataF
     def handle(batch: Surroundings, label: str) -> None:
         table.append(batch.with_water(batch.orders).withColumnRenamed("at", "order_time"), label)
 
-    add_surroundings(service, "flood_proximity", handle, orders, ENDS, water_levels=water_levels)
+    add_surroundings(service, "flood_proximity", handle, once(orders, ENDS), water_levels=water_levels)
     return table
 
 

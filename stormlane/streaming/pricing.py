@@ -14,7 +14,7 @@ from stormlane.plans.features import HOUR_KEY, settled_hours
 from stormlane.scratch import Stored, store
 from stormlane.sources.schemas import field_names
 from stormlane.sources.topics import Topic, as_json, as_messages
-from stormlane.streaming.orders import Surroundings, add_surroundings
+from stormlane.streaming.orders import Surroundings, add_surroundings, once
 from stormlane.streaming.service import Service
 
 PRICE_SCHEMA = (
@@ -46,4 +46,4 @@ def add_prices(service: Service, first_orders: DataFrame, weather: DataFrame, fe
         prices = with_prices(batch.with_closest_reading(batch.orders), fees, "at")
         topic.publish(as_messages(prices, as_json(*field_names(PRICE_SCHEMA)), received_at="at"), label)
 
-    add_surroundings(service, "prices", handle, first_orders, ["traffic_congestion_index"], weather)
+    add_surroundings(service, "prices", handle, once(first_orders, ["traffic_congestion_index"]), weather)

@@ -7,7 +7,7 @@ from dataclasses import asdict, replace
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ from stormlane.plans.history import History
 from stormlane.queries import predictions
 from tests.support import assert_same_rows, at, data_dir, frame, rows_of, sql_result, write_tables
 
+JUDGED = "service_type IN ('3h', '5h') AND delay_min IS NOT NULL"
 TRAINING = {**dict.fromkeys(SEGMENT, "string"), **dict.fromkeys((LABEL, *BASIC_FEATURES), "double")}
 
 
@@ -195,7 +196,7 @@ def test_baselines(spark, folder):
 
 def test_late_risk_beats_the_plain_late_share_on_later_orders(spark):
     folder = data_dir("sf0.1")
-    known = History(spark, folder).features.where("service_type IN ('3h', '5h') AND delay_min IS NOT NULL")
+    known = History(spark, folder).features.where(JUDGED)
     share = known.where(is_before(CUT_OFF)).agg(F.avg("is_late")).first()[0]
     predicted = predictions.late_risk_model(spark, folder)
     quality, plain = map(late_risk.quality, (predicted, predicted.withColumn("late_probability", F.lit(share))))
@@ -209,7 +210,8 @@ def test_late_risk_is_blind_to_later_outcomes_and_is_saved(spark, tables, tmp_pa
     first, second = (late_risk.train_and_predict(rows, f"{tmp_path}/model") for rows in (features, flipped))
     assert_same_rows(first.drop("is_late"), second.drop("is_late"))
     assert first.where("late_probability > 0 AND late_probability < 1").count() == first.count() > 0
-    assert PipelineModel.load(f"{tmp_path}/model").stages[-1].numFeatures == len(late_risk.risk_inputs())
+    later = features.where(~is_before(CUT_OFF)).where(JUDGED).withColumns(late_risk.risk_inputs())
+    assert_same_rows(late_risk.predict(late_risk.load(spark, f"{tmp_path}/model"), later).select(*first.columns), first)
 
 
 def test_late_risk_is_null_without_earlier_orders(spark, tmp_path):
