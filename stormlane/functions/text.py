@@ -80,6 +80,6 @@ def canonical_name(name: ColumnOrName) -> Column:
 
     @F.pandas_udf("string")
     def composed(names: pd.Series) -> pd.Series:
-        return names.str.normalize("NFC")
+        return names.str.lower().str.normalize("NFC")
 
-    return composed(F.lower(F.trim(name)))
+    return composed(F.trim(name))

@@ -152,7 +152,9 @@ def in_folds(table: DataFrame, recipe: Recipe) -> DataFrame:
         rows = rows.withColumn("context_segment", segment("three_way"))
     count, turn = F.col("count"), F.col("turn")
     turns = F.sequence(F.lit(0), F.least(count, F.lit(recipe.folds)) - 1)
-    fold = (F.floor(stable_fraction(recipe.seed, *values) * recipe.folds) + turn) % recipe.folds
+    # The last bits of an hour's mean severity depend on the order of summing, so the draw must not see them.
+    draw = stable_fraction(recipe.seed, *(F.col(name).cast("float") for name in (LABEL, *recipe.inputs)))
+    fold = (F.floor(draw * recipe.folds) + turn) % recipe.folds
     dealt = {"fold": F.when(all_present(*recipe.inputs), fold), "copies": F.ceil((count - turn) / recipe.folds)}
     return rows.groupBy(*values).count().withColumn("turn", F.explode(turns)).select(*values, *named(dealt))
 

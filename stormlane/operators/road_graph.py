@@ -9,7 +9,7 @@ from __future__ import annotations
 import heapq
 import itertools
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Set
 
 import numpy as np
 import pandas as pd
@@ -28,9 +28,13 @@ send_with_tasks(__name__)
 Rows = Iterator[tuple]
 
 MOST_EDGES_IN_TASK = 500_000
+# From this many sources on, searching the whole flooded map once for their target is cheaper than straying for each.
+MANY_SOURCES = 8
 # The scenarios of one target are dealt into this many parts, so that a popular target keeps several tasks busy.
 _PARTS_PER_TARGET = 4
 _ROWS_PER_BATCH = 10_000
+# A metre costs 1, and this much more under water: more than any route is long.
+_WATER_COST = 1 << 52
 
 _ROUTE_SCHEMA = (
     "scenario long, source long, target long, shortest_m long, shortest_flooded_m long, "
@@ -64,7 +68,7 @@ class RoadGraph:
         def search(questions: Rows) -> Rows:
             incoming = _adjacency(edges.value[:, [1, 0, 2]])
             for target, sources in questions:
-                remaining = _distances_to(incoming, target)
+                remaining = _costs_to(incoming, target)
                 yield from ((source, target, remaining[source]) for source in sources.tolist() if source in remaining)
 
         by_target = trips.groupBy("target").agg(F.collect_set("source"))
@@ -82,11 +86,12 @@ class RoadGraph:
             searched, remaining = None, {}
             for scenario, target, sources, under_water in questions:
                 if target != searched:
-                    searched, remaining = target, _distances_to(incoming, target)
+                    searched, remaining = target, _costs_to(incoming, target)
                 wet = set(() if under_water is None else under_water.tolist())
+                guide = _costs_to(incoming, target, wet) if wet and len(sources) >= MANY_SOURCES else remaining
                 for source in remaining.keys() & sources.tolist():
                     shortest = _driest_route(outgoing, remaining, wet, source, longest=remaining[source])
-                    safe = _driest_route(outgoing, remaining, wet, source) if shortest[1] else shortest
+                    safe = _driest_route(outgoing, guide, wet, source) if shortest[1] else shortest
                     yield scenario, source, target, *shortest[:2], *safe
 
         questions = trips.groupBy("scenario", "target").agg(F.collect_set("source").alias("sources"))
@@ -142,27 +147,29 @@ def _adjacency(edges: np.ndarray) -> dict[int, list[tuple[int, int]]]:
     return neighbours
 
 
-def _distances_to(incoming: dict, target: int) -> dict[int, int]:
-    """Dijkstra backwards: the distance to the target from every junction that has a route to it."""
-    distances, queue = {}, [(0, target)]
+def _costs_to(incoming: dict, target: int, flooded: Set[int] = frozenset()) -> dict[int, int]:
+    """Dijkstra backwards: the least cost to the target from every junction that has a route to it."""
+    costs, queue = {}, [(0, target)]
     while queue:
-        metres, junction = heapq.heappop(queue)
-        if junction not in distances:
-            distances[junction] = metres
+        cost, junction = heapq.heappop(queue)
+        if junction not in costs:
+            costs[junction] = cost
             for neighbour, length in incoming[junction]:
-                if neighbour not in distances:
-                    heapq.heappush(queue, (metres + length, neighbour))
-    return distances
+                if neighbour not in costs:
+                    in_water = junction in flooded or neighbour in flooded
+                    heapq.heappush(queue, (cost + length + in_water * length * _WATER_COST, neighbour))
+    return costs
 
 
-def _driest_route(outgoing: dict, remaining: dict, flooded: set, source: int, longest: float = np.inf) -> tuple:
+def _driest_route(outgoing: dict, remaining: dict, flooded: Set[int], source: int, longest: float = np.inf) -> tuple:
     """A* for the least flooded and then shortest route of at most ``longest`` metres: (metres, flooded, path).
 
-    ``remaining`` holds exact dry distances to the target, so the search strays only where water forces it to.
+    ``remaining`` holds the costs to the target. With those of the dry map, the search strays only where water
+    forces it to; with those of the flooded map, not at all.
     """
-    came_from, queue = {}, [(0, remaining[source], source, 0)]
+    came_from, queue = {}, [(remaining[source], source, 0)]
     while True:
-        wet, estimate, junction, previous = heapq.heappop(queue)
+        estimate, junction, previous = heapq.heappop(queue)
         if junction in came_from:
             continue
         came_from[junction] = previous
@@ -170,11 +177,11 @@ def _driest_route(outgoing: dict, remaining: dict, flooded: set, source: int, lo
             path = [junction]
             while junction := came_from[junction]:
                 path.append(junction)
-            return estimate, wet, path[::-1]
+            return estimate % _WATER_COST, estimate // _WATER_COST, path[::-1]
         so_far = estimate - remaining[junction]
         for neighbour, length in outgoing[junction]:
             if neighbour in remaining and neighbour not in came_from:
-                whole = so_far + length + remaining[neighbour]
-                if whole <= longest:
-                    in_water = junction in flooded or neighbour in flooded
-                    heapq.heappush(queue, (wet + length * in_water, whole, neighbour, junction))
+                in_water = junction in flooded or neighbour in flooded
+                whole = so_far + length + in_water * length * _WATER_COST + remaining[neighbour]
+                if whole % _WATER_COST <= longest:
+                    heapq.heappush(queue, (whole, neighbour, junction))

@@ -231,7 +231,7 @@ def flood_effect(features: DataFrame) -> DataFrame:
 
 def cancellations(orders: DataFrame, hours: Stored) -> DataFrame:
     """The share of distinct orders that is cancelled under each rain level and flood, against dry hours."""
-    is_cancelled = F.lower(F.trim("order_status")) == "cancelled"
+    is_cancelled = F.col("order_status").rlike(r"(?i)\A *cancelled *\z")
     distinct = (
         orders.where(F.col("order_id").isNotNull())
         .groupBy("order_id")

@@ -69,7 +69,7 @@ def _with_safe_routes(reviews: DataFrame, sightings: DataFrame, roads: RoadMap)
 
 
 def _bonus() -> Column:
-    """What keeps the driver's pay per minute at its dry level, and in heavy rain at least the rain incentive."""
+    """What keeps a trip's pay per minute at its dry level, and in heavy rain at least the rain incentive."""
     for_time = F.col("adaptive_eta_min") / positive("original_eta_min") - 1
     for_rain = flag(is_wet()) * (RAIN_INCENTIVE_MULTIPLIER - 1)
     share = F.least(F.greatest(for_time, for_rain), F.lit(GREATEST_BONUS_SHARE))

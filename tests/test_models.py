@@ -70,9 +70,10 @@ def test_a_segment_needs_fifty_rows_and_a_usable_one(spark):
     assert (single.intercept, single.coefficients) == (rows[-1][LABEL], [0] * 5)
 
 
-def test_the_split_ignores_row_order_and_shares_out_copies(spark):
+def test_the_split_ignores_row_order_and_rounding_and_shares_out_copies(spark):
     rows = [*trips(2000), *list(trips(1)) * 1000]
-    forward, backward = (eta.train(training_table(spark, some)).trained[0] for some in (rows, rows[::-1]))
+    nudged = [{**row, "flood_severity": math.nextafter(row["flood_severity"], 1)} for row in reversed(rows)]
+    forward, backward = (eta.train(training_table(spark, some)).trained[0] for some in (rows, nudged))
     assert forward.test_rows == backward.test_rows == pytest.approx(600, abs=60)
     assert forward.coefficients == pytest.approx(backward.coefficients)
 

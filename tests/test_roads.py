@@ -101,7 +101,8 @@ def test_shortest_routes(town, history, road_map):
     assert_same_rows(roads.shortest_routes(history.orders, road_map), expected)
 
 
-def test_routes_around_floods(town, history, road_map):
+@pytest.fixture(scope="module")
+def routes_in_floods(town):
     expected = []
     for hour in range(3):
         costs = [(a, b, (length, length * bool({a, b} & town.flooded(hour)))) for a, b, length in town.edges]
@@ -109,7 +110,16 @@ def test_routes_around_floods(town, history, road_map):
         for order, trip in town.trips(hour):
             expected.append(order | dict(zip(roads.ROUTE_LENGTHS, map(known, shortest[trip] + safest[trip][::-1]))))
     assert any(row["safe_route_m"] != row["shortest_m"] for row in expected)
-    assert_same_rows(roads.flood_aware_routes(history.orders, history.flood_reports, road_map), expected)
+    return expected
+
+
+def test_routes_around_floods(history, road_map, routes_in_floods):
+    assert_same_rows(roads.flood_aware_routes(history.orders, history.flood_reports, road_map), routes_in_floods)
+
+
+def test_routes_around_floods_to_popular_targets(spark, history, routes_in_floods, monkeypatch):
+    monkeypatch.setattr("stormlane.operators.road_graph.MANY_SOURCES", 1)
+    assert_same_rows(places.flood_aware_routes(spark, history.raw.path), routes_in_floods)
 
 
 def test_cut_off_areas(town, history, road_map):
