@@ -17,7 +17,7 @@ from stormlane.jobs.batch import DEFAULT_STAGES, STAGES, BatchRun
 from stormlane.jobs.incremental import FeatureTable
 from stormlane.plans.history import History
 from stormlane.session import build_session
-from stormlane.sources.formats import RawFolder, write_csv, write_parquet
+from stormlane.sources.formats import MULTILINE_CSV_SETTING, RawFolder, write_csv, write_parquet
 from stormlane.sources.topics import drop_folder, open_topic
 from stormlane.sources.warehouse import Warehouse
 from stormlane.streaming.deployment import SERVICES, Deployment
@@ -40,8 +40,7 @@ _FOLDERS = {
 
 def batch(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run the batch stages from the raw tables to the reports, skipping those that are finished."""
-    raw = RawFolder(spark, options.raw, options.multiline_csv)
-    run = BatchRun(raw, Warehouse(spark, options.out, options.csv_copies))
+    run = BatchRun(RawFolder(spark, options.raw), Warehouse(spark, options.out, options.csv_copies))
     run.run(options.stages, options.again)
     run.row_counts(options.stages).show(_SHOWN_ROWS, truncate=False)
 
@@ -122,6 +121,7 @@ def _operate(service: Service, options: argparse.Namespace) -> None:
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="stormlane", description=__doc__)
+    parser.add_argument("--multiline-csv", action="store_true", help="allow line breaks inside quoted CSV cells")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(command: Command, *folders: str) -> argparse.ArgumentParser:
@@ -139,7 +139,6 @@ def build_parser() -> argparse.ArgumentParser:
     options = add(batch, "raw", "out")
     options.add_argument("--stages", nargs="+", choices=STAGES, default=DEFAULT_STAGES)
     options.add_argument("--again", action="store_true", help="run finished stages too")
-    options.add_argument("--multiline-csv", action="store_true", help="allow line breaks inside quoted cells")
     options.add_argument("--no-csv-copies", dest="csv_copies", action="store_false", help="write only reports as CSV")
     add(apply_load, "load", "raw", "out")
     add(merge_orders, "load", "out")
@@ -159,4 +158,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("stormlane").setLevel(logging.INFO)
-    options.command(build_session(), options)
+    settings = {MULTILINE_CSV_SETTING: "true"} if options.multiline_csv else {}
+    options.command(build_session(settings=settings), options)

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stormlane.jobs import processing, reports, training
+from stormlane.jobs import processing, reports, stores, training
 from stormlane.session import concurrently
 from stormlane.sources.files import Location
 from stormlane.sources.formats import RawFolder
@@ -48,7 +48,9 @@ STAGES = {
     "quality": Stage(processing.check_orders, [processing.ORDER_QUALITY], "deliveries"),
     "market_fees": Stage(processing.derive_market_fees, [processing.MARKET_FEES], "market_hours"),
     "catalog": Stage(processing.publish_catalog, raw_table="flood_points"),
+    "route_profiles": Stage(stores.refresh_route_profiles, needs=["features"]),
     "models": Stage(training.train_eta, needs=["features"]),
+    "wide_models": Stage(training.train_wide_eta, needs=["features"]),
     "predictions": Stage(training.score_history, [training.PREDICTIONS], needs=["models"]),
 }
 # The others are asked for by name. Training, for one, replaces the models that live services load.

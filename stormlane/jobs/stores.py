@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormlane.functions.columns import all_of
+from stormlane.jobs.processing import FEATURES
 from stormlane.operators.versions import newest_per_key
 from stormlane.plans import exports, quotes, routes
 from stormlane.session import concurrently
@@ -118,3 +119,10 @@ class RouteStore:
         """The dry and the flooded profile between two positions, as far as they are known."""
         cells = (math.floor(routes.ROUTE_CELLS_PER_DEGREE * degrees) for degrees in (*sender, *receiver))
         return self.table.read().where(all_of(F.col(name) == cell for name, cell in zip(routes.CELL_PAIR, cells)))
+
+
+def refresh_route_profiles(out: Warehouse) -> RouteStore:
+    """Bring the warehouse's route profiles up to date with its stored features."""
+    profiles = RouteStore(out.spark, f"{out.path}/route_profiles")
+    profiles.refresh(out.read(FEATURES))
+    return profiles

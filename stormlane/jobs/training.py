@@ -15,7 +15,7 @@ from stormlane.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-ETA_MODELS = "eta"
+ETA_MODELS, WIDE_ETA_MODELS = "eta", "eta_wide"
 PREDICTIONS = "eta_predictions"
 # The columns of the feature table that training and scoring read.
 MODEL_COLUMNS = (
@@ -42,6 +42,11 @@ def train_eta(out: Warehouse, recipe: eta.Recipe = eta.BASIC_RECIPE, name: str =
     return models
 
 
+def train_wide_eta(out: Warehouse) -> eta.EtaModels:
+    """Train the models with nine inputs. Live orders lack some of those, so they are saved apart."""
+    return train_eta(out, eta.WIDE_RECIPE, WIDE_ETA_MODELS)
+
+
 def score_history(out: Warehouse) -> DataFrame:
     """Write a prediction for every fast-service order that has its inputs, and log how many have not."""
     models = eta.EtaModels.load(out.spark, out.model_path(ETA_MODELS))

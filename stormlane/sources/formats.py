@@ -16,6 +16,8 @@ from stormlane.functions.times import parse_iso
 from stormlane.sources.files import Location
 from stormlane.sources.schemas import RAW_TABLES, Schema, as_struct, columns_of_type, ddl
 
+MULTILINE_CSV_SETTING = "spark.stormlane.multilineCsv"
+
 # RFC 4180 in UTF-8 with a header. Blanks around a value belong to it.
 _CSV_DIALECT = {
     "header": "true",
@@ -78,7 +80,10 @@ def _mode(replace: bool) -> str:
 
 @dataclass(frozen=True)
 class RawFolder:
-    """A folder that holds each of ``RAW_TABLES`` as a file or folder ``<table>.parquet`` or ``<table>.csv``."""
+    """A folder that holds each of ``RAW_TABLES`` as a file or folder ``<table>.parquet`` or ``<table>.csv``.
+
+    Line breaks inside CSV cells need ``multiline_csv``, or the session setting that allows them in all folders.
+    """
 
     spark: SparkSession
     path: str
@@ -104,7 +109,8 @@ class RawFolder:
     def read(self, table: str) -> DataFrame:
         path, schema = self.locate(table).path, RAW_TABLES[table]
         if path.endswith(".csv"):
-            return read_csv(self.spark, path, schema, self.multiline_csv)
+            multiline = self.multiline_csv or self.spark.conf.get(MULTILINE_CSV_SETTING, "false").lower() == "true"
+            return read_csv(self.spark, path, schema, multiline)
         return self.spark.read.schema(ddl(schema)).parquet(path)
 
     def column_names(self, table: str) -> list[str]:

@@ -8,8 +8,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from stormlane.jobs import batch, processing, stores
+from stormlane.jobs import batch, processing, stores, training
 from stormlane.jobs.incremental import FeatureTable, daily_summary
+from stormlane.models.eta import EtaModels
 from stormlane.plans.history import History
 from stormlane.sources.formats import RawFolder
 from stormlane.sources.schemas import DELIVERIES, ETA_POSTS
@@ -70,6 +71,14 @@ def test_a_stage_that_ran_again_makes_its_readers_due(run):
     assert run.run(["features", "models", "predictions"]) == ["predictions"]
 
 
+def test_further_stages_run_by_name(run, spark, tables):
+    run.run(["quality", "market_fees", "route_profiles", "wide_models"])
+    assert_same_rows(run.out.read(processing.ORDER_QUALITY), sql_result(tables, "order_quality_report"))
+    profiles = stores.RouteStore(spark, f"{run.out.path}/route_profiles")
+    assert_same_rows(profiles.table.read(), sql_result(tables, "route_feature_store"))
+    assert len(EtaModels.load(spark, run.out.model_path(training.WIDE_ETA_MODELS)).segments) == 6
+
+
 def test_a_changed_raw_table_makes_its_stage_due(spark, tmp_path):
     raw = RawFolder(spark, write_tables(tmp_path / "raw", deliveries=[{"order_id": "a"}]))
     run = batch.BatchRun(raw, Warehouse(spark, f"{tmp_path}/out", csv_copies=False))

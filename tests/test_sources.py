@@ -13,7 +13,7 @@ from stormlane.functions.times import to_instant
 from stormlane.session import concurrently, overridden
 from stormlane.sources import topics
 from stormlane.sources.files import Location
-from stormlane.sources.formats import RawFolder, write_csv
+from stormlane.sources.formats import MULTILINE_CSV_SETTING, RawFolder, write_csv
 from stormlane.sources.schemas import MESSAGES, WEATHER_HOURS, ddl
 from stormlane.sources.tables import AppendTable, KeyedTable
 from tests.support import assert_same_rows, at, frame, rows_of
@@ -46,6 +46,12 @@ def test_a_bad_csv_cell_becomes_null_and_the_others_stay(spark, tmp_path):
     assert known == [{"observed_at": at(), "rhum": 80, "prcp": 1.5}, {"air_temp": 27.5, "coco": 9}]
 
 
+def test_a_session_setting_allows_line_breaks_in_all_folders(spark, tmp_path):
+    (tmp_path / "deliveries.csv").write_text('order_id\n"two\nlines"\n')
+    with overridden(spark, {MULTILINE_CSV_SETTING: True}):
+        assert RawFolder(spark, str(tmp_path)).read("deliveries").first().order_id == "two\nlines"
+
+
 def test_a_missing_table_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="deliveries"):
         RawFolder(spark, str(tmp_path)).read("deliveries")
