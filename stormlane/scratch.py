@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stormlane.session import overridden, shuffle_partitions
 from stormlane.sources.files import Location
 
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
@@ -105,11 +106,27 @@ def store(rows: DataFrame, label: str, read_by: SparkSession | None = None) -> S
     return Stored(spark.read.schema(rows.schema).parquet(path), measured["count"], measured["bytes"] or 0)
 
 
+def store_bucketed(rows: DataFrame, key: str, label: str) -> DataFrame:
+    """Compute ``rows`` once into buckets in the shared folder, so that no join or grouping on ``key`` shuffles them."""
+    spark, name = rows.sparkSession, f"stormlane_{uuid.uuid4().hex}"
+    rows.write.bucketBy(shuffle_partitions(spark), key).saveAsTable(name, "parquet", path=new_folder(spark, label))
+    try:
+        return spark.table(name)
+    finally:
+        # Only the catalog can declare buckets. The plan keeps that knowledge, and the files stay where they are.
+        spark.sql(f"DROP TABLE {name}")
+
+
+def dropping_shuffles(spark: SparkSession) -> contextlib.AbstractContextManager[None]:
+    """Within the block, Spark frees the shuffle files behind each stored result as soon as it is written."""
+    return overridden(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True})
+
+
 def _row_bytes(schema: T.StructType) -> Column:
     """Uncompressed size of a row: a word per value, plus the contents of texts and arrays."""
     total = F.lit(_WORD_BYTES * (1 + _words(schema))).cast("long")
     for field in schema:
-        if isinstance(field.dataType, T.StringType):
+        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
             total += F.coalesce(F.octet_length(field.name), F.lit(0))
         elif isinstance(field.dataType, T.ArrayType):
             length = F.coalesce(F.array_size(field.name), F.lit(0)).cast("long")

@@ -24,6 +24,11 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The full address, with the file system that Spark assumes for a path that names none."""
+        return self._files.makeQualified(self._handle).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._files.exists(self._handle)
 
@@ -36,6 +41,10 @@ class Location:
         listing = self._jvm_class("scala.Predef").genericWrapArray(paths).mkString("\n")
         return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files in this folder."""
+        return self._files.getContentSummary(self._handle).getLength()
+
     def fingerprint(self) -> str:
         """Text that changes when a file here is added, removed or rewritten."""
         summary = self._files.getContentSummary(self._handle)
@@ -47,19 +56,19 @@ class Location:
 
     def make_temporary_folder(self) -> None:
         """Make a new folder here that is removed when the application ends."""
-        self._make_new_folder()
+        self.make_new_folder()
         self._files.deleteOnExit(self._handle)
 
     @contextlib.contextmanager
     def made_for_block(self) -> Iterator[Location]:
         """Make a new folder here that is removed when the ``with`` block ends."""
-        self._make_new_folder()
+        self.make_new_folder()
         try:
             yield self
         finally:
             self._files.delete(self._handle, True)
 
-    def _make_new_folder(self) -> None:
+    def make_new_folder(self) -> None:
         if self.exists():
             raise FileExistsError(f"{self.path} exists already.")
         self.make_folder()
