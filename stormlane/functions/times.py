@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 from stormlane.functions.columns import ColumnOrName, column, reusable
 
-# The city's clock is UTC+7 all year.
+# A fixed offset from UTC, or the name of a time zone with all its changes of the clock.
+Zone = timedelta | str
+
+# The home city's clock is UTC+7 all year.
 LOCAL_OFFSET = timedelta(hours=7)
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
@@ -78,8 +81,10 @@ def month_start(time: ColumnOrName) -> Column:
 
 
 @reusable
-def to_local(utc_time: ColumnOrName, offset: timedelta = LOCAL_OFFSET) -> Column:
-    return column(utc_time) + offset
+def to_local(utc_time: ColumnOrName, zone: Zone = LOCAL_OFFSET) -> Column:
+    if isinstance(zone, str):
+        return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_time)
+    return column(utc_time) + zone
 
 
 @reusable

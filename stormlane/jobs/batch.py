@@ -51,6 +51,7 @@ STAGES = {
     "route_profiles": Stage(stores.refresh_route_profiles, needs=["features"]),
     "models": Stage(training.train_eta, needs=["features"]),
     "wide_models": Stage(training.train_wide_eta, needs=["features"]),
+    "portable_models": Stage(training.publish_eta, needs=["models"]),
     "predictions": Stage(training.score_history, [training.PREDICTIONS], needs=["models"]),
 }
 # The others are asked for by name. Training, for one, replaces the models that live services load.
@@ -59,6 +60,7 @@ DEFAULT_STAGES = (*PROCESSING_STAGES, "features", "delays", "income", "routes")
 
 class BatchRun:
     def __init__(self, raw: RawFolder, out: Warehouse):
+        raw.city.check_zone(raw.spark)
         self.raw = raw
         self.out = out
 
@@ -110,5 +112,5 @@ class BatchRun:
     def _input_digest(self, stage: Stage) -> str:
         inputs = [self._marker(earlier).read_text() or "" for earlier in stage.needs]
         if stage.raw_table:
-            inputs.append(self.raw.locate(stage.raw_table).fingerprint())
+            inputs += [self.raw.locate(stage.raw_table).fingerprint(), repr(self.raw.city), self.out.period]
         return hashlib.sha256("\n".join(inputs).encode()).hexdigest()

@@ -27,20 +27,21 @@ def process_weather(raw: RawFolder, out: Warehouse) -> DataFrame:
     readings = raw.read("weather_hours")
     if readings.isEmpty():
         raise ValueError(f"The weather input in {raw.path} has no rows; the processed table was left as it was.")
-    return out.publish(WEATHER, cleaning.clean_weather(readings))
+    return out.publish(WEATHER, cleaning.clean_weather(readings, raw.city.zone))
 
 
 def process_orders(raw: RawFolder, out: Warehouse) -> DataFrame:
-    return out.publish(ORDERS, cleaning.clean_orders(raw.read("deliveries")))
+    return out.publish(ORDERS, cleaning.clean_orders(raw.read("deliveries"), raw.city.zone), by_period=True)
 
 
 def process_market(raw: RawFolder, out: Warehouse) -> DataFrame:
-    return out.publish(MARKET, cleaning.clean_market(raw.read("market_hours")))
+    return out.publish(MARKET, cleaning.clean_market(raw.read("market_hours"), raw.city.zone))
 
 
 def process_floods(raw: RawFolder, out: Warehouse) -> DataFrame:
     """Write the detailed flood table, and from it the one per hour and place."""
-    reports, _ = out.write(FLOOD_REPORTS, cleaning.clean_flood_reports(raw.read("flood_reports")))
+    cleaned = cleaning.clean_flood_reports(raw.read("flood_reports"), raw.city.area, zone=raw.city.zone)
+    reports, _ = out.write(FLOOD_REPORTS, cleaned)
     concurrently(out.spark, lambda: out.copy_as_csv(FLOOD_REPORTS, reports), lambda: publish_flood_places(reports, out))
     return reports
 
@@ -104,15 +105,17 @@ def build_features(out: Warehouse) -> DataFrame:
         spark, *(lambda name=name: out.read(name) for name in (ORDERS, WEATHER, FLOOD_REPORTS, MARKET))
     )
 
-    def write() -> tuple[DataFrame, int]:
-        hours = store(features.hourly_conditions(weather, reports, market_rows), "hours")
-        return out.write(FEATURES, features.order_features(orders, hours))
-
-    (table, written), expected, _ = concurrently(
-        spark, write, orders.count, lambda: set_aside_conflicts(weather, market_rows, out)
+    hours, expected, _ = concurrently(
+        spark,
+        lambda: store(features.hourly_conditions(weather, reports, market_rows), "hours"),
+        orders.count,
+        lambda: set_aside_conflicts(weather, market_rows, out),
     )
-    if written != expected:
-        raise RuntimeError(f"The joins turned {expected} orders into {written} rows.")
+    # Counting the join reads only its key, and comes first so that a failure leaves the earlier table as it is.
+    joined = features.order_features(orders, hours)
+    if (count := joined.count()) != expected:
+        raise RuntimeError(f"The joins turned {expected} orders into {count} rows; {FEATURES} was not written.")
+    table, _ = out.write(FEATURES, joined, by_period=True)
     out.export_sample(f"{FEATURES}_sample", table, SAMPLE_SIZE)
     return table
 

@@ -14,22 +14,6 @@ from stormlane.scratch import store
 from stormlane.session import concurrently
 from stormlane.sources.warehouse import Warehouse
 
-# The columns of the feature table that the three analyses read.
-REPORT_COLUMNS = (
-    "service_type",
-    "shipping_distance",
-    "prcp_mm",
-    "condition_label",
-    "is_heavy_rain",
-    "rain_level",
-    "has_flood",
-    "flood_avg_severity",
-    "traffic_congestion_index",
-    "delivery_fee_avg_vnd",
-    "actual_duration_min",
-    "delay_min",
-    "is_late",
-)
 # The single-measure reports cut from the route summary.
 ROUTE_EXTRACTS = {
     "route_distance": "avg_distance_all_m",

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from stormlane.functions import conditions
 from stormlane.functions.columns import finite, or_default, with_costly
 from stormlane.functions.geo import CITY, REPORT, Area
-from stormlane.functions.times import LOCAL_OFFSET, parse_iso, period_start, to_local
+from stormlane.functions.times import LOCAL_OFFSET, Zone, minutes_between, parse_iso, period_start, to_local
 
 # The station's measures, and their names with units.
 WEATHER_NAMES = {
@@ -25,6 +24,7 @@ WEATHER_NAMES = {
     "coco": "coco_code",
 }
 ORDER_TIMES = ("created_at", "delivered_at", "expected_delivery_time")
+ELAPSED = {"delivered_at": "minutes_to_delivery", "expected_delivery_time": "minutes_to_deadline"}
 # Sources whose flood reports need no verification.
 TRUSTED_SOURCES = ("iot", "station")
 
@@ -33,19 +33,17 @@ def with_finite_numbers(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: finite(name) for name, data_type in rows.dtypes if data_type == "double"})
 
 
-def with_local_time(
-    rows: DataFrame, name: str, offset: timedelta, parse: Callable[[str], Column] = parse_iso
-) -> DataFrame:
+def with_local_time(rows: DataFrame, name: str, zone: Zone, parse: Callable[[str], Column] = parse_iso) -> DataFrame:
     """Replace a column of UTC times written as text with local times; null where it is unreadable."""
-    return with_costly(rows, **{name: to_local(parse(name), offset)})
+    return with_costly(rows, **{name: to_local(parse(name), zone)})
 
 
-def clean_weather(raw: DataFrame, offset: timedelta = LOCAL_OFFSET) -> DataFrame:
+def clean_weather(raw: DataFrame, zone: Zone = LOCAL_OFFSET) -> DataFrame:
     """Station readings with units in their names, a condition label and the heavy-rain flag."""
     readings = (
         with_finite_numbers(raw)
         .withColumnsRenamed(WEATHER_NAMES)
-        .withColumns({"observed_at": to_local("observed_at", offset), "prcp_mm": or_default("prcp_mm", 0.0)})
+        .withColumns({"observed_at": to_local("observed_at", zone), "prcp_mm": or_default("prcp_mm", 0.0)})
     )
     return readings.select(
         "observed_at",
@@ -56,9 +54,15 @@ def clean_weather(raw: DataFrame, offset: timedelta = LOCAL_OFFSET) -> DataFrame
     )
 
 
-def clean_orders(raw: DataFrame, offset: timedelta = LOCAL_OFFSET) -> DataFrame:
-    """Every exported row, repeats included, in local time and keyed by its hour of creation."""
-    orders = with_finite_numbers(raw).withColumns({name: to_local(name, offset) for name in ORDER_TIMES})
+def clean_orders(raw: DataFrame, zone: Zone = LOCAL_OFFSET) -> DataFrame:
+    """Every exported row, repeats included, in local time and keyed by its hour of creation.
+
+    Where clocks change, local times do not tell how long an order took. So under a named zone the rows also get
+    their ``ELAPSED`` minutes, measured in UTC.
+    """
+    if isinstance(zone, str):
+        raw = raw.withColumns({name: minutes_between("created_at", end) for end, name in ELAPSED.items()})
+    orders = with_finite_numbers(raw).withColumns({name: to_local(name, zone) for name in ORDER_TIMES})
     return orders.withColumn("hour_timestamp", period_start("created_at"))
 
 
@@ -66,19 +70,19 @@ def clean_flood_reports(
     raw: DataFrame,
     area: Area = CITY,
     severity: conditions.SeverityFormula = conditions.weighted_severity,
-    offset: timedelta = LOCAL_OFFSET,
+    zone: Zone = LOCAL_OFFSET,
 ) -> DataFrame:
     """Trusted reports inside the area, with their severity. A report with an unreadable time stays."""
     trusted = F.col("verified") | F.col("report_source").isin(*TRUSTED_SOURCES)
-    reports = with_local_time(with_finite_numbers(raw.where(area.contains(REPORT) & trusted)), "reported_at", offset)
+    reports = with_local_time(with_finite_numbers(raw.where(area.contains(REPORT) & trusted)), "reported_at", zone)
     return reports.withColumns(
         {"severity_score": severity("depth_cm", "duration_min"), "hour_timestamp": period_start("reported_at")}
     )
 
 
-def clean_market(raw: DataFrame, offset: timedelta = LOCAL_OFFSET) -> DataFrame:
+def clean_market(raw: DataFrame, zone: Zone = LOCAL_OFFSET) -> DataFrame:
     """Traffic and prices with their congestion level."""
-    return with_local_time(with_finite_numbers(raw), "observed_at", offset).withColumns(
+    return with_local_time(with_finite_numbers(raw), "observed_at", zone).withColumns(
         {
             "congestion_level": conditions.congestion_level("traffic_congestion_index"),
             "hour_timestamp": period_start("observed_at"),

@@ -15,6 +15,7 @@ from stormlane.operators.intervals import summarise_spans
 from stormlane.operators.joins import lookup
 from stormlane.operators.versions import agreed_per_key
 from stormlane.plans import floods
+from stormlane.plans.cleaning import ELAPSED
 from stormlane.scratch import Stored
 
 HOUR_KEY = "hour_timestamp"
@@ -82,9 +83,13 @@ def with_conditions(rows: DataFrame, hours: Stored) -> DataFrame:
 
 def with_delays(orders: DataFrame) -> DataFrame:
     """Add each cleaned order's durations and delay, and its hour and day of the week."""
+
+    def minutes_to(end: str) -> Column:
+        return F.col(ELAPSED[end]) if ELAPSED[end] in orders.columns else minutes_between("created_at", end)
+
     durations = {
-        "actual_duration_min": minutes_between("created_at", "delivered_at"),
-        "expected_duration_min": minutes_between("created_at", "expected_delivery_time"),
+        "actual_duration_min": minutes_to("delivered_at"),
+        "expected_duration_min": minutes_to("expected_delivery_time"),
     }
     delay = hundredths(column("actual_duration_min") - column("expected_duration_min"))
     marks = {
@@ -92,7 +97,7 @@ def with_delays(orders: DataFrame) -> DataFrame:
         "order_hour": F.hour("created_at"),
         "order_dow": F.dayofweek("created_at"),
     }
-    return orders.withColumns(durations).withColumn("delay_min", delay).withColumns(marks)
+    return orders.withColumns(durations).withColumn("delay_min", delay).withColumns(marks).drop(*ELAPSED.values())
 
 
 def order_features(orders: DataFrame, hours: Stored) -> DataFrame:

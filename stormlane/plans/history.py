@@ -7,6 +7,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stormlane.functions.city import HOME, City
 from stormlane.plans import cleaning
 from stormlane.plans.features import hourly_conditions, order_features
 from stormlane.scratch import Stored, store
@@ -23,25 +24,28 @@ class History:
     ``sources``; the others are not read for them.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, sources: Sequence[str] = (WEATHER, FLOODS, MARKET)):
-        self.raw = RawFolder(spark, data_dir)
+    def __init__(
+        self, spark: SparkSession, data_dir: str, sources: Sequence[str] = (WEATHER, FLOODS, MARKET), city: City = HOME
+    ):
+        self.raw = RawFolder(spark, data_dir, city=city)
+        self.city = city
         self.sources = sources
 
     @cached_property
     def orders(self) -> DataFrame:
-        return cleaning.clean_orders(self.raw.read("deliveries"))
+        return cleaning.clean_orders(self.raw.read("deliveries"), self.city.zone)
 
     @cached_property
     def weather(self) -> DataFrame:
-        return cleaning.clean_weather(self.raw.read("weather_hours"))
+        return cleaning.clean_weather(self.raw.read("weather_hours"), self.city.zone)
 
     @cached_property
     def market(self) -> DataFrame:
-        return cleaning.clean_market(self.raw.read("market_hours"))
+        return cleaning.clean_market(self.raw.read("market_hours"), self.city.zone)
 
     @cached_property
     def flood_reports(self) -> DataFrame:
-        return cleaning.clean_flood_reports(self.raw.read("flood_reports"))
+        return cleaning.clean_flood_reports(self.raw.read("flood_reports"), self.city.area, zone=self.city.zone)
 
     @cached_property
     def hours(self) -> Stored:

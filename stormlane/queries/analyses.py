@@ -15,7 +15,7 @@ from stormlane.sources.warehouse import Warehouse
 
 def delay_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the three delay reports; the effect of rain on the lateness of the fast services."""
-    return reports.analyse_delays(with_stored_features(spark, data_dir, reports.REPORT_COLUMNS))
+    return reports.analyse_delays(with_stored_features(spark, data_dir))
 
 
 def compound_risk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +77,7 @@ def rain_during_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def income_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the two income reports; what rain and floods cost drivers per minute."""
-    return reports.analyse_income(with_stored_features(spark, data_dir, reports.REPORT_COLUMNS))
+    return reports.analyse_income(with_stored_features(spark, data_dir))
 
 
 def pricing_simulation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +133,7 @@ def active_drivers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the five route reports; distance, duration and efficiency by rain and flood."""
-    return reports.analyse_routes(with_stored_features(spark, data_dir, reports.REPORT_COLUMNS))
+    return reports.analyse_routes(with_stored_features(spark, data_dir))
 
 
 def flood_duration_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

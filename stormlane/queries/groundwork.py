@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import SparkSession
 
 from stormlane.jobs.processing import FEATURES
@@ -14,10 +12,10 @@ from stormlane.scratch import new_folder
 from stormlane.sources.warehouse import Warehouse
 
 
-def with_stored_features(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> Warehouse:
-    """A warehouse whose feature table has just the columns that one job reads."""
+def with_stored_features(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A warehouse with the whole feature table, as the batch jobs store it."""
     out = Warehouse.temporary(spark)
-    out.write(FEATURES, History(spark, data_dir).features.select(*columns))
+    out.write(FEATURES, History(spark, data_dir).features, by_period=True)
     return out
 
 

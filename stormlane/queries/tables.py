@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stormlane.jobs import processing, stores
+from stormlane.jobs import cities, processing, stores
 from stormlane.jobs.batch import BatchRun
 from stormlane.plans import features, market, quality
 from stormlane.plans.history import FLOODS, WEATHER, History
@@ -54,7 +54,7 @@ def final_features(spark: SparkSession, data_dir: str) -> DataFrame:
     history, out = History(spark, data_dir), Warehouse.temporary(spark)
     concurrently(
         spark,
-        lambda: out.write(processing.ORDERS, history.orders),
+        lambda: out.write(processing.ORDERS, history.orders, by_period=True),
         lambda: out.write(processing.WEATHER, history.weather),
         lambda: out.write(processing.FLOOD_REPORTS, history.flood_reports),
         lambda: out.write(processing.MARKET, history.market),
@@ -64,11 +64,16 @@ def final_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_run_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the batch side from the raw tables to all reports; the row count of every data set."""
-    run = BatchRun(RawFolder(spark, data_dir), Warehouse.temporary(spark, csv_copies=False))
+    run = BatchRun(RawFolder(spark, data_dir), Warehouse.temporary(spark))
     run.run()
     return run.row_counts()
 
 
+def city_profile_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the feature table under two cities' time zones and borders; their orders and conditions per hour."""
+    return cities.run_profiles(RawFolder(spark, data_dir), Warehouse.temporary(spark))
+
+
 def hourly_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weather, flood and market conditions in exactly one row per hour; conflicting rows are set aside."""
     history, out = History(spark, data_dir), Warehouse.temporary(spark)

@@ -6,6 +6,7 @@ import contextlib
 import uuid
 from collections.abc import Iterator
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -17,6 +18,7 @@ class Location:
         self.path = str(path).rstrip("/")
         self._handle = self._jvm_class("org.apache.hadoop.fs.Path")(self.path)
         self._files = self._handle.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._published_here = False
 
     def _jvm_class(self, name: str):
         return getattr(self.spark._jvm, name)
@@ -29,6 +31,11 @@ class Location:
         """The full address, with the file system that Spark assumes for a path that names none."""
         return self._files.makeQualified(self._handle).toUri().toASCIIString()
 
+    def in_arrow(self) -> tuple[FileSystem, str]:
+        """The file system and path by which Python code in tasks can reach this place."""
+        scheme, _, rest = self.uri.partition(":")
+        return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")
+
     def exists(self) -> bool:
         return self._files.exists(self._handle)
 
@@ -100,3 +107,10 @@ class Location:
         """Give a finished draft this name in one step, so that readers see all of it or nothing."""
         if self.exists() or not self._files.rename(draft._handle, self._handle):
             raise FileExistsError(f"Cannot publish {self.path}: another writer was there first.")
+        self._published_here = True
+
+    def withdraw(self) -> None:
+        """Remove what this very object has published. Nothing else can be removed."""
+        if not self._published_here:
+            raise PermissionError(f"{self.path} was not published by this run.")
+        self._files.delete(self._handle, True)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import urllib.parse
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from stormlane.functions.city import HOME, City
 from stormlane.functions.times import parse_iso
 from stormlane.sources.files import Location
 from stormlane.sources.schemas import RAW_TABLES, Schema, as_struct, columns_of_type, ddl
@@ -29,9 +31,10 @@ _CSV_DIALECT = {
 }
 # An unquoted empty cell is null anyway; naming an unused marker keeps a quoted one an empty text.
 _UNUSED_NULL_MARKER = "\u0000null"
+_ANY_AGE = "365000d"
 
 
-def read_csv(spark: SparkSession, path: str, schema: Schema, multiline: bool = False) -> DataFrame:
+def read_csv(spark: SparkSession, path: str | list[str], schema: Schema, multiline: bool = False) -> DataFrame:
     """Read CSV by position under a declared schema; a cell that does not fit its type becomes null.
 
     ``multiline`` allows line breaks inside quotes, at the price that a file is no longer split across tasks.
@@ -56,9 +59,14 @@ def from_records(spark: SparkSession, records: Iterable[Mapping], schema: Struct
     return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(declared)), declared)
 
 
-def read_parquet(spark: SparkSession, paths: Sequence[str], schema: StructType | str) -> DataFrame:
+def read_parquet(spark: SparkSession, paths: Sequence[str], schema: StructType | str, **options: str) -> DataFrame:
     """The rows in the folders, of which there may be none."""
-    return spark.read.schema(schema).parquet(*paths) if paths else from_records(spark, [], schema)
+    return spark.read.schema(schema).options(**options).parquet(*paths) if paths else from_records(spark, [], schema)
+
+
+def stream_parquet(spark: SparkSession, path: str, schema: StructType | str, **options: object) -> DataFrame:
+    """The files that appear at a path, whatever their age. Left alone, Spark passes over those a week behind."""
+    return spark.readStream.schema(schema).options(maxFileAge=_ANY_AGE, **options).parquet(path)
 
 
 def counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
@@ -67,11 +75,11 @@ def counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
     return rows.observe(observation, F.count("*").alias("rows")), observation
 
 
-def write_parquet(rows: DataFrame, path: str, replace: bool = True) -> int:
+def write_parquet(rows: DataFrame, path: str, replace: bool = True, partition_by: Sequence[str] = ()) -> int:
     """Write a Parquet table and return its row count, taken in the same pass."""
     observed, written = counted(rows)
-    observed.write.mode(_mode(replace)).parquet(path)
-    return written.get["rows"]
+    observed.write.mode(_mode(replace)).parquet(path, partitionBy=list(partition_by) or None)
+    return written.get.get("rows", 0)
 
 
 def _mode(replace: bool) -> str:
@@ -83,16 +91,13 @@ class RawFolder:
     """A folder that holds each of ``RAW_TABLES`` as a file or folder ``<table>.parquet`` or ``<table>.csv``.
 
     Line breaks inside CSV cells need ``multiline_csv``, or the session setting that allows them in all folders.
+    ``city`` is the one that the tables are about.
     """
 
     spark: SparkSession
     path: str
     multiline_csv: bool = False
-
-    @property
-    def label(self) -> str:
-        """A name for this folder that can be part of a file name."""
-        return hashlib.sha256(self.path.rstrip("/").encode()).hexdigest()[:16]
+    city: City = HOME
 
     def find(self, table: str) -> Location | None:
         candidates = (Location(self.spark, f"{self.path}/{table}.{suffix}") for suffix in ("parquet", "csv"))
@@ -106,12 +111,23 @@ class RawFolder:
     def read_or_empty(self, table: str) -> DataFrame:
         return self.read(table) if self.find(table) else from_records(self.spark, [], ddl(RAW_TABLES[table]))
 
-    def read(self, table: str) -> DataFrame:
-        path, schema = self.locate(table).path, RAW_TABLES[table]
-        if path.endswith(".csv"):
+    def read(self, table: str, files: Sequence[str] | None = None) -> DataFrame:
+        """A whole table, or the named ones of its ``files``."""
+        schema = RAW_TABLES[table]
+        paths = [self.locate(table).path] if files is None else list(files)
+        if paths and self.locate(table).path.endswith(".csv"):
             multiline = self.multiline_csv or self.spark.conf.get(MULTILINE_CSV_SETTING, "false").lower() == "true"
-            return read_csv(self.spark, path, schema, multiline)
-        return self.spark.read.schema(ddl(schema)).parquet(path)
+            return read_csv(self.spark, paths, schema, multiline)
+        return read_parquet(self.spark, paths, ddl(schema))
+
+    def files(self, table: str) -> dict[str, str]:
+        """The paths of a table's files, each with a text that changes when the file does."""
+        paths = map(urllib.parse.unquote, self.read_or_empty(table).inputFiles())
+        return {path: Location(self.spark, path).fingerprint() for path in sorted(paths)}
+
+    def version(self, table: str) -> str:
+        """A name for a table's present files that can be part of a file name."""
+        return hashlib.sha256("\n".join(self.files(table).values()).encode()).hexdigest()[:16]
 
     def column_names(self, table: str) -> list[str]:
         """The column names that a table really has, whatever is declared for it."""

@@ -5,8 +5,9 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormlane.functions.columns import ColumnOrName
@@ -17,21 +18,29 @@ from stormlane.sources.formats import write_csv, write_parquet
 
 log = logging.getLogger(__name__)
 
+# The partition column of the tables with a row per order: the first day of the period in which it was created.
+PERIOD = "period"
+PERIODS = ("month", "week", "day")
+
+_ORDER_TIME = "created_at"
+
 
 @dataclass(frozen=True)
 class Warehouse:
     """Parquet tables under ``tables/``, CSV copies under ``csv/`` and models under ``models/``.
 
-    Without ``csv_copies`` only reports and samples are written as CSV, not whole tables.
+    Without ``csv_copies`` only reports and samples are written as CSV, not whole tables. ``period`` is one of
+    ``PERIODS``; take a shorter one once it holds some gigabytes of orders.
     """
 
     spark: SparkSession
     path: str
     csv_copies: bool = True
+    period: str = "month"
 
     @classmethod
-    def temporary(cls, spark: SparkSession, csv_copies: bool = True) -> Warehouse:
-        return cls(spark, new_folder(spark, "warehouse"), csv_copies)
+    def temporary(cls, spark: SparkSession) -> Warehouse:
+        return cls(spark, new_folder(spark, "warehouse"))
 
     def table_path(self, name: str) -> str:
         return f"{self.path}/tables/{name}"
@@ -43,26 +52,40 @@ class Warehouse:
         return f"{self.path}/models/{name}"
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.table_path(name))
+        return self.spark.read.parquet(self.table_path(name)).drop(PERIOD)
+
+    def read_dates(self, name: str, first: date, last: date) -> DataFrame:
+        """The orders of a table that were created from the first to the last date. Other periods are not opened."""
+        rows = self.spark.read.parquet(self.table_path(name))
+        if PERIOD in rows.columns:
+            rows = rows.where(F.col(PERIOD).between(self._period_of(F.lit(first)), last)).drop(PERIOD)
+        return rows.where(F.col(_ORDER_TIME).cast("date").between(first, last))
 
     def register_views(self) -> None:
-        """Make every table available to ``spark.sql`` under its name."""
+        """Make every table available to ``spark.sql`` under its name, with its ``period`` if it has one."""
         for name in Location(self.spark, self.table_path("")).children():
-            self.read(name).createOrReplaceTempView(name)
-
-    def write(self, name: str, rows: DataFrame) -> tuple[DataFrame, int]:
-        """Overwrite a table; return it as stored, and its row count."""
-        count = write_parquet(rows, self.table_path(name))
+            self.spark.read.parquet(self.table_path(name)).createOrReplaceTempView(name)
+
+    def write(self, name: str, rows: DataFrame, by_period: bool = False) -> tuple[DataFrame, int]:
+        """Overwrite a table, if asked partitioned by the orders' creation; return it as stored, and its row count."""
+        partitions = {PERIOD: self._period_of(F.col(_ORDER_TIME).cast("date"))} if by_period else {}
+        count = write_parquet(rows.withColumns(partitions), self.table_path(name), partition_by=list(partitions))
+        if by_period and not count:
+            # Without rows there is no partition, and so no file that keeps the columns.
+            write_parquet(rows.limit(0), self.table_path(name))
         log.info("Wrote %d rows to %s.", count, name)
-        return self.spark.read.schema(rows.schema).parquet(self.table_path(name)), count
+        return self.spark.read.schema(rows.schema).parquet(self.table_path(name)).drop(PERIOD), count
+
+    def _period_of(self, day: Column) -> Column:
+        return day if self.period == "day" else F.trunc(day, self.period)
 
     def copy_as_csv(self, name: str, rows: DataFrame) -> None:
         if self.csv_copies:
             write_csv(rows, self.csv_path(name))
 
-    def publish(self, name: str, rows: DataFrame) -> DataFrame:
+    def publish(self, name: str, rows: DataFrame, by_period: bool = False) -> DataFrame:
         """Overwrite a table and its CSV copy; return it as stored."""
-        stored, _ = self.write(name, rows)
+        stored, _ = self.write(name, rows, by_period)
         self.copy_as_csv(name, stored)
         return stored
 
