@@ -6,21 +6,21 @@ index that names, for each date, the commit with its current rows. Other dates a
 
 from __future__ import annotations
 
-import json
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stormlane.functions.city import HOME, City
 from stormlane.functions.conditions import is_flooded
 from stormlane.functions.delivery import is_late
 from stormlane.plans import cleaning
 from stormlane.plans.features import hourly_conditions, order_features
 from stormlane.scratch import store
 from stormlane.session import concurrently, overridden
-from stormlane.sources.formats import read_parquet
+from stormlane.sources.formats import RawFolder, read_parquet
 from stormlane.sources.schemas import field_names
 from stormlane.sources.tables import Commits
 
@@ -30,7 +30,6 @@ _REPORT_SCHEMA = (
     "flood_id string, reported_at timestamp_ntz, hour_timestamp timestamp_ntz, depth_cm double, "
     "severity_score double, rainfall_trigger_mm double"
 )
-_INDEX_FILE = "index.json"
 _DATE = "order_date"
 # A date costs a file however few its rows, so even a small load is written by many tasks.
 _USE_ALL_CORES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1kb"}
@@ -44,23 +43,48 @@ def _partition_of(time: str) -> Column:
 
 
 class FeatureTable:
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, city: City = HOME):
+        city.check_zone(spark)
         self.spark = spark
+        self.city = city
         self._loads = Commits(spark, path)
 
+    def apply_new_files(self, load: RawFolder, weather: DataFrame, market: DataFrame) -> list[str]:
+        """Apply those of a folder's files of orders and flood reports that have not been applied before.
+
+        Applied rows cannot be taken back, so a file that has changed since is an error.
+        """
+        applied = self._loads.note().get("files", {})
+        by_table = {table: load.files(table) for table in ("deliveries", "flood_reports")}
+        files = {path: state for listed in by_table.values() for path, state in listed.items()}
+        if changed := [path for path, state in files.items() if applied.get(path, state) != state]:
+            raise ValueError(f"{', '.join(changed)} changed after being applied; deliver new rows in new files.")
+        if files.keys() <= applied.keys():
+            return []
+        new = (load.read(table, sorted(listed.keys() - applied.keys())) for table, listed in by_table.items())
+        return self.apply_load(f"files{self._loads.next_number()}", *new, weather, market, files)
+
     def apply_load(
-        self, name: str, deliveries: DataFrame, flood_reports: DataFrame, weather: DataFrame, market: DataFrame
+        self,
+        name: str,
+        deliveries: DataFrame,
+        flood_reports: DataFrame,
+        weather: DataFrame,
+        market: DataFrame,
+        files: Mapping[str, str] | None = None,
     ) -> list[str]:
         """Add a load's raw orders and flood reports, under the cleaned hourly feeds; return the dates it rewrote.
 
         A load whose name is known has been applied and is ignored. One that stops halfway leaves no trace.
         """
-        if self._loads.labelled(name):
+        if any(load.partition("-")[2] == name for load in self._loads.names()):
+            log.warning("Load %s has been applied before and is ignored.", name)
             return []
-        current = self._index().get("dates", {})
-        orders = cleaning.clean_orders(deliveries)
-        reports = cleaning.clean_flood_reports(flood_reports).where(F.col("reported_at").isNotNull())
-        reports = reports.select(*field_names(_REPORT_SCHEMA))
+        known = self._loads.note()
+        current, applied = known.get("dates", {}), {**known.get("files", {}), **(files or {})}
+        orders = cleaning.clean_orders(deliveries, self.city.zone)
+        reports = cleaning.clean_flood_reports(flood_reports, self.city.area, zone=self.city.zone)
+        reports = reports.where(F.col("reported_at").isNotNull()).select(*field_names(_REPORT_SCHEMA))
         ordered_on, flooded_on = concurrently(
             self.spark, lambda: _dates(orders, "created_at"), lambda: _dates(reports, "reported_at")
         )
@@ -70,7 +94,8 @@ class FeatureTable:
         all_reports = earlier.unionByName(reports).where(_on_dates("reported_at", touched))
         hours = store(hourly_conditions(weather, all_reports, market), "hours")
         if stored_before := [day for day in touched if day in current]:
-            orders = orders.unionByName(self.read(stored_before).select(*orders.columns))
+            durations = dict(zip(("actual_duration_min", "expected_duration_min"), cleaning.ELAPSED.values()))
+            orders = orders.unionByName(self.read(stored_before).withColumnsRenamed(durations).select(*orders.columns))
         # Rebalancing gathers each date into few files, and splits a date that is too large for one task.
         by_date = orders.withColumn(_DATE, _partition_of("created_at")).hint("rebalance", _DATE)
         features = order_features(by_date, hours)
@@ -82,15 +107,14 @@ class FeatureTable:
                 lambda: reports.write.parquet(f"{draft.path}/reports"),
             )
             dates = {**current, **dict.fromkeys(touched, self._loads.next_name(name))}
-            index = {"schema": features.drop(_DATE).schema.jsonValue(), "dates": dates}
-            (draft / _INDEX_FILE).write_text(json.dumps(index))
-            self._loads.add(draft, name)
+            index = {"schema": features.drop(_DATE).schema.jsonValue(), "dates": dates, "files": applied}
+            self._loads.add(draft, name, index)
         log.info("Load %s rewrote %d dates.", name, len(touched))
         return touched
 
     def read(self, dates: list[str] | None = None) -> DataFrame:
         """The current features of all dates, or of some stored ones, written as ``yyyy-MM-dd``."""
-        if not (index := self._index()):
+        if not (index := self._loads.note()):
             raise FileNotFoundError(f"No load has been applied to {self._loads.folder.path}.")
         loads = index["dates"]
         folders = (f"{loads[day]}/features/{_DATE}={day}" for day in (loads if dates is None else dates))
@@ -101,10 +125,6 @@ class FeatureTable:
         with overridden(self.spark, {_LISTING_TASKS: self.spark.sparkContext.defaultParallelism}):
             return read_parquet(self.spark, [f"{self._loads.folder.path}/{name}" for name in folders], schema)
 
-    def _index(self) -> dict:
-        latest = self._loads.latest()
-        return json.loads((latest / _INDEX_FILE).read_text()) if latest else {}
-
 
 def _dates(rows: DataFrame, time: str) -> set[str]:
     """The rows' partitions, of which the calendar bounds the number."""

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import logging
 import math
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormlane.functions.columns import all_of
+from stormlane.functions.times import month_start
 from stormlane.jobs.processing import FEATURES
 from stormlane.operators.versions import newest_per_key
 from stormlane.plans import exports, quotes, routes
@@ -41,12 +43,12 @@ class OrderTable:
         self.without_id = AppendTable(spark, f"{path}/without_id", schema)
 
     def merge_export(self, deliveries: DataFrame, name: str) -> None:
-        """Merge rows of the order export; ``name`` tells a repeated merge from a new one."""
+        """Merge rows of the order export; under a known ``name``, rows without an id are not set aside again."""
         versions = exports.as_versions(deliveries)
         concurrently(
             deliveries.sparkSession,
             lambda: self.without_id.append(versions.where(F.col("order_id").isNull()), name),
-            lambda: self.current.upsert(exports.current_orders(versions), name),
+            lambda: self.current.upsert(exports.current_orders(versions)),
         )
 
     def merge_lines(self, loaded: DataFrame, name: str) -> None:
@@ -55,34 +57,39 @@ class OrderTable:
 
     def merge_load(self, load: RawFolder) -> None:
         """Merge a folder's order export and raw export lines. The lines and their quarantine are kept per load."""
-        kept = Warehouse(load.spark, f"{self.path}/loads/{load.label}")
+        export, lines_version = load.version("deliveries"), load.version("delivery_csv_lines")
+        kept = Warehouse(load.spark, f"{self.path}/loads/{lines_version}")
         lines, _ = concurrently(
             load.spark,
             lambda: load_export_lines(load.read_or_empty("delivery_csv_lines"), kept),
-            lambda: self.merge_export(load.read_or_empty("deliveries"), f"{load.label}.export"),
+            lambda: self.merge_export(load.read_or_empty("deliveries"), f"{export}.export"),
         )
-        self.merge_lines(lines, f"{load.label}.lines")
+        self.merge_lines(lines, f"{lines_version}.lines")
 
 
 class ResultStore:
-    """Every valid quote that was ever posted, once."""
+    """Every valid quote that was ever posted, once, filed by the month of its arrival."""
 
     _SCHEMA = (
         "post_id bigint, received_at timestamp_ntz, order_id string, distance_km double, original_eta_min double, "
-        "adaptive_eta_min double, eta_change_min double, current_context string"
+        "adaptive_eta_min double, eta_change_min double, current_context string, month date"
     )
 
     def __init__(self, spark: SparkSession, path: str):
-        self._records = AppendTable(spark, f"{path}/records", self._SCHEMA)
+        self._records = AppendTable(spark, f"{path}/records", self._SCHEMA, partition_by=["month"])
         self._rejected = AppendTable(spark, f"{path}/rejected", ddl(ETA_POSTS))
 
     def add(self, posts: DataFrame) -> int:
         """Store the valid posts that are new, and set the others aside; return the number of invalid ones."""
+        lowest, highest = posts.agg(F.min("post_id"), F.max("post_id")).first()
 
         def unseen(rows: DataFrame, table: AppendTable) -> DataFrame:
-            return rows.join(table.read().select("post_id"), "post_id", "anti")
+            # Ids rise with time, so the files' own statistics rule out nearly all of the store.
+            in_range = F.col("post_id").between(F.lit(lowest), F.lit(highest))
+            return rows.join(table.read().where(in_range).select("post_id"), "post_id", "anti")
 
         records = newest_per_key(quotes.result_records(posts), ["post_id"], ["received_at"])
+        records = records.withColumn("month", month_start("received_at"))
         invalid = posts.where(~quotes.is_valid_post())
         *_, invalid_count = concurrently(
             posts.sparkSession,
@@ -94,10 +101,20 @@ class ResultStore:
         return invalid_count
 
     def newest(self, count: int) -> DataFrame:
-        return self._records.read().orderBy(*quotes.newest_first()).limit(count)
+        """The latest records. Months are opened from the last one back, twice as many each time, until they suffice."""
+        records = self._records.read()
+        months = sorted({*re.findall(r"/month=([\d-]+)/[^/]+$", "\n".join(records.inputFiles()), re.MULTILINE)})
+        reach = 1
+        while reach < len(months):
+            recent = records.where(F.col("month") >= months[-reach])
+            if recent.limit(count).count() == count:
+                records = recent
+                break
+            reach *= 2
+        return records.drop("month").orderBy(*quotes.newest_first()).limit(count)
 
     def with_recency(self) -> DataFrame:
-        return quotes.with_recency(self._records.read())
+        return quotes.with_recency(self._records.read().drop("month"))
 
 
 class RouteStore:

@@ -2,12 +2,13 @@
 
 Every write is a new immutable folder that appears by one rename, so a reader or a restarted job never
 meets half of it. Like Spark's own streaming checkpoints, this needs a file system with atomic renames
-and one writer per table.
+and one writer per table. A write costs what its own rows cost, however old the table is.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,79 +16,111 @@ from pyspark.sql.types import StructType
 
 from stormlane.operators.versions import newest_per_key
 from stormlane.sources.files import Location
-from stormlane.sources.formats import read_parquet, write_parquet
+from stormlane.sources.formats import read_parquet, stream_parquet, write_parquet
 from stormlane.sources.schemas import as_struct
 
-_COMMIT = "_commit"
-_SNAPSHOT = "snapshot"
+# Commits are filed in pages of this many, so that finding the recent ones never lists them all.
+COMMITS_PER_PAGE = 500
+
+_NOTE = "_note.json"
+_VERSION = "_version"
+# A merged segment stays for this many more commits, so that readers who have begun with it can finish.
+_GRACE_COMMITS = 16
+_REMEMBERED_LABELS = 100
 
 
 class Commits:
-    """The finished writes in a folder, each a subfolder named ``<number>-<label>``."""
+    """The finished writes in a folder, each a subfolder ``page=<page>/commit=<number>-<label>`` with a small note."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.folder = Location(spark, path)
 
     def names(self) -> list[str]:
         """Oldest first."""
-        return [name for name in self.folder.children() if name[0].isdigit()]
+        return self._on_pages(slice(None))
+
+    def recent(self) -> list[str]:
+        """The newest commits, a page of them or more. A micro-batch that is run again is always among these."""
+        return self._on_pages(slice(-2, None))
 
     def labelled(self, label: str | None) -> list[str]:
-        return [name for name in self.names() if name.partition("-")[2] == label]
+        return [name for name in self.recent() if name.partition("-")[2] == label]
 
     def latest(self) -> Location | None:
-        names = self.names()
+        names = self.recent()
         return self.folder / names[-1] if names else None
 
+    def note(self) -> dict:
+        """What the latest commit has noted."""
+        latest = self.latest()
+        return json.loads(latest and (latest / _NOTE).read_text() or "{}")
+
     def next_number(self) -> int:
-        names = self.names()
-        return int(names[-1].partition("-")[0]) + 1 if names else 0
+        names = self.recent()
+        return int(names[-1].partition("-")[0].rpartition("=")[2]) + 1 if names else 0
 
     def next_name(self, label: str | None) -> str:
-        return f"{self.next_number():010d}-{label or ''}"
+        number = self.next_number()
+        return f"page={number // COMMITS_PER_PAGE:07d}/commit={number:010d}-{label or ''}"
+
+    def add(self, draft: Location, label: str | None = None, note: Mapping | None = None) -> Location:
+        if note is not None:
+            (draft / _NOTE).write_text(json.dumps(note))
+        name = self.next_name(label)
+        (self.folder / name.partition("/")[0]).make_folder()
+        commit = self.folder / name
+        commit.publish(draft)
+        return commit
 
-    def add(self, draft: Location, label: str | None = None) -> None:
-        (self.folder / self.next_name(label)).publish(draft)
+    def _on_pages(self, which: slice) -> list[str]:
+        pages = [name for name in self.folder.children() if name.startswith("page=")][which]
+        return [f"{page}/{name}" for page in pages for name in (self.folder / page).children()]
 
 
 class AppendTable:
-    """A table that only grows. A label makes a write repeatable: rows under a known one are not added again."""
+    """A table that only grows. A label makes a write repeatable: rows under a recent one are not added again."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, partition_by: Sequence[str] = ()):
         self.spark = spark
         self.commits = Commits(spark, path)
         self.path = self.commits.folder.path
         self.schema = as_struct(schema).toNullable()
+        self.partition_by = partition_by
 
     def has(self, label: str | None) -> bool:
         return bool(self.commits.labelled(label))
 
-    def append(self, rows: DataFrame, label: str | None = None) -> None:
-        """The rows are computed once even under a known label, because a micro-batch saves its state that way."""
+    def append(self, rows: DataFrame, label: str | None = None, note: Mapping | None = None) -> int:
+        """Return the number of rows. They are computed even under a known label, as a micro-batch's state needs."""
         with self.commits.folder.draft() as draft:
-            if write_parquet(rows.select(*self.schema.names).to(self.schema), draft.path) and not self.has(label):
-                self.commits.add(draft, label)
+            declared = rows.select(*self.schema.names).to(self.schema)
+            count = write_parquet(declared, draft.path, partition_by=self.partition_by)
+            if count and not self.has(label):
+                self.commits.add(draft, label, note)
+        return count
 
     def read(self, commits: Sequence[str] | None = None) -> DataFrame:
-        """The rows of all commits, or of the named ones."""
-        commits = self.commits.names() if commits is None else commits
-        return read_parquet(self.spark, [f"{self.path}/{name}" for name in commits], self.schema)
+        """The rows of all commits, or of the named ones. Filters on ``partition_by`` skip whole folders."""
+        paths = [f"{self.path}/{name}" for name in (self.commits.names() if commits is None else commits)]
+        return read_parquet(self.spark, paths, self.schema, basePath=self.path).select(*self.schema.names)
 
     def read_labelled(self, label: str) -> DataFrame:
         return self.read(self.commits.labelled(label))
 
     def read_stream(self) -> DataFrame:
-        """The table as a stream in which a commit is never split across micro-batches."""
+        """An unpartitioned table as a stream in which a commit is never split across micro-batches."""
         self.commits.folder.make_folder()
-        return self.spark.readStream.schema(self.schema).parquet(f"{self.path}/[0-9]*")
+        return stream_parquet(self.spark, f"{self.path}/page=*/commit=*", self.schema)
 
 
 class KeyedTable:
     """A table with one current row per key.
 
-    An upsert writes only its own rows, sorted by key so that lookups skip most of them; reads resolve the
-    versions. After ``compact_after`` commits they are folded into a snapshot, which bounds that work.
-    Of several rows with one key the greatest by ``newest_by`` wins, and then the later commit.
+    An upsert writes only its own rows, as a segment sorted by key so that lookups skip most of them; reads resolve
+    the versions. The newest segments are merged once there are ``merge_width`` of them and none holds over half
+    their rows. So a large segment keeps its files until as much has changed, and the number of segments grows only
+    with the logarithm of the rows. Of several rows with one key the greatest by ``newest_by`` wins, and then the
+    later upsert.
     """
 
     def __init__(
@@ -97,43 +130,64 @@ class KeyedTable:
         schema: StructType | str,
         key: Sequence[str],
         newest_by: Sequence[str] = (),
-        compact_after: int = 32,
+        merge_width: int = 8,
     ):
+        self.spark = spark
         self.schema = as_struct(schema).toNullable()
-        self.versions = AppendTable(spark, path, StructType(list(self.schema)).add(_COMMIT, "long"))
+        self.commits = Commits(spark, path)
         self.key = list(key)
         self.newest_by = list(newest_by)
-        self.compact_after = compact_after
+        self.merge_width = merge_width
+        self._stored_schema = StructType(list(self.schema)).add(_VERSION, "long")
+        # The segments that this writer made, each with the last commit that needed it.
+        self._own: dict[Location, int] = {}
+
+    def has(self, label: str | None) -> bool:
+        return label is not None and label in self.commits.note().get("labels", [])
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
         """Merge rows that are unique by key; see ``AppendTable`` for the label."""
-        self._commit(rows, label)
-        if len(self._live_commits()) > self.compact_after:
-            self.compact()
-
-    def compact(self) -> None:
-        self._commit(self.read(), f"{self.versions.commits.next_number()}.{_SNAPSHOT}")
+        self._commit(rows.withColumn(_VERSION, F.lit(self.commits.next_number())), label)
+        names, sizes = list(segments := self._segments()), list(segments.values())
+        for first in range(len(sizes) - self.merge_width + 1):
+            if 2 * max(sizes[first:]) <= sum(sizes[first:]):
+                self._commit(self._resolved(names[first:], self._stored_schema.names), replacing=names[first:])
+                break
 
     def read(self, columns: Sequence[str] | None = None) -> DataFrame:
         """The current rows, or some of their columns. Filters on the key reach the Parquet scan."""
-        columns = self.schema.names if columns is None else columns
-        live = self._live_commits()
-        versions = self.versions.read(live)
-        if len(live) > 1:
-            order = [*self.newest_by, _COMMIT]
+        return self._resolved(list(self._segments()), self.schema.names if columns is None else columns)
+
+    def superseded(self) -> list[str]:
+        """Paths that no new read needs. A writer removes its own; those of earlier runs are for a retention policy."""
+        live = self._segments()
+        return [f"{self.commits.folder.path}/{name}" for name in self.commits.names() if name not in live]
+
+    def _segments(self) -> dict[str, int]:
+        """The commits that hold the current rows, oldest first, with their numbers of rows."""
+        return self.commits.note().get("segments", {})
+
+    def _resolved(self, segments: Sequence[str], columns: Sequence[str]) -> DataFrame:
+        paths = [f"{self.commits.folder.path}/{name}" for name in segments]
+        versions = read_parquet(self.spark, paths, self._stored_schema)
+        if len(segments) > 1:
+            order = [*self.newest_by, _VERSION]
             versions = newest_per_key(versions.select(*dict.fromkeys([*self.key, *order, *columns])), self.key, order)
         return versions.select(*columns)
 
-    def superseded(self) -> list[str]:
-        """Paths that a snapshot has replaced. Nothing reads them again, so a retention policy may drop them."""
-        live = set(self._live_commits())
-        return [f"{self.versions.path}/{name}" for name in self.versions.commits.names() if name not in live]
-
-    def _commit(self, rows: DataFrame, label: str | None) -> None:
-        numbered = rows.withColumn(_COMMIT, F.lit(self.versions.commits.next_number()))
-        self.versions.append(numbered.sortWithinPartitions(*self.key), label)
-
-    def _live_commits(self) -> list[str]:
-        commits = self.versions.commits.names()
-        snapshots = [position for position, name in enumerate(commits) if name.endswith(f".{_SNAPSHOT}")]
-        return commits[max(snapshots, default=0) :]
+    def _commit(self, rows: DataFrame, label: str | None = None, replacing: Sequence[str] = ()) -> None:
+        in_order = rows.select(*self._stored_schema.names).to(self._stored_schema).sortWithinPartitions(*self.key)
+        with self.commits.folder.draft() as draft:
+            if not (count := write_parquet(in_order, draft.path)) or self.has(label):
+                return
+            segments = {name: size for name, size in self._segments().items() if name not in replacing}
+            segments[self.commits.next_name(label)] = count
+            labels = [*self.commits.note().get("labels", []), label][-_REMEMBERED_LABELS:]
+            number = self.commits.next_number()
+            self._own[self.commits.add(draft, label, {"segments": segments, "labels": labels})] = number
+        for segment, last_needed in list(self._own.items()):
+            if segment.path.endswith(tuple(segments)):
+                self._own[segment] = number
+            elif number - last_needed > _GRACE_COMMITS:
+                segment.withdraw()
+                del self._own[segment]

@@ -1,7 +1,9 @@
 """What the batch jobs write, and how they resume."""
 
 import logging
+import re
 from dataclasses import replace
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -60,11 +62,28 @@ def test_reports_are_one_sorted_and_rounded_file(run, tables):
 
 def test_copies_sample_and_conflicts_are_written(run, spark):
     assert len(csv_rows(run.out.csv_path("final_features_sample"))) == processing.SAMPLE_SIZE
-    assert len(csv_rows(run.out.csv_path(processing.ORDERS))) == run.out.read(processing.ORDERS).count()
+    copied = spark.read.csv(run.out.csv_path(processing.ORDERS), header=True, multiLine=True, escape='"')
+    assert copied.count() == run.out.read(processing.ORDERS).count()
     conflicting = run.out.read("conflicting_weather").where(F.year("hour_timestamp") == at().year)
     assert conflicting.count() == 4
 
 
+def test_a_range_of_dates_opens_only_its_partitions(run, capsys):
+    first, last = date(2023, 3, 20), date(2023, 4, 10)
+    some = run.out.read_dates(processing.FEATURES, first, last)
+    assert_same_rows(some, run.out.read(processing.FEATURES).where(F.to_date("created_at").between(first, last)))
+    some.explain("formatted")
+    assert re.search(r"PartitionFilters: .*>= 2023-03-01.*<= 2023-04-10", capsys.readouterr().out)
+
+
+def test_joins_that_lose_orders_leave_the_stored_features_as_they_were(run, monkeypatch):
+    before = run.out.read(processing.FEATURES).inputFiles()
+    monkeypatch.setattr("stormlane.plans.features.order_features", lambda orders, hours: orders.limit(3))
+    with pytest.raises(RuntimeError, match="into 3 rows"):
+        processing.build_features(run.out)
+    assert sorted(run.out.read(processing.FEATURES).inputFiles()) == sorted(before)
+
+
 def test_a_stage_that_ran_again_makes_its_readers_due(run):
     assert run.run(["models", "predictions"]) == ["models", "predictions"]
     assert run.run(["models"], again=True) == ["models"]
@@ -164,6 +183,8 @@ def test_the_result_store_keeps_each_post_once_and_reads_newest_first(spark, tmp
     assert results.add(frame(spark, ETA_POSTS, [post(2, 5), post(4, 9)])) == 0
     assert [(row["post_id"], row["eta_change_min"]) for row in rows_of(results.newest(2))] == [(4, 11.2), (1, 11.2)]
     assert dict(results.with_recency().select("post_id", "recency").collect()) == {4: 1, 1: 2, 2: 3}
+    results.add(frame(spark, ETA_POSTS, [post(5 + month, 50_000 * month) for month in range(1, 5)]))
+    assert [[row.post_id for row in results.newest(count).collect()] for count in (2, 5)] == [[9, 8], [9, 8, 7, 6, 4]]
 
 
 def test_route_profiles_are_replaced_by_key(spark, odd_tables, tmp_path):
