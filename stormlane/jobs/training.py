@@ -9,30 +9,15 @@ from pyspark.sql import functions as F
 
 from stormlane.functions.delivery import is_fast_service
 from stormlane.jobs.processing import FEATURES
-from stormlane.models import eta
-from stormlane.models.training_data import training_table
+from stormlane.models import eta, portable
+from stormlane.models.training_data import BASIC_FEATURES, SEGMENT, training_table
+from stormlane.scratch import store
 from stormlane.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-ETA_MODELS, WIDE_ETA_MODELS = "eta", "eta_wide"
+ETA_MODELS, WIDE_ETA_MODELS, PORTABLE_MODELS = "eta", "eta_wide", "eta_pipelines"
 PREDICTIONS = "eta_predictions"
-# The columns of the feature table that training and scoring read.
-MODEL_COLUMNS = (
-    "order_id",
-    "created_at",
-    "order_hour",
-    "service_type",
-    "shipping_distance",
-    "weight",
-    "is_heavy_rain",
-    "flood_avg_depth_cm",
-    "flood_avg_severity",
-    "traffic_congestion_index",
-    "avg_vehicle_speed_kmh",
-    "active_delivery_vehicles",
-    "actual_duration_min",
-)
 
 
 def train_eta(out: Warehouse, recipe: eta.Recipe = eta.BASIC_RECIPE, name: str = ETA_MODELS) -> eta.EtaModels:
@@ -47,6 +32,14 @@ def train_wide_eta(out: Warehouse) -> eta.EtaModels:
     return train_eta(out, eta.WIDE_RECIPE, WIDE_ETA_MODELS)
 
 
+def publish_eta(out: Warehouse) -> DataFrame:
+    """Publish the saved models as MLlib pipelines; return how each, loaded back, scores the stored features."""
+    models, folder = eta.EtaModels.load(out.spark, out.model_path(ETA_MODELS)), out.model_path(PORTABLE_MODELS)
+    portable.publish(out.spark, models, folder)
+    inputs = store(training_table(out.read(FEATURES)).select(*SEGMENT, *BASIC_FEATURES), "model-inputs").rows
+    return portable.read_back(models, folder, inputs)
+
+
 def score_history(out: Warehouse) -> DataFrame:
     """Write a prediction for every fast-service order that has its inputs, and log how many have not."""
     models = eta.EtaModels.load(out.spark, out.model_path(ETA_MODELS))

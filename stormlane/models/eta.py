@@ -6,7 +6,6 @@ inputs' own units, so that any number of models scores a table or a stream as on
 
 from __future__ import annotations
 
-import functools
 import itertools
 import json
 import logging
@@ -17,7 +16,7 @@ from dataclasses import asdict, dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormlane.functions.columns import all_present, first_match, named, stable_fraction, total, with_costly
+from stormlane.functions.columns import all_present, first_match, stable_fraction, total, with_costly
 from stormlane.functions.conditions import segment
 from stormlane.functions.delivery import FAST_SERVICES
 from stormlane.models.moments import Moments, moments_of
@@ -29,8 +28,6 @@ log = logging.getLogger(__name__)
 
 NORMAL, RAIN, FLOOD = "normal", "rain_only", "flood_only"
 
-# Test inputs are like the training inputs if none has more than this many times their spread.
-_ALIKE_SPREAD = 2.0
 _SUMMARY_SCHEMA = (
     "service_type string, context_segment string, row_count long, usable_rows long, trained boolean, "
     "train_rows long, test_rows long, test_rmse double, intercept double, coefficients array<double>"
@@ -39,7 +36,7 @@ _SUMMARY_SCHEMA = (
 
 @dataclass(frozen=True)
 class Recipe:
-    """What is learned, and how. One of the ``folds`` is held out to test each model.
+    """What is learned, and how. About ``test_share`` of the rows are held out to test each model.
 
     With ``rain_models``, rainy hours without a flood get models of their own.
     """
@@ -47,7 +44,7 @@ class Recipe:
     inputs: Sequence[str] = BASIC_FEATURES
     rain_models: bool = False
     fewest_rows: int = 50
-    folds: int = 5
+    test_share: float = 0.2
     seed: int = 42
     strength: float = 0.1
     l1_share: float = 0.5
@@ -73,13 +70,16 @@ class SegmentModel:
     trained: bool = False
     train_rows: int | None = None
     test_rows: int | None = None
-    test_fold: int | None = None
     test_rmse: float | None = None
     intercept: float | None = None
     coefficients: Sequence[float] | None = None
     input_means: Sequence[float] | None = None
     input_spreads: Sequence[float] | None = None
 
+    @property
+    def name(self) -> str:
+        return f"{self.service_type}_{self.context_segment}"
+
     def applies(self, context: Column) -> Column:
         return (F.col("service_type") == self.service_type) & context.isin(self.context_segment)
 
@@ -106,7 +106,7 @@ class EtaModels:
         versions = Commits(spark, path)
         with versions.folder.draft() as draft:
             for model in self.segments:
-                (draft / f"{model.service_type}_{model.context_segment}.json").write_text(json.dumps(asdict(model)))
+                (draft / f"{model.name}.json").write_text(json.dumps(asdict(model)))
             versions.add(draft, "models")
 
     @property
@@ -132,59 +132,38 @@ class EtaModels:
 
 def train(table: DataFrame, recipe: Recipe = BASIC_RECIPE) -> EtaModels:
     """Train and test the model of every segment of a training table that has enough rows."""
-    by_fold = in_folds(table, recipe).groupBy(*SEGMENT, "fold").agg(moments_of(recipe.inputs, LABEL, "copies"))
-    folds = defaultdict(dict)
-    for service_type, context, fold, moments in by_fold.collect():
-        folds[service_type, context][fold] = moments
+    by_side = with_split(table, recipe).groupBy(*SEGMENT, "is_test").agg(moments_of(recipe.inputs, LABEL))
+    sides = defaultdict(dict)
+    for service_type, context, is_test, moments in by_side.collect():
+        sides[service_type, context][is_test] = moments
     segments = itertools.product(FAST_SERVICES, recipe.contexts)
-    return EtaModels([_fit_segment(*key, folds[key], recipe) for key in sorted(segments)])
+    return EtaModels([_fit_segment(*key, sides[key], recipe) for key in sorted(segments)])
 
 
-def in_folds(table: DataFrame, recipe: Recipe) -> DataFrame:
-    """The distinct compliant rows, with their number of ``copies`` in each ``fold``; it is null for unusable rows.
+def with_split(table: DataFrame, recipe: Recipe) -> DataFrame:
+    """The compliant rows with ``is_test``, which is null for those that lack an input.
 
-    A row's fold is drawn from its own values, so it does not depend on partitioning. The copies of a frequent
-    row are shared out evenly, so they cannot tip the split.
+    The side is drawn from the seed and the row's own values alone. No other row, statistic or partitioning has a
+    say in it, and copies of a row never test a model that was trained on them.
     """
-    values = [*SEGMENT, LABEL, *recipe.inputs]
     rows = table.where(is_compliant())
     if recipe.rain_models:
         rows = rows.withColumn("context_segment", segment("three_way"))
-    count, turn = F.col("count"), F.col("turn")
-    turns = F.sequence(F.lit(0), F.least(count, F.lit(recipe.folds)) - 1)
     # The last bits of an hour's mean severity depend on the order of summing, so the draw must not see them.
     draw = stable_fraction(recipe.seed, *(F.col(name).cast("float") for name in (LABEL, *recipe.inputs)))
-    fold = (F.floor(draw * recipe.folds) + turn) % recipe.folds
-    dealt = {"fold": F.when(all_present(*recipe.inputs), fold), "copies": F.ceil((count - turn) / recipe.folds)}
-    return rows.groupBy(*values).count().withColumn("turn", F.explode(turns)).select(*values, *named(dealt))
-
-
-def _test_fold(folds: Mapping[int, Moments]) -> int | None:
-    """The first fold whose inputs are like those of the others; none if it would leave nothing to train on.
-
-    If the only far outlier were held out, the model would never learn that such values occur.
-    """
-
-    def is_alike(fold: int) -> bool:
-        return all(folds[fold].spreads[:-1] <= _ALIKE_SPREAD * _all_but(fold, folds).spreads[:-1])
-
-    return next(filter(is_alike, folds), min(folds)) if len(folds) > 1 else None
-
-
-def _all_but(left_out: int | None, folds: Mapping[int, Moments]) -> Moments:
-    return functools.reduce(Moments.merged, (moments for fold, moments in folds.items() if fold != left_out))
+    return rows.withColumn("is_test", F.when(all_present(*recipe.inputs), draw < recipe.test_share))
 
 
-def _fit_segment(service_type: str, context: str, folds: Mapping[int | None, Mapping], recipe: Recipe) -> SegmentModel:
-    usable = {fold: Moments.of(folds[fold]) for fold in range(recipe.folds) if fold in folds}
-    row_count, usable_rows = sum(fold["rows"] for fold in folds.values()), sum(fold.rows for fold in usable.values())
+def _fit_segment(service_type: str, context: str, sides: Mapping[bool | None, Mapping], recipe: Recipe) -> SegmentModel:
+    usable = [Moments.of(sides[is_test]) for is_test in (False, True) if is_test in sides]
+    row_count, usable_rows = sum(side["rows"] for side in sides.values()), sum(side.rows for side in usable)
     skipped = SegmentModel(service_type, context, list(recipe.inputs), row_count, usable_rows)
     if row_count < recipe.fewest_rows or not usable:
         log.warning("Skipped %s %s: %d rows, %d of them usable.", service_type, context, row_count, usable_rows)
         return skipped
 
-    test_fold = _test_fold(usable)
-    training, test = _all_but(test_fold, usable), usable.get(test_fold)
+    # If all rows were drawn for one side, they train the model and none tests it.
+    training, test = [*usable, None][:2]
     intercept, weights = training.fit(recipe.strength, recipe.l1_share)
     test_rmse = test.rmse(intercept, weights) if test else None
     log.info("%s %s: test RMSE %s minutes.", service_type, context, test_rmse)
@@ -193,7 +172,6 @@ def _fit_segment(service_type: str, context: str, folds: Mapping[int | None, Map
         trained=True,
         train_rows=training.rows,
         test_rows=usable_rows - training.rows,
-        test_fold=test_fold,
         test_rmse=test_rmse,
         intercept=intercept,
         coefficients=weights.tolist(),

@@ -25,6 +25,7 @@ log = logging.getLogger(__name__)
 # No order is ever called certain.
 LEAST_PROBABILITY = 1e-6
 
+_MOST_STEPS = 10_000
 _IDENTITY = ("order_id", "created_at", "service_type", "is_late")
 
 
@@ -83,8 +84,10 @@ def train_and_predict(features: DataFrame, path: str, cut_off: datetime = CUT_OF
         log.warning("No orders before %s to learn the late risk from.", cut_off)
         return later.select(*_IDENTITY, F.lit(None).cast("double").alias("late_probability"))
 
-    regression = LogisticRegression(labelCol="is_late", family="binomial", regParam=1e-4, maxIter=25, tol=1e-5)
+    regression = LogisticRegression(labelCol="is_late", family="binomial", regParam=1e-4, maxIter=_MOST_STEPS, tol=1e-5)
     model = Pipeline(stages=[VectorAssembler(inputCols=list(inputs), outputCol="features"), regression]).fit(earlier)
+    if model.stages[-1].summary.totalIterations >= _MOST_STEPS:
+        log.warning("The late-risk model did not converge in %d steps.", _MOST_STEPS)
 
     def predicted() -> DataFrame:
         predictions = store(predict(model, later).select(*_IDENTITY, "late_probability"), "late-risks").rows

@@ -7,6 +7,8 @@ So one Spark aggregation serves any number of models, where an estimator scans t
 from __future__ import annotations
 
 import itertools
+import logging
+import math
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -15,24 +17,27 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from stormlane.functions.columns import reusable
+from stormlane.functions.statistics import varies
 
-# Greater values count as this one, so that no sum of their products overflows.
-_LARGEST = 1e100
-_MOST_SWEEPS = 1000
-_CONVERGED = 1e-12
+log = logging.getLogger(__name__)
+
+_MOST_SWEEPS = 100_000
+_CONVERGED = 1e-10
 
 
 @reusable
-def moments_of(inputs: Sequence[str], label: str, copies: str | None = None) -> Column:
-    """The aggregate that ``Moments.of`` reads, over rows that count ``copies`` times. They must hold no nulls."""
-    values = [F.greatest(F.least(name, F.lit(_LARGEST)), F.lit(-_LARGEST)) for name in (*inputs, label)]
-    weight = F.col(copies) if copies else F.lit(1)
-    products = (weight * a * b for a, b in itertools.combinations_with_replacement(values, 2))
+def moments_of(inputs: Sequence[str], label: str) -> Column:
+    """The aggregate that ``Moments.of`` reads, over rows without nulls.
+
+    Spark updates covariances around the running means, so a large mean does not drown a small spread.
+    """
+    values = [F.col(name).cast("double") for name in (*inputs, label)]
+    pairs = itertools.combinations_with_replacement(values, 2)
     return F.struct(
-        F.sum(weight).alias("rows"),
-        F.array(*(F.sum(weight * value) for value in values)).alias("sums"),
-        F.array(*map(F.sum, products)).alias("products"),
-        F.array(*(F.min(value) < F.max(value) for value in values)).alias("varies"),
+        F.count("*").alias("rows"),
+        F.array(*map(F.avg, values)).alias("means"),
+        F.array(*itertools.starmap(F.covar_pop, pairs)).alias("covariances"),
+        F.array(*map(varies, values)).alias("varies"),
     )
 
 
@@ -43,16 +48,21 @@ class Moments:
     rows: int
     means: np.ndarray
     covariances: np.ndarray
+    overflows: np.ndarray
 
     @classmethod
     def of(cls, aggregate: Mapping) -> Moments:
-        rows, varies = aggregate["rows"], aggregate["varies"]
-        means = np.array(aggregate["sums"]) / rows
+        """An input with values so absurd that their squares overflow is reported, and then counts as constant."""
+        means = np.array(aggregate["means"])
         upper = np.zeros((len(means), len(means)))
-        upper[np.triu_indices(len(means))] = aggregate["products"]
-        covariances = (upper + np.triu(upper, 1).T) / rows - np.outer(means, means)
+        upper[np.triu_indices(len(means))] = aggregate["covariances"]
+        is_finite = np.isfinite(means) & np.isfinite(upper.diagonal())
+        if not is_finite.all():
+            log.warning("The inputs at %s overflow and are left out of the model.", np.flatnonzero(~is_finite))
         # Rounding would leave a constant column with a tiny variance.
-        return cls(rows, means, covariances * np.outer(varies, varies))
+        counts = is_finite & aggregate["varies"]
+        upper = np.where(np.outer(counts, counts), upper, 0)
+        return cls(aggregate["rows"], np.where(is_finite, means, 0), upper + np.triu(upper, 1).T, ~is_finite)
 
     @property
     def spreads(self) -> np.ndarray:
@@ -65,7 +75,7 @@ class Moments:
         gap = np.where(np.isclose(other.means, self.means, rtol=1e-9, atol=0), 0, other.means - self.means)
         within = (1 - share) * self.covariances + share * other.covariances
         between = share * (1 - share) * np.outer(gap, gap) if same_level else 0
-        return Moments(rows, self.means + share * gap, within + between)
+        return Moments(rows, self.means + share * gap, within + between, self.overflows | other.overflows)
 
     def fit(
         self, strength: float = 0.0, l1_share: float = 0.0, never_negative: Collection[int] = ()
@@ -84,6 +94,8 @@ class Moments:
     def rmse(self, intercept: float, weights: np.ndarray) -> float:
         """The root mean squared error of a linear model over these rows."""
         error = np.append(weights, -1.0)
+        if error[self.overflows].any():
+            return math.inf
         return float(np.sqrt(max(error @ self.covariances @ error, 0.0) + (intercept + error @ self.means) ** 2))
 
 
@@ -97,10 +109,11 @@ def _descend(curvature: np.ndarray, slope: np.ndarray, l1: float, never_negative
             pull = max(pull, 0.0) if place in never_negative else pull
             weights[place] = np.sign(pull) * max(abs(pull) - l1, 0.0) / curvature[place, place]
         if np.abs(weights - before).max() < _CONVERGED:
-            break
+            return weights
         # Descent crawls between similar inputs. Once the signs are right, the rest is a linear system.
         used, signs = weights != 0, np.sign(weights)
         exact = np.linalg.lstsq(curvature[np.ix_(used, used)], (slope - l1 * signs)[used], rcond=None)[0]
         if np.array_equal(np.sign(exact), signs[used]):
             weights[used] = exact
+    log.warning("The fit did not converge in %d sweeps; its last weights are used.", _MOST_SWEEPS)
     return weights

@@ -5,54 +5,26 @@ from __future__ import annotations
 import itertools
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stormlane.functions.columns import clipped, finite, named, or_default
+from stormlane.functions.columns import all_present, named
+from stormlane.functions.statistics import correlation
 
 
 def pairwise_correlations(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Per pair of measures, the ``pair_count`` of rows that have both and their Pearson ``correlation``.
 
-    The rows are summed per pattern of missing values, and each pair adds up the patterns that have both its
-    measures. The correlation is null if one of them is constant there.
+    The correlation is null if one of them is constant there. Each task reduces its rows to one per pair, by
+    co-moments around the running means, which a large mean with a small spread does not upset.
     """
-    values = {name: F.col(name).cast("double") for name in measures}
-    sides = {
-        name: F.struct(*named({"sum": F.sum(x), "squares": F.sum(x * x), "least": F.min(x), "greatest": F.max(x)}))
-        for name, x in values.items()
-    }
     pairs = list(itertools.combinations(measures, 2))
     # A blank row keeps the pairs even without any rows.
     blank = rows.sparkSession.range(0, 1, 1, 1).select(*named(dict.fromkeys(measures, F.lit(None))))
-    patterns = (
-        rows.select(*measures)
-        .union(blank)
-        .groupBy(*(value.isNull() for value in values.values()))
-        .agg(
-            F.count("*").alias("rows"),
-            F.array(*sides.values()).alias("sides"),
-            F.array(*(F.sum(values[a] * values[b]) for a, b in pairs)).alias("products"),
-        )
+    values = (F.struct(*(F.col(name).cast("double").alias(side) for side, name in zip("ab", pair))) for pair in pairs)
+    by_pair = rows.select(*measures).union(blank).select(F.posexplode(F.array(*values))).select("pos", "col.*")
+    totals = by_pair.groupBy("pos").agg(
+        F.count_if(all_present("a", "b")).alias("pair_count"), correlation("a", "b").alias("correlation")
     )
-    by_pair = patterns.select("rows", "sides", F.posexplode("products").alias("pair", "products"))
-    has_both = F.col("products").isNotNull()
-    for side, names in zip("ab", zip(*pairs)):
-        name = F.get(F.lit(list(names)), "pair")
-        of_name = F.map_from_arrays(F.lit(list(measures)), "sides")[name]
-        by_pair = by_pair.withColumns({f"measure_{side}": name, side: F.when(has_both, of_name)})
-
-    count = F.sum(F.when(has_both, F.col("rows")))
-
-    def centred(products: str, a: str, b: str) -> Column:
-        return F.sum(products) - F.sum(f"{a}.sum") * F.sum(f"{b}.sum") / count
-
-    def spread(side: str) -> Column:
-        varies = F.min(f"{side}.least") < F.max(f"{side}.greatest")
-        return F.when(varies, F.sqrt(centred(f"{side}.squares", side, side)))
-
-    estimate = finite(F.try_divide(centred("products", "a", "b"), spread("a") * spread("b")))
-    totals = by_pair.groupBy("measure_a", "measure_b").agg(
-        or_default(count, 0).alias("pair_count"), estimate.alias("correlation")
-    )
-    return totals.withColumn("correlation", clipped("correlation", -1, 1))
+    names = (F.get(F.lit(list(names)), "pos").alias(f"measure_{side}") for side, names in zip("ab", zip(*pairs)))
+    return totals.select(*names, "pair_count", "correlation")

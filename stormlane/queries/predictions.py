@@ -31,7 +31,7 @@ def eta_feature_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_eta_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a five-input model per fast service and flood context; their errors and coefficients."""
-    models = training.train_eta(with_stored_features(spark, data_dir, training.MODEL_COLUMNS))
+    models = training.train_eta(with_stored_features(spark, data_dir))
     inputs = enumerate(eta.BASIC_RECIPE.inputs)
     coefficients = {f"coef_{name}": F.col("coefficients")[place] for place, name in inputs}
     return models.summary(spark).withColumns(coefficients).drop("coefficients")
@@ -44,11 +44,18 @@ def train_eta_nine_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_eta_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fast-service order's arrival time by the saved model of its segment."""
-    out = with_stored_features(spark, data_dir, training.MODEL_COLUMNS)
+    out = with_stored_features(spark, data_dir)
     training.train_eta(out)
     return training.score_history(out)
 
 
+def publish_eta_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the arrival-time models for any Spark job; their scaling, weights and predictions as read back."""
+    out = with_stored_features(spark, data_dir)
+    training.train_eta(out)
+    return training.publish_eta(out)
+
+
 def eta_baseline_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions of a linear model and a random forest that know no segments."""
     return baselines.compare_baselines(History(spark, data_dir).features)

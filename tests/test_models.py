@@ -7,12 +7,13 @@ from dataclasses import asdict, replace
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
-from stormlane.models import eta, impact, late_risk
+from stormlane.models import eta, impact, late_risk, portable
+from stormlane.models.moments import Moments, moments_of
 from stormlane.models.training_data import BASIC_FEATURES, CUT_OFF, LABEL, SEGMENT, WIDE_FEATURES, is_before
 from stormlane.plans.history import History
 from stormlane.queries import predictions
@@ -70,19 +71,54 @@ def test_a_segment_needs_fifty_rows_and_a_usable_one(spark):
     assert (single.intercept, single.coefficients) == (rows[-1][LABEL], [0] * 5)
 
 
-def test_the_split_ignores_row_order_and_rounding_and_shares_out_copies(spark):
+def test_the_split_ignores_row_order_and_rounding_and_keeps_copies_together(spark):
     rows = [*trips(2000), *list(trips(1)) * 1000]
     nudged = [{**row, "flood_severity": math.nextafter(row["flood_severity"], 1)} for row in reversed(rows)]
     forward, backward = (eta.train(training_table(spark, some)).trained[0] for some in (rows, nudged))
-    assert forward.test_rows == backward.test_rows == pytest.approx(600, abs=60)
+    assert forward.test_rows == backward.test_rows and forward.test_rows % 1000 == pytest.approx(400, abs=60)
     assert forward.coefficients == pytest.approx(backward.coefficients)
 
 
-def test_a_lone_outlier_is_never_held_out(spark):
-    candidates = eta.in_folds(training_table(spark, trips(30, shipping_km=9000.0)), eta.BASIC_RECIPE)
-    rows = [*trips(1000), candidates.where("fold = 0").first().asDict()]
-    (model,) = eta.train(training_table(spark, rows)).trained
-    assert_close_to_least_squares(asdict(model), pd.DataFrame(rows), BASIC_FEATURES, model.coefficients)
+def test_a_held_out_outlier_moves_no_other_row_and_shows_in_the_error(spark):
+    candidates = eta.with_split(training_table(spark, trips(30, shipping_km=9000.0)), eta.BASIC_RECIPE)
+    outlier = candidates.where("is_test").first().asDict()
+    (plain,) = eta.train(training_table(spark, trips(1000))).trained
+    (with_outlier,) = eta.train(training_table(spark, [*trips(1000), outlier])).trained
+    assert (with_outlier.train_rows, with_outlier.test_rows) == (plain.train_rows, plain.test_rows + 1)
+    assert with_outlier.coefficients == pytest.approx(plain.coefficients)
+    assert plain.test_rmse < 2 and with_outlier.test_rmse > 1000
+
+
+def test_a_large_mean_does_not_upset_the_slopes(spark):
+    rows = training_table(spark, trips(500))
+    near, far = (
+        Moments.of(table.agg(moments_of(BASIC_FEATURES, LABEL)).first()[0]).fit()[1]
+        for table in (rows, rows.withColumn("shipping_km", F.col("shipping_km") + 1e9))
+    )
+    assert far == pytest.approx(near, abs=1e-5)
+
+
+def test_a_published_model_predicts_the_same_with_spark_alone(spark, tmp_path):
+    table = training_table(spark, [*trips(300), *trips(5, shipping_km=None)])
+    models = eta.train(table)
+    for _ in range(2):
+        portable.publish(spark, models, f"{tmp_path}/models")
+    assert [path.name for path in (tmp_path / "models").iterdir()] == ["3h_normal"]
+    loaded = PipelineModel.load(f"{tmp_path}/models/3h_normal")
+    theirs, ours = np.array(loaded.transform(table).select("prediction", models.trained[0].minutes({})).collect()).T
+    assert len(theirs) == 300 and theirs == pytest.approx(ours, abs=1e-9)
+
+    table.write.parquet(f"{tmp_path}/orders")
+    scored = loaded.transform(spark.readStream.schema(table.schema).parquet(f"{tmp_path}/orders")).select("prediction")
+    writer = scored.writeStream.trigger(availableNow=True).option("checkpointLocation", f"{tmp_path}/checkpoint")
+    writer.start(f"{tmp_path}/scored").awaitTermination()
+    assert sorted(row.prediction for row in spark.read.parquet(f"{tmp_path}/scored").collect()) == sorted(theirs)
+
+    proof = {row["model_name"]: row for row in rows_of(portable.read_back(models, f"{tmp_path}/models", table))}
+    training = eta.with_split(table, eta.BASIC_RECIPE).where("NOT is_test")
+    assert proof["3h_normal"]["feature_stds"][0] == pytest.approx(training.agg(F.stddev("shipping_km")).first()[0])
+    assert (proof["3h_normal"]["skipped_rows"], proof["3h_normal"]["avg_eta_min"]) == (5, pytest.approx(ours.mean()))
+    assert (proof["5h_normal"]["published"], proof["5h_normal"]["scored_rows"]) == (False, None)
 
 
 def test_an_absurd_value_costs_its_input_but_not_the_model(spark):
@@ -98,17 +134,16 @@ def test_the_fit_and_its_test_error_are_those_of_an_mllib_pipeline(spark, folder
         stages=[
             VectorAssembler(inputCols=list(BASIC_FEATURES), outputCol="inputs"),
             StandardScaler(inputCol="inputs", outputCol="features", withMean=True),
-            LinearRegression(labelCol=LABEL, weightCol="copies", tol=1e-14, maxIter=1000, **penalty),
+            LinearRegression(labelCol=LABEL, tol=1e-14, maxIter=1000, **penalty),
         ]
     )
     for model in eta.train(table).trained[:2]:
-        rows = eta.in_folds(table, recipe).where(model.applies(F.col("context_segment")))
-        is_test = F.col("fold") == model.test_fold
-        fitted = pipeline.fit(rows.where(~is_test))
-        tested = fitted.transform(rows.where(is_test)).select("prediction", model.minutes({}), LABEL, "copies")
-        theirs, ours, actual, copies = np.array(tested.collect()).T
+        rows = eta.with_split(table, recipe).where(model.applies(F.col("context_segment")))
+        fitted = pipeline.fit(rows.where("NOT is_test"))
+        tested = fitted.transform(rows.where("is_test")).select("prediction", model.minutes({}), LABEL)
+        theirs, ours, actual = np.array(tested.collect()).T
         assert ours == pytest.approx(theirs, abs=1e-3)
-        assert model.test_rmse == pytest.approx(math.sqrt(np.average((ours - actual) ** 2, weights=copies)))
+        assert model.test_rmse == pytest.approx(math.sqrt(np.mean((ours - actual) ** 2)))
 
 
 def test_saving_replaces_the_models_and_loading_restores_them(spark, tmp_path):
@@ -192,7 +227,8 @@ def test_baselines(spark, folder):
     training, inputs = rows[~rows.is_test], rows.columns[2:7]
     assert rmse(training, ["linear_min"], 0, [1]) <= 1.001 * rmse(training, inputs, *least_squares(training, inputs))
     assert rmse(training, ["forest_min"], 0, [1]) <= training[LABEL].std(ddof=0)
-    assert rows.forest_min.between(training[LABEL].min(), training[LABEL].max()).all()
+    held_out = rows[rows.is_test]
+    assert held_out.forest_min.rank().corr(held_out[LABEL].rank()) > 0.15
 
 
 def test_late_risk_beats_the_plain_late_share_on_later_orders(spark):
