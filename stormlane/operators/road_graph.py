@@ -1,104 +1,90 @@
 """Routes and connectivity on a city's road map, under many scenarios of flooded junctions.
 
-Spark reduces the trips to distinct questions and spreads those over tasks, each of which searches the broadcast
-map. ``large_road_graph`` answers the same questions for maps that are too large for that.
+Spark reduces the trips to one question per flooded map and target, and spreads those over tasks. A task answers
+hundreds of questions at once on the broadcast map, by one backward search each that serves all the target's sources.
 """
 
 from __future__ import annotations
 
-import heapq
-import itertools
-from collections import defaultdict
-from collections.abc import Callable, Iterator, Set
+from collections.abc import Iterator, Mapping
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stormlane.functions.columns import ColumnOrName
 from stormlane.operators.components import smallest_connected
 from stormlane.operators.joins import lookup
-from stormlane.operators.large_road_graph import LargeRoadGraph
 from stormlane.scratch import Stored
 from stormlane.session import send_with_tasks, shuffle_partitions
 
 send_with_tasks(__name__)
 
-Rows = Iterator[tuple]
+TRIP = ("scenario", "source", "target")
+# The map is broadcast at 32 bytes an edge. The largest cities have about a million.
+MOST_EDGES = 4_000_000
 
-MOST_EDGES_IN_TASK = 500_000
-# From this many sources on, searching the whole flooded map once for their target is cheaper than straying for each.
-MANY_SOURCES = 8
-# The scenarios of one target are dealt into this many parts, so that a popular target keeps several tasks busy.
-_PARTS_PER_TARGET = 4
-_ROWS_PER_BATCH = 10_000
-# A metre costs 1, and this much more under water: more than any route is long.
-_WATER_COST = 1 << 52
+# Questions are searched together until they have this many junctions in all.
+_CELLS_AT_ONCE = 250_000
 
-_ROUTE_SCHEMA = (
-    "scenario long, source long, target long, shortest_m long, shortest_flooded_m long, "
-    "safe_route_m long, safe_flooded_m long, safe_path array<long>"
-)
 
+class Objective(NamedTuple):
+    """A metre of an edge costs ``dry + level * wet``. Complex costs order routes by the real part, then the other."""
 
-def road_graph(
-    edges: Stored, junction_count: int, most_in_task: int = MOST_EDGES_IN_TASK
-) -> RoadGraph | LargeRoadGraph:
-    """The graph of one-way ``edges`` ``(tail, head, metres)`` of positive length between the junctions 1, 2, ..."""
-    return (RoadGraph if edges.count <= most_in_task else LargeRoadGraph)(edges, junction_count)
+    dry: complex
+    wet: complex
+
+
+# The least length and then the least length times level; and the reverse.
+SHORTEST, DRIEST = Objective(1, 1j), Objective(1j, 1)
 
 
 class RoadGraph:
-    """``flooded`` tables list distinct ``(scenario, junction)`` pairs. An edge is flooded if either end is.
+    """One-way ``edges`` ``(tail, head, metres, segment_id)`` of positive length between the junctions 1, 2, ...
 
-    Every set that is collected here is a set of junctions, so the checked size of the map bounds it.
+    ``flooded`` tables list distinct ``(scenario, junction)`` pairs, with a positive ``level`` that is 1 by default.
+    An edge has the greater level of its ends. Every set that is collected here is a set of junctions, so the checked
+    size of the map bounds it.
     """
 
     def __init__(self, edges: Stored, junction_count: int):
+        if edges.count > MOST_EDGES:
+            raise ValueError(f"The map has {edges.count} edges, over {MOST_EDGES}; route one region at a time.")
         self.junction_count = junction_count
         self._spark = edges.rows.sparkSession
-        columns = edges.rows.select("tail", "head", "metres").toArrow().columns
-        self._edges = self._spark.sparkContext.broadcast(np.column_stack([values.to_numpy() for values in columns]))
-
-    def distances(self, trips: DataFrame) -> DataFrame:
-        """``route_m`` of each distinct ``(source, target)`` that has a route."""
-        edges = self._edges
-
-        def search(questions: Rows) -> Rows:
-            incoming = _adjacency(edges.value[:, [1, 0, 2]])
-            for target, sources in questions:
-                remaining = _costs_to(incoming, target)
-                yield from ((source, target, remaining[source]) for source in sources.tolist() if source in remaining)
-
-        by_target = trips.groupBy("target").agg(F.collect_set("source"))
-        return _map_rows(self._spread(by_target, "target"), search, "source long, target long, route_m long")
-
-    def safe_routes(self, trips: DataFrame, flooded: DataFrame) -> DataFrame:
-        """The shortest and the safe route of each distinct ``(scenario, source, target)`` that has a route.
-
-        The shortest has the least length and then the least flooded length; the safe one the reverse.
+        self._edges = self._spark.sparkContext.broadcast(edges.rows.toArrow())
+
+    def routes(
+        self,
+        trips: DataFrame,
+        flooded: DataFrame | None = None,
+        objectives: Mapping[str, Objective] | None = None,
+        path: str | None = None,
+    ) -> DataFrame:
+        """Each distinct ``TRIP`` that has a route, with its dry ``shortest_m`` and its least cost by each objective.
+
+        The two parts of a cost are ``<name>_first`` and ``<name>_second``. A ``path`` of ``junctions`` or
+        ``segments`` is traced only if asked for: the best by the last objective, or else a shortest one.
         """
-        edges = self._edges
-
-        def search(questions: Rows) -> Rows:
-            outgoing, incoming = _adjacency(edges.value), _adjacency(edges.value[:, [1, 0, 2]])
-            searched, remaining = None, {}
-            for scenario, target, sources, under_water in questions:
-                if target != searched:
-                    searched, remaining = target, _costs_to(incoming, target)
-                wet = set(() if under_water is None else under_water.tolist())
-                guide = _costs_to(incoming, target, wet) if wet and len(sources) >= MANY_SOURCES else remaining
-                for source in remaining.keys() & sources.tolist():
-                    shortest = _driest_route(outgoing, remaining, wet, source, longest=remaining[source])
-                    safe = _driest_route(outgoing, guide, wet, source) if shortest[1] else shortest
-                    yield scenario, source, target, *shortest[:2], *safe
-
-        questions = trips.groupBy("scenario", "target").agg(F.collect_set("source").alias("sources"))
-        with_water = lookup(questions, _junctions_by_scenario(flooded), ["scenario"])
-        spread = self._spread(with_water, "target", F.pmod(F.xxhash64("scenario"), F.lit(_PARTS_PER_TARGET)))
-        in_order = spread.sortWithinPartitions("target").select("scenario", "target", "sources", "junctions")
-        return _map_rows(in_order, search, _ROUTE_SCHEMA)
+        edges, slots, objectives = self._edges, self.junction_count + 1, objectives or {}
+
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            roads, size = _Map(edges.value, slots), max(1, _CELLS_AT_ONCE // slots)
+            for batch in batches:
+                for start in range(0, len(batch), size):
+                    yield roads.answer(batch[start : start + size], objectives, path)
+
+        by_target = trips.dropna(subset=list(TRIP)).groupBy("scenario", "target")
+        questions = by_target.agg(F.collect_set("source").alias("sources"))
+        if flooded is not None:
+            questions = lookup(questions, _water_by_scenario(flooded), ["scenario"])
+        questions = questions.withColumn("map", F.lit(0) if flooded is None else F.xxhash64("water"))
+        costs = [f"{name}_{part} double" for name in objectives for part in ("first", "second")]
+        columns = [*(f"{name} long" for name in (*TRIP, "shortest_m")), *costs, *(["path array<long>"] if path else [])]
+        in_order = self._spread(questions, "target", "map").sortWithinPartitions("target", "map")
+        return in_order.mapInArrow(search, ", ".join(columns))
 
     def cut_off(self, flooded: DataFrame) -> DataFrame:
         """Per ``scenario``, each dry ``junction`` outside the largest connected dry area, with its own ``area``.
@@ -107,81 +93,122 @@ class RoadGraph:
         """
         edges, slots = self._edges, self.junction_count + 1
 
-        def split(scenarios: Rows) -> Rows:
-            tails, heads, _ = edges.value.T
-            for scenario, under_water in scenarios:
-                dry = np.ones(slots, dtype=bool)
-                dry[0] = dry[under_water] = False
-                usable = dry[tails] & dry[heads]
-                area = smallest_connected(slots, tails[usable], heads[usable])
-                outside = np.flatnonzero(dry & (area != np.bincount(area[dry], minlength=1).argmax()))
-                yield from ((scenario, junction, area[junction]) for junction in outside)
+        def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            roads = _Map(edges.value, slots)
+            for batch in batches:
+                yield from map(roads.cut_off, batch["scenario"].to_pylist(), batch["water"])
 
-        spread = self._spread(_junctions_by_scenario(flooded), "scenario")
-        return _map_rows(spread, split, "scenario long, junction long, area long")
+        spread = self._spread(_water_by_scenario(flooded), "scenario")
+        return spread.mapInArrow(split, "scenario long, junction long, area long")
 
-    def _spread(self, questions: DataFrame, *keys: ColumnOrName) -> DataFrame:
+    def _spread(self, questions: DataFrame, *keys: str) -> DataFrame:
         # The rows are small but costly, so Spark must not merge their partitions by size.
         return questions.repartition(shuffle_partitions(self._spark), F.xxhash64(*keys))
 
 
-def _map_rows(questions: DataFrame, answer: Callable[[Rows], Rows], schema: str) -> DataFrame:
-    """Answer each task's questions in batches of bounded size, however many answers one question has."""
-
-    def in_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        answers = answer(row for batch in batches for row in batch.itertuples(index=False))
-        while some := list(itertools.islice(answers, _ROWS_PER_BATCH)):
-            yield pd.DataFrame(some)
-
-    return questions.mapInPandas(in_batches, schema)
-
-
-def _junctions_by_scenario(flooded: DataFrame) -> DataFrame:
-    return flooded.groupBy("scenario").agg(F.collect_set("junction").alias("junctions"))
-
-
-def _adjacency(edges: np.ndarray) -> dict[int, list[tuple[int, int]]]:
-    neighbours = defaultdict(list)
-    for junction, neighbour, metres in edges.tolist():
-        neighbours[junction].append((neighbour, metres))
-    return neighbours
-
-
-def _costs_to(incoming: dict, target: int, flooded: Set[int] = frozenset()) -> dict[int, int]:
-    """Dijkstra backwards: the least cost to the target from every junction that has a route to it."""
-    costs, queue = {}, [(0, target)]
-    while queue:
-        cost, junction = heapq.heappop(queue)
-        if junction not in costs:
-            costs[junction] = cost
-            for neighbour, length in incoming[junction]:
-                if neighbour not in costs:
-                    in_water = junction in flooded or neighbour in flooded
-                    heapq.heappush(queue, (cost + length + in_water * length * _WATER_COST, neighbour))
-    return costs
-
-
-def _driest_route(outgoing: dict, remaining: dict, flooded: Set[int], source: int, longest: float = np.inf) -> tuple:
-    """A* for the least flooded and then shortest route of at most ``longest`` metres: (metres, flooded, path).
-
-    ``remaining`` holds the costs to the target. With those of the dry map, the search strays only where water
-    forces it to; with those of the flooded map, not at all.
-    """
-    came_from, queue = {}, [(remaining[source], source, 0)]
-    while True:
-        estimate, junction, previous = heapq.heappop(queue)
-        if junction in came_from:
-            continue
-        came_from[junction] = previous
-        if remaining[junction] == 0:
-            path = [junction]
-            while junction := came_from[junction]:
-                path.append(junction)
-            return estimate % _WATER_COST, estimate // _WATER_COST, path[::-1]
-        so_far = estimate - remaining[junction]
-        for neighbour, length in outgoing[junction]:
-            if neighbour in remaining and neighbour not in came_from:
-                in_water = junction in flooded or neighbour in flooded
-                whole = so_far + length + in_water * length * _WATER_COST + remaining[neighbour]
-                if whole % _WATER_COST <= longest:
-                    heapq.heappush(queue, (whole, neighbour, junction))
+def _water_by_scenario(flooded: DataFrame) -> DataFrame:
+    level = F.col("level") if "level" in flooded.columns else F.lit(1.0).alias("level")
+    return flooded.groupBy("scenario").agg(F.sort_array(F.collect_list(F.struct("junction", level))).alias("water"))
+
+
+class _Map:
+    """The map inside a task. Searches run side by side; junction ``j`` of search ``s`` is cell ``s * slots + j``."""
+
+    def __init__(self, edges: pa.Table, slots: int):
+        edges = edges.sort_by([(name, "ascending") for name in ("head", "tail", "metres", "segment_id")])
+        self.tails, self.heads, self.metres = (edges[name].to_numpy() for name in ("tail", "head", "metres"))
+        self.segments = edges["segment_id"].combine_chunks()
+        self.first_incoming = np.searchsorted(self.heads, np.arange(slots + 1))
+        self.slots = slots
+
+    def answer(
+        self, questions: pa.RecordBatch, objectives: Mapping[str, Objective], path: str | None
+    ) -> pa.RecordBatch:
+        """The dry map is searched first. A trip whose route there meets no water has no better one by any objective."""
+        asked = pc.list_parent_indices(questions["sources"]).to_numpy()
+        source, target = questions["sources"].flatten().to_numpy(), questions["target"].to_numpy()
+        dry_targets, dry_search = np.unique(target, return_inverse=True)
+        cells = dry_search[asked] * self.slots + source
+        metres, via = self._search(dry_targets, cells)
+        reachable = np.isfinite(metres)
+        asked, source, cells, metres = asked[reachable], source[reachable], cells[reachable], metres[reachable]
+        columns = dict(zip(TRIP, (questions["scenario"].take(asked), source, target[asked])))
+        columns["shortest_m"] = metres.astype(np.int64)
+        if objectives or path:
+            trip, edge = self._trace(via, cells)
+        if objectives:
+            # Scenarios with the same water lie side by side, and share a search.
+            is_first = np.append(True, (np.diff(target) != 0) | (np.diff(questions["map"]) != 0))
+            search, levels = np.cumsum(is_first)[asked] - 1, self._levels(questions["water"].filter(is_first))
+            on_route = levels[search[trip], self.tails[edge]] + levels[search[trip], self.heads[edge]]
+            is_wet = np.bincount(trip[on_route > 0], minlength=len(asked)) > 0
+            needed, wet_search = np.unique(search[is_wet], return_inverse=True)
+            cells = wet_search * self.slots + source[is_wet]
+            for name, objective in objectives.items():
+                costs = metres * complex(objective.dry)
+                costs[is_wet], via = self._search(target[is_first][needed], cells, levels[needed].ravel(), objective)
+                columns |= {f"{name}_first": costs.real.copy(), f"{name}_second": costs.imag.copy()}
+            if path:
+                (wet_trip, wet_edge), stays = self._trace(via, cells), ~is_wet[trip]
+                trip, edge = np.append(trip[stays], np.flatnonzero(is_wet)[wet_trip]), np.append(edge[stays], wet_edge)
+        if path:
+            columns["path"] = self._paths(source, trip, edge, path)
+        return pa.record_batch(columns)
+
+    def cut_off(self, scenario: int, water: pa.ListScalar) -> pa.RecordBatch:
+        dry = np.ones(self.slots, dtype=bool)
+        dry[0] = dry[water.values.field("junction")] = False
+        usable = dry[self.tails] & dry[self.heads]
+        area = smallest_connected(self.slots, self.tails[usable], self.heads[usable])
+        apart = np.flatnonzero(dry & (area != np.bincount(area[dry], minlength=1).argmax()))
+        return pa.record_batch({"scenario": np.full(len(apart), scenario), "junction": apart, "area": area[apart]})
+
+    def _levels(self, water: pa.ListArray) -> np.ndarray:
+        levels, entries = np.zeros((len(water), self.slots)), water.flatten()
+        levels[pc.list_parent_indices(water), entries.field("junction")] = entries.field("level")
+        return levels
+
+    def _search(
+        self, targets: np.ndarray, sources: np.ndarray, levels: np.ndarray | None = None, by: Objective = SHORTEST
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The least cost from each of the cells ``sources`` to its search's target, and the edge to take at each cell.
+
+        Bellman-Ford backwards from the targets, which goes on only from cells that have just become cheaper and are
+        still cheaper than the dearest source of their search.
+        """
+        costs = np.full(len(targets) * self.slots, np.inf, float if levels is None else complex)
+        via = np.full(len(costs), -1)
+        frontier = np.arange(len(targets)) * self.slots + targets
+        costs[frontier] = 0
+        while len(frontier):
+            first, end = self.first_incoming[frontier % self.slots], self.first_incoming[frontier % self.slots + 1]
+            head = np.repeat(frontier, end - first)
+            edge = np.arange(len(head)) + np.repeat(end - np.cumsum(end - first), end - first)
+            tail = head - self.heads[edge] + self.tails[edge]
+            rate = 1.0 if levels is None else by.dry + np.maximum(levels[tail], levels[head]) * by.wet
+            offers = costs[head] + self.metres[edge] * rate
+            better = rivals = np.flatnonzero(offers < costs[tail])
+            while len(rivals):
+                costs[tail[rivals]], via[tail[rivals]] = offers[rivals], edge[rivals]
+                rivals = rivals[offers[rivals] < costs[tail[rivals]]]
+            frontier = tail[better][via[tail[better]] == edge[better]]
+            dearest = np.zeros(len(targets))
+            np.maximum.at(dearest, sources // self.slots, costs[sources].real)
+            frontier = frontier[costs[frontier].real <= dearest[frontier // self.slots]]
+        return costs[sources], via
+
+    def _trace(self, via: np.ndarray, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The edges from the cells to their targets, as pairs of a place in ``cells`` and an edge, step by step."""
+        trip, steps = np.arange(len(cells)), [np.empty((2, 0), np.int64)]
+        while (goes_on := via[cells] >= 0).any():
+            trip, cells, edge = trip[goes_on], cells[goes_on], via[cells[goes_on]]
+            steps.append(np.array([trip, edge]))
+            cells = cells - self.tails[edge] + self.heads[edge]
+        return tuple(np.hstack(steps))
+
+    def _paths(self, source: np.ndarray, trip: np.ndarray, edge: np.ndarray, kind: str) -> pa.ListArray:
+        values = self.segments.take(edge)
+        if kind == "junctions":
+            trip, values = np.append(np.arange(len(source)), trip), pa.array(np.append(source, self.heads[edge]))
+        offsets = np.append(0, np.cumsum(np.bincount(trip, minlength=len(source))))
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), values.take(np.argsort(trip, kind="stable")))

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stormlane.functions.columns import or_default
-from stormlane.functions.conditions import IMPASSABLE_DEPTH_CM
-from stormlane.functions.geo import CITY, RECEIVER, REPORT, SENDER, Area, Place, both_ends_in
+from stormlane.functions.columns import named, or_default
+from stormlane.functions.conditions import IMPASSABLE_DEPTH_CM, weighted_severity
+from stormlane.functions.geo import CATALOG_POINT, CITY, RECEIVER, REPORT, SENDER, Area, Place, both_ends_in
 from stormlane.functions.times import from_epoch, period_number
 from stormlane.operators.joins import lookup
 from stormlane.operators.nearby import NearestSite, on_globe, within
-from stormlane.operators.ordered import numbered
-from stormlane.operators.road_graph import MOST_EDGES_IN_TASK, road_graph
+from stormlane.operators.ordered import numbered, ranked
+from stormlane.operators.road_graph import DRIEST, SHORTEST, TRIP, Objective, RoadGraph
 from stormlane.plans.floods import with_water
 from stormlane.scratch import Stored, store
 from stormlane.session import concurrently
@@ -20,6 +20,8 @@ from stormlane.session import concurrently
 # Impassable water up to this many metres from a junction floods it.
 JUNCTION_RADIUS_M = 200.0
 ROUTE_LENGTHS = ("shortest_m", "shortest_flooded_m", "safe_route_m", "safe_flooded_m")
+# The scenario shared by all times without a flooded junction.
+DRY = -(2**62)
 
 JUNCTION = Place("junction_lat", "junction_lng")
 _FROM, _TO = Place("from_lat", "from_lng"), Place("to_lat", "to_lng")
@@ -28,18 +30,19 @@ _FROM, _TO = Place("from_lat", "from_lng"), Place("to_lat", "to_lng")
 class RoadMap:
     """The usable segments as a graph. Junctions are numbered from 1 in the order of latitude and longitude."""
 
-    def __init__(self, segments: DataFrame, most_edges_in_task: int = MOST_EDGES_IN_TASK):
+    def __init__(self, segments: DataFrame):
         usable = segments.where((F.col("length_m") > 0) & on_globe(_FROM) & on_globe(_TO))
         ends = usable.select(*_FROM).union(usable.select(*_TO)).toDF(*JUNCTION).distinct()
         self.junctions = store(numbered(ends, JUNCTION, "junction"), "junctions")
         linked = lookup(usable, self.junctions_as(_FROM, "tail"), _FROM)
         edges = lookup(linked, self.junctions_as(_TO, "head"), _TO).where(F.col("tail") != F.col("head"))
+        metres = F.col("length_m").cast("long").alias("metres")
         stored, self._nearest = concurrently(
             segments.sparkSession,
-            lambda: store(edges.select("tail", "head", F.col("length_m").cast("long").alias("metres")), "edges"),
+            lambda: store(edges.select("tail", "head", metres, "segment_id"), "edges"),
             lambda: NearestSite(self.junctions.rows, JUNCTION, "junction"),
         )
-        self.graph = road_graph(stored, self.junctions.count, most_edges_in_task)
+        self.graph = RoadGraph(stored, self.junctions.count)
 
     def junctions_as(self, place: Place, number: str) -> Stored:
         return self.junctions.narrowed(self.junctions.rows.toDF(*place, number))
@@ -48,25 +51,31 @@ class RoadMap:
         """Add the junctions nearest to each order's sender and receiver, as ``source`` and ``target``."""
         return self._nearest.attach(self._nearest.attach(orders, SENDER, "source"), RECEIVER, "target")
 
-    def flooded(self, deep_water: DataFrame) -> DataFrame:
-        """The distinct ``(scenario, junction)`` near the positions of impassable water in each ``scenario``."""
-        near = within(deep_water, REPORT, self.junctions.rows, JUNCTION, JUNCTION_RADIUS_M)
-        return near.select("scenario", "junction").distinct()
+    def at_junctions(self, water: DataFrame, place: Place = REPORT) -> DataFrame:
+        """Each row once for every ``junction`` that impassable water at its place floods."""
+        return within(water, place, self.junctions.rows, JUNCTION, JUNCTION_RADIUS_M)
+
+
+def _trips(orders: DataFrame, roads: RoadMap, area: Area) -> DataFrame:
+    inside = orders.where(both_ends_in(area)).select("order_id", "created_at", *SENDER, *RECEIVER)
+    return store(roads.snapped(inside).drop(*SENDER, *RECEIVER), "trips").rows.withColumn("scenario", F.lit(DRY))
 
 
 def shortest_routes(orders: DataFrame, roads: RoadMap, area: Area = CITY) -> DataFrame:
     """The junctions and the length of the shortest route of every order with both ends in the area."""
-    inside = orders.where(both_ends_in(area)).select("order_id", "created_at", *SENDER, *RECEIVER)
-    trips = store(roads.snapped(inside).drop(*SENDER, *RECEIVER), "trips").rows
-    routed = lookup(trips, roads.graph.distances(trips.dropna(subset="source")), ["source", "target"])
+    trips = _trips(orders, roads, area)
+    routed = lookup(trips, roads.graph.routes(trips).drop("scenario"), ["source", "target"])
     for end, place in (("source", _FROM), ("target", _TO)):
         routed = lookup(routed, roads.junctions_as(place, end), [end])
-    return routed.select("order_id", "created_at", *_FROM, *_TO, "route_m")
+    return routed.select("order_id", "created_at", *_FROM, *_TO, F.col("shortest_m").alias("route_m"))
+
+
+def _deep_water_by_hour(reports: DataFrame) -> DataFrame:
+    return with_water(reports, IMPASSABLE_DEPTH_CM).withColumn("scenario", period_number("reported_at"))
 
 
 def _flooded_by_hour(reports: DataFrame, roads: RoadMap) -> Stored:
-    deep = with_water(reports, IMPASSABLE_DEPTH_CM).select(period_number("reported_at").alias("scenario"), *REPORT)
-    return store(roads.flooded(deep), "flooded")
+    return store(roads.at_junctions(_deep_water_by_hour(reports)).select("scenario", "junction").distinct(), "flooded")
 
 
 def _trips_in_floods(orders: DataFrame, roads: RoadMap, flooded: Stored, area: Area) -> DataFrame:
@@ -80,8 +89,68 @@ def flood_aware_routes(orders: DataFrame, reports: DataFrame, roads: RoadMap, ar
     """For orders created while a junction was flooded: the shortest route, and the one with the least water."""
     flooded = _flooded_by_hour(reports, roads)
     trips = store(_trips_in_floods(orders, roads, flooded, area), "trips").rows
-    routes = roads.graph.safe_routes(trips, flooded.rows).drop("safe_path")
-    return lookup(trips, routes, ["scenario", "source", "target"]).select("order_id", "created_at", *ROUTE_LENGTHS)
+    routes = roads.graph.routes(trips, flooded.rows, {"shortest": SHORTEST, "safe": DRIEST})
+    costs = ("shortest_first", "shortest_second", "safe_second", "safe_first")
+    lengths = routes.select(*TRIP, *(F.col(cost).cast("long").alias(name) for cost, name in zip(costs, ROUTE_LENGTHS)))
+    return lookup(trips, lengths, TRIP).select("order_id", "created_at", *ROUTE_LENGTHS)
+
+
+def severity_weighted_routes(
+    orders: DataFrame, reports: DataFrame, roads: RoadMap, penalty: float = 1.0, area: Area = CITY
+) -> DataFrame:
+    """Each order's cheapest route when a street costs its length times ``1 + penalty * severity`` of its hour.
+
+    A junction's severity is the mean over the reports that flood it, each at least what its depth alone scores.
+    """
+    if penalty < 0:
+        raise ValueError("The penalty cannot be negative.")
+    severity = F.greatest("severity_score", weighted_severity("depth_cm", F.lit(0)))
+    by_junction = roads.at_junctions(_deep_water_by_hour(reports)).groupBy("scenario", "junction")
+    levels = store(by_junction.agg(F.avg(severity).alias("level")), "severities")
+    hours = levels.narrowed(levels.rows.select(F.col("scenario").alias("hour"), "scenario").distinct())
+    by_hour = _trips(orders, roads, area).drop("scenario").withColumn("hour", period_number("created_at"))
+    trips = lookup(by_hour, hours, ["hour"]).withColumn("scenario", or_default("scenario", DRY))
+    objectives = {"shortest": SHORTEST, "weighted": Objective(dry=1 + 1j, wet=penalty)}
+    routes = roads.graph.routes(trips, levels.rows, objectives, path="segments")
+    return lookup(trips, routes, TRIP).select(
+        "order_id",
+        "created_at",
+        "shortest_m",
+        ((F.col("shortest_m") + penalty * F.col("shortest_second")) / 1000).alias("shortest_effective_km"),
+        (F.col("weighted_first") / 1000).alias("effective_distance_km"),
+        F.col("weighted_second").try_cast("long").alias("weighted_route_m"),
+        F.col("path").alias("route"),
+    )
+
+
+def closure_impact(orders: DataFrame, catalog: DataFrame, roads: RoadMap, area: Area = CITY) -> DataFrame:
+    """For each flood-prone place, closed on its own: the orders that lose their route, and the detours of the others.
+
+    A closure can only matter to trips whose present route it touches, so only those are routed again.
+    """
+    points = numbered(catalog.select("flood_point_id", *CATALOG_POINT), ["flood_point_id"], "scenario")
+    closed = store(roads.at_junctions(points, CATALOG_POINT).select("scenario", "junction"), "closed")
+    demand = store(_trips(orders, roads, area).groupBy(*TRIP).agg(F.count("*").alias("orders")), "demand")
+    usual = roads.graph.routes(demand.rows, path="junctions")
+    passing = usual.select("source", "target", F.explode("path").alias("junction"))
+    rerouted = roads.graph.routes(lookup(passing, closed, ["junction"], "inner"), closed.rows, {"safe": DRIEST})
+    stranded = (F.col("safe_first") > 0) | (F.col("source") == F.col("target"))
+    extra = F.when(~stranded, F.col("safe_second").cast("long") - F.col("shortest_m"))
+    measures = {
+        "stranded_orders": F.sum(F.when(stranded, F.col("orders"))),
+        "detoured_orders": F.sum(F.when(extra > 0, F.col("orders"))),
+        "extra_m": F.sum(extra * F.col("orders")),
+        "max_extra_m": F.max(extra),
+    }
+    weighted = lookup(rerouted, demand.narrowed(demand.rows.drop("scenario")), ["source", "target"], "inner")
+    impact = (
+        points.select("scenario", "flood_point_id")
+        .join(closed.rows.groupBy("scenario").agg(F.count("*").alias("closed_junctions")), "scenario", "left")
+        .join(weighted.groupBy("scenario").agg(*named(measures)), "scenario", "left")
+        .fillna(0)
+    )
+    affected = impact.withColumn("affected", F.col("stranded_orders") + F.col("detoured_orders"))
+    return ranked(affected, "affected", "closure_rank").drop("scenario", "affected")
 
 
 def cut_off_by_hour(orders: DataFrame, reports: DataFrame, roads: RoadMap, area: Area = CITY) -> DataFrame:

@@ -106,6 +106,20 @@ def flood_aware_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return roads.flood_aware_routes(history.orders, history.flood_reports, road_map)
 
 
+def severity_weighted_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order's route when a flooded street costs more the more severe its flood is, beside the shortest."""
+    history = History(spark, data_dir)
+    road_map = roads.RoadMap(history.raw.read("road_segments"))
+    return roads.severity_weighted_routes(history.orders, history.flood_reports, road_map)
+
+
+def flood_point_closure_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flood-prone places that the roads can least spare, by the orders that closing each strands or detours."""
+    history = History(spark, data_dir)
+    road_map = roads.RoadMap(history.raw.read("road_segments"))
+    return roads.closure_impact(history.orders, history.raw.read("flood_points"), road_map)
+
+
 def flood_cutoff_junctions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hour by hour, how floods split the road map and how many orders have no dry connection."""
     history = History(spark, data_dir)

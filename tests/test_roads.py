@@ -4,10 +4,12 @@ import functools
 import itertools
 import math
 import random
+import statistics
 
+import pyarrow as pa
 import pytest
 
-from stormlane.operators.road_graph import MOST_EDGES_IN_TASK
+from stormlane.operators import road_graph
 from stormlane.plans import roads
 from stormlane.plans.history import History
 from stormlane.queries import places
@@ -39,18 +41,24 @@ class Town:
         self.orders += [(None, None, CENTRE, CENTRE), *self.orders[:1] * 40]
         self.water = [(hour, near(place, 0.001)) for hour in range(2) for place in draw.sample(self.junctions, 4)]
         self.water += [(2, place) for place in self.junctions]
+        self.water += self.water[:2]
+        self.durations = [draw.choice((None, -50, 10, 200)) for _ in self.water]
+        self.places = [*self.junctions, self.junctions[3], (10.5, 107.0), (math.nan, 106.7)]
 
     def write(self, folder):
-        names = ("from_lat", "from_lng", "to_lat", "to_lng", "length_m")
+        names = ("segment_id", "from_lat", "from_lng", "to_lat", "to_lng", "length_m")
         orders = [*self.orders, ("far", at(), CENTRE, (0.0, 0.0))]
-        water = [(*place, 21.0) for place in self.water] + [(3, CENTRE, 20.0)]
+        water = [(*place, 21.0, lasts) for place, lasts in zip(self.water, self.durations)] + [(3, CENTRE, 20.0, 9)]
+        segments = enumerate(self.edges + self.unusable)
+        report = ("reported_at", "lat", "lng", "depth_cm", "duration_min", "verified")
+        point = ("flood_point_id", "latitude", "longitude")
         return write_tables(
             folder,
-            road_segments=[dict(zip(names, (*a, *b, length))) for a, b, length in self.edges + self.unusable],
+            road_segments=[dict(zip(names, (n, *a, *b, length))) for n, (a, b, length) in segments],
+            flood_points=[dict(zip(point, (f"p{n}", *place))) for n, place in enumerate(self.places)],
             deliveries=[{"order_id": name, "created_at": time, **ends(a, b)} for name, time, a, b in orders],
             flood_reports=[
-                {"reported_at": str(at(hours=hour)), "lat": lat, "lng": lng, "depth_cm": depth, "verified": True}
-                for hour, (lat, lng), depth in water
+                dict(zip(report, (str(at(hours=hour)), *place, *measures, True))) for hour, place, *measures in water
             ],
         )
 
@@ -64,6 +72,14 @@ class Town:
         spots = [place for its_hour, place in self.water if its_hour == hour]
         return {junction for junction in self.junctions if any(metres(junction, spot) <= 200 for spot in spots)}
 
+    def severities(self, hour):
+        reports = [(place, lasts) for (its_hour, place), lasts in zip(self.water, self.durations) if its_hour == hour]
+        scores = [(place, 0.7 * 21 + 0.3 * max(lasts or 0, 0)) for place, lasts in reports]
+        return {
+            junction: statistics.mean([score for place, score in scores if metres(junction, place) <= 200] or [0])
+            for junction in self.junctions
+        }
+
     def least_costs(self, costs):
         """The least sum of cost pairs between every two junctions."""
         best = {(a, b): (0, 0) if a == b else NO_ROUTE for a in self.junctions for b in self.junctions}
@@ -84,9 +100,9 @@ def history(spark, town, tmp_path_factory):
     return History(spark, town.write(tmp_path_factory.mktemp("town")))
 
 
-@pytest.fixture(scope="module", params=[MOST_EDGES_IN_TASK, 0], ids=["in tasks", "by joins"])
-def road_map(history, request):
-    return roads.RoadMap(history.raw.read("road_segments"), request.param)
+@pytest.fixture(scope="module")
+def road_map(history):
+    return roads.RoadMap(history.raw.read("road_segments"))
 
 
 def known(length):
@@ -117,9 +133,55 @@ def test_routes_around_floods(history, road_map, routes_in_floods):
     assert_same_rows(roads.flood_aware_routes(history.orders, history.flood_reports, road_map), routes_in_floods)
 
 
-def test_routes_around_floods_to_popular_targets(spark, history, routes_in_floods, monkeypatch):
-    monkeypatch.setattr("stormlane.operators.road_graph.MANY_SOURCES", 1)
-    assert_same_rows(places.flood_aware_routes(spark, history.raw.path), routes_in_floods)
+def test_one_search_serves_all_sources_and_all_hours_with_equal_water(monkeypatch):
+    line = range(1, 50)
+    edges = pa.table({"tail": line, "head": [n + 1 for n in line], "metres": [10] * 49, "segment_id": line})
+    roads_in_task, searched = road_graph._Map(edges, 51), []
+    search = roads_in_task._search
+    monkeypatch.setattr(roads_in_task, "_search", lambda *given: searched.append(len(given[0])) or search(*given))
+    question = {"target": 50, "sources": list(line), "water": [{"junction": 30, "level": 1.0}], "map": 7}
+    questions = pa.RecordBatch.from_pylist([{"scenario": hour, **question} for hour in range(3)])
+    answers = roads_in_task.answer(questions, {"safe": road_graph.DRIEST}, None)
+    assert searched == [1, 1] and answers["safe_first"].to_pylist() == ([20] * 29 + [10] + [0] * 19) * 3
+
+
+@pytest.mark.parametrize("penalty", [1.0, 0.02])
+def test_routes_weighted_by_severity(town, history, road_map, penalty):
+    routes = roads.severity_weighted_routes(history.orders, history.flood_reports, road_map, penalty)
+    found = {row["order_id"]: row for row in rows_of(routes)}
+    assert routes.count() == len(town.orders) and found[None]["route"] == []
+    for hour in range(4):
+        level = town.severities(hour)
+        costs = [length / 1000 * (1 + penalty * max(level[a], level[b])) for a, b, length in town.edges]
+        pairs = [(a, b, (length, cost)) for (a, b, length), cost in zip(town.edges, costs)]
+        shortest, cheapest = town.least_costs(pairs), town.least_costs((a, b, pair[::-1]) for a, b, pair in pairs)
+        for order, trip in town.trips(hour):
+            *_, shortest_m, shortest_km, least_km, length, route = found[order["order_id"]].values()
+            expected = [known(value) for value in (*shortest[trip], cheapest[trip][0])]
+            assert [shortest_m, shortest_km, least_km] == pytest.approx(expected)
+            if route is not None:
+                tails, heads, lengths = ([town.edges[n][part] for n in route] for part in range(3))
+                assert [*tails, trip[1]] == [trip[0], *heads] and sum(lengths) == length
+                assert sum(costs[n] for n in route) == pytest.approx(least_km)
+
+
+def test_closing_each_place_in_turn(town, history, road_map):
+    def lengths(closed):
+        return town.least_costs((a, b, (length, 0)) for a, b, length in town.edges if not {a, b} & closed)
+
+    def impact(place):
+        closed = {junction for junction in town.junctions if metres(junction, place) <= 200}
+        before, after = lengths(set()), lengths(closed)
+        trips = [trip for _, trip in town.trips() if before[trip] != NO_ROUTE]
+        extra = [after[trip][0] - before[trip][0] for trip in trips if after[trip] != NO_ROUTE and not {*trip} & closed]
+        return len(closed), len(trips) - len(extra), sum(map(bool, extra)), sum(extra), max(extra)
+
+    figures = list(map(impact, town.places))
+    assert any(detoured for _, _, detoured, *_ in figures)
+    ranks = [1 + sum(sum(other[1:3]) > sum(own[1:3]) for other in figures) for own in figures]
+    result = roads.closure_impact(history.orders, history.raw.read("flood_points"), road_map)
+    expected = [(f"p{n}", *own, rank) for n, (own, rank) in enumerate(zip(figures, ranks))]
+    assert_same_rows(result, [dict(zip(result.columns, row)) for row in expected])
 
 
 def test_cut_off_areas(town, history, road_map):
@@ -149,3 +211,5 @@ def test_without_a_map_orders_stay_and_nothing_is_flooded(spark, tmp_path):
     assert set(route.values()) == {"a", None}
     assert places.flood_aware_routes(spark, folder).isEmpty()
     assert places.flood_cutoff_junctions(spark, folder).isEmpty()
+    assert set(places.severity_weighted_routes(spark, folder).first()) == {"a", None}
+    assert places.flood_point_closure_impact(spark, folder).isEmpty()
