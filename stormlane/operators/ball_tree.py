@@ -11,14 +11,14 @@ from __future__ import annotations
 import functools
 import math
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stormlane.functions.columns import Aggregate, aggregated, any_of, column, named, or_default, with_costly
 from stormlane.functions.geo import straight_distance
-from stormlane.operators.joins import lookup
+from stormlane.operators.joins import broadcast_if_small
 from stormlane.operators.ordered import positioned
 from stormlane.operators.versions import with_copies_counted, with_copies_restored
 from stormlane.scratch import Stored, store
@@ -108,17 +108,23 @@ class BallTree:
         return cls([*upper, stored.narrowed(leaves)], keys, axes, measures)
 
     def summarise(self, probes: DataFrame, reach: Reach, nearest: bool = False) -> DataFrame:
-        """Add the measures over all points that a probe matches and, if asked for, the ``nearest`` distance."""
-        on_edge = ~((column("_distance") + column("_radius") <= reach.radius) & reach.every)
+        """Add the measures over all points that a probe matches and, if asked for, the ``nearest`` distance.
+
+        One descent serves both: a ball is opened if it lies on the edge of the reach or may hold the nearest point.
+        """
+        opens = ~((column("_distance") + column("_radius") <= reach.radius) & reach.every)
+        closest = self._least_distance(reach)
+        if nearest:
+            opens |= or_default(closest.bound < column("_best"), True)
 
         def answer(asking: DataFrame) -> DataFrame:
+            best = {"_best": F.min(closest.found).over(Window.partitionBy(*asking.columns))} if nearest else {}
             balls = self._roots(asking, reach)
             for level in self.levels[1:]:
-                balls = self._opened(with_costly(balls, _parent=F.when(on_edge, column("_ball"))), level, reach)
-            totals = balls.groupBy(*asking.columns).agg(*aggregated(self.measures))
-            if not nearest:
-                return totals
-            return replace(self, measures={})._least(totals, reach, {"nearest": self._least_distance(reach)})
+                chosen = with_costly(balls.withColumns(best), _parent=F.when(opens, column("_ball")))
+                balls = self._opened(chosen, level, reach)
+            distance = [F.min(closest.found).alias("nearest")] if nearest else []
+            return balls.groupBy(*asking.columns).agg(*aggregated(self.measures), *distance)
 
         return self._ask(probes, answer)
 
@@ -140,10 +146,8 @@ class BallTree:
         return self._ask(probes, answer)
 
     def _ask(self, probes: DataFrame, answer: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Answer equal probes together. Those whose key has no points are not even shuffled."""
-        known = self.levels[0].narrowed(self.levels[0].rows.select(*self.keys))
-        answered = with_copies_restored(answer(with_copies_counted(lookup(probes, known, self.keys, "semi"))))
-        return answered.unionByName(lookup(probes, known, self.keys, "anti"), allowMissingColumns=True)
+        """Scan the probes once, and answer equal ones together."""
+        return with_copies_restored(answer(with_copies_counted(probes)))
 
     def _least_distance(self, reach: Reach) -> Least:
         to_member = reach.distance(_member(self.axes))
@@ -176,16 +180,17 @@ class BallTree:
         of_ball = ("_ball", "_radius", *self.axes, *_member(self.axes), *self.measures)
         of_child = {name: f"_child_{name}" for name in of_ball}
         children = level.rows.select(*self.keys, parent.alias("_parent"), *of_ball).withColumnsRenamed(of_child)
-        if not level.fits_broadcast:
-            balls = store(balls, "balls-in-reach").rows
-        stays, present = column("_parent").isNull(), balls.columns
+        stays, present = column("_parent") < _ROOT, balls.columns
         replaced = {
             name: F.when(stays, column(name)).otherwise(column(child)) if name in present else column(child)
             for name, child in of_child.items()
         }
         is_in_reach = reach.some & (column("_distance") - column("_radius") <= reach.radius)
+        # Balls that stay closed get parents of their own that no child has, so that a shuffle join spreads them.
+        spread = F.coalesce("_parent", _ROOT - 1 - F.shiftrightunsigned("_hash", 2))
         return (
-            lookup(balls, level.narrowed(children), [*self.keys, "_parent"])
+            balls.withColumn("_parent", spread)
+            .join(broadcast_if_small(level.narrowed(children)), [*self.keys, "_parent"], "left")
             .withColumns(replaced)
             .drop("_parent", *of_child.values())
             .withColumn("_distance", reach.distance(self.axes))

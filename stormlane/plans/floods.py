@@ -106,17 +106,15 @@ def lag_after_rain(hours: Stored, longest_lag: int = 12) -> DataFrame:
 
 def episodes(reports: DataFrame) -> DataFrame:
     """The stretches of time in which a street stays under water, however its name is spelled."""
-    periods = (
-        with_water(reports)
-        .where(all_present("district", "street"))
-        .select(
-            canonical_name("district").alias("district"),
-            canonical_name("street").alias("street"),
-            F.col("reported_at").alias("started_at"),
-            flood_end().alias("ended_at"),
-            F.lit(1).alias("report_count"),
-            F.col("depth_cm").alias("max_depth_cm"),
-        )
+    named_places = with_water(reports).where(all_present("district", "street"))
+    spellings = named_places.select("district", "street").distinct()
+    canonical = F.struct(*(canonical_name(name).alias(name) for name in spellings.columns))
+    periods = lookup(named_places, spellings.withColumn("canonical", canonical), spellings.columns).select(
+        "canonical.*",
+        F.col("reported_at").alias("started_at"),
+        flood_end().alias("ended_at"),
+        F.lit(1).alias("report_count"),
+        F.col("depth_cm").alias("max_depth_cm"),
     )
     return merge_overlapping(periods, ["district", "street"], {"report_count": F.sum, "max_depth_cm": F.max})
 

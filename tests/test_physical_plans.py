@@ -54,9 +54,9 @@ def test_the_city_and_trust_filters_reach_the_scan_of_the_reports(history, plan_
 
 
 @pytest.mark.parametrize("search", [exposure.reports_near_ends, exposure.floods_on_line])
-def test_a_search_for_water_shuffles_the_orders_once(history, plan_of, search):
+def test_a_search_for_water_scans_and_shuffles_the_orders_once(history, plan_of, search):
     plan = plan_of(search(history.orders, history.flood_reports))
-    assert shuffles(plan) == 1
+    assert shuffles(plan) == 1 and plan.count("deliveries.parquet") == 1
     assert not re.search("Cartesian|NestedLoop|Python", plan)
 
 
