@@ -13,8 +13,6 @@ from stormlane.functions.times import from_instant
 from stormlane.sources.schemas import MESSAGES, ddl
 from stormlane.sources.tables import AppendTable
 
-ORDER_FILE_PATTERN = "order_*.json"
-
 _JSON_FORMAT = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 # A Kafka message is numbered by its partition and, in this many bits, its offset.
 _OFFSET_BITS = 48
@@ -64,9 +62,10 @@ class FolderTopic:
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic; needs Spark's Kafka connector. A record's timestamp is its time of arrival.
+    """A Kafka topic; needs Spark's Kafka connector.
 
-    Spark writes to Kafka at least once, so after a failure a consumer may meet a message again.
+    A new subscriber starts at the earliest record, so nothing that was published before it started is lost. Spark
+    writes to Kafka at least once, so after a failure a consumer may meet a message again.
     """
 
     spark: SparkSession
@@ -77,29 +76,45 @@ class KafkaTopic:
     def _settings(self, **more: str) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **more, **self.options}
 
+    def reading_options(self) -> dict[str, str]:
+        return self._settings(subscribe=self.name, startingOffsets="earliest", includeHeaders="true")
+
     def subscribe(self) -> DataFrame:
-        settings = self._settings(subscribe=self.name, startingOffsets="latest")
-        return from_kafka_records(self.spark.readStream.format("kafka").options(**settings).load())
+        return from_kafka_records(self.spark.readStream.format("kafka").options(**self.reading_options()).load())
 
     def read(self) -> DataFrame:
-        return from_kafka_records(self.spark.read.format("kafka").options(**self._settings(subscribe=self.name)).load())
+        return from_kafka_records(self.spark.read.format("kafka").options(**self.reading_options()).load())
 
     def publish(self, messages: DataFrame, label: str) -> None:
         to_kafka_records(messages).write.format("kafka").options(**self._settings(topic=self.name)).save()
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Kafka records as messages. One without a value is a heartbeat."""
-    number = F.shiftleft(F.col("partition").cast("long"), _OFFSET_BITS) + F.col("offset")
+    """Kafka records as messages. One without a value is a heartbeat.
+
+    Unless its headers say otherwise, a record is numbered by its place and has arrived at its timestamp.
+    """
+
+    def header(name: str) -> Column:
+        found = F.filter("headers", lambda entry: entry["key"] == name)
+        return F.get(found, 0)["value"].cast("string").try_cast(MESSAGES[name])
+
+    place = F.shiftleft(F.col("partition").cast("long"), _OFFSET_BITS) + F.col("offset")
     return records.select(
-        F.when(F.col("value").isNotNull(), number).alias("msg_id"),
-        from_instant("timestamp").alias("received_at"),
+        F.when(F.col("value").isNotNull(), F.coalesce(header("msg_id"), place)).alias("msg_id"),
+        F.coalesce(header("received_at"), from_instant("timestamp")).alias("received_at"),
         F.col("value").cast("string").alias("payload"),
     )
 
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
-    return messages.select(F.col("msg_id").cast("string").alias("key"), F.col("payload").alias("value"))
+    """Headers carry the id and the arrival, so a message that waited in a backlog does not turn late."""
+    headers = (
+        F.struct(F.lit(name).alias("key"), F.col(name).cast("string").cast("binary").alias("value"))
+        for name in ("msg_id", "received_at")
+    )
+    key = F.col("msg_id").cast("string").alias("key")
+    return messages.select(key, F.col("payload").alias("value"), F.array(*headers).alias("headers"))
 
 
 def open_topic(spark: SparkSession, address: str) -> Topic:
@@ -107,20 +122,3 @@ def open_topic(spark: SparkSession, address: str) -> Topic:
     if address.startswith("kafka://"):
         return KafkaTopic(spark, *address.removeprefix("kafka://").rsplit("/", 1))
     return FolderTopic(spark, address)
-
-
-def drop_folder(spark: SparkSession, path: str, archive: str | None = None) -> DataFrame:
-    """Each order file that appears in a folder, once, as a message with its ``file_name``.
-
-    With ``archive``, Spark moves a file there after its micro-batch is committed; nothing is deleted.
-    Writers should create a file under another name and then rename it.
-    """
-    clearing = {"cleanSource": "archive", "sourceArchiveDir": archive} if archive else {}
-    files = spark.readStream.options(pathGlobFilter=ORDER_FILE_PATTERN, **clearing).text(path, wholetext=True)
-    dropped_at = F.col("_metadata.file_modification_time")
-    return files.select(
-        F.shiftrightunsigned(F.xxhash64("_metadata.file_path", dropped_at), 1).alias("msg_id"),
-        from_instant(dropped_at).alias("received_at"),
-        F.col("value").alias("payload"),
-        F.col("_metadata.file_name").alias("file_name"),
-    )

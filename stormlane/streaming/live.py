@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stormlane.models.eta import EtaModels
+from stormlane.sources.drop_folder import DropFolder
 from stormlane.sources.topics import FolderTopic, Topic
 from stormlane.streaming.eta import add_arrival_times, is_scorable
-from stormlane.streaming.intake import add_order_intake
+from stormlane.streaming.intake import FolderIntake, add_order_intake
 from stormlane.streaming.messages import decode_orders, decode_weather, is_heartbeat, is_ok
 from stormlane.streaming.service import Service
 
@@ -18,13 +19,14 @@ from stormlane.streaming.service import Service
 class LiveSide:
     """Adds intake and scoring to a service. Scoring reads what the intake published.
 
-    The models are loaded here, so a missing model folder stops the start and not a running stream.
+    Order files come from a folder or, when recorded, as a stream. The models are loaded here, so a missing model
+    folder stops the start and not a running stream.
     """
 
     def __init__(
         self,
         service: Service,
-        order_files: DataFrame,
+        order_files: DropFolder | DataFrame,
         weather: Topic,
         model_path: str,
         arrival_times: Topic,
@@ -35,15 +37,19 @@ class LiveSide:
         self.orders = orders or FolderTopic(service.spark, service.path("orders"))
         self.weather = weather
         self.arrival_times = arrival_times
-        self.skipped_files = add_order_intake(service, order_files, self.orders)
-        decoded = decode_orders(self.orders.subscribe()), decode_weather(weather.subscribe())
-        add_arrival_times(service, *decoded, models, arrival_times, show)
+        if isinstance(order_files, DropFolder):
+            self._skipped_files = FolderIntake(service, order_files, self.orders).skipped
+        else:
+            self._skipped_files = add_order_intake(service, order_files, self.orders).read
+        published = decode_orders(service.receive("orders", self.orders.subscribe()))
+        readings = decode_weather(service.receive("weather", weather.subscribe()))
+        add_arrival_times(service, published, readings, models, arrival_times, show)
 
     def account(self) -> DataFrame:
         """How many messages reached each ``stage``, counted from what was written."""
         every = F.lit(True)
         parts = [
-            _counted(self.skipped_files.read(), files_seen=every),
+            _counted(self._skipped_files(), files_seen=every),
             _counted(
                 decode_orders(self.orders.read()).where(~is_heartbeat()),
                 files_seen=every,

@@ -77,8 +77,8 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     assert len(contents(table)) == 3
 
 
-def test_upserts_keep_the_newest_row_through_compaction(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ddl(STOCK), ["key"], newest_by=["version"], compact_after=2)
+def test_upserts_keep_the_newest_row_through_merges(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ddl(STOCK), ["key"], newest_by=["version"], merge_width=3)
     table.upsert(stock(spark, ("a", 5, "newest"), ("b", 1, "z: replaced by a later commit")), "one")
     table.upsert(stock(spark, ("a", 4, "older"), ("b", 1, "later")), "two")
     expected = [("a", 5, "newest"), ("b", 1, "later")]
@@ -88,6 +88,25 @@ def test_upserts_keep_the_newest_row_through_compaction(spark, tmp_path):
     assert (contents(table), len(table.superseded())) == (expected, 3)
 
 
+def test_small_upserts_leave_the_bulk_alone_and_few_folders_behind(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ddl(STOCK), ["key"])
+    table.upsert(stock(spark, *((str(key), 0, "bulk") for key in range(2000))))
+    bulk = set(table.read().inputFiles())
+    for number in range(1, 101):
+        table.upsert(stock(spark, (str(number % 70), number, "changed")), f"batch{number}")
+    assert bulk < set(table.read().inputFiles()) and len(list(tmp_path.glob("*/*"))) < 35
+    assert sorted(row.version for row in table.read().where("version > 0").collect()) == list(range(31, 101))
+    assert table.read().count() == 2000
+
+
+def test_an_append_looks_only_at_the_last_pages_of_commits(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("stormlane.sources.tables.COMMITS_PER_PAGE", 2)
+    table = AppendTable(spark, str(tmp_path), ddl(STOCK))
+    for number in (0, 1, 2, 3, 4, 5, 6, 6):
+        table.append(stock(spark, ("a", number, None)), f"batch{number}")
+    assert len(table.commits.recent()) == 3 and [version for _, version, _ in contents(table)] == list(range(7))
+
+
 def test_only_a_folder_made_for_a_block_is_removed(spark, tmp_path):
     (tmp_path / "theirs").mkdir()
     with pytest.raises(FileExistsError), Location(spark, f"{tmp_path}/theirs").made_for_block():
@@ -95,16 +114,25 @@ def test_only_a_folder_made_for_a_block_is_removed(spark, tmp_path):
     with Location(spark, f"{tmp_path}/ours").made_for_block() as ours:
         (ours / "note").write_text("gone")
     assert [path.name for path in tmp_path.iterdir()] == ["theirs"]
+    with pytest.raises(PermissionError):
+        Location(spark, f"{tmp_path}/theirs").withdraw()
 
 
 def test_kafka_records_become_messages_and_back(spark):
     schema = {"partition": "int", "offset": "bigint", "timestamp": "timestamp_ntz", "value": "string"}
     records = frame(spark, schema, (dict(zip(schema, row)) for row in [(1, 5, at(), "{}"), (0, 6, at(1), None)]))
     as_sent = records.withColumns({"timestamp": to_instant("timestamp"), "value": F.col("value").cast("binary")})
-    messages = topics.from_kafka_records(as_sent)
+    no_headers = F.lit(None).cast("array<struct<key: string, value: binary>>")
+    messages = topics.from_kafka_records(as_sent.withColumn("headers", no_headers))
     assert_same_rows(messages, [dict(zip(MESSAGES, row)) for row in [(2**48 + 5, at(), "{}"), (None, at(1), None)]])
-    assert [row.value for row in topics.to_kafka_records(messages).collect()] == ["{}", None]
-    assert topics.open_topic(spark, "kafka://a:1,b:2/orders") == topics.KafkaTopic(spark, "a:1,b:2", "orders")
+    after_backlog = {"partition": F.lit(3), "offset": F.lit(0), "timestamp": F.current_timestamp()}
+    assert_same_rows(topics.from_kafka_records(topics.to_kafka_records(messages).withColumns(after_backlog)), messages)
+    assert topics.open_topic(spark, "kafka://a:1,b:2/orders").reading_options() == {
+        "kafka.bootstrap.servers": "a:1,b:2",
+        "subscribe": "orders",
+        "startingOffsets": "earliest",
+        "includeHeaders": "true",
+    }
 
 
 def test_published_json_reads_back_unchanged(spark, tmp_path):
