@@ -8,19 +8,24 @@ import logging
 import signal
 import threading
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 
 from pyspark.sql import SparkSession
 
 from stormlane import queries
+from stormlane.functions.city import HOME, City
+from stormlane.functions.geo import Area
 from stormlane.jobs import stores
 from stormlane.jobs.batch import DEFAULT_STAGES, STAGES, BatchRun
 from stormlane.jobs.incremental import FeatureTable
 from stormlane.plans.history import History
 from stormlane.session import build_session
+from stormlane.sources.drop_folder import DropFolder
 from stormlane.sources.formats import MULTILINE_CSV_SETTING, RawFolder, write_csv, write_parquet
-from stormlane.sources.topics import drop_folder, open_topic
-from stormlane.sources.warehouse import Warehouse
+from stormlane.sources.topics import open_topic
+from stormlane.sources.warehouse import PERIODS, Warehouse
 from stormlane.streaming.deployment import SERVICES, Deployment
+from stormlane.streaming.inbox import ARRIVAL_SLACK, IDLE_TIMEOUT
 from stormlane.streaming.live import LiveSide
 from stormlane.streaming.service import Service
 
@@ -29,28 +34,32 @@ Command = Callable[[SparkSession, argparse.Namespace], None]
 _SHOWN_ROWS = 40
 _FOLDERS = {
     "raw": "folder with the raw tables, each as <table>.csv or <table>.parquet",
-    "load": "folder with the raw tables of one load; its path tells a repeated load from a new one",
+    "load": "folder with the raw tables of one load",
     "out": "folder of the stored tables, reports and models",
     "models": "folder of the saved arrival-time models",
     "drop": "folder in which order files appear",
     "topics": "folder of the topics, or kafka://<servers>",
     "state": "folder for the service's checkpoints and tables; give it again to resume",
 }
+_WAITS = {
+    "--slack": (ARRIVAL_SLACK, "how far a feed may be out of order; messages beyond that are set aside and counted"),
+    "--idle-timeout": (IDLE_TIMEOUT, "how long a silent feed may hold the others back"),
+}
 
 
 def batch(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run the batch stages from the raw tables to the reports, skipping those that are finished."""
-    run = BatchRun(RawFolder(spark, options.raw), Warehouse(spark, options.out, options.csv_copies))
+    out = Warehouse(spark, options.out, options.csv_copies, options.period)
+    run = BatchRun(RawFolder(spark, options.raw, city=_city(options)), out)
     run.run(options.stages, options.again)
     run.row_counts(options.stages).show(_SHOWN_ROWS, truncate=False)
 
 
 def apply_load(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Add a load of orders and flood reports to the feature table that is stored by date."""
-    load, history = _load(spark, options, "deliveries", "flood_reports"), History(spark, options.raw)
-    arrivals = load.read_or_empty("deliveries"), load.read_or_empty("flood_reports")
-    table = FeatureTable(spark, f"{options.out}/features_by_date")
-    table.apply_load(load.label, *arrivals, history.weather, history.market)
+    """Add a load's new files of orders and flood reports to the feature table that is stored by date."""
+    history = History(spark, options.raw, city=_city(options))
+    table = FeatureTable(spark, f"{options.out}/features_by_date", history.city)
+    table.apply_new_files(_load(spark, options, "deliveries", "flood_reports"), history.weather, history.market)
 
 
 def merge_orders(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -68,8 +77,8 @@ def store_quotes(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def live(spark: SparkSession, options: argparse.Namespace) -> None:
     """Turn dropped order files into published arrival times until stopped, then account for every message."""
-    service = Service(spark, options.state)
-    files = drop_folder(spark, options.drop, archive=service.path("published_files"))
+    service = _service(spark, options)
+    files = DropFolder(spark, options.drop, archive=service.path("published_files"))
     weather, arrival_times, orders = (
         open_topic(spark, f"{options.topics}/{name}") for name in ("weather", "arrival_times", "orders")
     )
@@ -80,7 +89,7 @@ def live(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def serve(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run any of the live services on the topics until stopped."""
-    deployment = Deployment(Service(spark, options.state), options.topics, options.raw, options.models)
+    deployment = Deployment(_service(spark, options), options.topics, options.raw, options.models)
     for name, add in SERVICES.items():
         if name in options.services:
             add(deployment)
@@ -109,6 +118,18 @@ def _load(spark: SparkSession, options: argparse.Namespace, *tables: str) -> Raw
     return load
 
 
+def _city(options: argparse.Namespace) -> City:
+    return City(options.zone or HOME.zone, Area(*options.box) if options.box else HOME.area)
+
+
+def _service(spark: SparkSession, options: argparse.Namespace) -> Service:
+    return Service(spark, options.state, slack=options.slack, idle_timeout=options.idle_timeout)
+
+
+def _seconds(text: str) -> timedelta:
+    return timedelta(seconds=int(text))
+
+
 def _operate(service: Service, options: argparse.Namespace) -> None:
     if options.once:
         service.catch_up()
@@ -134,12 +155,19 @@ def build_parser() -> argparse.ArgumentParser:
         if "state" in folders:
             options.add_argument("--once", action="store_true", help="process what has arrived, and stop")
             options.add_argument("--every", default="10 seconds", help="time between micro-batches")
+            for flag, (default, meaning) in _WAITS.items():
+                options.add_argument(flag, type=_seconds, default=default, metavar="SECONDS", help=meaning)
+        if {"raw", "out"} <= set(folders):
+            options.add_argument("--zone", help="the city's time zone, such as Europe/Lisbon; UTC+7 by default")
+            sides = ("SOUTH", "NORTH", "WEST", "EAST")
+            options.add_argument("--box", nargs=4, type=float, metavar=sides, help="the city's borders in degrees")
         return options
 
     options = add(batch, "raw", "out")
     options.add_argument("--stages", nargs="+", choices=STAGES, default=DEFAULT_STAGES)
     options.add_argument("--again", action="store_true", help="run finished stages too")
     options.add_argument("--no-csv-copies", dest="csv_copies", action="store_false", help="write only reports as CSV")
+    options.add_argument("--period", choices=PERIODS, default=PERIODS[0], help="how stored orders are partitioned")
     add(apply_load, "load", "raw", "out")
     add(merge_orders, "load", "out")
     add(store_quotes, "load", "out")

@@ -14,9 +14,10 @@ from stormlane.plans.roads import RoadMap
 from stormlane.queries.groundwork import saved_eta_models
 from stormlane.session import concurrently
 from stormlane.sources.formats import RawFolder
+from stormlane.sources.schemas import field_names
 from stormlane.sources.tables import AppendTable, KeyedTable
 from stormlane.sources.topics import FolderTopic, read_payloads
-from stormlane.streaming import alerts, dispatch, eta, intake, messages, orders, pricing, serving
+from stormlane.streaming import alerts, archive, dispatch, eta, intake, messages, orders, pricing, serving
 from stormlane.streaming.live import LiveSide
 from stormlane.streaming.replay import Replay
 
@@ -190,4 +191,14 @@ def dispatch_advice_stream(spark: SparkSession, data_dir: str, portions: int | N
         lambda: pricing.base_fees(History(spark, data_dir).market),
         lambda: RoadMap(replay.raw.read("road_segments")),
     )
-    return replay.result(dispatch.add_dispatch_advice(replay.service, *replay.all_feeds(), *known, replay.output))
+    current = dispatch.add_dispatch_advice(replay.service, *replay.all_feeds(), *known, replay.output)
+    return replay.result(current).select(*field_names(dispatch.ADVICE_SCHEMA))
+
+
+def live_archive_stream(spark: SparkSession, data_dir: str, portions: int | None = None) -> DataFrame:
+    """Archive the three live feeds unchanged by day; each day's volume and longest silence."""
+    replay = _Recording(spark, data_dir, portions)
+    feeds = {feed: replay.feed(f"{feed}_messages") for feed in ("order", "weather", "flood")}
+    archived = archive.add_feed_archive(replay.service, feeds)
+    replay.play()
+    return archived.daily_volume()

@@ -46,7 +46,7 @@ def add_rain_onsets(service: Service, weather: DataFrame) -> DataFrame:
     """
     table = service.table("rain_onsets", "event_time timestamp_ntz, prcp_mm double, is_onset boolean")
     settled = (
-        clocked(weather, "clock", is_ok() & F.col("prcp_mm").isNotNull())
+        clocked(service, weather, "clock", is_ok() & F.col("prcp_mm").isNotNull())
         .groupBy("clock")
         .agg(F.max("prcp_mm").alias("prcp_mm"))
         .select(from_instant("clock").alias("event_time"), "prcp_mm")
@@ -56,7 +56,7 @@ def add_rain_onsets(service: Service, weather: DataFrame) -> DataFrame:
     def handle(batch: DataFrame, label: str) -> None:
         if table.has(label):
             return
-        known = table.read(table.commits.names()[-1:]).select(*batch.columns, F.lit(False).alias("is_new"))
+        known = table.read(table.commits.recent()[-1:]).select(*batch.columns, F.lit(False).alias("is_new"))
         in_order = Ordered.of(batch.withColumn("is_new", F.lit(True)).union(known), ["event_time"])
         compared = in_order.running_max("previous", reading, include_current=False).rows.where("is_new")
         is_onset = is_wet() & ~or_default(F.col("previous.prcp_mm") > HEAVY_RAIN_MM, False)
@@ -71,10 +71,10 @@ def add_rain_onsets(service: Service, weather: DataFrame) -> DataFrame:
 def add_onset_notices(service: Service, first_orders: DataFrame, weather: DataFrame, topic: Topic) -> None:
     """When heavy rain starts, publish a notice (``NOTICE_SCHEMA``) for each order still within its promise."""
     onsets = add_rain_onsets(service, weather).withColumn("received_at", F.col("event_time"))
-    sparse = clocked(onsets, "onset_clock", F.col("is_onset"), timedelta(0)).select(
+    sparse = clocked(service, onsets, "onset_clock", F.col("is_onset"), timedelta(0)).select(
         F.col("event_time").alias("onset_time"), "onset_clock", "prcp_mm"
     )
-    busy = clocked(first_orders, "order_clock", is_ok() & is_fast_service()).select(
+    busy = clocked(service, first_orders, "order_clock", is_ok() & is_fast_service()).select(
         "msg_id", "order_id", "service_type", "order_clock"
     )
     longest = max(PROMISED_MIN.values()) * MINUTE

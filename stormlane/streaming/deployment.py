@@ -12,11 +12,17 @@ from stormlane.models.eta import EtaModels
 from stormlane.plans.history import History
 from stormlane.plans.roads import RoadMap
 from stormlane.scratch import Stored
+from stormlane.sources.formats import stream_parquet
 from stormlane.sources.schemas import RAW_TABLES, ddl
 from stormlane.sources.topics import Topic, open_topic
-from stormlane.streaming import alerts, dispatch, eta, intake, messages, orders, pricing, serving
+from stormlane.streaming import alerts, archive, dispatch, eta, intake, messages, orders, pricing, serving
 from stormlane.streaming.service import Service
 
+# A backlog of landed files is taken in micro-batches of this size.
+LANDED_BYTES_PER_BATCH = 1024**3
+# The name under which each topic is archived.
+ARCHIVED_TOPICS = {"order": "orders", "weather": "weather", "flood": "water_levels"}
+
 
 @dataclass
 class Deployment:
@@ -35,11 +41,15 @@ class Deployment:
         return open_topic(self.service.spark, f"{self.topics}/{name}")
 
     def landing(self, table: str) -> DataFrame:
-        return self.service.spark.readStream.schema(ddl(RAW_TABLES[table])).parquet(f"{self.raw}/{table}.parquet")
+        path, schema = f"{self.raw}/{table}.parquet", ddl(RAW_TABLES[table])
+        return stream_parquet(self.service.spark, path, schema, maxBytesPerTrigger=LANDED_BYTES_PER_BATCH)
+
+    def received(self, name: str) -> DataFrame:
+        return self.service.receive(name, self.topic(name).subscribe())
 
     @cached_property
     def orders(self) -> DataFrame:
-        return messages.decode_orders(self.topic("orders").subscribe())
+        return messages.decode_orders(self.received("orders"))
 
     @cached_property
     def first_orders(self) -> DataFrame:
@@ -47,11 +57,11 @@ class Deployment:
 
     @cached_property
     def weather(self) -> DataFrame:
-        return messages.decode_weather(self.topic("weather").subscribe())
+        return messages.decode_weather(self.received("weather"))
 
     @cached_property
     def water_levels(self) -> DataFrame:
-        return messages.decode_water_levels(self.topic("water_levels").subscribe())
+        return messages.decode_water_levels(self.received("water_levels"))
 
     @property
     def all_feeds(self) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -77,6 +87,9 @@ class Deployment:
 # Each service by the name of what it produces; one that feeds others comes before them.
 SERVICES: dict[str, Callable[[Deployment], object]] = {
     "weather": lambda on: intake.add_weather_intake(on.service, on.landing("weather_polls"), on.topic("weather")),
+    "feed_archive": lambda on: archive.add_feed_archive(
+        on.service, {feed: on.topic(name).subscribe() for feed, name in ARCHIVED_TOPICS.items()}
+    ),
     "order_archive": lambda on: intake.add_archive(on.service, "order_archive", on.orders),
     "weather_archive": lambda on: intake.add_archive(on.service, "weather_archive", on.weather),
     "live_features": lambda on: eta.add_live_features(on.service, on.orders, on.weather),

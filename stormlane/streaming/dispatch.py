@@ -1,27 +1,31 @@
 """One piece of advice per live order: arrival time, price, driver's bonus and a route around the floods.
 
-An order is reviewed when it is created and then every hour of its promised time. A review that changes the
-advice is published as the next revision. The customer's price is that of the first review and never changes.
+The conditions of a ten-minute slot are the rain and the water seen in it and in the slot before. An order is advised
+in its own slot, and reviewed in every slot of its promised time in which the conditions change. A review that
+changes the advice is published as the next revision. The customer's price is set once and never changes.
 """
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stormlane.functions.columns import flag, or_default, positive
-from stormlane.functions.conditions import IMPASSABLE_DEPTH_CM, is_wet
+from stormlane.functions.columns import flag, named, or_default, positive
+from stormlane.functions.conditions import HEAVY_RAIN_MM, IMPASSABLE_DEPTH_CM, is_wet
 from stormlane.functions.delivery import PROMISED_MIN, RAIN_INCENTIVE_MULTIPLIER, promised_minutes
-from stormlane.functions.geo import CITY, REPORT, both_ends_in
-from stormlane.functions.times import HOUR, MINUTE, period_number
+from stormlane.functions.geo import CITY, REPORT, both_ends_in, great_circle_m
+from stormlane.functions.times import MICROS_PER_MINUTE, MINUTE, epoch_micros, from_epoch, micros, period_number
 from stormlane.models.eta import EtaModels
 from stormlane.operators.joins import lookup
+from stormlane.operators.nearby import within
+from stormlane.operators.road_graph import DRIEST, TRIP
 from stormlane.operators.versions import newest_per_key
-from stormlane.plans.roads import RoadMap
+from stormlane.plans.exposure import NEAR_END_M
+from stormlane.plans.roads import DRY, JUNCTION, JUNCTION_RADIUS_M, RoadMap
 from stormlane.scratch import Stored, store
+from stormlane.session import concurrently
 from stormlane.sources.formats import write_parquet
+from stormlane.sources.schemas import ddl, field_names
 from stormlane.sources.tables import KeyedTable
 from stormlane.sources.topics import Topic, as_json, as_messages
 from stormlane.streaming.eta import with_quotes
@@ -30,72 +34,100 @@ from stormlane.streaming.orders import ENDS, ORDER_FIELDS, Surroundings, add_sur
 from stormlane.streaming.pricing import with_prices
 from stormlane.streaming.service import Service
 
-REVIEW_EVERY = HOUR
-# The bonus never exceeds this share of the base fee.
-GREATEST_BONUS_SHARE = 1.0
-
 ADVICE_SCHEMA = (
     "order_id string, order_time timestamp_ntz, service_type string, revision int, advised_at timestamp_ntz, "
     "prcp_mm double, max_depth_cm double, eta_min double, price_vnd bigint, driver_bonus_vnd bigint, "
     "shortest_m bigint, route_m bigint, route_flooded_m bigint, route_junctions array<bigint>"
 )
-# The scenario shared by all slots of time without a flooded junction.
-_DRY = -(2**62)
 
+# What a later review needs to know of an order besides its advice.
+_FOR_REVIEWS = {
+    "source": "bigint",
+    "target": "bigint",
+    "distance_km": "double",
+    "traffic_congestion_index": "double",
+    "base_fee_vnd": "bigint",
+}
+_OF_ORDER = ("order_id", "order_time", "service_type", "price_vnd", *_FOR_REVIEWS)
+_OPEN_SLOTS = max(PROMISED_MIN.values()) * MINUTE // SLOT
+
+
+def _start_of(slot: Column) -> Column:
+    return from_epoch("MICROSECOND", slot.cast("long") * micros(SLOT))
+
+
+def _greatest(value: Column, slots_ago: int) -> Column:
+    """The greatest value among the rows that make up the conditions of a slot, or of one before it."""
+    age = F.col("slot") - period_number("at", SLOT)
+    return F.max(F.when(age.between(slots_ago, slots_ago + 1), value))
+
+
+def _rain(readings: DataFrame) -> DataFrame:
+    """Per ``slot``, its heaviest rain and whether heavy rain has begun or ended."""
+    now, before = (_greatest(F.col("prcp_mm"), slots_ago) for slots_ago in (0, 1))
+    changed = flag(now > HEAVY_RAIN_MM) != flag(before > HEAVY_RAIN_MM)
+    return readings.groupBy("slot").agg(now.alias("prcp_mm"), changed.alias("changed"))
 
-def _review_slots() -> Column:
-    """An order's own slot, and the later ones of its promised time in which it is reviewed."""
-    own = period_number("event_time", SLOT)
-    last = own + F.floor((or_default(promised_minutes(), 1) - 1) / (SLOT / MINUTE))
-    return F.sequence(own, last, F.lit(REVIEW_EVERY // SLOT))
+
+def _water(sightings: DataFrame, roads: RoadMap) -> DataFrame:
+    """Per ``slot`` and ``junction``, the deepest water around it, whether it is flooded, and whether that changed."""
+    depth = F.col("depth_cm")
+    floods = (depth > IMPASSABLE_DEPTH_CM) & (great_circle_m(REPORT, JUNCTION) <= JUNCTION_RADIUS_M)
+    now, before = (
+        F.struct(*named({"depth_cm": _greatest(depth, slots_ago), "flooded": _greatest(floods, slots_ago)}))
+        for slots_ago in (0, 1)
+    )
+    around = within(sightings, REPORT, roads.junctions.rows, JUNCTION, NEAR_END_M).groupBy("slot", "junction")
+    return around.agg(now.alias("now"), (now != before).alias("changed")).select("slot", "junction", "now.*", "changed")
 
 
-def _as_reviews(orders: DataFrame) -> DataFrame:
-    """Move each order's time ``at`` into the slot of its review; the original becomes ``order_time``."""
-    waited = (F.col("slot") - period_number("at", SLOT)) * F.lit(SLOT)
-    return orders.withColumn("order_time", F.col("at")).withColumn("at", F.col("at") + waited)
+def _reviews(new: DataFrame, standing: DataFrame, rain: Stored, water: Stored) -> DataFrame:
+    """The new orders in their own ``slot``, and all open orders in each later one whose conditions have changed."""
+    own_slot, slot = period_number("order_time", SLOT), F.col("slot")
+    changed = rain.rows.where("changed").select("slot").union(water.rows.where("changed").select("slot")).distinct()
+    concerned = changed.withColumn("own_slot", F.explode(F.sequence(slot - _OPEN_SLOTS, slot - 1)))
+    later = lookup(new.union(standing).withColumn("own_slot", own_slot), concerned, ["own_slot"], "inner")
+    is_open = slot * micros(SLOT) < epoch_micros("order_time") + promised_minutes().cast("long") * MICROS_PER_MINUTE
+    first = new.select("*", own_slot.alias("slot"), F.col("order_time").alias("advised_at"))
+    return first.union(later.where(is_open).select(*new.columns, slot, _start_of(slot + 1)))
 
 
-def _with_safe_routes(reviews: DataFrame, sightings: DataFrame, roads: RoadMap) -> DataFrame:
-    """Route each review with both ends in the city around the impassable water seen in and next to its slot."""
-    deep = sightings.where(F.col("depth_cm") > IMPASSABLE_DEPTH_CM).select(F.col("slot").alias("scenario"), *REPORT)
-    flooded = store(roads.flooded(deep), "flooded")
+def _in_conditions(reviews: DataFrame, rain: Stored, water: Stored, roads: RoadMap) -> DataFrame:
+    """Add the slot's rain, the deepest water around either end, and the route through the least water."""
+    flooded = water.narrowed(water.rows.where("flooded").select(F.col("slot").alias("scenario"), "junction"))
     scenarios = flooded.narrowed(flooded.rows.select(F.col("scenario").alias("slot"), "scenario").distinct())
-    scenario = F.when(both_ends_in(CITY), or_default("scenario", _DRY))
-    placed = lookup(roads.snapped(reviews), scenarios, ["slot"]).withColumn("scenario", scenario)
-    trips = store(placed.drop(*ENDS), "trips").rows
-    routes = roads.graph.safe_routes(trips.dropna(subset=["scenario", "source", "target"]), flooded.rows)
-    return lookup(trips, routes, ["scenario", "source", "target"])
+    reviews = lookup(reviews, scenarios, ["slot"]).withColumn("scenario", or_default("scenario", DRY))
+    routes = roads.graph.routes(reviews, flooded.rows, {"safe": DRIEST}, path="junctions").select(
+        *TRIP,
+        "shortest_m",
+        F.col("safe_second").cast("long").alias("route_m"),
+        F.col("safe_first").cast("long").alias("route_flooded_m"),
+        F.col("path").alias("route_junctions"),
+    )
+    reviews = lookup(lookup(reviews, routes, TRIP), rain.narrowed(rain.rows.drop("changed")), ["slot"])
+    for end in ("source", "target"):
+        depths = water.rows.select("slot", F.col("junction").alias(end), F.col("depth_cm").alias(f"{end}_depth"))
+        reviews = lookup(reviews, water.narrowed(depths), ["slot", end])
+    return reviews.withColumn("max_depth_cm", F.greatest("source_depth", "target_depth"))
+
 
+def _advice(reviews: DataFrame, models: EtaModels) -> DataFrame:
+    """A detour lengthens the order's distance in proportion.
 
-def _bonus() -> Column:
-    """What keeps a trip's pay per minute at its dry level, and in heavy rain at least the rain incentive."""
+    The bonus keeps the trip's pay per minute at its dry level, and in heavy rain is at least the rain incentive.
+    """
+    stretch = or_default(F.col("route_m") / positive("shortest_m"), 1.0)
+    quoted = with_quotes(reviews.withColumn("at", F.col("order_time")), models, F.col("distance_km") * stretch)
     for_time = F.col("adaptive_eta_min") / positive("original_eta_min") - 1
-    for_rain = flag(is_wet()) * (RAIN_INCENTIVE_MULTIPLIER - 1)
-    share = F.least(F.greatest(for_time, for_rain), F.lit(GREATEST_BONUS_SHARE))
-    return F.round(F.col("base_fee_vnd") * share).try_cast("long")
-
-
-def advise(batch: Surroundings, models: EtaModels, fees: Stored, roads: RoadMap) -> DataFrame:
-    """The advice of every review in the batch. A detour lengthens the order's distance in proportion."""
-    surrounded = batch.with_closest_reading(batch.with_water(_as_reviews(batch.orders)))
-    routed = _with_safe_routes(surrounded, batch.sightings, roads)
-    stretch = or_default(F.col("safe_route_m") / positive("shortest_m"), 1.0)
-    quoted = with_quotes(with_prices(routed, fees, "order_time"), models, F.col("distance_km") * stretch)
-    advice = quoted.withColumns({"eta_min": F.round("adaptive_eta_min", 1), "driver_bonus_vnd": _bonus()})
-    return advice.withColumnsRenamed(
-        {
-            "at": "advised_at",
-            "safe_route_m": "route_m",
-            "safe_flooded_m": "route_flooded_m",
-            "safe_path": "route_junctions",
-        }
+    bonus = F.col("base_fee_vnd") * F.greatest(for_time, flag(is_wet()) * (RAIN_INCENTIVE_MULTIPLIER - 1))
+    return quoted.withColumns(
+        {"eta_min": F.round("adaptive_eta_min", 1), "driver_bonus_vnd": F.round(bonus).try_cast("long")}
     )
 
 
 def revisions(advice: DataFrame, standing: DataFrame) -> DataFrame:
     """The reviews that change an order's advice, numbered on from its ``standing`` one."""
-    # An order has a row per review, so this window holds a handful of rows.
+    # An order has a row per review, so this window holds no more rows than its promise has slots.
     history = Window.partitionBy("order_time", "order_id").orderBy("advised_at")
     content = F.struct("eta_min", "driver_bonus_vnd", "route_junctions", "route_flooded_m")
     is_review = F.col("revision").isNull()
@@ -103,12 +135,7 @@ def revisions(advice: DataFrame, standing: DataFrame) -> DataFrame:
     return (
         standing.union(reviews)
         .withColumn("changes", is_review & ~content.eqNullSafe(F.lag(content).over(history)))
-        .withColumns(
-            {
-                "revision": F.sum(F.coalesce("revision", flag(F.col("changes")))).over(history).cast("int"),
-                "price_vnd": F.first("price_vnd").over(history),
-            }
-        )
+        .withColumn("revision", F.sum(F.coalesce("revision", flag(F.col("changes")))).over(history).cast("int"))
         .where("changes")
         .drop("changes")
     )
@@ -126,22 +153,37 @@ def add_dispatch_advice(
 ) -> KeyedTable:
     """Publish every revision (``ADVICE_SCHEMA``) and return the table of each order's current one.
 
-    Routes are lists of junction numbers; the service's ``junctions`` table has their positions.
+    Routes are lists of junction numbers; the service's ``junctions`` table has their positions. An order with an
+    end outside the city gets no route.
     """
     write_parquet(roads.junctions.rows, service.path("junctions"))
-    current = service.keyed_table("advice", ADVICE_SCHEMA, ["order_time", "order_id"], newest_by=["revision"])
+    schema = f"{ADVICE_SCHEMA}, {ddl(_FOR_REVIEWS)}"
+    current = service.keyed_table("advice", schema, ["order_time", "order_id"], newest_by=["revision"])
+
+    def new_orders(batch: Surroundings) -> DataFrame:
+        priced = with_prices(batch.with_closest_reading(roads.snapped(batch.orders)), fees, "at")
+        on_map = {end: F.when(both_ends_in(CITY), F.col(end)) for end in ("source", "target")}
+        return store(priced.withColumns({**on_map, "order_time": F.col("at")}).select(*_OF_ORDER), "orders").rows
 
     def handle(batch: Surroundings, label: str) -> None:
-        if current.versions.has(label):
+        if current.has(label):
             return
-        earliest = batch.orders.agg(F.min("at").cast("string")).first()[0]
-        standing = current.read().where(F.col("order_time") >= F.lit(earliest).cast("timestamp_ntz"))
-        revised = store(revisions(advise(batch, models, fees, roads), standing), "revisions").rows
+        new, rain, water = concurrently(
+            service.spark,
+            lambda: new_orders(batch),
+            lambda: store(_rain(batch.readings), "rain"),
+            lambda: store(_water(batch.sightings, roads), "water"),
+        )
+        slots = batch.orders.select("slot").union(rain.rows.select("slot")).union(water.rows.select("slot"))
+        oldest_open = _start_of(F.lit(slots.agg(F.min("slot")).first()[0] - _OPEN_SLOTS))
+        standing = current.read().where(F.col("order_time") >= oldest_open)
+        reviews = _in_conditions(_reviews(new, standing.select(*_OF_ORDER), rain, water), rain, water, roads)
+        revised = store(revisions(_advice(reviews, models), standing), "revisions").rows
         messages = revised.withColumn("msg_id", F.xxhash64("order_id", "revision"))
         # The table is written last: until it has the label, a second run computes the same revisions.
-        topic.publish(as_messages(messages, as_json(*revised.columns), received_at="advised_at"), label)
+        topic.publish(as_messages(messages, as_json(*field_names(ADVICE_SCHEMA)), received_at="advised_at"), label)
         current.upsert(newest_per_key(revised, current.key, current.newest_by), label)
 
-    reviews = replace(once(first_orders, (*ORDER_FIELDS, *ENDS)), slots=_review_slots())
-    add_surroundings(service, "advice", handle, reviews, weather, water_levels, max(PROMISED_MIN.values()) * MINUTE)
+    orders = once(first_orders, (*ORDER_FIELDS, *ENDS))
+    add_surroundings(service, "advice", handle, orders, weather, water_levels, lingering=2 * SLOT)
     return current

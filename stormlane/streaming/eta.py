@@ -43,10 +43,10 @@ def live_inputs(km: Column | None = None, depth_cm: Column | None = None) -> dic
 
 def with_all_readings(service: Service, orders: DataFrame, weather: DataFrame, wanted: Column) -> DataFrame:
     """Each wanted order message once per reading close in time, as soon as both have arrived."""
-    busy = clocked(orders, "order_clock", is_ok() & wanted).select(
+    busy = clocked(service, orders, "order_clock", is_ok() & wanted).select(
         "msg_id", "order_id", F.col("event_time").alias("order_time"), "order_clock", *ORDER_FIELDS
     )
-    sparse = clocked(weather, "weather_clock", is_ok()).select(
+    sparse = clocked(service, weather, "weather_clock", is_ok()).select(
         F.col("msg_id").alias("weather_msg_id"), F.col("event_time").alias("weather_time"), "weather_clock", "prcp_mm"
     )
     clocks = ("order_clock", "weather_clock")

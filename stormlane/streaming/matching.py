@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import functools
 import itertools
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import timedelta
@@ -12,29 +13,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stormlane.functions.columns import named, reusable
-from stormlane.functions.times import MINUTE, period_number, to_instant
+from stormlane.functions.times import MINUTE, micros, period_number, to_instant
 from stormlane.streaming.messages import ALLOWED_LATENESS
+from stormlane.streaming.service import Service
 
 # Messages concern each other if their times are at most this far apart.
 MATCH_WINDOW = 10 * MINUTE
-# How far a feed may stray from its order of arrival, for example between its partitions.
-ARRIVAL_SLACK = MINUTE
 SLOT = 10 * MINUTE
 
 
 def seconds(length: timedelta) -> str:
-    return f"{int(length.total_seconds())} seconds"
+    return f"{math.ceil(length.total_seconds())} seconds"
 
 
-def clocked(decoded: DataFrame, name: str, keep: Column, lateness: timedelta = ALLOWED_LATENESS) -> DataFrame:
+def clocked(
+    service: Service, decoded: DataFrame, name: str, keep: Column, lateness: timedelta = ALLOWED_LATENESS
+) -> DataFrame:
     """The rows to ``keep``, with their event time as the watermarked column ``name``.
 
     The other rows move the watermark too, by their arrival: nothing still to come can be older than that by
     more than ``lateness``.
     """
     time = F.when(keep, F.col("event_time")).otherwise(F.col("received_at"))
-    watermarked = decoded.withColumn(name, to_instant(time)).withWatermark(name, seconds(lateness + ARRIVAL_SLACK))
-    return _where_behind(watermarked, name, keep)
+    delay = seconds(lateness + service.inbox.slack)
+    return _where_behind(decoded.withColumn(name, to_instant(time)).withWatermark(name, delay), name, keep)
 
 
 def _where_behind(rows: DataFrame, clock: str, condition: Column) -> DataFrame:
@@ -77,45 +79,38 @@ class Held:
 
 
 @reusable
-def slots_within(reach: timedelta) -> Column:
-    """The numbers of the slots that have a time at most that far from the row's ``event_time``."""
+def slots_between(before: timedelta, after: timedelta) -> Column:
+    """The numbers of the slots that have a time from ``before`` the row's ``event_time`` to ``after`` it."""
     time = F.col("event_time")
-    return F.sequence(period_number(time - reach, SLOT), period_number(time + reach, SLOT))
+    return F.sequence(period_number(time - before, SLOT), period_number(time + after, SLOT))
 
 
-def release_by_slot(feeds: Mapping[str, Held], horizon: timedelta = MATCH_WINDOW) -> DataFrame:
+def release_by_slot(feeds: Mapping[str, Held], slack: timedelta, horizon: timedelta = MATCH_WINDOW) -> DataFrame:
     """Hold rows back until nothing more can arrive for a slot of time, and then emit the whole slot in one batch.
 
     A row's slots may begin up to ``horizon`` after its arrival, and end up to ``MATCH_WINDOW`` before its event
     time. So each batch has orders with all that concerns them, and can be finished by any batch plan.
 
-    The state is keyed by whole rows and holds no pairs, so it spreads evenly whatever place or minute is busy.
-    Rows come out with their feed's name as ``kind``, the ``slot``, their time ``at`` and their ``copies``.
+    A row is held once for each of its own slots. The state is keyed by whole rows and holds no pairs, so it spreads
+    evenly whatever place or minute is busy. Rows come out with their feed's name as ``kind``, the ``slot``, their
+    time ``at`` and their ``copies``.
     """
-
-    def tagged(kind: str, feed: Held) -> DataFrame:
-        tags = {
-            "clock": to_instant("received_at"),
-            "slots": F.when(feed.keep, feed.slots),
-            "kind": F.lit(kind),
-            "at": F.col("event_time"),
-        }
-        return feed.decoded.select(*named(tags), *feed.columns).withWatermark("clock", seconds(ARRIVAL_SLACK))
+    # A slot's clock lies ``horizon`` before its start, so that it is never ahead of its rows' arrival. The watermark,
+    # which only arrivals move, reaches that clock when the slot's last row can be late no more.
+    delay = horizon + SLOT + MATCH_WINDOW + ALLOWED_LATENESS + slack
+    slot = F.col("slot")
+    clock = F.coalesce(F.timestamp_micros(slot * micros(SLOT) - micros(horizon)), to_instant("received_at"))
+
+    def held(kind: str, feed: Held) -> DataFrame:
+        only_arrival = F.array(F.lit(None).cast("long"))
+        slots = F.when(feed.keep, F.concat(only_arrival, feed.slots)).otherwise(only_arrival)
+        tags = {"clock": clock, "slot": slot, "kind": F.lit(kind), "at": F.col("event_time")}
+        rows = feed.decoded.withColumn("slot", F.explode(slots)).select(*named(tags), *feed.columns)
+        return _where_behind(rows.withWatermark("clock", seconds(delay)), "clock", slot.isNotNull())
 
     together = functools.partial(DataFrame.unionByName, allowMissingColumns=True)
-    rows = functools.reduce(together, itertools.starmap(tagged, feeds.items()))
-    values = rows.drop("clock", "slots").columns
-
-    # All rows of a slot arrive within one window, which ends when its last row can be late no more.
-    wait = MATCH_WINDOW + ALLOWED_LATENESS
-    arrival = F.window("clock", seconds(horizon + SLOT + wait), seconds(SLOT))
-    slot = F.floor((F.unix_seconds("window.end") - (SLOT + wait).total_seconds()) / SLOT.total_seconds())
-    return (
-        _where_behind(rows.select(arrival, "slots", *values), "window", F.array_contains("slots", slot))
-        .groupBy("window", *values)
-        .agg(F.count("*").alias("copies"))
-        .select(slot.alias("slot"), *values, "copies")
-    )
+    rows = functools.reduce(together, itertools.starmap(held, feeds.items()))
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies")).drop("clock")
 
 
 def of_kind(released: DataFrame, kind: str, feed: Held) -> DataFrame:

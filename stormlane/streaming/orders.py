@@ -9,16 +9,15 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stormlane.functions.columns import or_default
 from stormlane.functions.conditions import segment
 from stormlane.functions.geo import RECEIVER, REPORT, SENDER
-from stormlane.functions.times import MINUTE, epoch_micros, micros, period_start, to_local
+from stormlane.functions.times import MINUTE, epoch_micros, micros, period_start, to_instant, to_local
 from stormlane.operators.joins import broadcast_if_small
 from stormlane.plans.exposure import with_sightings_near_ends
 from stormlane.plans.features import HOUR_KEY, with_conditions
 from stormlane.scratch import Stored, store
 from stormlane.sources.tables import AppendTable
-from stormlane.streaming.matching import MATCH_WINDOW, Held, of_kind, release_by_slot, slots_within
+from stormlane.streaming.matching import MATCH_WINDOW, Held, of_kind, release_by_slot, seconds, slots_between
 from stormlane.streaming.messages import HEARTBEAT, OK, is_ok, is_readable
 from stormlane.streaming.service import Service
 
@@ -31,26 +30,40 @@ _WINDOW_MICROS = micros(MATCH_WINDOW)
 def add_first_messages(service: Service, decoded: DataFrame) -> DataFrame:
     """The stream of each order id's first message that is ok, however much later the order is sent again.
 
-    ``dropDuplicates`` would keep any one of a batch's messages, and send all copies of an id to one task. An
-    aggregate keeps the earliest and combines before the shuffle; its state has one row per order ever seen.
-    The other messages pass on as one heartbeat per minute.
+    Each minute's earliest message of an order is held until nothing can arrive before it. After that only the id
+    is remembered. ``dropDuplicates`` tells which ids are new in a batch but keeps any one of their rows, so the batch
+    itself picks the earliest. Heartbeats pass the feed's clock on, as far back as is settled.
     """
-    counts = or_default(is_ok() & F.col("order_id").isNotNull(), False)
-    fields = ("msg_id", "event_time", *ORDER_FIELDS, *ENDS)
-    first = (
-        decoded.withColumn("batch_time", F.current_timestamp())
-        .groupBy(
-            F.when(counts, F.col("order_id")).alias("order_id"),
-            F.when(~counts, period_start("received_at", MINUTE)).alias("minute"),
-        )
-        .agg(F.min(F.struct("received_at", *fields, "batch_time")).alias("first"))
-        # An order that is sent again is emitted again, but with the time of the batch that it first came in.
-        .where(F.col("first.batch_time") == F.current_timestamp())
-        .select("order_id", F.when(F.col("minute").isNull(), OK).otherwise(HEARTBEAT).alias("status"), "first.*")
-        .drop("batch_time")
+    slack, order_id = service.inbox.slack, F.col("order_id")
+    message = F.struct("received_at", "msg_id", "event_time", *ORDER_FIELDS, *ENDS)
+    with_heartbeats = decoded.withColumn("is_heartbeat", F.explode(F.lit([False, True]))).withColumns(
+        {
+            "order_id": F.when(is_ok() & ~F.col("is_heartbeat"), order_id),
+            "received_at": F.col("received_at") - F.when(F.col("is_heartbeat"), slack + MINUTE).otherwise(timedelta(0)),
+        }
+    )
+    settled = (
+        with_heartbeats.withColumn("clock", to_instant("received_at"))
+        .withWatermark("clock", seconds(slack))
+        .groupBy(F.window("clock", seconds(MINUTE)), order_id)
+        .agg(F.min(message).alias("message"))
+        .drop("window")
     )
-    table = service.table("first_messages", first.schema)
-    service.write("first_messages", first, table.append, "update")
+    new_ids = settled.select(order_id).dropDuplicates().withColumn("is_new", F.lit(True))
+
+    def firsts(batch: DataFrame) -> DataFrame:
+        chosen = F.when(order_id.isNull(), F.max("message")).otherwise(F.min("message")).alias("message")
+        by_order = batch.groupBy(order_id).agg(chosen, F.max("is_new").alias("is_new"))
+        status = F.when(order_id.isNull(), HEARTBEAT).otherwise(OK).alias("status")
+        return by_order.where(order_id.isNull() | F.col("is_new")).select(order_id, status, "message.*")
+
+    both = settled.unionByName(new_ids, allowMissingColumns=True)
+    table = service.table("first_messages", firsts(both).schema)
+
+    def keep(batch: DataFrame, label: str) -> None:
+        table.append(firsts(batch), label)
+
+    service.write("first_messages", both, keep, waits_for_watermark=True)
     return table.read_stream()
 
 
@@ -113,7 +126,7 @@ class Surroundings:
 
 def once(orders: DataFrame, columns: Sequence[str], wanted: Column | bool = True) -> Held:
     """The decoded orders that are ok and ``wanted``, each in the slot of its own time."""
-    return Held(orders, is_ok() & wanted, ("msg_id", "order_id", *columns), slots_within(timedelta(0)))
+    return Held(orders, is_ok() & wanted, ("msg_id", "order_id", *columns), slots_between(timedelta(0), timedelta(0)))
 
 
 def add_surroundings(
@@ -123,10 +136,13 @@ def add_surroundings(
     orders: Held,
     weather: DataFrame | None = None,
     water_levels: DataFrame | None = None,
-    horizon: timedelta = MATCH_WINDOW,
+    lingering: timedelta = MATCH_WINDOW,
 ) -> None:
-    """Call ``handle`` with the orders of each slot once their surroundings are final; see ``release_by_slot``."""
-    feeds, in_reach = {"orders": orders}, slots_within(MATCH_WINDOW)
+    """Call ``handle`` with the orders of each slot once their surroundings are final; see ``release_by_slot``.
+
+    A reading or sighting concerns the slots up to ``lingering`` after it.
+    """
+    feeds, in_reach = {"orders": orders}, slots_between(MATCH_WINDOW, lingering)
     if weather is not None:
         readings = weather.withColumnRenamed("msg_id", "weather_msg_id")
         feeds["readings"] = Held(readings, is_ok(), ("weather_msg_id", "prcp_mm"), in_reach)
@@ -136,7 +152,8 @@ def add_surroundings(
     def handle_slots(released: DataFrame, label: str) -> None:
         handle(Surroundings(**{kind: of_kind(released, kind, feed) for kind, feed in feeds.items()}), label)
 
-    service.process(name, release_by_slot(feeds, horizon), handle_slots, waits_for_watermark=True)
+    released = release_by_slot(feeds, service.inbox.slack, lingering)
+    service.process(name, released, handle_slots, waits_for_watermark=True)
 
 
 def add_closest_weather(service: Service, first_orders: DataFrame, weather: DataFrame) -> AppendTable:

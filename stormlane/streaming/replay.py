@@ -5,39 +5,36 @@ from __future__ import annotations
 import functools
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stormlane.functions.times import DAY, epoch_micros, from_epoch, micros
+from stormlane.functions.times import DAY, micros
 from stormlane.scratch import new_folder
 from stormlane.session import concurrently
-from stormlane.sources.files import Location
-from stormlane.sources.formats import RawFolder
+from stormlane.sources.formats import RawFolder, write_parquet
 from stormlane.sources.schemas import RAW_TABLES, ddl
 from stormlane.sources.tables import AppendTable
-from stormlane.streaming.service import STATE_STORE_SETTING, Service
+from stormlane.streaming.service import Service
 
 # A micro-batch of a replay holds about this many messages per core, which bounds the services' state.
 MESSAGES_PER_CORE = 250_000
-# The last heartbeat comes this long after the last message, so that nothing is left waiting.
+# A recording counts as silent for this long after its last message, so that nothing is left waiting.
 _CLOSING_TIME = DAY
-_SMALLEST_FILE_ROWS = 2000
-_SMALLEST_STATE_PARTITION_ROWS = 10_000
+_SMALLEST_PARTITION_ROWS = 10_000
 
-_STREAMING = "org.apache.spark.sql.execution.streaming"
-_PLAIN_RENAMES = f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
 # A replay's checkpoints have one writer and go with the run, so they need no guard against a second one or decay.
 _SCRATCH_CHECKPOINTS = {
-    "spark.sql.streaming.checkpointFileManagerClass": _PLAIN_RENAMES,
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
-_STATE_IN_MEMORY = {STATE_STORE_SETTING: f"{_STREAMING}.state.HDFSBackedStateStoreProvider"}
 
 
 class Replay:
-    """Feeds its ``service`` the tables of a folder in order of arrival, and restarts it for every portion.
+    """Hands the tables of a folder to the inbox of its ``service`` in order of arrival, portion by portion.
 
-    Each portion ends with a heartbeat on every feed. ``portions`` is by default chosen from their size.
+    The service is restarted for every portion. Their number is by default chosen from the tables' size.
     """
 
     def __init__(self, raw: RawFolder, portions: int | None = None):
@@ -45,58 +42,44 @@ class Replay:
         self.portions = portions
         self._spark = raw.spark
         self._cores = self._spark.sparkContext.defaultParallelism
-        self._folder = Location(self._spark, new_folder(self._spark, "replay"))
-        self._feeds: dict[str, AppendTable] = {}
-        self.service = Service(self._spark, f"{self._folder.path}/service", salts=self._cores)
+        self._folder = new_folder(self._spark, "replay")
+        self.service = Service(self._spark, f"{self._folder}/service", salts=self._cores)
 
     def played(self, table: str) -> AppendTable:
         """Where the table's messages appear as they are played."""
-        if table not in self._feeds:
-            self._feeds[table] = AppendTable(self._spark, f"{self._folder.path}/feeds/{table}", ddl(RAW_TABLES[table]))
-        return self._feeds[table]
+        return self.service.inbox.feed(table, ddl(RAW_TABLES[table])).messages
 
     def feed(self, table: str) -> DataFrame:
         return self.played(table).read_stream()
 
     def play(self) -> None:
         """Play every table that was asked for as a ``feed`` to its end."""
-        recordings = {table: self.raw.read(table) for table in self._feeds}
-        arrivals = functools.reduce(DataFrame.union, (rows.select(_arrival(rows)) for rows in recordings.values()))
+        feeds = {table: feed for table, feed in self.service.inbox.feeds.items() if table in RAW_TABLES}
+        recordings = {table: self.raw.read(table).withColumn("at", feed.arrival) for table, feed in feeds.items()}
+        arrivals = functools.reduce(DataFrame.union, (rows.select("at") for rows in recordings.values()))
         count, last = arrivals.agg(F.count("*"), F.max("at")).first()
         portions = self.portions or math.ceil(count / (MESSAGES_PER_CORE * self._cores))
         shares = [number / portions for number in range(1, portions)]
-        cuts = arrivals.agg(F.percentile_approx("at", shares)).first()[0] if shares and count else []
-        ends = [*sorted(set(cuts)), (last or 0) + micros(_CLOSING_TIME)]
-
-        file_rows = max(_SMALLEST_FILE_ROWS, math.ceil(count / len(ends) / self._cores))
-        cutting = (functools.partial(self._cut, table, rows, ends, file_rows) for table, rows in recordings.items())
-        concurrently(self._spark, *cutting)
-        for number in range(len(ends)):
-            for table, feed in self._feeds.items():
-                feed.commits.add(self._folder / f"portions/{table}/portion={number}")
-            self.service.catch_up(self._settings_for(count))
-
-    def _settings_for(self, message_count: int) -> dict[str, object]:
-        partitions = min(self._cores, 1 + message_count // _SMALLEST_STATE_PARTITION_ROWS)
-        state = _STATE_IN_MEMORY if message_count <= MESSAGES_PER_CORE * self._cores else {}
-        return {"spark.sql.shuffle.partitions": partitions, **_SCRATCH_CHECKPOINTS, **state}
-
-    def _cut(self, table: str, rows: DataFrame, ends: list[int], file_rows: int) -> None:
-        """Write the table's rows, and a heartbeat, into one folder per portion."""
-        end_times = F.lit(ends).cast("array<long>")
-        heartbeats = self._spark.range(0, 1, 1, 1).select(F.posexplode(end_times).alias("portion", "end"))
-        heartbeats = heartbeats.select("portion", from_epoch("MICROSECOND", "end").alias(_arrival_column(rows)))
-        if len(ends) > 1:
-            rows = rows.repartitionByRange(len(ends) * self._cores, _arrival_column(rows), rows.columns[0])
-        portion = F.array_size(F.filter(end_times, lambda end: end <= F.col("at"))) if len(ends) > 1 else F.lit(0)
-        portioned = rows.select("*", _arrival(rows)).withColumn("portion", portion).drop("at")
-        writer = portioned.unionByName(heartbeats, allowMissingColumns=True).write.partitionBy("portion")
-        writer.option("maxRecordsPerFile", file_rows).parquet(f"{self._folder.path}/portions/{table}")
-
-
-def _arrival_column(rows: DataFrame) -> str:
-    return "polled_at" if "polled_at" in rows.columns else "received_at"
-
-
-def _arrival(rows: DataFrame) -> Column:
-    return epoch_micros(_arrival_column(rows)).alias("at")
+        cuts = sorted(set(arrivals.agg(F.percentile_approx("at", shares)).first()[0])) if shares and count else []
+        partitions = min(self._cores, 1 + count // (len(cuts) + 1) // _SMALLEST_PARTITION_ROWS)
+
+        parts = {table: self._cut(table, rows, cuts, partitions) for table, rows in recordings.items()}
+        for number in range(len(cuts) + 1):
+            end = (last or 0) + micros(_CLOSING_TIME) if number == len(cuts) else None
+            deliveries = (
+                functools.partial(feed.admit, parts[table][number], f"portion{number}", end)
+                for table, feed in feeds.items()
+            )
+            concurrently(self._spark, *deliveries)
+            self.service.catch_up({"spark.sql.shuffle.partitions": partitions, **_SCRATCH_CHECKPOINTS})
+
+    def _cut(self, table: str, rows: DataFrame, cuts: list[int], partitions: int) -> list[DataFrame]:
+        """The rows before, between and after the cuts. Several portions are filed in one pass, not filtered."""
+        if not cuts:
+            return [rows.repartition(partitions)]
+        portion = F.array_size(F.filter(F.lit(cuts).cast("array<long>"), lambda cut: cut <= F.col("at")))
+        in_order = rows.repartitionByRange((len(cuts) + 1) * partitions, "at", rows.columns[0])
+        portioned, path = in_order.withColumn("portion", portion), f"{self._folder}/portions/{table}"
+        write_parquet(portioned, path, partition_by=["portion"])
+        filed = self._spark.read.schema(portioned.schema).parquet(path)
+        return [filed.where(F.col("portion") == number) for number in range(len(cuts) + 1)]

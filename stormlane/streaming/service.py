@@ -5,8 +5,9 @@ from __future__ import annotations
 import logging
 import threading
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -16,6 +17,7 @@ from stormlane.scratch import short_lived, store
 from stormlane.session import overridden, shuffle_partitions
 from stormlane.sources.files import Location
 from stormlane.sources.tables import AppendTable, KeyedTable
+from stormlane.streaming.inbox import ARRIVAL_SLACK, IDLE_TIMEOUT, Inbox
 
 log = logging.getLogger(__name__)
 
@@ -28,7 +30,7 @@ _STATE_ON_DISK = {
     STATE_STORE_SETTING: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-_POLL_SECONDS = 0.2
+_POLL_SECONDS = 1.0
 
 
 @dataclass(frozen=True)
@@ -38,18 +40,30 @@ class Step:
     sink: Handler
     output_mode: str = "append"
     waits_for_watermark: bool = False
+    # Whether it fills a feed that other steps read, and so runs first when the service catches up.
+    takes_in: bool = False
 
 
 class Service:
     """Keeps its checkpoints and tables in one shared folder; started on that folder again, it resumes.
 
     A join spreads each period of time over ``salts`` keys, by default as many as there are shuffle partitions.
+    ``slack`` and ``idle_timeout`` are those of its ``inbox``. ``chores`` poll sources that are no streams.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, salts: int | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        salts: int | None = None,
+        slack: timedelta = ARRIVAL_SLACK,
+        idle_timeout: timedelta = IDLE_TIMEOUT,
+    ):
         self.spark = spark
         self.folder = Location(spark, folder)
         self.steps: dict[str, Step] = {}
+        self.chores: list[Callable[[], None]] = []
+        self.inbox = Inbox(self.folder / "inbox", slack, idle_timeout)
         self.identity = self._remembered("identity", uuid.uuid4().hex[:12])
         self.salts = int(self._remembered("salts", salts or shuffle_partitions(spark)))
 
@@ -72,11 +86,21 @@ class Service:
     def keyed_table(self, name: str, schema: StructType | str, key: Sequence[str], **options) -> KeyedTable:
         return KeyedTable(self.spark, self.path(name), schema, key, **options)
 
-    def write(self, name: str, rows: DataFrame, sink: Handler, output_mode: str = "append") -> None:
+    def receive(self, name: str, messages: DataFrame) -> DataFrame:
+        """Pass a stream of messages through the inbox. Every feed that moves a watermark should come this way."""
+        feed = self.inbox.feed(name, messages.schema)
+        self._add(Step(f"{name}_inbox", messages, feed.admit, takes_in=True))
+        return feed.messages.read_stream()
+
+    def write(
+        self, name: str, rows: DataFrame, sink: Handler, output_mode: str = "append", waits_for_watermark: bool = False
+    ) -> None:
         """Add a query whose ``sink`` computes each micro-batch once and in full, as tables and topics do."""
-        self._add(Step(name, rows, sink, output_mode))
+        self._add(Step(name, rows, sink, output_mode, waits_for_watermark))
 
-    def process(self, name: str, rows: DataFrame, handle: Handler, waits_for_watermark: bool = False) -> None:
+    def process(
+        self, name: str, rows: DataFrame, handle: Handler, waits_for_watermark: bool = False, takes_in: bool = False
+    ) -> None:
         """Add a query whose micro-batches are stored first, so that ``handle`` can run any batch plans on them.
 
         ``waits_for_watermark`` says that the query can have output even when no new input has come.
@@ -87,7 +111,7 @@ class Service:
             if computed.count:
                 handle(computed.rows, label)
 
-        self._add(Step(name, rows, sink, waits_for_watermark=waits_for_watermark))
+        self._add(Step(name, rows, sink, waits_for_watermark=waits_for_watermark, takes_in=takes_in))
 
     def _add(self, step: Step) -> None:
         if step.name in self.steps:
@@ -96,24 +120,41 @@ class Service:
 
     def catch_up(self, settings: Mapping[str, object] | None = None) -> None:
         """Process what has arrived, one step after the other, and return. ``settings`` hold for the queries only."""
-        for step in self.steps.values():
-            self._start(step, {"availableNow": True}, settings or {}).awaitTermination()
+
+        def finish(steps: Iterable[Step]) -> None:
+            for step in steps:
+                self._start(step, {"availableNow": True}, settings or {}).awaitTermination()
+
+        self._do_chores()
+        finish(step for step in self.steps.values() if step.takes_in)
+        self.inbox.level()
+        finish(step for step in self.steps.values() if not step.takes_in)
 
     def run(self, stop: threading.Event, trigger_interval: str = "10 seconds") -> None:
         """Run all steps until ``stop`` is set. If one fails, all are stopped and its error is raised."""
-        queries: list[StreamingQuery] = []
+        queries: dict[str, StreamingQuery] = {}
+
+        def is_waiting(feed: str) -> bool:
+            query = queries.get(f"{feed}_inbox")
+            return query is None or not (query.status["isTriggerActive"] and query.status["isDataAvailable"])
+
         try:
             for step in self.steps.values():
-                queries.append(self._start(step, {"processingTime": trigger_interval}, {}))
-            while all(query.isActive for query in queries) and not stop.wait(_POLL_SECONDS):
-                pass
-            failures = [failure for query in queries if (failure := query.exception())]
+                queries[step.name] = self._start(step, {"processingTime": trigger_interval}, {})
+            while all(query.isActive for query in queries.values()) and not stop.wait(_POLL_SECONDS):
+                self._do_chores()
+                self.inbox.keep_time([feed for feed in self.inbox.feeds if is_waiting(feed)])
+            failures = [failure for query in queries.values() if (failure := query.exception())]
         finally:
-            for query in queries:
+            for query in queries.values():
                 query.stop()
         if failures:
             raise failures[0]
 
+    def _do_chores(self) -> None:
+        for chore in self.chores:
+            chore()
+
     def _start(self, step: Step, trigger: Mapping[str, object], settings: Mapping[str, object]) -> StreamingQuery:
         def run_batch(batch: DataFrame, batch_id: int) -> None:
             with short_lived(self.spark):

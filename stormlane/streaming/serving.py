@@ -46,7 +46,7 @@ def add_order_dashboard(service: Service, first_orders: DataFrame) -> KeyedTable
         "avg_traffic": F.avg("traffic_congestion_index"),
     }
     figures = (
-        clocked(first_orders, "clock", is_ok() & is_fast_service())
+        clocked(service, first_orders, "clock", is_ok() & is_fast_service())
         .groupBy(F.window("clock", seconds(DASHBOARD_WINDOW), seconds(REFRESH)), "service_type")
         .agg(*(measure.alias(name) for name, measure in measures.items()))
         .select(_local_window_start(), "service_type", *measures)
@@ -64,7 +64,7 @@ def add_flood_heatmap(service: Service, water_levels: DataFrame) -> KeyedTable:
         "impassable": F.max("depth_cm") > IMPASSABLE_DEPTH_CM,
     }
     cells = (
-        clocked(water_levels, "clock", is_ok(), timedelta(0))
+        clocked(service, water_levels, "clock", is_ok(), timedelta(0))
         .groupBy(F.window("clock", seconds(REFRESH)), *map_cell(REPORT, HEATMAP_CELLS_PER_DEGREE))
         .agg(*(measure.alias(name) for name, measure in measures.items()))
         .select(_local_window_start(), "lat_cell", "lng_cell", *measures)
@@ -91,8 +91,8 @@ def add_hourly_weather(service: Service, weather: DataFrame, station: DataFrame)
     history = agreed.select(
         HOUR_KEY, F.lit("station").alias("origin"), F.lit(0).cast("long").alias("reading_count"), "prcp_mm", "temp_c"
     )
-    hourly = service.keyed_table("hourly_weather", history.schema, [HOUR_KEY])
-    hourly.upsert(history, "station")
+    hourly = service.keyed_table("hourly_weather", history.schema, [HOUR_KEY], newest_by=["reading_count"])
+    hourly.upsert(history)
 
     def handle(batch: DataFrame, label: str) -> None:
         readings.upsert(newest_per_key(batch, readings.key, arrival_order), label)

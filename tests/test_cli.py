@@ -10,13 +10,25 @@ from stormlane import cli, queries
 from stormlane.jobs.incremental import FeatureTable
 from stormlane.jobs.stores import OrderTable
 from stormlane.sources.formats import RawFolder
-from stormlane.sources.schemas import MESSAGES
+from stormlane.sources.schemas import DELIVERIES, MESSAGES
 from stormlane.sources.topics import FolderTopic, read_payloads
+from stormlane.streaming.alerts import ALERT_SCHEMA
 from stormlane.streaming.deployment import SERVICES, Deployment
 from stormlane.streaming.pricing import PRICE_SCHEMA
 from stormlane.streaming.service import Service
 from tests.odd_rows import odd_rows
-from tests.support import PLAIN_MODELS, assert_same_rows, at, frame, message, raw_rows, sql_result, write_tables
+from tests.support import (
+    CENTRE,
+    PLAIN_MODELS,
+    assert_same_rows,
+    at,
+    ends,
+    frame,
+    message,
+    raw_rows,
+    sql_result,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -69,6 +81,50 @@ def test_a_load_that_is_given_twice_counts_once(run, spark, tmp_path):
         run("merge-orders", load=out, out=out)
 
 
+def test_new_files_in_a_known_folder_are_taken_in(run, spark, tmp_path):
+    raw, load, out = write_tables(tmp_path / "raw"), tmp_path / "a load", tmp_path / "out"
+    for order_id in "ab":
+        rows = frame(spark, DELIVERIES, [{"order_id": order_id, "created_at": at()}])
+        rows.write.mode("append").parquet(f"{load}/deliveries.parquet")
+        run("apply-load", load=load, raw=raw, out=out)
+        run("merge-orders", load=load, out=out)
+    for table in (FeatureTable(spark, f"{out}/features_by_date"), OrderTable(spark, f"{out}/orders").current):
+        assert sorted(row.order_id for row in table.read().collect()) == ["a", "b"]
+
+
+def test_a_file_that_changed_after_it_was_applied_is_an_error(run, tmp_path):
+    load = write_tables(tmp_path / "load", deliveries=[{"order_id": "a"}])
+    run("apply-load", load=load, raw=load, out=tmp_path / "out")
+    write_tables(tmp_path / "load", deliveries=[{"order_id": "a"}, {"order_id": "b"}])
+    with pytest.raises(ValueError, match="changed after being applied"):
+        run("apply-load", load=load, raw=load, out=tmp_path / "out")
+
+
+def test_zone_and_box_are_set_by_the_command(run, spark, tmp_path):
+    reports = [{"reported_at": "2024-07-01 12:00:00", "lat": lat, "lng": -9.1, "verified": True} for lat in (38.7, 40)]
+    folders = {"raw": write_tables(tmp_path / "raw", flood_reports=reports), "out": tmp_path / "out"}
+    floods = ("batch", "--stages", "floods", "--box", "38", "39", "-10", "-9")
+    with pytest.raises(ValueError, match="no time zone"):
+        run(*floods, zone="Europe/Atlantis", **folders)
+    assert not folders["out"].exists()
+    for zone, hour in (("Europe/Lisbon", 13), ("Atlantic/Azores", 12)):
+        run(*floods, zone=zone, **folders)
+        (report,) = spark.read.parquet(f"{folders['out']}/tables/clean_flood_reports").collect()
+        assert report.reported_at == datetime(2024, 7, 1, hour)
+
+
+def test_a_flood_raises_an_alert_while_the_weather_feed_is_dead(run, spark, models, tmp_path):
+    def order(number, minute):
+        return message(number, at(minute), {"order_id": str(number), "createdAt": at(minute), **ends(CENTRE, CENTRE)})
+
+    water = message(1, at(2), {"lat": CENTRE[0], "lng": CENTRE[1], "depth_cm": 40})
+    for topic, rows in (("orders", [order(1, 0), order(2, 45)]), ("water_levels", [water])):
+        FolderTopic(spark, f"{tmp_path}/{topic}").publish(frame(spark, MESSAGES, rows), "all")
+    run("serve", "risk_alerts", "--once", topics=tmp_path, raw=tmp_path, models=models, state=tmp_path / "state")
+    alerts = read_payloads(FolderTopic(spark, f"{tmp_path}/risk_alerts"), ALERT_SCHEMA)
+    assert list(map(tuple, alerts.select("order_id", "reason", "max_depth_cm").collect())) == [("1", "flood", 40)]
+
+
 def test_dropped_files_become_arrival_times_once_and_are_cleared(run, spark, models, tmp_path):
     drop, now = tmp_path / "drop", datetime.now(timezone.utc).replace(tzinfo=None)
     weather = frame(spark, MESSAGES, [message(1, now, {"timestamp": now, "prcp_mm": 0})])
@@ -81,12 +137,13 @@ def test_dropped_files_become_arrival_times_once_and_are_cleared(run, spark, mod
         folders = {"drop": drop, "topics": tmp_path / "topics", "models": models, "state": tmp_path / "state"}
         return run("live", "--once", "--show", **folders)
 
-    # The cut-off file is made up for the test.
-    shown = live(order_1=json.dumps({"order_id": "A", "serviceType": "3h"}, indent=2), order_2="{", notes="{}")
-    assert "|A|normal|30.0|" in shown and "|files_seen|2|" in shown
+    # The cut-off file and the empty one are made up for the test.
+    first = json.dumps({"order_id": "A", "serviceType": "3h"}, indent=2)
+    shown = live(order_1=first, order_2="{", order_4="", notes="{}")
+    assert "|A|normal|30.0|" in shown and "|files_seen|3|" in shown
     shown = live(order_3=json.dumps({"order_id": "B", "serviceType": "5h", "distance_km": 3}))
     assert "|B|normal|45.0|" in shown and "|A|" not in shown and "|etas_published|2|" in shown
-    assert {file.name for file in drop.iterdir()} - {"order_3.json"} == {"notes.json"}
+    assert {file.name for file in drop.iterdir()} == {"notes.json", "order_2.json", "order_4.json"}
 
 
 def test_a_service_on_topics_gives_the_result_of_its_replay(run, spark, live_tables, models, tmp_path):
@@ -104,4 +161,5 @@ def test_all_services_fit_into_one_deployment(spark, tables, models, tmp_path):
     deployment = Deployment(Service(spark, f"{tmp_path}/state"), f"{tmp_path}/topics", f"{tmp_path}/raw", models)
     for add in SERVICES.values():
         add(deployment)
-    assert set(deployment.service.steps) == {*SERVICES, "weather_polls", "first_messages", "rain_onsets"} - {"weather"}
+    helpers = {"weather_polls", "first_messages", "rain_onsets", "orders_inbox", "weather_inbox", "water_levels_inbox"}
+    assert set(deployment.service.steps) == {*SERVICES, *helpers} - {"weather"}

@@ -4,6 +4,7 @@ import json
 import threading
 import time
 from collections import Counter
+from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,6 +15,7 @@ from stormlane.plans.history import History
 from stormlane.plans.roads import RoadMap
 from stormlane.queries import replays
 from stormlane.queries.groundwork import saved_eta_models
+from stormlane.session import overridden
 from stormlane.sources.schemas import MESSAGES
 from stormlane.sources.topics import FolderTopic, read_payloads
 from stormlane.streaming import dispatch, eta, messages, orders, pricing
@@ -108,20 +110,21 @@ def test_every_order_gets_advice_at_its_live_price(spark, live_tables):
     assert advice.where("route_m < shortest_m OR driver_bonus_vnd < 0").isEmpty()
 
 
-def test_advice_is_revised_when_a_flood_comes_and_goes(spark, tmp_path):
+@pytest.mark.parametrize("portions", [1, 3])
+def test_advice_is_revised_whenever_a_flood_or_rain_comes_and_goes(spark, tmp_path, portions):
     west, middle, east, north = (10.78, 106.70), (10.78, 106.72), (10.78, 106.74), (10.80, 106.72)
-    streets = [(west, middle, 2000), (middle, east, 2000), (west, north, 3000), (north, east, 3000)]
+    streets = [(west, middle, 2000), (middle, east, 2000), (west, north, 9000), (north, east, 11_000)]
     names = ("from_lat", "from_lng", "to_lat", "to_lng", "length_m")
     folder = write_tables(
         tmp_path,
         road_segments=[dict(zip(names, (*a, *b, length))) for a, b, length in streets],
         market_hours=[{"observed_at": str(at()), "delivery_fee_avg_vnd": 20_000}],
         order_messages=[order(1, 5, serviceType="5h", distance_km=4, **ends(west, east)), order(2, 100)],
-        weather_messages=[reading(1, 5), reading(2, 125, prcp_mm=12)],
-        flood_messages=[message(1, at(124), {"lat": middle[0], "lng": middle[1], "depth_cm": 40})],
+        weather_messages=[reading(1, 5), reading(2, 133, 12), reading(3, 137), reading(4, 400, 12)],
+        flood_messages=[message(1, at(23), {"lat": middle[0], "lng": middle[1], "depth_cm": 40})],
     )
     history, topic = History(spark, folder), FolderTopic(spark, f"{tmp_path}/advice")
-    replay = Replay(history.raw, portions=2)
+    replay = Replay(history.raw, portions)
     current = dispatch.add_dispatch_advice(
         replay.service,
         orders.add_first_messages(replay.service, messages.decode_orders(replay.feed("order_messages"))),
@@ -138,10 +141,12 @@ def test_advice_is_revised_when_a_flood_comes_and_goes(spark, tmp_path):
     published = read_payloads(topic, dispatch.ADVICE_SCHEMA).orderBy("revision")
     assert [tuple(row.values()) for row in rows_of(published.select(*shown))] == [
         (1, at(5), 4000, [1, 2, 3], 50.0, 22_000, 0),
-        (2, at(125), 6000, [1, 4, 3], 60.0, 22_000, 10_000),
-        (3, at(185), 4000, [1, 2, 3], 50.0, 22_000, 0),
+        (2, at(30), 20_000, [1, 4, 3], 130.0, 22_000, 32_000),
+        (3, at(50), 4000, [1, 2, 3], 50.0, 22_000, 0),
+        (4, at(140), 4000, [1, 2, 3], 50.0, 22_000, 10_000),
+        (5, at(160), 4000, [1, 2, 3], 50.0, 22_000, 0),
     ]
-    assert_same_rows(current.read(), published.where("revision = 3"))
+    assert_same_rows(current.read(published.columns), published.where("revision = 5"))
 
 
 class Feeds:
@@ -161,9 +166,10 @@ class Feeds:
             self.fails = False
             raise OSError("The connection broke after the write.")
 
-    def service(self, add):
-        service = Service(self.spark, f"{self.folder}/service", salts=2)
-        add(service, messages.decode_orders(self.orders.subscribe()), messages.decode_weather(self.weather.subscribe()))
+    def service(self, add, **settings):
+        service = Service(self.spark, f"{self.folder}/service", salts=2, **settings)
+        decoded = messages.decode_orders(service.receive("orders", self.orders.subscribe()))
+        add(service, decoded, messages.decode_weather(service.receive("weather", self.weather.subscribe())))
         return service
 
     def scoring(self):
@@ -178,7 +184,8 @@ class Feeds:
 
 @pytest.fixture
 def feeds(spark, tmp_path):
-    return Feeds(spark, tmp_path)
+    with overridden(spark, {"spark.sql.shuffle.partitions": 2}):
+        yield Feeds(spark, tmp_path)
 
 
 def test_a_batch_that_failed_after_its_write_is_not_published_twice(feeds):
@@ -230,3 +237,52 @@ def test_an_order_waits_for_a_late_reading_and_then_leaves_no_state(feeds):
     feeds.arrive(60, weather=[{**reading(2, 18), "received_at": at(28)}])
     assert closest() == [2]
     assert feeds.state("closest_weather").isEmpty()
+
+
+def closest_to_firsts(feeds, **settings):
+    """A service that gives each order one row, and the table of those."""
+    tables = []
+
+    def add(service, decoded, weather):
+        tables.append(orders.add_closest_weather(service, orders.add_first_messages(service, decoded), weather))
+
+    return feeds.service(add, **settings), tables[0]
+
+
+def test_an_order_counts_once_however_its_messages_are_batched(feeds):
+    # Each order's first message comes a batch after its second: at the same instant for A, half a minute before for B.
+    batches = [[order(2, 5), order(4, 5, "B")], [order(1, 5), order(9, 4.5, "B")], [order(0, 8), order(5, 600, "C")]]
+    for number, batch in enumerate(batches):
+        feeds.orders.publish(frame(feeds.spark, MESSAGES, batch), str(number))
+        service, table = closest_to_firsts(feeds)
+        service.catch_up()
+    assert sorted(map(tuple, table.read().select("order_id", "order_msg_id").collect())) == [("A", 1), ("B", 9)]
+
+
+@pytest.mark.parametrize(("slack", "overdue"), [(1, [2]), (5, [])])
+def test_a_message_beyond_the_slack_is_set_aside_and_counted(feeds, caplog, slack, overdue):
+    for number, batch in enumerate([[order(1, 10)], [order(2, 7, "B"), order(3, 600, "C")]]):
+        feeds.orders.publish(frame(feeds.spark, MESSAGES, batch), str(number))
+        service, table = closest_to_firsts(feeds, slack=timedelta(minutes=slack))
+        service.catch_up()
+    assert [row.msg_id for row in service.inbox.feeds["orders"].overdue.read().collect()] == overdue
+    assert sorted(row.order_msg_id for row in table.read().collect()) == sorted({1, 2} - set(overdue))
+    assert ("1 messages came too far out of order" in caplog.text) == bool(overdue)
+
+
+def test_a_running_service_goes_on_when_all_its_feeds_fall_silent(feeds):
+    feeds.orders.publish(frame(feeds.spark, MESSAGES, [order(1, 0)]), "only")
+    (service, table), stop = closest_to_firsts(feeds), threading.Event()
+    running = threading.Thread(target=service.run, args=(stop, "1 second"))
+    running.start()
+    try:
+        deadline = time.monotonic() + 120
+        while table.read().isEmpty() and time.monotonic() < deadline:
+            time.sleep(1)
+            # Each second of the test stands for ten minutes of silence.
+            for feed in service.inbox.feeds.values():
+                feed.last_heard -= 600
+    finally:
+        stop.set()
+        running.join()
+    assert [row.order_id for row in table.read().collect()] == ["A"]
