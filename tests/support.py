@@ -108,10 +108,14 @@ def rows_of(result: DataFrame | pa.Table | Rows) -> Rows:
 
 def sql_result(folder: str, name: str) -> Rows:
     """The rows of one of the library's SQL statements over a folder of raw tables."""
+    return sql_rows(folder, statements.statement(name))
+
+
+def sql_rows(folder: str, sql: str, tables: Iterable[str] = tuple(RAW_TABLES)) -> Rows:
     with duckdb.connect() as database:
-        for table in RAW_TABLES:
+        for table in tables:
             database.execute(f"CREATE VIEW {table} AS SELECT * FROM '{folder}/{table}.parquet'")
-        return database.sql(statements.statement(name)).to_arrow_table().to_pylist()
+        return database.sql(sql).to_arrow_table().to_pylist()
 
 
 def csv_rows(folder: str) -> Rows:
