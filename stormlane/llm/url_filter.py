@@ -98,7 +98,9 @@ def judge_urls(
     page = F.struct("page_id", "url").alias("page")
     keys = parts.select(page, F.explode(_keys(entries.rows)).alias("key"))
     possible = BlockedBloomFilter.of(entries, bits_per_entry).possible_hits(keys)
-    hits = lookup(possible, entries.narrowed(entries.rows.select("key", "rule", "blocks")), ["key"], "inner")
+    listed = entries.rows.select("key", "rule", "blocks")
+    by_hash = listed if entries.fits_broadcast else listed.hint("shuffle_hash")
+    hits = lookup(possible, entries.narrowed(by_hash), ["key"], "inner")
     best = hits.groupBy("page").agg(F.max(F.struct(F.length("rule"), "blocks", "rule")).alias("best"))
     verdict = F.when(F.col("best.blocks"), BLOCK).otherwise(ALLOW).alias("verdict")
     judged = parts.select(page, "host", "path", "canonical_url").join(best, "page", "left")
