@@ -8,7 +8,6 @@ is left. Only numbers and lengths travel; the pieces are joined to their places
 from __future__ import annotations
 
 import bisect
-import functools
 import math
 from collections.abc import Iterator
 
@@ -21,7 +20,7 @@ from stormlane.llm.arrays import SLICE_BYTES, binaries, offsets_of, positions_in
 from stormlane.llm.expressions import texts_of
 from stormlane.llm.tokenizing import DocumentTokenizer
 from stormlane.scratch import store
-from stormlane.session import send_with_tasks
+from stormlane.session import overridden, send_with_tasks
 
 send_with_tasks(__name__)
 
@@ -64,14 +63,17 @@ def pack(items: DataFrame, capacity: int = CAPACITY, group_size: int = GROUP_SIZ
     if not 2 <= fan_in <= group_size:
         raise ValueError("fan_in must lie between 2 and group_size.")
     whole = items.drop("sequence_id", "offset").select(F.struct("*").alias("row"))
-    stored = store(whole.withColumn("item", F.monotonically_increasing_id()), "items")
+    with overridden(items.sparkSession, {"spark.sql.parquet.compression.codec": "zstd"}):
+        stored = store(whole.withColumn("item", F.monotonically_increasing_id()), "items")
     groups = max(1, math.ceil(stored.count / group_size))
     length = F.greatest("row.length", F.lit(0)).cast("long")
     dealt = stored.rows.select("item", length.alias("length"), F.pmod(F.xxhash64("item"), groups).alias("group"))
-    best_fit = functools.partial(_best_fit, capacity=capacity, passed_up=group_size // fan_in)
+
+    def best_fit(group: pa.Table) -> pa.Table:
+        return _best_fit(group, capacity, passed_up=group_size // fan_in)
 
     def places(level: DataFrame, groups: int) -> DataFrame:
-        packed = store(level.groupBy("group").applyInArrow(lambda group: best_fit(group), _PACKED), "bins").rows
+        packed = store(level.groupBy("group").applyInArrow(best_fit, _PACKED), "bins").rows
         if groups == 1:
             return packed.select("item", "bin", "offset")
         parent = F.floor(F.col("group") / fan_in).alias("group")
@@ -89,9 +91,8 @@ def sequences(placed: DataFrame) -> DataFrame:
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "packed_ids"))).alias("pieces")
     ids = F.aggregate("pieces.packed_ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
     by_sequence = placed.groupBy("sequence_id").agg(pieces)
-    return by_sequence.select("sequence_id", ids, "pieces.doc_id", "pieces.offset").toDF(
-        "sequence_id", "packed_ids", "doc_ids", "offsets"
-    )
+    contents = {"packed_ids": ids, "doc_ids": F.col("pieces.doc_id"), "offsets": F.col("pieces.offset")}
+    return by_sequence.withColumns(contents).drop("pieces")
 
 
 def _best_fit(items: pa.Table, capacity: int, passed_up: int) -> pa.Table:

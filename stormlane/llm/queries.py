@@ -44,11 +44,10 @@ def fit_span_model(spark: SparkSession) -> personal_data.SpanModel:
     return personal_data.SpanModel.fit(invented_examples(spark))
 
 
-def packing_plan(documents: DataFrame) -> DataFrame:
-    """Each piece of the documents with a checksum of its ids and its place in a sequence of 2,048 tokens."""
+def token_pieces(documents: DataFrame) -> DataFrame:
+    """The documents' token ids in pieces of at most 2,048, each with the checksum of its ids."""
     tokenizer = DocumentTokenizer.load(documents.sparkSession, vocabulary_path("byte_bpe_50k.json"), end_id=0)
-    pieces = packing.cut_into_pieces(documents, tokenizer)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("packed_ids")).drop("packed_ids"))
+    return packing.cut_into_pieces(documents, tokenizer).withColumn("ids_crc32", F.crc32("packed_ids"))
 
 
 def hex_digits(number: Column) -> Column:
@@ -99,7 +98,7 @@ def line_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of at most 2,048 tokens."""
-    return packing_plan(read_table(spark, data_dir, "documents"))
+    return packing.pack(token_pieces(read_table(spark, data_dir, "documents")).drop("packed_ids"))
 
 
 def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,7 +47,8 @@ def prose(draw: random.Random, word_count: int, line_words: int = 30) -> str:
         return draw.choice(_COMMON) if draw.random() < 0.3 else "".join(syllables)
 
     words = [word() for _ in range(word_count)]
-    return "\n".join(" ".join(words[at : at + line_words]).capitalize() + "." for at in range(0, word_count, line_words))
+    lines = (" ".join(words[at : at + line_words]) for at in range(0, word_count, line_words))
+    return "\n".join(f"{line.capitalize()}." for line in lines)
 
 
 def junk(draw: random.Random, word_count: int) -> str:

@@ -46,7 +46,7 @@ def test_no_documents_give_no_rows(spark, ranks):
 
 def test_decoding_marks_unknown_ids_and_keeps_other_columns(spark, ranks):
     hello = rank_encoding().encode_ordinary("hello there")
-    rows = spark.sql(f"VALUES (1, array{tuple(hello)}), (2, NULL), (2, array()), (3, array(-1, NULL))").toDF("id", "ids")
+    rows = spark.sql(f"VALUES (1, array{tuple(hello)}), (2, NULL), (2, array()), (3, array(-1, NULL)) AS t(id, ids)")
     with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 1}):
         decoded = bpe.decode(with_clashing(rows), ranks).select("id", "row", "`a.b`", "decoded")
         expected = [(1, "hello there"), (2, ""), (2, ""), (3, "��")]

@@ -39,7 +39,8 @@ def corpus(seed, count):
 def model(spark):
     texts, qualities = zip(*corpus(12, 300))
     odd_labels = [(1, 1), (2, 0), (3, None), (None, 1), (10**6, 0), (300, 1)]
-    return LineModel.fit(documents(spark, enumerate([*texts, None])), labels(spark, [*enumerate(qualities), *odd_labels]))
+    rows = documents(spark, enumerate([*texts, None]))
+    return LineModel.fit(rows, labels(spark, [*enumerate(qualities), *odd_labels]))
 
 
 def test_marginals_are_those_of_enumeration():
@@ -69,7 +70,7 @@ def test_held_out_documents(spark, model):
 
 def test_lines_get_their_own_labels_and_count_by_their_length(spark, model):
     draw = random.Random(16)
-    lines = [*(prose(draw, 30) for _ in range(3)), *(junk(draw, 30) for _ in range(3)), prose(draw, 30), prose(draw, 30)]
+    lines = [write(draw, 30) for write in (prose, prose, prose, junk, junk, junk, prose, prose)]
     text = F.lit("\n \n".join(lines))
     each, whole = spark.range(1).select(model.line_scores(text), model.score(text)).first()
     assert [round(chance) for chance in each] == [1, 1, 1, 0, 0, 0, 1, 1]

@@ -67,9 +67,9 @@ def test_very_long_runs_and_very_many_spans(spark, model):
 def test_accuracy_on_examples_that_the_model_has_not_seen(spark, model):
     unseen = invented_examples(spark, EXAMPLE_COUNT + 1500).exceptAll(invented_examples(spark))
     rows = unseen.select("spans", model.spans(F.col("text"))).collect()
-    pairs = [({tuple(span) for span in true}, {span[:3] for span in found if not span.base}, found) for true, found in rows]
-    recall = np.mean([true <= {span[:3] for span in found} for true, _, found in pairs if true])
-    precision = np.mean([span in true for true, added, _ in pairs for span in added])
+    pairs = [({tuple(span) for span in true}, found) for true, found in rows]
+    recall = np.mean([true <= {span[:3] for span in found} for true, found in pairs if true])
+    precision = np.mean([span[:3] in true for true, found in pairs for span in found if not span.base])
     assert recall > 0.97 and precision > 0.95
 
 

@@ -2,6 +2,7 @@
 
 import random
 import zlib
+from collections import defaultdict
 
 import pyarrow.parquet as pq
 import pytest
@@ -50,8 +51,10 @@ def test_each_stage_takes_effect(spark, folder, tmp_path):
     redacted = PERSONAL.replace("ann@example.com", "[EMAIL]")
     expected = {**dict(enumerate(CLEAN)), 112: redacted}
     assert bag(docs.select("doc_id", "text", "n_chars")) == bag((n, text, len(text)) for n, text in expected.items())
-    tokens = corpus_pipeline.run(spark, folder).groupBy("doc_id").sum("length")
-    assert dict(tokens.collect()) == {n: len(brute_force.token_ids("byte_bpe_50k.json", t)) + 1 for n, t in expected.items()}
+    ids = defaultdict(bytes)
+    for piece in corpus_pipeline.run(spark, folder).sort("piece").collect():
+        ids[piece.doc_id] += piece.packed_ids
+    assert ids == {n: packed([*brute_force.token_ids("byte_bpe_50k.json", text), 0]) for n, text in expected.items()}
 
 
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))

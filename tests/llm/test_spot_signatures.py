@@ -21,7 +21,8 @@ def chains(text, rule=SpotRule()):
 
     def chain(at):
         contents = (words[n] for n in range(at + 1, len(words)) if words[n] not in skipped)
-        return words[at], *itertools.islice(contents, rule.distance - 1, rule.distance * rule.chain_length, rule.distance)
+        spaced = itertools.islice(contents, rule.distance - 1, None, rule.distance)
+        return words[at], *itertools.islice(spaced, rule.chain_length)
 
     return set(map(chain, anchors))
 
