@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stormlane.llm import line_quality, personal_data, quality_rules, queries, simhash
+from stormlane.llm import line_quality, packing, personal_data, quality_rules, queries, simhash
 from stormlane.scratch import new_folder
 
 
@@ -38,8 +38,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row's tokens in sequences of 2,048; one row per piece. A null text is the end token alone."""
-    return queries.packing_plan(docs)
+    """Every row's pieces, with their token ids and places in sequences of 2,048. A null text is the end id alone."""
+    return packing.pack(queries.token_pieces(docs))
 
 
 STAGES = [
@@ -52,7 +52,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``, and return the packed pieces."""
+    """Apply all stages to the folder's ``documents``, and return the pieces that ``packing.sequences`` joins."""
     docs = queries.read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         path = new_folder(spark, name)
