@@ -40,7 +40,9 @@ from stormlane.sources.files import Location
 
 send_with_tasks(__name__)
 
+# A shard is closed once it has this many tokens or documents.
 SHARD_TOKENS = 128 * 1024 * 1024
+SHARD_DOCUMENTS = 500_000
 
 # Magic numbers of the Zstandard format: two kinds of skippable frame, and the end of a seekable file.
 _INDEX_MAGIC, _SEEK_TABLE_MAGIC, _SEEKABLE_MAGIC = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
@@ -68,7 +70,7 @@ def write_token_files(
     """
     target = Location(documents.sparkSession, folder)
     target.make_new_folder()
-    uri = target.uri
+    files, path = target.in_arrow()
     in_order = texts_of(documents).withColumn("tie", F.xxhash64("text"))
     in_order = in_order.withColumn("copy", F.spark_partition_id()).repartitionByRange("doc_id", "tie", "copy")
 
@@ -77,7 +79,6 @@ def write_token_files(
         encoded = ((batch["doc_id"], *tokenizer.encode(batch["text"])) for batch in parts)
         for number, first in enumerate(encoded):
             name = f"{TaskContext.get().partitionId():07d}-{number:06d}-{uuid.uuid4().hex[:12]}.zst"
-            files, path = _file_system(uri)
             with files.open_output_stream(f"{path}/{name}", compression=None) as file:
                 summary = _write_shard(file, itertools.chain([first], encoded), id_bytes, shard_tokens)
             yield pa.record_batch({"file": [name], **{key: pa.array([n], pa.int64()) for key, n in summary.items()}})
@@ -93,13 +94,13 @@ def read_token_files(spark: SparkSession, folder: str, doc_ids: Collection[int]
     With ``doc_ids``, only the shards that may hold them are opened and only their frames are decompressed; ids that
     were not written give no row. A frame that does not match its checksum is an error.
     """
-    uri, shards = Location(spark, folder).uri, spark.read.parquet(f"{folder}/manifest")
+    (files, path), shards = Location(spark, folder).in_arrow(), spark.read.parquet(f"{folder}/manifest")
     if doc_ids is not None:
         doc_ids = sorted(doc_ids)
         in_range = F.col("first_doc_id"), F.col("last_doc_id")
         shards = shards.where(F.exists(constant(doc_ids, "array<long>"), lambda doc_id: doc_id.between(*in_range)))
     spread = shards.select("file", "start").repartition(shuffle_partitions(spark))
-    return spread.mapInArrow(functools.partial(_read_shards, uri=uri, doc_ids=doc_ids), _DOCUMENTS)
+    return spread.mapInArrow(functools.partial(_read_shards, files=files, path=path, doc_ids=doc_ids), _DOCUMENTS)
 
 
 @dataclass(frozen=True)
@@ -128,12 +129,16 @@ class Shard:
         listed = np.frombuffer(index, _INDEX_ENTRY, offset=struct.calcsize(_INDEX_HEADER))
         return cls(file, frames[:-1], positions, pa.array(listed["doc_id"].copy(), mask=listed["is_null"]), id_bytes)
 
-    def ids(self, frame: int) -> np.ndarray:
-        stored, _, checksum = self.frames[frame].item()
-        plain = zstandard.decompress(self.file.read_at(stored, self.positions[frame]))
-        if _checksum(plain) != checksum:
-            raise ValueError(f"Document {self.doc_ids[frame]} does not match its checksum.")
-        return np.frombuffer(plain, f"<u{self.id_bytes}")
+    def ids(self, frames: np.ndarray) -> Iterator[np.ndarray]:
+        """The ids in each of some frames, given in ascending order. Neighbours are fetched in one read."""
+        for run in np.split(frames, np.flatnonzero(np.diff(frames) > 1) + 1):
+            start, end = self.positions[[run[0], run[-1] + 1]]
+            data = self.file.read_at(end - start, start)
+            for frame in run:
+                plain = zstandard.decompress(data[self.positions[frame] - start : self.positions[frame + 1] - start])
+                if _checksum(plain) != self.frames["checksum"][frame]:
+                    raise ValueError(f"Document {self.doc_ids[frame]} does not match its checksum.")
+                yield np.frombuffer(plain, f"<u{self.id_bytes}")
 
 
 def _write_shard(file: pa.NativeFile, encoded: Iterator[tuple], id_bytes: int, shard_tokens: int) -> dict[str, int]:
@@ -149,7 +154,7 @@ def _write_shard(file: pa.NativeFile, encoded: Iterator[tuple], id_bytes: int, s
         frames += zip(map(len, stored), map(len, plain), map(_checksum, plain))
         doc_ids += batch_ids.to_pylist()
         tokens += len(ids)
-        if tokens >= shard_tokens:
+        if tokens >= shard_tokens or len(frames) >= SHARD_DOCUMENTS:
             break
     listed = bytes([id_bytes]) + np.array([(doc_id or 0, doc_id is None) for doc_id in doc_ids], _INDEX_ENTRY).tobytes()
     index = _skippable(_INDEX_MAGIC, struct.pack("<I", _checksum(listed)) + listed)
@@ -160,8 +165,9 @@ def _write_shard(file: pa.NativeFile, encoded: Iterator[tuple], id_bytes: int, s
     return {"n_documents": len(doc_ids), "n_tokens": tokens, "first_doc_id": first, "last_doc_id": doc_ids[-1]}
 
 
-def _read_shards(batches: Iterator[pa.RecordBatch], uri: str, doc_ids: list[int] | None) -> Iterator[pa.RecordBatch]:
-    files, path = _file_system(uri)
+def _read_shards(
+    batches: Iterator[pa.RecordBatch], files: FileSystem, path: str, doc_ids: list[int] | None
+) -> Iterator[pa.RecordBatch]:
     for listed in itertools.chain.from_iterable(batch.to_pylist() for batch in batches):
         with files.open_input_file(f"{path}/{listed['file']}") as file:
             shard = Shard.open(file)
@@ -171,7 +177,7 @@ def _read_shards(batches: Iterator[pa.RecordBatch], uri: str, doc_ids: list[int]
                 wanted = np.flatnonzero(pc.is_in(shard.doc_ids, pa.array(doc_ids, pa.int64())))
             for some in portions(counts[wanted], SLICE_BYTES):
                 frames = wanted[some]
-                ids = np.concatenate([shard.ids(frame) for frame in frames], dtype="<u4")
+                ids = np.concatenate(list(shard.ids(frames)), dtype="<u4")
                 columns = shard.doc_ids.take(frames), starts[frames], counts[frames]
                 packed = binaries(ids, offsets_of(counts[frames]))
                 yield pa.record_batch([*columns, packed], ["doc_id", "start", "n_tokens", "packed_ids"])
@@ -183,8 +189,3 @@ def _skippable(magic: int, content: bytes) -> bytes:
 
 def _checksum(plain: bytes) -> int:
     return xxhash.xxh64_intdigest(plain) & 0xFFFF_FFFF
-
-
-def _file_system(uri: str) -> tuple[FileSystem, str]:
-    scheme, _, rest = uri.partition(":")
-    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")
