@@ -8,6 +8,7 @@
 * ``jobs``: batch jobs that read, run plans and write, and the resumable run of them all.
 * ``streaming``: the live services.
 * ``queries``: every analysis, job and service as a function of ``(spark, data_dir)``.
+* ``llm``: operators that prepare text corpora for training; optional, and imported by nothing else.
 * ``cli``: the commands behind ``python -m stormlane``.
 """
 
