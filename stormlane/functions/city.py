@@ -22,7 +22,7 @@ class City:
         """Spark applies the zone's rules, so it is Spark that must know its name."""
         if isinstance(self.zone, str):
             try:
-                spark.sql("SELECT make_timestamp(2000, 1, 1, 0, 0, 0, ?) IS NULL", [self.zone]).collect()
+                spark.sql("SELECT convert_timezone('UTC', ?, TIMESTAMP_NTZ '2000-01-01')", [self.zone]).collect()
             except DateTimeException as error:
                 raise ValueError(f"There is no time zone named {self.zone}.") from error
 

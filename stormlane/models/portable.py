@@ -43,7 +43,6 @@ def as_pipeline(spark: SparkSession, model: SegmentModel) -> PipelineModel:
     means, weights = np.array(model.input_means), np.array(model.coefficients)
     stds = np.array(model.input_spreads) * math.sqrt(model.train_rows / max(1, model.train_rows - 1))
     scaler = ml.feature.StandardScalerModel(f"{name}_scaler", vector(stds), vector(means))
-    scaler.set(scaler.withMean().w(True))
     intercept = float(model.intercept + weights @ means)
     regression = ml.regression.LinearRegressionModel(f"{name}_regression", vector(weights * stds), intercept)
     scaling = StandardScalerModel(scaler).setInputCol("inputs").setOutputCol("features")

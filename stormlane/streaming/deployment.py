@@ -63,6 +63,13 @@ class Deployment:
     def water_levels(self) -> DataFrame:
         return messages.decode_water_levels(self.received("water_levels"))
 
+    def every_order(self) -> DataFrame:
+        """Past the inbox, for the services that have no watermark and so can take a message however overdue."""
+        return messages.decode_orders(self.topic("orders").subscribe())
+
+    def every_reading(self) -> DataFrame:
+        return messages.decode_weather(self.topic("weather").subscribe())
+
     @property
     def all_feeds(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         return self.first_orders, self.weather, self.water_levels
@@ -90,8 +97,8 @@ SERVICES: dict[str, Callable[[Deployment], object]] = {
     "feed_archive": lambda on: archive.add_feed_archive(
         on.service, {feed: on.topic(name).subscribe() for feed, name in ARCHIVED_TOPICS.items()}
     ),
-    "order_archive": lambda on: intake.add_archive(on.service, "order_archive", on.orders),
-    "weather_archive": lambda on: intake.add_archive(on.service, "weather_archive", on.weather),
+    "order_archive": lambda on: intake.add_archive(on.service, "order_archive", on.every_order()),
+    "weather_archive": lambda on: intake.add_archive(on.service, "weather_archive", on.every_reading()),
     "live_features": lambda on: eta.add_live_features(on.service, on.orders, on.weather),
     "arrival_times": lambda on: eta.add_arrival_times(
         on.service, on.orders, on.weather, on.models, on.topic("arrival_times")
@@ -99,7 +106,7 @@ SERVICES: dict[str, Callable[[Deployment], object]] = {
     "quotes": lambda on: eta.add_flood_aware_quotes(on.service, *on.all_feeds, on.models, on.topic("quotes")),
     "closest_weather": lambda on: orders.add_closest_weather(on.service, on.first_orders, on.weather),
     "flood_proximity": lambda on: orders.add_flood_proximity(on.service, on.orders, on.water_levels),
-    "history_context": lambda on: orders.add_history_context(on.service, on.orders, on.history.hours),
+    "history_context": lambda on: orders.add_history_context(on.service, on.every_order(), on.history.hours),
     "risk_alerts": lambda on: alerts.add_risk_alerts(on.service, *on.all_feeds, on.topic("risk_alerts")),
     "onset_notices": lambda on: alerts.add_onset_notices(
         on.service, on.first_orders, on.weather, on.topic("onset_notices")
@@ -110,6 +117,6 @@ SERVICES: dict[str, Callable[[Deployment], object]] = {
     ),
     "order_dashboard": lambda on: serving.add_order_dashboard(on.service, on.first_orders),
     "flood_heatmap": lambda on: serving.add_flood_heatmap(on.service, on.water_levels),
-    "hourly_weather": lambda on: serving.add_hourly_weather(on.service, on.weather, on.history.weather),
+    "hourly_weather": lambda on: serving.add_hourly_weather(on.service, on.every_reading(), on.history.weather),
     "current_quotes": lambda on: serving.add_current_quotes(on.service, on.landing("eta_posts")),
 }

@@ -29,7 +29,10 @@ IDLE_TIMEOUT = 5 * MINUTE
 
 
 class Feed:
-    """The admitted ``messages`` of one feed, and the ``overdue`` ones. The second column is the time of arrival."""
+    """The admitted ``messages`` of one feed, and the ``overdue`` ones.
+
+    The first column is the id, which a heartbeat lacks, and the second the time of arrival.
+    """
 
     def __init__(self, folder: Location, schema: StructType | str, slack: timedelta):
         self.messages = AppendTable(folder.spark, f"{folder.path}/messages", schema)
@@ -53,9 +56,10 @@ class Feed:
             is_overdue = self.arrival.isNull()
             if self._clock is not None:
                 is_overdue |= self.arrival <= self._clock - self._slack
-            newest, overdue = rows.agg(F.max(self.arrival), F.count_if(is_overdue)).first()
+            is_lost = is_overdue & F.col(self.messages.schema.names[0]).isNotNull()
+            newest, overdue = rows.agg(F.max(self.arrival), F.count_if(is_lost)).first()
             if overdue:
-                self.overdue.append(rows.where(is_overdue), label)
+                self.overdue.append(rows.where(is_lost), label)
                 log.warning("%d messages came too far out of order; they are kept in %s.", overdue, self.overdue.path)
             self._append(rows.where(~is_overdue), label, _latest(self.newest, newest), silent_until)
             self.last_heard = time.monotonic()

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import logging
 import threading
+import time
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -133,6 +135,7 @@ class Service:
     def run(self, stop: threading.Event, trigger_interval: str = "10 seconds") -> None:
         """Run all steps until ``stop`` is set. If one fails, all are stopped and its error is raised."""
         queries: dict[str, StreamingQuery] = {}
+        chores_due = time.monotonic()
 
         def is_waiting(feed: str) -> bool:
             query = queries.get(f"{feed}_inbox")
@@ -142,7 +145,9 @@ class Service:
             for step in self.steps.values():
                 queries[step.name] = self._start(step, {"processingTime": trigger_interval}, {})
             while all(query.isActive for query in queries.values()) and not stop.wait(_POLL_SECONDS):
-                self._do_chores()
+                if time.monotonic() >= chores_due:
+                    chores_due = time.monotonic() + pd.Timedelta(trigger_interval).total_seconds()
+                    self._do_chores()
                 self.inbox.keep_time([feed for feed in self.inbox.feeds if is_waiting(feed)])
             failures = [failure for query in queries.values() if (failure := query.exception())]
         finally:

@@ -16,7 +16,8 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         CHECKPOINT_DIR_SETTING: str(tmp_path_factory.mktemp("checkpoints")),
     }
-    session = build_session("stormlane-tests", "local[*]", settings)
+    # A task gets a second attempt, as it would on a cluster.
+    session = build_session("stormlane-tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
