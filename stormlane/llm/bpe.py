@@ -28,7 +28,7 @@ from stormlane.llm.expressions import texts_of
 from stormlane.llm.merges import Merger
 from stormlane.llm.tokenizing import read_vocabulary
 from stormlane.scratch import dropping_shuffles, store, store_bucketed
-from stormlane.session import send_with_tasks
+from stormlane.session import overridden, send_with_tasks
 
 send_with_tasks(__name__)
 
@@ -37,6 +37,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 BLOCK_BYTES = 32 * 1024 * 1024
 
 _ITEMS_PER_BATCH = 250_000
+# Joining the ids back is the largest shuffle. It takes one share of the words at a time, to need less disk at once.
+_JOIN_PASSES = 2
 _BLOCKS = "doc_ids array<long>, word_counts array<int>, slots binary, words array<string>"
 _ENCODED = "doc_id long, ids array<int>, packed_ids binary"
 
@@ -59,20 +61,27 @@ def encode(documents: DataFrame, ranks: pa.Table, block_bytes: int = BLOCK_BYTES
     """
     spark = documents.sparkSession
     shared_ranks = spark.sparkContext.broadcast(ranks)
+    id_type = np.min_scalar_type(ranks["id"].to_numpy().max())
 
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         merger = Merger(shared_ranks.value)
-        return (batch.append_column("ids", merger.encode(batch["word"])) for batch in batches)
+        for batch in batches:
+            ids = merger.encode(batch["word"])
+            yield batch.append_column("ids", binaries(ids.values.to_numpy().astype(id_type), ids.offsets.to_numpy()))
+
+    def share(rows: DataFrame, number: int) -> DataFrame:
+        return rows.where(F.pmod(F.xxhash64("word"), _JOIN_PASSES) == number)
 
     exploded = texts_of(documents).mapInArrow(functools.partial(_blocks, block_bytes=block_bytes), _BLOCKS)
-    blocks = store_bucketed(exploded.withColumn("block", F.monotonically_increasing_id()), "block", "blocks")
-    words = blocks.select("block", F.posexplode("words").alias("slot", "word"))
-    with dropping_shuffles(spark):
+    with dropping_shuffles(spark), overridden(spark, {"spark.sql.parquet.compression.codec": "zstd"}):
+        blocks = store_bucketed(exploded.withColumn("block", F.monotonically_increasing_id()), "block", "blocks")
+        words = blocks.select("block", F.posexplode("words").alias("slot", "word"))
         distinct = words.select("word").distinct()
-        encoded = store(distinct.mapInArrow(encode_words, "word string, ids array<int>"), "words").rows
-        block_ids = store(words.join(encoded, "word").select("block", "slot", "ids"), "block-ids").rows
+        encoded = store(distinct.mapInArrow(encode_words, "word string, ids binary"), "words").rows
+        joins = (share(words, n).join(share(encoded, n), "word").drop("word") for n in range(_JOIN_PASSES))
+        block_ids = functools.reduce(DataFrame.union, (store(joined, "block-ids").rows for joined in joins))
     by_block = blocks.drop("words").groupBy("block").cogroup(block_ids.groupBy("block"))
-    return by_block.applyInArrow(_reassemble, _ENCODED)
+    return by_block.applyInArrow(lambda block, its_ids: _reassemble(block, its_ids, id_type), _ENCODED)
 
 
 def decode(encoded: DataFrame, ranks: pa.Table) -> DataFrame:
@@ -137,8 +146,9 @@ def _block(doc_ids: tuple, parts: tuple, offsets: tuple) -> pa.RecordBatch:
     )
 
 
-def _reassemble(block: pa.Table, words: pa.Table) -> pa.Table:
-    ids_of_slot = words.sort_by("slot")["ids"].combine_chunks()
+def _reassemble(block: pa.Table, words: pa.Table, id_type: np.dtype) -> pa.Table:
+    id_bytes, bounds = bytes_of(words.sort_by("slot")["ids"].combine_chunks())
+    ids_of_slot = lists(id_bytes.view(id_type).astype("<i4"), bounds // id_type.itemsize)
     doc_ids, word_counts = block["doc_ids"][0].values, block["word_counts"][0].values.to_numpy()
     planes = np.frombuffer(zstandard.decompress(block["slots"][0].as_buffer()), np.uint8).reshape(4, -1)
     offsets, batches = offsets_of(word_counts), []
