@@ -39,6 +39,8 @@ BLOCK_BYTES = 32 * 1024 * 1024
 _ITEMS_PER_BATCH = 250_000
 # Joining the ids back is the largest shuffle. It takes one share of the words at a time, to need less disk at once.
 _JOIN_PASSES = 2
+# A row costs far more than a lookup in a broadcast table, so decoding joins this many ids per row.
+_IDS_PER_RUN = 12
 _BLOCKS = "doc_ids array<long>, word_counts array<int>, slots binary, words array<string>"
 _ENCODED = "doc_id long, ids array<int>, packed_ids binary"
 
@@ -92,13 +94,16 @@ def decode(encoded: DataFrame, ranks: pa.Table) -> DataFrame:
     """
     carried = encoded.drop("ids", "decoded").schema
     row = F.struct(F.lit(True), *(encoded[f"`{name}`"] for name in carried.names))
-    tokens = encoded.select(row.alias("row"), F.posexplode_outer("ids").alias("position", "id"))
-    position = F.col("position")
-    stand_in = F.when(position.isNull(), b"").otherwise("\N{REPLACEMENT CHARACTER}".encode())
-    joined = tokens.join(F.broadcast(encoded.sparkSession.createDataFrame(ranks)), "id", "left").select(
-        F.when(position.isNull() | (position == 0), F.col("row")).alias("opens"),
-        F.coalesce("token", stand_in).alias("token"),
-    )
+    ids, start = F.col("ids"), F.col("start")
+    starts = F.sequence(F.lit(0), F.greatest(F.array_size(ids) - 1, F.lit(0)), F.lit(_IDS_PER_RUN))
+    runs = encoded.select(row.alias("row"), ids).withColumn("start", F.explode(starts))
+    vocabulary, tokens = encoded.sparkSession.createDataFrame(ranks), []
+    for n in range(_IDS_PER_RUN):
+        its_token = F.broadcast(vocabulary.toDF(f"id_{n}", f"token_{n}"))
+        runs = runs.join(its_token, F.get(ids, start + n) == F.col(f"id_{n}"), "left")
+        unknown = F.when(start + n < F.array_size(ids), "\N{REPLACEMENT CHARACTER}".encode())
+        tokens.append(F.coalesce(f"token_{n}", unknown, F.lit(b"")))
+    joined = runs.select(F.when(start == 0, F.col("row")).alias("opens"), F.concat(*tokens).alias("token"))
     return joined.mapInArrow(_concatenate, T.StructType([*carried, T.StructField("decoded", T.BinaryType())]))
 
 
