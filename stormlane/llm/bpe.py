@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stormlane.llm.arrays import binaries, bytes_of, joined_lists, lists, offsets_of, portions, text_slices, word_cuts
+from stormlane.llm.arrays import binaries, bytes_of, joined_lists, lists, text_slices, word_cuts
 from stormlane.llm.expressions import texts_of
 from stormlane.llm.merges import Merger
 from stormlane.llm.tokenizing import read_vocabulary
@@ -36,12 +36,15 @@ send_with_tasks(__name__)
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BLOCK_BYTES = 32 * 1024 * 1024
 
-_ITEMS_PER_BATCH = 250_000
+_RUNS_PER_BATCH = 50_000
 # Joining the ids back is the largest shuffle. It takes one share of the words at a time, to need less disk at once.
 _JOIN_PASSES = 2
 # A row costs far more than a lookup in a broadcast table, so decoding joins this many ids per row.
 _IDS_PER_RUN = 12
-_BLOCKS = "doc_ids array<long>, word_counts array<int>, slots binary, words array<string>"
+# A slice of a block: its documents, where each one's positions start, and the compressed slot of every position.
+_SLICE = pa.struct({"doc_ids": pa.list_(pa.int64()), "offsets": pa.list_(pa.int32()), "slots": pa.binary()})
+_SLICES_PER_BLOCK = 16
+_BLOCKS = "slices array<struct<doc_ids: array<long>, offsets: array<int>, slots: binary>>, words array<string>"
 _ENCODED = "doc_id long, ids array<int>, packed_ids binary"
 
 
@@ -109,7 +112,7 @@ def decode(encoded: DataFrame, ranks: pa.Table) -> DataFrame:
 
 def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
     held, size = [], 0
-    for batch in text_slices(batches, block_bytes // 8):
+    for batch in text_slices(batches, block_bytes // _SLICES_PER_BLOCK):
         held.append((pa.concat_arrays([batch["doc_id"]]), *word_cuts(batch["text"])))
         size += batch.nbytes
         if size >= block_bytes:
@@ -117,6 +120,9 @@ def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.
             held, size = [], 0
     if held:
         yield _block(*zip(*held))
+    # The worker outlives the task, and would otherwise keep a block's worth of freed memory.
+    held.clear()
+    pa.default_memory_pool().release_unused()
 
 
 def _block(doc_ids: tuple, parts: tuple, offsets: tuple) -> pa.RecordBatch:
@@ -131,37 +137,31 @@ def _block(doc_ids: tuple, parts: tuple, offsets: tuple) -> pa.RecordBatch:
         ]
     )
     words = pre_tokens.flatten().dictionary_encode()
-    words_of_part = lists(words.indices, pre_tokens.offsets.to_numpy())
-    by_text = pa.concat_arrays([joined_lists(words_of_part.take(p.indices), o) for p, o in zip(parts, offsets)])
-    occurrences = by_text.flatten().to_numpy()
+    part_counts = sum(np.bincount(some.indices, minlength=len(distinct)) for some in parts)
+    frequencies = np.bincount(words.indices, np.repeat(part_counts, pre_tokens.value_lengths()))
     # Frequent words get the low slots, which leaves the high bytes of most positions zero.
-    by_frequency = np.argsort(-np.bincount(occurrences, minlength=len(words.dictionary)))
-    slots = np.argsort(by_frequency).astype("<u4")[occurrences]
-
-    def as_row(values: pa.Array) -> pa.ListArray:
-        return lists(values, np.array([0, len(values)]))
-
-    return pa.record_batch(
-        {
-            "doc_ids": as_row(pa.concat_arrays(doc_ids)),
-            "word_counts": as_row(by_text.value_lengths()),
-            "slots": pa.array([zstandard.compress(slots.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)]),
-            "words": as_row(words.dictionary.take(by_frequency)),
-        }
-    )
+    by_frequency = np.argsort(-frequencies)
+    slots_of_part = lists(np.argsort(by_frequency).astype("<u4")[words.indices], pre_tokens.offsets.to_numpy())
+
+    def layout(doc_ids: pa.Array, some: pa.DictionaryArray, offsets: np.ndarray) -> dict:
+        slots = joined_lists(slots_of_part.take(some.indices), offsets)
+        planes = zstandard.compress(slots.values.to_numpy().view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+        return {"doc_ids": doc_ids.to_pylist(), "offsets": slots.offsets.to_numpy(), "slots": planes}
+
+    slices = pa.array([list(map(layout, doc_ids, parts, offsets))], pa.list_(_SLICE))
+    in_order = words.dictionary.take(by_frequency)
+    return pa.record_batch({"slices": slices, "words": lists(in_order, np.array([0, len(in_order)]))})
 
 
 def _reassemble(block: pa.Table, words: pa.Table, id_type: np.dtype) -> pa.Table:
     id_bytes, bounds = bytes_of(words.sort_by("slot")["ids"].combine_chunks())
     ids_of_slot = lists(id_bytes.view(id_type).astype("<i4"), bounds // id_type.itemsize)
-    doc_ids, word_counts = block["doc_ids"][0].values, block["word_counts"][0].values.to_numpy()
-    planes = np.frombuffer(zstandard.decompress(block["slots"][0].as_buffer()), np.uint8).reshape(4, -1)
-    offsets, batches = offsets_of(word_counts), []
-    for rows in portions(word_counts + 1, _ITEMS_PER_BATCH):
-        slots = planes[:, offsets[rows.start] : offsets[rows.stop]].T.ravel().view("<u4")
-        ids = joined_lists(ids_of_slot.take(slots), offsets_of(word_counts[rows]))
+    batches = []
+    for part in block["slices"][0].values:
+        planes = np.frombuffer(zstandard.decompress(part["slots"].as_buffer()), np.uint8).reshape(4, -1)
+        ids = joined_lists(ids_of_slot.take(planes.T.ravel().view("<u4")), part["offsets"].values.to_numpy())
         packed = binaries(ids.values.to_numpy(), ids.offsets.to_numpy())
-        batches.append(pa.record_batch({"doc_id": doc_ids[rows], "ids": ids, "packed_ids": packed}))
+        batches.append(pa.record_batch({"doc_id": part["doc_ids"].values, "ids": ids, "packed_ids": packed}))
     return pa.Table.from_batches(batches)
 
 
@@ -169,7 +169,7 @@ def _concatenate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Join the tokens from one that opens a row up to the next that does."""
     held, count = [], 0
     for batch in batches:
-        if count >= _ITEMS_PER_BATCH and (first := batch["opens"].is_valid().index(True).as_py()) >= 0:
+        if count >= _RUNS_PER_BATCH and (first := batch["opens"].is_valid().index(True).as_py()) >= 0:
             yield _whole_rows([*held, batch[:first]])
             held, count, batch = [], 0, batch[first:]
         held.append(batch)
