@@ -4,11 +4,13 @@ import io
 import itertools
 import random
 import shutil
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 import zstandard
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
 from stormlane.llm.token_files import Shard, read_token_files, write_token_files
@@ -64,6 +66,20 @@ def test_only_requested_frames_are_read_and_damage_is_noticed(spark, folder, tmp
         read_token_files(spark, str(copy), [-9]).collect()
 
 
+def test_tasks_that_are_lost_halfway_leave_nothing_that_a_reader_sees(spark, tokenizer, tmp_path):
+    seen = []
+
+    def encode(texts):
+        seen.append(len(texts))
+        if len(seen) == 2 and TaskContext.get().attemptNumber() == 0:
+            raise OSError("The executor is gone.")
+        return tokenizer.encode(texts)
+
+    write_token_files(documents(spark, ROWS), SimpleNamespace(encode=encode), f"{tmp_path}/ids", shard_tokens=2000)
+    assert len(list(tmp_path.glob("ids/*.zst"))) > spark.read.parquet(f"{tmp_path}/ids/manifest").count()
+    assert bag(read_token_files(spark, f"{tmp_path}/ids")) == bag(EXPECTED)
+
+
 def test_wide_ids_need_four_bytes(spark, tokenizer, tmp_path):
     wide, rows = DocumentTokenizer(tokenizer.shared, end_id=70_000), documents(spark, [(1, "")])
     write_token_files(rows, wide, f"{tmp_path}/wide", id_bytes=4)
