@@ -140,7 +140,7 @@ class BallTree:
         def answer(asking: DataFrame) -> DataFrame:
             points = self._promising(asking, reach, [Least(nearest.bound, nearest.found + tie)])
             tied = column("_distance") <= F.min("_distance").over(Window.partitionBy(*asking.columns)) + tie
-            closest = points.withColumn("_tied", tied).where("_tied")
+            closest = points.withColumn("_tied", tied).where(column("_tied") | column("_ball").isNull())
             return closest.groupBy(*asking.columns).agg(*aggregated(self.measures))
 
         return self._ask(probes, answer)
