@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stormlane.functions.columns import total, with_costly
-from stormlane.llm.expressions import WORD, array_sum, beside_rows, constant, let, matches, or_empty
+from stormlane.llm.expressions import WORD, array_sum, beside_rows, constant, let, matches, or_empty, words_of
 
 BUCKETS = 32_768
 # Both models get this many made-up counts per bucket, so that n-grams with little evidence weigh nothing.
@@ -28,6 +28,8 @@ MAX_REPEATED_PERCENT = 50
 _SYMBOL = r"[#*$%&|<>]"
 _TOKEN = r"[^\s\p{Punct}]+|\p{Punct}+"
 _WINDOW = 3
+# A bigram mixes its first token's hash with the high bits of its second's, so that their order counts.
+_BIGRAM_SHIFT = 15
 # Log ratios are whole numbers of this fraction, so that their sums are exact on any machine.
 _UNITS = 10_000
 
@@ -41,9 +43,12 @@ class NgramRatios:
     @classmethod
     def fit(cls, corpus: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> NgramRatios:
         """Count every ``text`` of both tables. If either has no words, all ratios are 1."""
+        if buckets.bit_count() != 1:
+            raise ValueError("The number of buckets must be a power of two.")
         texts = corpus.select("text", F.lit(False).alias("trusted")).union(trusted.select("text", F.lit(True)))
         tokens = with_costly(texts, tokens=matches("text", _TOKEN)).select("trusted", "tokens", F.posexplode("tokens"))
-        ngrams = _buckets(F.col("col"), F.get("tokens", F.col("pos") + 1), buckets)
+        following = F.get("tokens", F.col("pos") + 1)
+        ngrams = _buckets(F.hash("col"), F.when(following.isNotNull(), F.hash(following)), buckets)
         by_bucket = tokens.select("trusted", F.explode(F.array(*ngrams)).alias("bucket")).groupBy("bucket")
         counts = by_bucket.agg(F.count_if("trusted"), F.count_if(~F.col("trusted"))).collect()
         trusted_total, raw_total = sum(row[1] for row in counts), sum(row[2] for row in counts)
@@ -58,14 +63,16 @@ class NgramRatios:
     def score(self, text: Column) -> Column:
         """The mean log ratio of a text's n-grams; 0 if it has none."""
 
-        def mean(tokens: Column, log_ratios: Column) -> Column:
-            def at_token(token: Column, at: Column) -> Column:
-                return total(log_ratios[n] for n in _buckets(token, F.get(tokens, at + 1), len(self.log_ratios)))
+        def mean(hashes: Column, log_ratios: Column) -> Column:
+            def at_token(own: Column, following: Column) -> Column:
+                return total(log_ratios[bucket] for bucket in _buckets(own, following, len(self.log_ratios)))
 
-            return array_sum(F.transform(tokens, at_token)) / (2.0 * _UNITS * F.greatest(F.size(tokens), F.lit(1)))
+            ngrams = 2.0 * F.greatest(F.size(hashes), F.lit(1))
+            return array_sum(F.zip_with(hashes, _rest(hashes), at_token)) / (_UNITS * ngrams)
 
-        table = constant(self.log_ratios, "array<int>")
-        return let(matches(text, _TOKEN), lambda tokens: let(table, lambda log_ratios: mean(tokens, log_ratios)))
+        hashes = F.transform(matches(text, _TOKEN), lambda token: F.hash(token))
+        table = constant(self.log_ratios, "array<long>")
+        return let(hashes, lambda hashes: let(table, lambda log_ratios: mean(hashes, log_ratios)))
 
 
 def judge(documents: DataFrame, ratios: NgramRatios, min_log_ratio: float = MIN_LOG_RATIO) -> DataFrame:
@@ -102,7 +109,7 @@ def statistics(text: Column) -> Column:
         return F.struct(*(value.cast("long").alias(name) for name, value in values.items()))
 
     filled_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    return let(matches(text, WORD), lambda words: let(filled_lines, lambda lines: counts(words, lines)))
+    return let(words_of(text), lambda words: let(filled_lines, lambda lines: counts(words, lines)))
 
 
 def _judged(documents: DataFrame, ratios: NgramRatios, min_log_ratio: float) -> DataFrame:
@@ -113,26 +120,43 @@ def _judged(documents: DataFrame, ratios: NgramRatios, min_log_ratio: float) ->
     return measured.withColumns({"base_failed": failed, "kept": ~failed & (F.col("log_ratio") >= min_log_ratio)})
 
 
-def _buckets(token: Column, following: Column, buckets: int) -> list[Column]:
-    """The buckets of a token and of its bigram; the last token pairs with the end of the text."""
-    return [F.pmod(F.hash(token), buckets), F.pmod(F.hash(token, or_empty(following)), buckets)]
+def _buckets(own: Column, following: Column, buckets: int) -> list[Column]:
+    """The buckets of a token and of its bigram, from the tokens' hashes. The last token pairs with the text's end."""
+    bigram = own.bitwiseXOR(F.shiftright(F.coalesce(following, F.lit(-1)), _BIGRAM_SHIFT))
+    return [hashed.bitwiseAND(buckets - 1) for hashed in (own, bigram)]
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sorting brings equal windows together, which takes n log n steps however repetitive a text is."""
+    """Sorting brings equal windows together, which takes n log n steps however repetitive a text is.
 
-    def window(word: Column, at: Column) -> Column:
-        return F.concat_ws(" ", word, *(words[at + n] for n in range(1, _WINDOW)))
+    First only numbers are sorted, each a window's hash above its start. The few windows whose hash comes twice are
+    then compared by their words.
+    """
+
+    def suspects(numbers: Column) -> Column:
+        def if_alike(a: Column, b: Column) -> Column:
+            return F.when(F.shiftright(a.bitwiseXOR(b), 32) == 0, F.array(a, b))
+
+        alike = F.array_distinct(F.flatten(F.array_compact(F.zip_with(numbers, _rest(numbers), if_alike))))
+        return F.transform(alike, lambda number: number.bitwiseAND(2**31 - 1).cast("int"))
+
+    def window(start: Column) -> Column:
+        return F.struct(F.array(*(words[start + n] for n in range(_WINDOW))).alias("words"), start.alias("start"))
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(own: Column, at: Column) -> Column:
-            return own["window"].isin(F.get(ordered, at - 1)["window"], F.get(ordered, at + 1)["window"])
+            return (own["words"] == F.get(ordered, at - 1)["words"]) | (own["words"] == F.get(ordered, at + 1)["words"])
 
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
     def covered(starts: Column) -> Column:
         return array_sum(F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(_WINDOW))))
 
-    firsts = F.slice(words, 1, F.size(words) - _WINDOW + 1)
-    windows = F.transform(firsts, lambda word, at: F.struct(window(word, at).alias("window"), at.alias("start")))
-    return let(let(F.sort_array(windows), repeated_starts), covered)
+    windows = F.arrays_zip(*(F.slice(words, 1 + n, F.size(words) - _WINDOW + 1) for n in range(_WINDOW)))
+    numbers = F.transform(windows, lambda three, at: F.shiftleft(F.xxhash64(three), 32).bitwiseOR(at))
+    in_order = F.sort_array(F.transform(let(F.sort_array(numbers), suspects), window))
+    return let(let(in_order, repeated_starts), covered)
+
+
+def _rest(array: Column) -> Column:
+    return F.slice(array, 2, F.size(array))
