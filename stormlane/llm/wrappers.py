@@ -35,6 +35,7 @@ _MIN_PAGES, _MIN_PAGES_FOR_PROSE = 2, 5
 _MAX_LAYOUT_SIBLINGS = 8
 _MAX_BRANCHES = 64
 _BARE_LAYOUT = ("div", "tr", "td")
+_ARTICLE_NAMES = ("article", "content", "entry", "post", "story")
 
 
 def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> DataFrame:
@@ -196,14 +197,15 @@ class _Slot:
 
 
 def _frames_article(node: Element) -> bool:
-    """Whether an element that is named like furniture is wrapped around the page's main part."""
+    """Whether an element that is named like furniture is wrapped around the page's main part or its title."""
 
     def holds_main(element: Element, in_article: bool) -> bool:
         in_article = in_article or element.tag == "article"
-        is_main = element.tag == "main" or (element.tag == "h1" and (in_article or node.tag == "form"))
+        is_main = element.tag == "main" or (element.tag == "h1" and in_article)
         return is_main or any(holds_main(child, in_article) for child in element.children)
 
-    return node.tag not in ("nav", "aside", "footer") and holds_main(node, False)
+    may_be_article = node.tag == "form" or any(word in node.label for word in _ARTICLE_NAMES)
+    return node.tag not in ("nav", "aside", "footer") and holds_main(node, may_be_article)
 
 
 def _constant_texts(node: Element) -> set[str]:

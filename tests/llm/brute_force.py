@@ -27,9 +27,9 @@ ODD_TEXTS = [
     "one",
     "One TWO three",
     "It's 5 o'clock, isn't it?  We'll see...\n\n  They've   gone. ",
-    "Éa ÉA straße İi ΟΔΟΣ é ́x",
-    "a b   c  d 　 \u0085e \x1c f\x00g",
-    "你好，世界。 😀 👩‍👩‍👧 привет, мир.",
+    "Éa ÉA straße İi ΟΔΟΣ e\u0301 \u0301x",
+    "a\u00a0b \u00a0 c \u2003d \u3000 \u0085e \x1c f\x00g",
+    "你好，世界。 😀 👩\u200d👩\u200d👧 привет, мир.",
     "<|endoftext|> a<|startoftext|>.",
     "1.5, a.,b x.y.z 's 'S",
     "ab" * 3000,

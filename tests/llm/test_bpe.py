@@ -61,7 +61,7 @@ def test_merging_in_step_and_by_heap_agree_with_tiktoken(ranks, words):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.text("as't1.,é  \n\t  　\x85\x1c", max_size=30))
+@given(st.text("as't1.,é  \n\t  \u3000\x85\x1c", max_size=30))
 def test_no_pre_token_crosses_a_cut(text):
     split = regex.compile(bpe.SPLIT_PATTERN).findall
     parts, _ = word_cuts(pa.array([text]))

@@ -14,7 +14,7 @@ from tests.llm.support import CLASHING, bag, documents, odd_documents
 
 REDACTIONS = {
     "Mail 😀 ann.lee@mail.example.com or 10.0.0.255.": "Mail 😀 [EMAIL] or [IP].",
-    "﻿pay 4111 1111 1111 1111﻿ now": "﻿pay [CARD]﻿ now",
+    "\ufeffpay 4111 1111 1111 1111\ufeff now": "\ufeffpay [CARD]\ufeff now",
     "élodie.7@example.fr": "[EMAIL]",
     "write to maria [at] example [dot] com today": "write to [EMAIL] today",
     "from 2001:db8:85a3::8a2e:370 on": "from [IP] on",

@@ -73,6 +73,8 @@ def test_copies_of_one_article_are_no_template():
         ("<article>a<p>b</p>c<ul><li>d<li>e</ul><hr>f</article>", "a\nb\nc\nd\ne\nf"),
         ("<p>shown<span hidden>not</span> <button>no</button><p style='display: none'>no<script>a<p>b", "shown"),
         ("</div></p><p>cut off <a href='", "cut off"),
+        ("<div class=post-header><h1>Title</h1></div><div class=post-body><p>The text.</div>", "Title\nThe text."),
+        ("<div class=content-sidebar-wrap><h1>Title</h1><p>Text<div class=sidebar>no</div></div>", "Title\nText"),
         ("<nav>only a menu</nav>", ""),
         pytest.param("<div>" * 5000 + "deep", "deep", id="deep"),
         pytest.param("<h2>a</h2><p>b</p>" * 20_000, "\n".join("ab" * 20_000), id="wide"),
