@@ -12,7 +12,7 @@ import functools
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -38,7 +38,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_DIR_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_DIR_SETTING} to a folder that every executor can reach.")
     return _local_folder().name
 
@@ -98,7 +98,17 @@ def store(rows: DataFrame, label: str, read_by: SparkSession | None = None) -> S
     They are read back by their own session, unless ``read_by`` names another.
     """
     spark = read_by or rows.sparkSession
+    return _store_at(spark, rows, new_folder(spark, label))
+
+
+def store_outcome(spark: SparkSession, steps: Callable[[], DataFrame], label: str) -> Stored:
+    """Store what some steps return, and free all that they have stored or shuffled on the way there."""
     path = new_folder(spark, label)
+    with short_lived(spark), dropping_shuffles(spark):
+        return _store_at(spark, steps(), path)
+
+
+def _store_at(spark: SparkSession, rows: DataFrame, path: str) -> Stored:
     size = Observation()
     measures = F.count("*").alias("count"), F.sum(_row_bytes(rows.schema)).alias("bytes")
     rows.observe(size, *measures).write.parquet(path)

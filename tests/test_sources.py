@@ -156,8 +156,23 @@ def test_intermediate_tables_lie_in_the_checkpoint_folder_and_know_their_size(sp
     assert not file.exists()
 
 
-def test_a_cluster_must_name_a_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_only_the_outcome_of_some_steps_stays_on_disk(spark):
+    on_the_way = []
+
+    def steps():
+        numbers = scratch.store(spark.range(10), "numbers").rows
+        on_the_way.extend(Path(file.removeprefix("file://")) for file in numbers.inputFiles())
+        assert all(file.exists() for file in on_the_way)
+        return numbers.groupBy((F.col("id") % 2).alias("parity")).count()
+
+    outcome = scratch.store_outcome(spark, steps, "parities")
+    assert on_the_way and not any(file.exists() for file in on_the_way)
+    assert outcome.count == 2 and sorted(outcome.rows.collect()) == [(0, 5), (1, 5)]
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_a_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_DIR_SETTING):
         scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
