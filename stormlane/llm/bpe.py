@@ -13,11 +13,11 @@ from __future__ import annotations
 
 import base64
 import functools
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import regex
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,14 +26,13 @@ from pyspark.sql import types as T
 from stormlane.llm.arrays import binaries, bytes_of, joined_lists, lists, text_slices, word_cuts
 from stormlane.llm.expressions import texts_of
 from stormlane.llm.merges import Merger
+from stormlane.llm.pre_tokens import splitter
 from stormlane.llm.tokenizing import read_vocabulary
 from stormlane.scratch import dropping_shuffles, store, store_bucketed
 from stormlane.session import overridden, send_with_tasks
 
 send_with_tasks(__name__)
 
-# The pre-tokens that the public byte-level vocabularies were trained on.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BLOCK_BYTES = 32 * 1024 * 1024
 
 _RUNS_PER_BATCH = 50_000
@@ -77,7 +76,8 @@ def encode(documents: DataFrame, ranks: pa.Table, block_bytes: int = BLOCK_BYTES
     def share(rows: DataFrame, number: int) -> DataFrame:
         return rows.where(F.pmod(F.xxhash64("word"), _JOIN_PASSES) == number)
 
-    exploded = texts_of(documents).mapInArrow(functools.partial(_blocks, block_bytes=block_bytes), _BLOCKS)
+    in_blocks = functools.partial(_blocks, pattern=splitter(), block_bytes=block_bytes)
+    exploded = texts_of(documents).mapInArrow(in_blocks, _BLOCKS)
     with dropping_shuffles(spark), overridden(spark, {"spark.sql.parquet.compression.codec": "zstd"}):
         blocks = store_bucketed(exploded.withColumn("block", F.monotonically_increasing_id()), "block", "blocks")
         words = blocks.select("block", F.posexplode("words").alias("slot", "word"))
@@ -110,29 +110,28 @@ def decode(encoded: DataFrame, ranks: pa.Table) -> DataFrame:
     return joined.mapInArrow(_concatenate, T.StructType([*carried, T.StructField("decoded", T.BinaryType())]))
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
+def _blocks(batches: Iterator[pa.RecordBatch], pattern: re.Pattern, block_bytes: int) -> Iterator[pa.RecordBatch]:
     held, size = [], 0
     for batch in text_slices(batches, block_bytes // _SLICES_PER_BLOCK):
         held.append((pa.concat_arrays([batch["doc_id"]]), *word_cuts(batch["text"])))
         size += batch.nbytes
         if size >= block_bytes:
-            yield _block(*zip(*held))
+            yield _block(pattern, *zip(*held))
             held, size = [], 0
     if held:
-        yield _block(*zip(*held))
+        yield _block(pattern, *zip(*held))
     # The worker outlives the task, and would otherwise keep a block's worth of freed memory.
     held.clear()
     pa.default_memory_pool().release_unused()
 
 
-def _block(doc_ids: tuple, parts: tuple, offsets: tuple) -> pa.RecordBatch:
+def _block(pattern: re.Pattern, doc_ids: tuple, parts: tuple, offsets: tuple) -> pa.RecordBatch:
     """One row for slices of texts that are cut into parts. The pattern runs once on each distinct part."""
     parts = pa.chunked_array(parts).unify_dictionaries().chunks
-    split = regex.compile(SPLIT_PATTERN).findall
     distinct = parts[0].dictionary
     pre_tokens = pa.concat_arrays(
         [
-            pa.array(map(split, distinct[start : start + 10_000].to_pylist()), pa.list_(pa.string()))
+            pa.array(map(pattern.findall, distinct[start : start + 10_000].to_pylist()), pa.list_(pa.string()))
             for start in range(0, len(distinct) + 1, 10_000)
         ]
     )

@@ -17,6 +17,7 @@ from stormlane.llm import bpe
 from stormlane.llm.tokenizing import vocabulary_path
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 KINDS = ("email", "ip", "card", "phone")
 
 ODD_TEXTS = [
@@ -50,7 +51,7 @@ def sha256(data: bytes) -> str:
 def rank_encoding() -> tiktoken.Encoding:
     table = bpe.load_ranks(vocabulary_path(RANK_FILE))
     ranks = dict(zip(table["token"].to_pylist(), table["id"].to_pylist()))
-    return tiktoken.Encoding("plain", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("plain", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 @functools.cache

@@ -1,16 +1,17 @@
 """Byte-level BPE against the tiktoken library, and its round trip."""
 
 import random
+import sys
 
 import pyarrow as pa
 import pytest
-import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from stormlane.llm import bpe
 from stormlane.llm.arrays import word_cuts
 from stormlane.llm.merges import Merger
+from stormlane.llm.pre_tokens import splitter
 from stormlane.llm.tokenizing import vocabulary_path
 from stormlane.session import overridden
 from tests.llm.brute_force import RANK_FILE, packed, rank_encoding
@@ -33,6 +34,14 @@ def test_ids_are_those_of_tiktoken_and_decode_to_the_text(spark, ranks, block_by
     assert bag(decoded) == bag((doc_id, (text or "").encode()) for doc_id, text in rows)
 
 
+def test_recently_assigned_characters_are_cut_as_tiktoken_cuts_them(spark, ranks):
+    # A contraction is one pre-token after a letter or a number, but not after a sign or an unassigned code point.
+    code_points = [*range(0xD800), *range(0xE000, 0x20000), *range(0x20000, sys.maxunicode + 1, 97)]
+    texts = ["".join(f"{chr(point)}'s" for point in code_points[n::40]) for n in range(40)]
+    encoded = bpe.encode(documents(spark, enumerate(texts)), ranks).drop("packed_ids")
+    assert bag(encoded) == bag(enumerate(map(rank_encoding().encode_ordinary, texts)))
+
+
 def test_only_words_are_shuffled(spark, ranks, as_on_a_cluster):
     decoded = bpe.decode(bpe.encode(documents(spark, [(1, "a b")]), ranks), ranks)
     plan = decoded._jdf.queryExecution().executedPlan().toString()
@@ -63,7 +72,7 @@ def test_merging_in_step_and_by_heap_agree_with_tiktoken(ranks, words):
 @settings(deadline=None, max_examples=300)
 @given(st.text("as't1.,é  \n\t  \u3000\x85\x1c", max_size=30))
 def test_no_pre_token_crosses_a_cut(text):
-    split = regex.compile(bpe.SPLIT_PATTERN).findall
+    split = splitter().findall
     parts, _ = word_cuts(pa.array([text]))
     assert [word for part in parts.to_pylist() for word in split(part)] == split(text)
 
