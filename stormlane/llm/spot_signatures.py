@@ -24,7 +24,7 @@ from stormlane.llm.arrays import SLICE_BYTES, bytes_of, lists, offsets_of, porti
 from stormlane.llm.buckets import linked_nodes, with_groups
 from stormlane.llm.expressions import or_empty
 from stormlane.operators.joins import lookup
-from stormlane.scratch import store
+from stormlane.scratch import store, store_outcome
 from stormlane.session import send_with_tasks
 
 send_with_tasks(__name__)
@@ -110,8 +110,13 @@ def near_duplicates(
 
     Equal sets are searched as one. Each set is indexed, in its length class and the next, under just so many of its
     rarest signatures that every match shares one. Texts without words form one class. Repeated rows each get a row,
-    ``class_id`` is null if all ids of a class are, and other columns are left out.
+    ``class_id`` is null if all ids of a class are, and other columns are left out. Only the result stays on disk.
     """
+    matched = functools.partial(_classes, documents, threshold, rule, part_signatures)
+    return store_outcome(documents.sparkSession, matched, "classes").rows
+
+
+def _classes(documents: DataFrame, threshold: float, rule: SpotRule, part_signatures: int) -> DataFrame:
     signed = documents.select(F.col("doc_id").cast("long"), signatures("text", rule).alias("signatures"))
     rows = store(signed.withColumn("row", F.monotonically_increasing_id()), "signatures").rows
     rows = rows.withColumn("digest", F.struct(F.xxhash64("signatures"), F.xxhash64(F.lit(1), "signatures")))
