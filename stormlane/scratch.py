@@ -27,6 +27,8 @@ BROADCAST_BYTES_SETTING = "spark.stormlane.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
 
 _WORD_BYTES = 8
+# A broadcast is a hash table whose slots and pages grow by doubling. For narrow rows these outweigh the values.
+_HASH_ENTRY_BYTES = 96
 _RUN = f"stormlane-{uuid.uuid4().hex}"
 _run_folders: set[str] = set()
 _run_folders_lock = threading.Lock()
@@ -85,7 +87,7 @@ class Stored:
     @property
     def fits_broadcast(self) -> bool:
         limit = self.rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
-        return self.bytes <= int(limit)
+        return self.bytes + self.count * _HASH_ENTRY_BYTES <= int(limit)
 
     def narrowed(self, rows: DataFrame) -> Stored:
         """A filter or projection of these rows, which the measured size still bounds."""

@@ -156,6 +156,12 @@ def test_intermediate_tables_lie_in_the_checkpoint_folder_and_know_their_size(sp
     assert not file.exists()
 
 
+def test_the_broadcast_limit_counts_the_hash_table_around_narrow_rows(spark):
+    pairs = spark.range(0).select("id", F.col("id").alias("count"))
+    assert scratch.Stored(pairs, count=100_000, bytes=100_000 * 32).fits_broadcast
+    assert not scratch.Stored(pairs, count=3_000_000, bytes=3_000_000 * 32).fits_broadcast
+
+
 def test_only_the_outcome_of_some_steps_stays_on_disk(spark):
     on_the_way = []
 
