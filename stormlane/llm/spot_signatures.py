@@ -23,7 +23,7 @@ from stormlane.functions.columns import ColumnOrName
 from stormlane.llm.arrays import SLICE_BYTES, bytes_of, lists, offsets_of, portions, positions_in_runs, run_sums
 from stormlane.llm.buckets import linked_nodes, with_groups
 from stormlane.llm.expressions import or_empty
-from stormlane.operators.joins import lookup
+from stormlane.operators.joins import HOT_KEY_COUNT, lookup
 from stormlane.scratch import store, store_outcome
 from stormlane.session import send_with_tasks
 
@@ -133,8 +133,7 @@ def _index(sets: DataFrame, threshold: float) -> DataFrame:
     """Rows ``(bucket, node)`` such that any two matching sets share a bucket."""
     size = F.col("size")
     postings = sets.select("node", F.size("signatures").alias("size"), F.explode("signatures").alias("signature"))
-    shared = postings.groupBy("signature").count().where(F.col("count") > 1)
-    by_set = lookup(postings, shared, ["signature"], "inner").groupBy("node", "size")
+    by_set = _shared(postings).groupBy("node", "size")
     ranked = by_set.agg(F.sort_array(F.collect_list(F.struct("count", "signature")))["signature"].alias("shared"))
     # A match lacks at most ``size - overlap`` signatures, and among them all those that no other set has.
     overlap = F.ceil(size * threshold - _ROUNDING)
@@ -148,6 +147,17 @@ def _index(sets: DataFrame, threshold: float) -> DataFrame:
     return lookup(index, buckets.groupBy("members").agg(F.min("bucket").alias("bucket")), ["bucket"], "semi")
 
 
+def _shared(postings: DataFrame) -> DataFrame:
+    """The postings of signatures that several sets have, with the ``count`` of those sets.
+
+    The counts grow with the corpus, so only the highest are broadcast. That also keeps their keys out of the shuffle.
+    """
+    counts = store(postings.groupBy("signature").count().where(F.col("count") > 1), "signature-counts").rows
+    highest = F.broadcast(store(counts.orderBy(F.desc("count")).limit(HOT_KEY_COUNT), "frequent-signatures").rows)
+    rare = postings.join(highest, "signature", "anti").join(counts, "signature")
+    return rare.unionByName(postings.join(highest, "signature"))
+
+
 def _compare(members: pa.RecordBatch, ends: np.ndarray, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Compare each set with the later ones of its tile, unless sizes rule it out or they are connected already."""
     sets = members["signatures"]
