@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stormlane.functions.columns import all_of
-from stormlane.scratch import Stored, store
+from stormlane.scratch import Stored, broadcast_limit, store
 
 # With this many of the most frequent keys taken out, no other key holds over a thousandth of the rows.
 HOT_KEY_COUNT = 1000
@@ -33,7 +33,9 @@ def lookup(facts: DataFrame, table: DataFrame | Stored, keys: Sequence[str], how
         return rows.join(F.broadcast(hot_keys), _same_keys(keys), side)
 
     hot_rows = store(by_heat(table.rows, "semi"), "hot-rows")
-    hot = by_heat(facts, "semi").join(broadcast_if_small(hot_rows), keys, how)
+    # So few keys need only a small hash table. Only their values can be too large.
+    fits = hot_rows.bytes <= broadcast_limit(hot_rows.rows.sparkSession)
+    hot = by_heat(facts, "semi").join(F.broadcast(hot_rows.rows) if fits else hot_rows.rows, keys, how)
     return hot.unionByName(by_heat(facts, "anti").join(table.rows, keys, how))
 
 

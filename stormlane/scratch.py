@@ -76,6 +76,10 @@ def short_lived(spark: SparkSession) -> Iterator[None]:
             _scope.reset(token)
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 @dataclass(frozen=True)
 class Stored:
     """A written intermediate result with its measured size."""
@@ -86,8 +90,7 @@ class Stored:
 
     @property
     def fits_broadcast(self) -> bool:
-        limit = self.rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
-        return self.bytes + self.count * _HASH_ENTRY_BYTES <= int(limit)
+        return self.bytes + self.count * _HASH_ENTRY_BYTES <= broadcast_limit(self.rows.sparkSession)
 
     def narrowed(self, rows: DataFrame) -> Stored:
         """A filter or projection of these rows, which the measured size still bounds."""
