@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import functools
 import itertools
 from collections.abc import Callable
 
@@ -12,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stormlane.functions.columns import all_of, finite, named
-from stormlane.functions.geo import Place, great_circle_m, in_space, on_plane, straight_distance, z_order
-from stormlane.operators.ball_tree import BallTree
+from stormlane.functions.geo import Place, great_circle_m, in_space, on_plane, z_order
+from stormlane.operators.ball_tree import BallTree, from_nearest_of
 from stormlane.operators.joins import lookup
 from stormlane.session import send_with_tasks
 
@@ -83,7 +82,7 @@ class NearestSite:
     def _attach_by_tree(self, rows: DataFrame, place: Place, name: str) -> DataFrame:
         probe = [f"_probe{axis}" for axis in _AXES]
         located = rows.withColumns({**dict(zip(probe, in_space(place))), "_all": F.when(on_globe(place), 0)})
-        found = self._tree.closest(located, functools.partial(straight_distance, probe), TIE_M)
+        found = self._tree.closest(located, from_nearest_of([probe], _AXES), TIE_M)
         return found.select(*rows.columns, F.col("_site").alias(name))
 
 

@@ -1,10 +1,14 @@
 """Searches for water near orders, in an hour so busy that the trees are several levels deep."""
 
 import random
+import re
 
 import pytest
 
 from stormlane import queries
+from stormlane.operators.ball_tree import TASK_ROWS_SETTING
+from stormlane.scratch import BROADCAST_BYTES_SETTING
+from stormlane.session import overridden
 from tests.support import CENTRE, assert_same_rows, at, ends, message, sql_result, write_tables
 
 
@@ -42,3 +46,24 @@ def test_search_equals_comparing_all_pairs(spark, busy_hour, name):
 @pytest.mark.parametrize("name", ["flood_exposure", "active_flood_on_route"])
 def test_search_without_broadcasts(spark, as_on_a_cluster, busy_hour, name):
     assert_same_rows(queries.catalog()[name](spark, busy_hour), sql_result(busy_hour, name))
+
+
+@pytest.fixture
+def too_much_water_to_broadcast(spark):
+    with overridden(spark, {BROADCAST_BYTES_SETTING: 5000, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        yield
+
+
+def steps_of(rows, capsys):
+    rows.explain("formatted")
+    return re.findall(r"^\(\d+\) (\w+)", capsys.readouterr().out, re.MULTILINE)
+
+
+def test_trips_are_shuffled_once_however_many_floods_there_are(spark, busy_hour, too_much_water_to_broadcast, capsys):
+    assert steps_of(queries.catalog()["active_flood_on_route"](spark, busy_hour), capsys).count("Exchange") == 1
+
+
+@pytest.mark.parametrize("name", ["flood_exposure", "active_flood_on_route"])
+def test_search_of_an_hour_that_is_split_over_many_tasks(spark, busy_hour, name):
+    with overridden(spark, {TASK_ROWS_SETTING: 100}):
+        assert_same_rows(queries.catalog()[name](spark, busy_hour), sql_result(busy_hour, name))
