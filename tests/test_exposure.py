@@ -4,6 +4,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from stormlane import queries
 from stormlane.operators.ball_tree import TASK_ROWS_SETTING
@@ -67,3 +68,15 @@ def test_trips_are_shuffled_once_however_many_floods_there_are(spark, busy_hour,
 def test_search_of_an_hour_that_is_split_over_many_tasks(spark, busy_hour, name):
     with overridden(spark, {TASK_ROWS_SETTING: 100}):
         assert_same_rows(queries.catalog()[name](spark, busy_hour), sql_result(busy_hour, name))
+
+
+def test_more_orders_make_more_tasks_and_not_larger_ones(spark, tmp_path):
+    orders = [{"order_id": str(n), "created_at": at(5), **ends(CENTRE, CENTRE)} for n in range(3000)]
+    report = {"reported_at": str(at()), "lat": CENTRE[0], "lng": CENTRE[1], "verified": True}
+    folder = write_tables(tmp_path, deliveries=orders, flood_reports=[report])
+    with overridden(spark, {TASK_ROWS_SETTING: 200}):
+        exposed = queries.catalog()["flood_exposure"](spark, folder)
+    placed = exposed.select(F.spark_partition_id().alias("task"), "report_count", "max_depth_cm")
+    by_task = placed.groupBy(*placed.columns).count().collect()
+    assert {(row.report_count, row.max_depth_cm) for row in by_task} == {(1, None)}
+    assert sum(row["count"] for row in by_task) == 3000 and max(row["count"] for row in by_task) < 300
