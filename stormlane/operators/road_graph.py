@@ -6,6 +6,7 @@ hundreds of questions at once on the broadcast map, by one backward search each
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
@@ -14,10 +15,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
+from stormlane.functions.columns import or_default
 from stormlane.operators.components import smallest_connected
 from stormlane.operators.joins import lookup
-from stormlane.scratch import Stored
+from stormlane.operators.together import TASK, answered_in_tasks
+from stormlane.scratch import Stored, store
 from stormlane.session import send_with_tasks, shuffle_partitions
 
 send_with_tasks(__name__)
@@ -28,6 +32,8 @@ MOST_EDGES = 4_000_000
 
 # Questions are searched together until they have this many junctions in all.
 _CELLS_AT_ONCE = 250_000
+_ROUTES_PER_TASK = 500_000
+_TRIPS_AT_ONCE = 2500
 
 
 class Objective(NamedTuple):
@@ -81,11 +87,46 @@ class RoadGraph:
         if flooded is not None:
             questions = lookup(questions, _water_by_scenario(flooded), ["scenario"])
         questions = questions.withColumn("map", F.lit(0) if flooded is None else F.xxhash64("water"))
-        costs = [f"{name}_{part} double" for name in objectives for part in ("first", "second")]
-        columns = [*(f"{name} long" for name in (*TRIP, "shortest_m")), *costs, *(["path array<long>"] if path else [])]
+        columns = [*(f"{name} long" for name in TRIP), *_route_fields(objectives, path)]
         in_order = self._spread(questions, "target", "map").sortWithinPartitions("target", "map")
         return in_order.mapInArrow(search, ", ".join(columns))
 
+    def with_routes(
+        self, trips: DataFrame, flooded: DataFrame, objectives: Mapping[str, Objective], path: str | None = None
+    ) -> DataFrame:
+        """To every row with a ``source``, a ``target`` and a list of ``scenarios``, add the list of their ``routes``.
+
+        An entry has what the method ``routes`` finds, all null without a route. The rows themselves go to the task
+        that searches their target, so no route is shuffled or joined. ``trips`` is read several times.
+        """
+        edges, slots = self._edges, self.junction_count + 1
+
+        def search(known: tuple[_Map, pa.RecordBatch], batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+            roads, water = known
+            for start in range(0, len(batch), _TRIPS_AT_ONCE):
+                some = batch[start : start + _TRIPS_AT_ONCE]
+                yield some.append_column("routes", roads.routes_by_scenario(some, water, objectives, path))
+
+        demand = store(trips.groupBy("target").agg(F.sum(F.array_size("scenarios")).alias("_routes")), "demand")
+        total = demand.rows.agg(F.sum("_routes")).first()[0] or 1
+        tasks = max(math.ceil(total / _ROUTES_PER_TASK), self._spark.sparkContext.defaultParallelism)
+        # Only a target that would fill much of a task is split, since each part repeats its searches.
+        parts, draw = F.floor(F.col("_routes") / (total / tasks / 4)) + 1, F.xxhash64(*trips.columns)
+        task = F.pmod(F.xxhash64("target", F.coalesce(F.pmod(draw, parts), draw)), F.lit(tasks))
+        dealt = lookup(trips, demand, ["target"]).select(*trips.columns, task.alias(TASK))
+        needed = dealt.select(TASK, F.explode("scenarios").alias("scenario")).distinct()
+        waters = _water_by_scenario(flooded).withColumn("map", F.xxhash64("water"))
+        route = StructType.fromDDL(", ".join(_route_fields(objectives, path)))
+        return answered_in_tasks(
+            dealt,
+            lookup(needed, waters, ["scenario"], "inner"),
+            tasks,
+            [or_default("target", 0), F.array_max("scenarios")],
+            lambda water: (_Map(edges.value, slots), water),
+            search,
+            StructType(list(trips.schema)).add("routes", ArrayType(route)),
+        )
+
     def cut_off(self, flooded: DataFrame) -> DataFrame:
         """Per ``scenario``, each dry ``junction`` outside the largest connected dry area, with its own ``area``.
 
@@ -106,6 +147,11 @@ class RoadGraph:
         return questions.repartition(shuffle_partitions(self._spark), F.xxhash64(*keys))
 
 
+def _route_fields(objectives: Mapping[str, Objective], path: str | None) -> list[str]:
+    costs = [f"{name}_{part} double" for name in objectives for part in ("first", "second")]
+    return ["shortest_m long", *costs, *(["path array<long>"] if path else [])]
+
+
 def _water_by_scenario(flooded: DataFrame) -> DataFrame:
     level = F.col("level") if "level" in flooded.columns else F.lit(1.0).alias("level")
     return flooded.groupBy("scenario").agg(F.sort_array(F.collect_list(F.struct("junction", level))).alias("water"))
@@ -119,8 +165,39 @@ class _Map:
         self.tails, self.heads, self.metres = (edges[name].to_numpy() for name in ("tail", "head", "metres"))
         self.segments = edges["segment_id"].combine_chunks()
         self.first_incoming = np.searchsorted(self.heads, np.arange(slots + 1))
+        self.incoming, self.head_to_tail = np.diff(self.first_incoming), self.tails - self.heads
         self.slots = slots
 
+    def routes_by_scenario(
+        self, trips: pa.RecordBatch, water: pa.RecordBatch, objectives: Mapping[str, Objective], path: str | None
+    ) -> pa.ListArray:
+        """Each trip's route in each of its ``scenarios``. Equal water and target make one question."""
+        trip, scenarios = pc.list_parent_indices(trips["scenarios"]).to_numpy(), trips["scenarios"].flatten()
+        # There is no junction 0, so nothing leads to or from a missing end.
+        source, target = (trips[end].fill_null(0).cast(pa.int64()).to_numpy()[trip] for end in ("source", "target"))
+        first_equal, dry = pc.index_in(water["map"], water["map"]), len(water)
+        flood = first_equal.take(pc.index_in(scenarios, water["scenario"])).fill_null(dry).to_numpy()
+        questions, question = np.unique(target * (dry + 1) + flood, return_inverse=True)
+        asked, of_entry = np.unique(question * self.slots + source, return_inverse=True)
+        targets, floods = np.divmod(questions, dry + 1)
+        columns = {
+            "scenario": np.arange(len(questions)),
+            "target": targets,
+            "sources": _lists(asked // self.slots, len(questions), pa.array(asked % self.slots)),
+            "map": floods,
+        }
+        table, size, answers = pa.record_batch(columns), max(1, _CELLS_AT_ONCE // self.slots), []
+        for start in range(0, max(len(table), 1), size):
+            some = floods[start : start + size]
+            their_water = water["water"].take(pa.array(some, mask=some == dry))
+            part = table[start : start + size].append_column("water", their_water)
+            answers.append(self.answer(part, objectives, path))
+        found, place = pa.concat_batches(answers), np.full(len(asked), -1)
+        answered = found["scenario"].to_numpy() * self.slots + found["source"].to_numpy()
+        place[np.searchsorted(asked, answered)] = np.arange(len(found))
+        chosen = pa.array(place[of_entry], mask=(place[of_entry] < 0) | (target == 0))
+        return _lists(trip, len(trips), found.drop_columns(list(TRIP)).take(chosen).to_struct_array())
+
     def answer(
         self, questions: pa.RecordBatch, objectives: Mapping[str, Objective], path: str | None
     ) -> pa.RecordBatch:
@@ -138,7 +215,7 @@ class _Map:
             trip, edge = self._trace(via, cells)
         if objectives:
             # Scenarios with the same water lie side by side, and share a search.
-            is_first = np.append(True, (np.diff(target) != 0) | (np.diff(questions["map"]) != 0))
+            is_first = np.append(True, (np.diff(target) != 0) | (np.diff(questions["map"]) != 0))[: len(target)]
             search, levels = np.cumsum(is_first)[asked] - 1, self._levels(questions["water"].filter(is_first))
             on_route = levels[search[trip], self.tails[edge]] + levels[search[trip], self.heads[edge]]
             is_wet = np.bincount(trip[on_route > 0], minlength=len(asked)) > 0
@@ -180,21 +257,30 @@ class _Map:
         via = np.full(len(costs), -1)
         frontier = np.arange(len(targets)) * self.slots + targets
         costs[frontier] = 0
+        search = sources // self.slots
         while len(frontier):
-            first, end = self.first_incoming[frontier % self.slots], self.first_incoming[frontier % self.slots + 1]
-            head = np.repeat(frontier, end - first)
-            edge = np.arange(len(head)) + np.repeat(end - np.cumsum(end - first), end - first)
-            tail = head - self.heads[edge] + self.tails[edge]
+            junction = frontier - frontier // self.slots * self.slots
+            degree = self.incoming[junction]
+            origin = np.repeat(np.arange(len(frontier)), degree)
+            edge = np.arange(len(origin)) + (self.first_incoming[junction + 1] - np.cumsum(degree))[origin]
+            tail, so_far = frontier[origin] + self.head_to_tail[edge], costs[frontier][origin]
+            # Most edges lead back to cells that are cheaper already, and need not be priced.
+            hopeful = np.flatnonzero(so_far < costs[tail])
+            edge, tail = edge[hopeful], tail[hopeful]
+            head = tail - self.head_to_tail[edge]
             rate = 1.0 if levels is None else by.dry + np.maximum(levels[tail], levels[head]) * by.wet
-            offers = costs[head] + self.metres[edge] * rate
-            better = rivals = np.flatnonzero(offers < costs[tail])
-            while len(rivals):
-                costs[tail[rivals]], via[tail[rivals]] = offers[rivals], edge[rivals]
-                rivals = rivals[offers[rivals] < costs[tail[rivals]]]
-            frontier = tail[better][via[tail[better]] == edge[better]]
+            offers = so_far[hopeful] + self.metres[edge] * rate
+            better = np.flatnonzero(offers < costs[tail])
+            tail, edge, offers = tail[better], edge[better], offers[better]
+            cells, edges = tail, edge
+            while len(cells):
+                costs[cells], via[cells] = offers, edges
+                rivals = np.flatnonzero(offers < costs[cells])
+                cells, edges, offers = cells[rivals], edges[rivals], offers[rivals]
+            frontier = tail[via[tail] == edge]
             dearest = np.zeros(len(targets))
-            np.maximum.at(dearest, sources // self.slots, costs[sources].real)
-            frontier = frontier[costs[frontier].real <= dearest[frontier // self.slots]]
+            np.maximum.at(dearest, search, costs.real[sources])
+            frontier = frontier[costs.real[frontier] <= dearest[frontier // self.slots]]
         return costs[sources], via
 
     def _trace(self, via: np.ndarray, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -210,5 +296,10 @@ class _Map:
         values = self.segments.take(edge)
         if kind == "junctions":
             trip, values = np.append(np.arange(len(source)), trip), pa.array(np.append(source, self.heads[edge]))
-        offsets = np.append(0, np.cumsum(np.bincount(trip, minlength=len(source))))
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), values.take(np.argsort(trip, kind="stable")))
+        return _lists(trip, len(source), values.take(np.argsort(trip, kind="stable")))
+
+
+def _lists(owners: np.ndarray, count: int, values: pa.Array) -> pa.ListArray:
+    """Cut the values into ``count`` lists, each as long as its place is frequent among the ``owners``."""
+    offsets = np.append(0, np.cumsum(np.bincount(owners, minlength=count)))
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), values)

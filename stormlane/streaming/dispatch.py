@@ -3,23 +3,25 @@
 The conditions of a ten-minute slot are the rain and the water seen in it and in the slot before. An order is advised
 in its own slot, and reviewed in every slot of its promised time in which the conditions change. A review that
 changes the advice is published as the next revision. The customer's price is set once and never changes.
+
+An order stays one row, with its reviews in a list that is no longer than its promise has slots. So only orders are
+joined and shuffled, never their reviews or routes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stormlane.functions.columns import flag, named, or_default, positive
-from stormlane.functions.conditions import HEAVY_RAIN_MM, IMPASSABLE_DEPTH_CM, is_wet
+from stormlane.functions.columns import any_of, flag, named, or_default, positive, with_costly
+from stormlane.functions.conditions import HEAVY_RAIN_MM, IMPASSABLE_DEPTH_CM
 from stormlane.functions.delivery import PROMISED_MIN, RAIN_INCENTIVE_MULTIPLIER, promised_minutes
 from stormlane.functions.geo import CITY, REPORT, both_ends_in, great_circle_m
 from stormlane.functions.times import MICROS_PER_MINUTE, MINUTE, epoch_micros, from_epoch, micros, period_number
 from stormlane.models.eta import EtaModels
 from stormlane.operators.joins import lookup
 from stormlane.operators.nearby import within
-from stormlane.operators.road_graph import DRIEST, TRIP
-from stormlane.operators.versions import newest_per_key
+from stormlane.operators.road_graph import DRIEST
 from stormlane.plans.exposure import NEAR_END_M
 from stormlane.plans.roads import DRY, JUNCTION, JUNCTION_RADIUS_M, RoadMap
 from stormlane.scratch import Stored, store
@@ -28,7 +30,7 @@ from stormlane.sources.formats import write_parquet
 from stormlane.sources.schemas import ddl, field_names
 from stormlane.sources.tables import KeyedTable
 from stormlane.sources.topics import Topic, as_json, as_messages
-from stormlane.streaming.eta import with_quotes
+from stormlane.streaming.eta import adaptive_quote, dry_quote, with_local_hour
 from stormlane.streaming.matching import SLOT
 from stormlane.streaming.orders import ENDS, ORDER_FIELDS, Surroundings, add_surroundings, once
 from stormlane.streaming.pricing import with_prices
@@ -49,6 +51,8 @@ _FOR_REVIEWS = {
     "base_fee_vnd": "bigint",
 }
 _OF_ORDER = ("order_id", "order_time", "service_type", "price_vnd", *_FOR_REVIEWS)
+# A review is a revision if it changes any of these.
+_CONTENT = ("eta_min", "driver_bonus_vnd", "route_flooded_m", "route_junctions")
 _OPEN_SLOTS = max(PROMISED_MIN.values()) * MINUTE // SLOT
 
 
@@ -81,64 +85,118 @@ def _water(sightings: DataFrame, roads: RoadMap) -> DataFrame:
     return around.agg(now.alias("now"), (now != before).alias("changed")).select("slot", "junction", "now.*", "changed")
 
 
-def _reviews(new: DataFrame, standing: DataFrame, rain: Stored, water: Stored) -> DataFrame:
-    """The new orders in their own ``slot``, and all open orders in each later one whose conditions have changed."""
-    own_slot, slot = period_number("order_time", SLOT), F.col("slot")
-    changed = rain.rows.where("changed").select("slot").union(water.rows.where("changed").select("slot")).distinct()
-    concerned = changed.withColumn("own_slot", F.explode(F.sequence(slot - _OPEN_SLOTS, slot - 1)))
-    later = lookup(new.union(standing).withColumn("own_slot", own_slot), concerned, ["own_slot"], "inner")
-    is_open = slot * micros(SLOT) < epoch_micros("order_time") + promised_minutes().cast("long") * MICROS_PER_MINUTE
-    first = new.select("*", own_slot.alias("slot"), F.col("order_time").alias("advised_at"))
-    return first.union(later.where(is_open).select(*new.columns, slot, _start_of(slot + 1)))
-
-
-def _in_conditions(reviews: DataFrame, rain: Stored, water: Stored, roads: RoadMap) -> DataFrame:
-    """Add the slot's rain, the deepest water around either end, and the route through the least water."""
-    flooded = water.narrowed(water.rows.where("flooded").select(F.col("slot").alias("scenario"), "junction"))
-    scenarios = flooded.narrowed(flooded.rows.select(F.col("scenario").alias("slot"), "scenario").distinct())
-    reviews = lookup(reviews, scenarios, ["slot"]).withColumn("scenario", or_default("scenario", DRY))
-    routes = roads.graph.routes(reviews, flooded.rows, {"safe": DRIEST}, path="junctions").select(
-        *TRIP,
-        "shortest_m",
-        F.col("safe_second").cast("long").alias("route_m"),
-        F.col("safe_first").cast("long").alias("route_flooded_m"),
-        F.col("path").alias("route_junctions"),
+def _outlooks(rain: Stored, water: Stored) -> DataFrame:
+    """Per ``own_slot`` of an order, its ``own`` conditions and those of the ``later`` slots in which they change."""
+    slot, own_slot = F.col("slot"), F.col("own_slot")
+    slots = (
+        rain.rows.unionByName(water.rows.select("slot", "flooded", "changed"), allowMissingColumns=True)
+        .groupBy("slot")
+        .agg(*(F.max(name).alias(name) for name in ("prcp_mm", "flooded", "changed")))
+    )
+    conditions = F.struct("slot", "prcp_mm", "flooded")
+    earliest = F.when(F.col("changed"), slot - _OPEN_SLOTS).otherwise(slot)
+    return (
+        slots.withColumn("own_slot", F.explode(F.sequence(earliest, slot)))
+        .groupBy("own_slot")
+        .agg(
+            F.max(F.when(slot == own_slot, conditions)).alias("own"),
+            F.sort_array(F.collect_list(F.when(slot > own_slot, conditions))).alias("later"),
+        )
     )
-    reviews = lookup(lookup(reviews, routes, TRIP), rain.narrowed(rain.rows.drop("changed")), ["slot"])
+
+
+def _span_start(slot: Column) -> Column:
+    return slot - F.pmod(slot, F.lit(_OPEN_SLOTS))
+
+
+def _depths(water: Stored) -> DataFrame:
+    """Per ``junction``, its ``depths`` slot by slot from ``span`` on, for as long as that span's orders are open."""
+    slot, span = F.col("slot"), F.col("span")
+    spans = F.explode(F.array(_span_start(slot), _span_start(slot) - _OPEN_SLOTS))
+    by_slot = F.map_from_entries(F.collect_list(F.struct("slot", "depth_cm"))).alias("by_slot")
+    wet = water.rows.where(F.col("depth_cm").isNotNull()).withColumn("span", spans).groupBy("span", "junction")
+    depths = F.transform(F.sequence(span, span + 2 * _OPEN_SLOTS - 1), lambda one: F.try_element_at("by_slot", one))
+    return wet.agg(by_slot).select("span", "junction", depths.alias("depths"))
+
+
+def _with_reviews(new: DataFrame, standing: DataFrame, outlooks: Stored, depths: Stored) -> DataFrame:
+    """The orders that have ``reviews``: a new one in its own slot, and any in each later one whose conditions changed.
+
+    A review has the slot's rain and the deepest water around either end; ``scenarios`` name the flooded maps.
+    """
+    own_slot = F.col("own_slot")
+    advised = standing.select(*_OF_ORDER, "revision", F.struct(*_CONTENT).alias("standing"))
+    orders = new.unionByName(advised, allowMissingColumns=True)
+    located = orders.withColumn("own_slot", period_number("order_time", SLOT)).withColumn("span", _span_start(own_slot))
     for end in ("source", "target"):
-        depths = water.rows.select("slot", F.col("junction").alias(end), F.col("depth_cm").alias(f"{end}_depth"))
-        reviews = lookup(reviews, water.narrowed(depths), ["slot", end])
-    return reviews.withColumn("max_depth_cm", F.greatest("source_depth", "target_depth"))
+        located = lookup(located, depths.narrowed(depths.rows.toDF("span", end, f"{end}_depths")), ["span", end])
+
+    def review(slot: Column, advised_at: Column, conditions: Column) -> Column:
+        at_ends = (F.get(f"{end}_depths", (slot - F.col("span")).cast("int")) for end in ("source", "target"))
+        scenario = F.when(conditions["flooded"], slot).otherwise(DRY)
+        fields = {"advised_at": advised_at, "prcp_mm": conditions["prcp_mm"], "max_depth_cm": F.greatest(*at_ends)}
+        return F.struct(*named({**fields, "scenario": scenario}))
+
+    due = epoch_micros("order_time") + promised_minutes().cast("long") * MICROS_PER_MINUTE
+    while_open = F.filter("later", lambda one: one["slot"] * micros(SLOT) < F.col("due"))
+    later = F.transform(while_open, lambda one: review(one["slot"], _start_of(one["slot"] + 1), one))
+    first = F.when(F.col("revision").isNull(), F.array(review(own_slot, F.col("order_time"), F.col("own"))))
+    reviews = F.concat(*(F.coalesce(part, F.array()) for part in (first, later)))
+    reviewed = with_costly(lookup(with_costly(located, due=due), outlooks, ["own_slot"]), reviews=reviews)
+    listed = reviewed.select(*orders.columns, "reviews", F.col("reviews.scenario").alias("scenarios"))
+    return listed.where(F.array_size("reviews") > 0)
 
 
-def _advice(reviews: DataFrame, models: EtaModels) -> DataFrame:
-    """A detour lengthens the order's distance in proportion.
+def _with_advice(routed: DataFrame, models: EtaModels) -> DataFrame:
+    """Add the ``advice`` of each review. A detour lengthens the order's distance in proportion.
 
     The bonus keeps the trip's pay per minute at its dry level, and in heavy rain is at least the rain incentive.
     """
-    stretch = or_default(F.col("route_m") / positive("shortest_m"), 1.0)
-    quoted = with_quotes(reviews.withColumn("at", F.col("order_time")), models, F.col("distance_km") * stretch)
-    for_time = F.col("adaptive_eta_min") / positive("original_eta_min") - 1
-    bonus = F.col("base_fee_vnd") * F.greatest(for_time, flag(is_wet()) * (RAIN_INCENTIVE_MULTIPLIER - 1))
-    return quoted.withColumns(
-        {"eta_min": F.round("adaptive_eta_min", 1), "driver_bonus_vnd": F.round(bonus).try_cast("long")}
-    )
 
+    def minutes(review: Column, route: Column) -> Column:
+        stretch = or_default(route["safe_second"] / positive(route["shortest_m"]), 1.0)
+        return adaptive_quote(models, review["max_depth_cm"], F.col("distance_km") * stretch)
 
-def revisions(advice: DataFrame, standing: DataFrame) -> DataFrame:
-    """The reviews that change an order's advice, numbered on from its ``standing`` one."""
-    # An order has a row per review, so this window holds no more rows than its promise has slots.
-    history = Window.partitionBy("order_time", "order_id").orderBy("advised_at")
-    content = F.struct("eta_min", "driver_bonus_vnd", "route_junctions", "route_flooded_m")
-    is_review = F.col("revision").isNull()
-    reviews = advice.withColumn("revision", F.lit(None).cast("int")).select(*standing.columns)
-    return (
-        standing.union(reviews)
-        .withColumn("changes", is_review & ~content.eqNullSafe(F.lag(content).over(history)))
-        .withColumn("revision", F.sum(F.coalesce("revision", flag(F.col("changes")))).over(history).cast("int"))
-        .where("changes")
-        .drop("changes")
-    )
+    def advice(quote: Column, place: Column) -> Column:
+        review, route = F.get("reviews", place), F.get("routes", place)
+        for_rain = flag(review["prcp_mm"] > HEAVY_RAIN_MM) * (RAIN_INCENTIVE_MULTIPLIER - 1)
+        bonus = F.col("base_fee_vnd") * F.greatest(quote / positive("original_eta_min") - 1, for_rain)
+        fields = {
+            **{name: review[name] for name in ("advised_at", "prcp_mm", "max_depth_cm")},
+            "eta_min": F.round(quote, 1),
+            "driver_bonus_vnd": F.round(bonus).try_cast("long"),
+            "shortest_m": route["shortest_m"],
+            "route_m": route["safe_second"].cast("long"),
+            "route_flooded_m": route["safe_first"].cast("long"),
+            "route_junctions": route["path"],
+        }
+        return F.struct(*named(fields))
+
+    quoted = with_local_hour(routed, "order_time").withColumn("original_eta_min", dry_quote(models))
+    return quoted.withColumn("advice", F.transform(F.zip_with("reviews", "routes", minutes), advice))
+
+
+def revisions(advised: DataFrame) -> DataFrame:
+    """Each order with the ``changes`` among its ``advice``, and the number of the ``revision`` before these."""
+
+    def is_change(advice: Column, place: Column) -> Column:
+        def differs_from(before: Column) -> Column:
+            return before.isNull() | any_of(~advice[name].eqNullSafe(before[name]) for name in _CONTENT)
+
+        return F.when(place == 0, differs_from(F.col("standing"))).otherwise(differs_from(F.get("advice", place - 1)))
+
+    numbered = {"revision": or_default("revision", 0), "changes": F.filter("advice", is_change)}
+    return advised.select(*_OF_ORDER, *named(numbered))
+
+
+def _every_revision(revised: DataFrame) -> DataFrame:
+    each = revised.select(*_OF_ORDER, "revision", F.posexplode("changes").alias("place", "change"))
+    return each.select(*_OF_ORDER, (F.col("revision") + F.col("place") + 1).alias("revision"), "change.*")
+
+
+def _last_revision(revised: DataFrame) -> DataFrame:
+    number = F.col("revision") + F.array_size("changes")
+    return revised.select(*_OF_ORDER, number.alias("revision"), F.inline(F.slice("changes", -1, 1)))
 
 
 def add_dispatch_advice(
@@ -177,12 +235,17 @@ def add_dispatch_advice(
         slots = batch.orders.select("slot").union(rain.rows.select("slot")).union(water.rows.select("slot"))
         oldest_open = _start_of(F.lit(slots.agg(F.min("slot")).first()[0] - _OPEN_SLOTS))
         standing = current.read().where(F.col("order_time") >= oldest_open)
-        reviews = _in_conditions(_reviews(new, standing.select(*_OF_ORDER), rain, water), rain, water, roads)
-        revised = store(revisions(_advice(reviews, models), standing), "revisions").rows
-        messages = revised.withColumn("msg_id", F.xxhash64("order_id", "revision"))
+        conditions = concurrently(
+            service.spark, lambda: store(_outlooks(rain, water), "outlooks"), lambda: store(_depths(water), "depths")
+        )
+        reviewed = store(_with_reviews(new, standing, *conditions), "reviews").rows
+        flooded = water.rows.where("flooded").select(F.col("slot").alias("scenario"), "junction")
+        routed = roads.graph.with_routes(reviewed, flooded, {"safe": DRIEST}, path="junctions")
+        revised = store(revisions(_with_advice(routed, models)), "revisions").rows
+        messages = _every_revision(revised).withColumn("msg_id", F.xxhash64("order_id", "revision"))
         # The table is written last: until it has the label, a second run computes the same revisions.
         topic.publish(as_messages(messages, as_json(*field_names(ADVICE_SCHEMA)), received_at="advised_at"), label)
-        current.upsert(newest_per_key(revised, current.key, current.newest_by), label)
+        current.upsert(_last_revision(revised), label)
 
     orders = once(first_orders, (*ORDER_FIELDS, *ENDS))
     add_surroundings(service, "advice", handle, orders, weather, water_levels, lingering=2 * SLOT)

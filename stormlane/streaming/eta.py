@@ -107,16 +107,29 @@ def add_arrival_times(
     return table
 
 
+def dry_quote(models: EtaModels) -> Column:
+    """The minutes of an order ``with_local_hour`` when no water is near."""
+    return models.predict(F.lit(NORMAL), live_inputs())
+
+
+def adaptive_quote(models: EtaModels, depth_cm: Column, km: Column | None = None) -> Column:
+    """Like ``dry_quote``, but over ``km`` if given, and by the flood model if water is near."""
+    in_flood = models.predict(F.lit(FLOOD), live_inputs(km, depth_cm))
+    return F.when(_is_flood_quote(models, depth_cm), in_flood).otherwise(models.predict(F.lit(NORMAL), live_inputs(km)))
+
+
+def _is_flood_quote(models: EtaModels, depth_cm: Column) -> Column:
+    return depth_cm.isNotNull() & models.is_trained(F.lit(FLOOD))
+
+
 def with_quotes(orders: DataFrame, models: EtaModels, km: Column | None = None) -> DataFrame:
     """Add the dry quote, and the adaptive one: over ``km`` if given, and by the flood model if water is near."""
     depth = F.col("max_depth_cm")
-    in_flood = depth.isNotNull() & models.is_trained(F.lit(FLOOD))
-    chosen = with_local_hour(orders, "at").withColumn("model_segment", F.when(in_flood, FLOOD).otherwise(NORMAL))
-    counted_depth = or_default(F.when(F.col("model_segment") == FLOOD, depth), 0.0)
-    quoted = chosen.withColumns(
+    quoted = with_local_hour(orders, "at").withColumns(
         {
-            "original_eta_min": models.predict(F.lit(NORMAL), live_inputs()),
-            "adaptive_eta_min": models.predict(F.col("model_segment"), live_inputs(km, counted_depth)),
+            "model_segment": F.when(_is_flood_quote(models, depth), FLOOD).otherwise(NORMAL),
+            "original_eta_min": dry_quote(models),
+            "adaptive_eta_min": adaptive_quote(models, depth, km),
         }
     )
     return quoted.withColumn("eta_change_min", eta_change("adaptive_eta_min", "original_eta_min"))
