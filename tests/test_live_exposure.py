@@ -4,11 +4,12 @@ import re
 
 import pytest
 
+from stormlane.models.eta import EtaModels
 from stormlane.queries import replays
 from stormlane.scratch import BROADCAST_BYTES_SETTING
 from stormlane.session import overridden
 from stormlane.streaming.orders import Surroundings
-from tests.support import CENTRE, at, ends, message, rows_of, write_tables
+from tests.support import CENTRE, PLAIN_MODELS, at, ends, message, rows_of, write_tables
 
 
 @pytest.fixture
@@ -43,3 +44,12 @@ def test_proximity_shuffles_orders_and_sightings_once(in_a_storm):
     orders, shuffles = in_a_storm(replays.order_flood_proximity_stream)
     assert {name: row["sighting_count"] for name, row in orders.items()} == {"wet": 300, "dry": 0}
     assert shuffles == [1]
+
+
+def test_quotes_shuffle_orders_and_sightings_once(in_a_storm, monkeypatch):
+    monkeypatch.setattr(replays, "saved_eta_models", lambda *_: "")
+    monkeypatch.setattr(EtaModels, "load", lambda *_: PLAIN_MODELS)
+    quotes, shuffles = in_a_storm(replays.flood_aware_eta_stream)
+    shown = {name: (row["max_depth_cm"], row["adaptive_eta_min"]) for name, row in quotes.items()}
+    assert shown == {"wet": (300, 50), "dry": (None, 50)}
+    assert shuffles == [1]
