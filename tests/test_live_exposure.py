@@ -53,3 +53,9 @@ def test_quotes_shuffle_orders_and_sightings_once(in_a_storm, monkeypatch):
     shown = {name: (row["max_depth_cm"], row["adaptive_eta_min"]) for name, row in quotes.items()}
     assert shown == {"wet": (300, 50), "dry": (None, 50)}
     assert shuffles == [1]
+
+
+def test_alerts_shuffle_orders_and_sightings_once(in_a_storm):
+    alerts, shuffles = in_a_storm(replays.risk_alerts_stream)
+    assert {name: (row["reason"], row["max_depth_cm"]) for name, row in alerts.items()} == {"wet": ("flood", 300)}
+    assert shuffles == [1]
