@@ -1,7 +1,10 @@
 """Live orders amid more sightings than fit a broadcast. The messages are made up for the tests."""
 
+import functools
 import re
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from stormlane.models.eta import EtaModels
@@ -9,6 +12,7 @@ from stormlane.queries import replays
 from stormlane.scratch import BROADCAST_BYTES_SETTING
 from stormlane.session import overridden
 from stormlane.streaming.orders import Surroundings
+from stormlane.streaming.replay import Replay
 from tests.support import CENTRE, PLAIN_MODELS, at, ends, message, rows_of, write_tables
 
 
@@ -59,3 +63,35 @@ def test_alerts_shuffle_orders_and_sightings_once(in_a_storm):
     alerts, shuffles = in_a_storm(replays.risk_alerts_stream)
     assert {name: (row["reason"], row["max_depth_cm"]) for name, row in alerts.items()} == {"wet": ("flood", 300)}
     assert shuffles == [1]
+
+
+@pytest.fixture
+def in_two_portions(in_a_storm, monkeypatch, capsys):
+    """Runs a service; returns its rows, how often a message is on disk, and what a search adds to shuffled orders."""
+    with_water, play, added, written = Surroundings.with_water, Replay.play, set(), []
+
+    def watched_search(batch, rows):
+        matched = with_water(batch, rows)
+        matched.explain("formatted")
+        (shuffled,) = re.findall(r"^\(\d+\) Exchange\nInput (.*)", capsys.readouterr().out, re.MULTILINE)
+        added.update(set(re.findall(r"\b([a-z]\w*)#", shuffled)) - set(rows.columns))
+        return matched
+
+    def watched_play(replay):
+        play(replay)
+        files = Path(replay.service.folder.path).parent.glob("**/*_messages/**/*.parquet")
+        written.extend(len(pq.ParquetFile(file).read()["msg_id"].drop_null()) for file in files)
+
+    def run(service):
+        rows, _ = in_a_storm(functools.partial(service, portions=2))
+        return rows, sum(written) / 302, added
+
+    monkeypatch.setattr(Surroundings, "with_water", watched_search)
+    monkeypatch.setattr(Replay, "play", watched_play)
+    return run
+
+
+def test_proximity_moves_no_copies_of_messages_or_places(in_two_portions):
+    orders, copies, added = in_two_portions(replays.order_flood_proximity_stream)
+    assert {name: row["sighting_count"] for name, row in orders.items()} == {"wet": 300, "dry": 0}
+    assert (copies, added) == (1, set())
