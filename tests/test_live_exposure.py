@@ -95,3 +95,11 @@ def test_proximity_moves_no_copies_of_messages_or_places(in_two_portions):
     orders, copies, added = in_two_portions(replays.order_flood_proximity_stream)
     assert {name: row["sighting_count"] for name, row in orders.items()} == {"wet": 300, "dry": 0}
     assert (copies, added) == (1, set())
+
+
+def test_quotes_move_no_copies_of_messages_or_places(in_two_portions, monkeypatch):
+    monkeypatch.setattr(replays, "saved_eta_models", lambda *_: "")
+    monkeypatch.setattr(EtaModels, "load", lambda *_: PLAIN_MODELS)
+    quotes, copies, added = in_two_portions(replays.flood_aware_eta_stream)
+    assert {name: row["max_depth_cm"] for name, row in quotes.items()} == {"wet": 300, "dry": None}
+    assert (copies, added) == (1, set())
