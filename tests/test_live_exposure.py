@@ -79,7 +79,8 @@ def in_two_portions(in_a_storm, monkeypatch, capsys):
 
     def watched_play(replay):
         play(replay)
-        files = Path(replay.service.folder.path).parent.glob("**/*_messages/**/*.parquet")
+        folder = Path(replay.service.folder.path).parent
+        files = [file for feed in replay.service.inbox.feeds for file in folder.glob(f"**/{feed}/**/*.parquet")]
         written.extend(len(pq.ParquetFile(file).read()["msg_id"].drop_null()) for file in files)
 
     def run(service):
@@ -103,3 +104,9 @@ def test_quotes_move_no_copies_of_messages_or_places(in_two_portions, monkeypatc
     quotes, copies, added = in_two_portions(replays.flood_aware_eta_stream)
     assert {name: row["max_depth_cm"] for name, row in quotes.items()} == {"wet": 300, "dry": None}
     assert (copies, added) == (1, set())
+
+
+def test_alerts_move_no_copies_of_messages_or_places(in_two_portions):
+    alerts, copies, added = in_two_portions(replays.risk_alerts_stream)
+    assert {name: (row["reason"], row["max_depth_cm"]) for name, row in alerts.items()} == {"wet": ("flood", 300)}
+    assert (copies, added) == (1, set())
