@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame
 
 from stormlane.plans import cleaning, features, floods, market, quality
-from stormlane.scratch import store
+from stormlane.scratch import Stored, store
 from stormlane.session import concurrently
 from stormlane.sources.formats import RawFolder, counted, write_csv
 from stormlane.sources.schemas import FLOOD_POINTS
@@ -98,6 +98,16 @@ def set_aside_conflicts(weather: DataFrame, market_rows: DataFrame, out: Warehou
     concurrently(out.spark, lambda: set_aside("weather", weather), lambda: set_aside("market", market_rows))
 
 
+def _check_joins(orders: DataFrame, hours: Stored) -> None:
+    """Fail if the joins lose or multiply orders. One scan of the join key counts them going in and coming out."""
+    going_in, read = counted(orders)
+    count = features.order_features(going_in, hours).count()
+    # Spark may observe an empty stage not at all and a repeated one twice, so in doubt a plain count decides.
+    agreed = count > 0 and count == read.get["rows"]
+    if not agreed and count != (expected := orders.count()):
+        raise RuntimeError(f"The joins turned {expected} orders into {count} rows; {FEATURES} was not written.")
+
+
 def build_features(out: Warehouse) -> DataFrame:
     """Join the four processed tables into the table of order features, and export a sample of it."""
     spark = out.spark
@@ -105,17 +115,14 @@ def build_features(out: Warehouse) -> DataFrame:
         spark, *(lambda name=name: out.read(name) for name in (ORDERS, WEATHER, FLOOD_REPORTS, MARKET))
     )
 
-    hours, expected, _ = concurrently(
+    hours, _ = concurrently(
         spark,
         lambda: store(features.hourly_conditions(weather, reports, market_rows), "hours"),
-        orders.count,
         lambda: set_aside_conflicts(weather, market_rows, out),
     )
-    # Counting the join reads only its key, and comes first so that a failure leaves the earlier table as it is.
-    joined = features.order_features(orders, hours)
-    if (count := joined.count()) != expected:
-        raise RuntimeError(f"The joins turned {expected} orders into {count} rows; {FEATURES} was not written.")
-    table, _ = out.write(FEATURES, joined, by_period=True)
+    # The check comes first so that a failure leaves the earlier table as it is.
+    _check_joins(orders, hours)
+    table, _ = out.write(FEATURES, features.order_features(orders, hours), by_period=True)
     out.export_sample(f"{FEATURES}_sample", table, SAMPLE_SIZE)
     return table
 
