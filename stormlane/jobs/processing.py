@@ -87,11 +87,13 @@ def publish_catalog(raw: RawFolder, out: Warehouse, expected_size: int = CATALOG
     return floods.catalog_counts(catalog)
 
 
-def set_aside_conflicts(weather: DataFrame, market_rows: DataFrame, out: Warehouse) -> None:
+def set_aside_conflicts(
+    weather: DataFrame, market_rows: DataFrame, out: Warehouse, hours: Stored | None = None
+) -> None:
     """Write the weather and market rows that disagree within their hour. Those hours count as missing."""
 
     def set_aside(name: str, feed: DataFrame) -> None:
-        _, count = out.write(f"conflicting_{name}", features.conflicting_rows(feed))
+        _, count = out.write(f"conflicting_{name}", features.conflicting_rows(feed, f"{name}_status", hours))
         if count:
             log.warning("%d %s rows conflict within their hour and were set aside.", count, name)
 
@@ -115,13 +117,11 @@ def build_features(out: Warehouse) -> DataFrame:
         spark, *(lambda name=name: out.read(name) for name in (ORDERS, WEATHER, FLOOD_REPORTS, MARKET))
     )
 
-    hours, _ = concurrently(
-        spark,
-        lambda: store(features.hourly_conditions(weather, reports, market_rows), "hours"),
-        lambda: set_aside_conflicts(weather, market_rows, out),
-    )
+    hours = store(features.hourly_conditions(weather, reports, market_rows), "hours")
     # The check comes first so that a failure leaves the earlier table as it is.
-    _check_joins(orders, hours)
+    concurrently(
+        spark, lambda: _check_joins(orders, hours), lambda: set_aside_conflicts(weather, market_rows, out, hours)
+    )
     table, _ = out.write(FEATURES, features.order_features(orders, hours), by_period=True)
     out.export_sample(f"{FEATURES}_sample", table, SAMPLE_SIZE)
     return table

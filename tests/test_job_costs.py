@@ -2,6 +2,7 @@
 
 import json
 from collections import Counter
+from unittest.mock import Mock
 
 import pytest
 
@@ -79,3 +80,20 @@ def test_joins_that_multiply_orders_fail_the_check(busy, either_size, monkeypatc
     with pytest.raises(RuntimeError, match=f"turned {ORDER_COUNT} orders into"):
         processing.build_features(busy)
     assert busy.read(processing.FEATURES).count() == ORDER_COUNT
+
+
+def test_the_feature_job_settles_each_hourly_feed_once(busy, monkeypatch):
+    monkeypatch.setattr(features, "settled_hours", Mock(wraps=features.settled_hours))
+    processing.build_features(busy)
+    assert features.settled_hours.call_count == 2
+
+
+def test_conflicts_keep_their_repeats_and_leave_out_rows_without_a_time(spark, tmp_path, either_size):
+    readings = [(at(), 1.0), (at(), 1.0), (at(), None), (at(60), 2.0), (at(60), 2.0), (None, 3.0), (None, 4.0)]
+    weather = [{"observed_at": time, "air_temp": degrees} for time, degrees in readings]
+    out = processed(spark, write_tables(tmp_path, weather_hours=weather))
+    processing.build_features(out)
+    set_aside = out.read("conflicting_weather")
+    assert_same_rows(set_aside.select("temp_c"), [{"temp_c": 1.0}, {"temp_c": 1.0}, {"temp_c": None}])
+    assert_same_rows(set_aside, features.conflicting_rows(out.read(processing.WEATHER)))
+    assert out.read("conflicting_market").isEmpty()
