@@ -90,7 +90,9 @@ class Warehouse:
         return stored
 
     def export_sample(self, name: str, rows: DataFrame, size: int) -> None:
-        write_csv(rows.limit(size).coalesce(1), self.csv_path(name))
+        """Overwrite one CSV file with any ``size`` rows of a stored table."""
+        # One task reads file after file and stops at the limit. Limiting first would shuffle that many from each split.
+        write_csv(rows.coalesce(1).limit(size), self.csv_path(name))
 
     def publish_report(
         self, name: str, report: DataFrame, order: Sequence[ColumnOrName], digits: int | Mapping[str, int] = 2

@@ -11,7 +11,7 @@ from stormlane.plans import features
 from stormlane.sources.formats import RawFolder
 from stormlane.sources.warehouse import Warehouse
 from tests.odd_rows import odd_rows
-from tests.support import assert_same_rows, at, sql_result, write_tables
+from tests.support import assert_same_rows, at, csv_rows, sql_result, write_tables
 
 ORDER_COUNT = 24_000
 
@@ -97,3 +97,11 @@ def test_conflicts_keep_their_repeats_and_leave_out_rows_without_a_time(spark, t
     assert_same_rows(set_aside.select("temp_c"), [{"temp_c": 1.0}, {"temp_c": 1.0}, {"temp_c": None}])
     assert_same_rows(set_aside, features.conflicting_rows(out.read(processing.WEATHER)))
     assert out.read("conflicting_market").isEmpty()
+
+
+@pytest.mark.parametrize(("stored", "size", "read"), [(800, 150, 200), (800, 1000, 800), (0, 10, 0)])
+def test_a_sample_opens_only_the_files_that_it_needs(spark, cost_of, stored, size, read):
+    out = Warehouse.temporary(spark)
+    table, _ = out.write("numbers", spark.range(0, stored, numPartitions=8))
+    assert cost_of(out.export_sample, "sample", table, size) == Counter(read=read, shuffled=0)
+    assert len({row["id"] for row in csv_rows(out.csv_path("sample"))}) == min(stored, size)
