batch_run_all: share one scan among a job's delay or income reports

Symptom: Each of the three delay and two income reports scanned the whole feature table for itself.
Evidence: On 750,000 orders these five scans were 3,749,242 of the run's 11,890,748 rows read, and took 5.8 s of task CPU.
Fix: Each job scans the features once into sums and counts (at most 64 rows), and the same report functions finish from those. A report run alone still aggregates the features directly.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 958 -> 598 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 5.48 -> 5.23 GB, longest task 26 -> 14 s, peak JVM execution memory of a task 739 -> 739 MB; at 6 GB of input CPU 3134 -> 2004 s, shuffle 0.29 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 33.11 -> 30.91 GB, longest task 25 -> 16 s, peak JVM execution memory of a task 840 -> 840 MB; with hot keys, at 1 GB of input CPU 649 -> 588 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 5.46 -> 5.22 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 672 -> 672 MB.

@@ -13,8 +13,11 @@ def share(condition: Column) -> Column:
     return F.avg(flag(condition))
 
 
-def percent(condition: Column) -> Column:
-    return 100 * F.count_if(condition) / F.count("*")
+def percent(condition: Column, weight: Column | None = None) -> Column:
+    """The percentage of rows for which the condition holds. With a ``weight``, each row stands for that many."""
+    if weight is None:
+        return 100 * F.count_if(condition) / F.count("*")
+    return 100 * F.sum(flag(condition) * weight) / F.sum(weight)
 
 
 def varies(value: ColumnOrName) -> Column:

@@ -68,19 +68,23 @@ def flood_duration_correlation(features: DataFrame, out: Warehouse) -> DataFrame
     return _publish(out, "flood_duration_correlation", report, "pair_count", digits=3)
 
 
-def _analyse(out: Warehouse, *reports: Report) -> DataFrame:
+def _analyse(out: Warehouse, *reports: Report, subtotals: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Write reports from the stored features and return the first. With ``subtotals``, they share one scan."""
     features = out.read(FEATURES)
+    if subtotals:
+        # These are a few rows however many orders there are. In one partition, they are regrouped without a shuffle.
+        features = store(subtotals(features), "subtotals").rows.coalesce(1)
     return concurrently(out.spark, *(functools.partial(report, features, out) for report in reports))[0]
 
 
 def analyse_delays(out: Warehouse) -> DataFrame:
     """Write the three delay reports from the stored features; return the effect of rain."""
-    return _analyse(out, rain_impact, compound_risk, late_hotspots)
+    return _analyse(out, rain_impact, compound_risk, late_hotspots, subtotals=delay.lateness_subtotals)
 
 
 def analyse_income(out: Warehouse) -> DataFrame:
     """Write the two income reports from the stored features; return the penalty of bad conditions."""
-    return _analyse(out, economic_penalty, pricing_simulation)
+    return _analyse(out, economic_penalty, pricing_simulation, subtotals=income.economic_subtotals)
 
 
 def analyse_routes(out: Warehouse) -> DataFrame:

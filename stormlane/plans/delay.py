@@ -20,6 +20,7 @@ from stormlane.functions.delivery import (
     meets_sla,
 )
 from stormlane.functions.times import month_start
+from stormlane.operators import subtotals
 from stormlane.operators.correlations import pairwise_correlations
 from stormlane.operators.ordered import exact_quantiles
 from stormlane.plans.features import with_conditions
@@ -46,16 +47,23 @@ def _with_known_delay(features: DataFrame) -> DataFrame:
     return features.where(is_fast_service() & F.col("delay_min").isNotNull())
 
 
+def lateness_subtotals(features: DataFrame) -> DataFrame:
+    """A few rows that ``rain_impact``, ``compound_risk`` and ``late_hotspots`` take in place of the features."""
+    fast = features.where(is_fast_service())
+    groups = fast.groupBy("service_type", "rain_level", segment("risk").alias("risk_segment"), "is_late")
+    return subtotals.per_group(groups, "delay_min", "prcp_mm", "traffic_congestion_index", "flood_avg_severity")
+
+
 def rain_impact(features: DataFrame) -> DataFrame:
     """Lateness by service and rain level. An unknown delay counts as not late."""
     return (
         features.where(is_fast_service())
         .groupBy("service_type", "rain_level")
         .agg(
-            F.count("*").alias("total_orders"),
-            F.avg("delay_min").alias("avg_delay_min"),
-            statistics.percent(is_late()).alias("late_rate_percentage"),
-            F.avg("prcp_mm").alias("avg_actual_prcp"),
+            subtotals.count(features).alias("total_orders"),
+            subtotals.mean(features, "delay_min").alias("avg_delay_min"),
+            subtotals.percent(features, is_late()).alias("late_rate_percentage"),
+            subtotals.mean(features, "prcp_mm").alias("avg_actual_prcp"),
         )
     )
 
@@ -63,13 +71,13 @@ def rain_impact(features: DataFrame) -> DataFrame:
 def compound_risk(features: DataFrame) -> DataFrame:
     """The chance of a late delivery under heavy rain, flood, both or neither."""
     return (
-        features.where(is_fast_service())
-        .groupBy(segment("risk").alias("risk_segment"))
+        subtotals.with_key(features.where(is_fast_service()), "risk_segment", segment("risk"))
+        .groupBy("risk_segment")
         .agg(
-            F.count("*").alias("order_volume"),
-            F.avg("delay_min").alias("avg_delay_min"),
-            F.avg("traffic_congestion_index").alias("avg_traffic_index"),
-            statistics.percent(is_late()).alias("late_probability_pct"),
+            subtotals.count(features).alias("order_volume"),
+            subtotals.mean(features, "delay_min").alias("avg_delay_min"),
+            subtotals.mean(features, "traffic_congestion_index").alias("avg_traffic_index"),
+            subtotals.percent(features, is_late()).alias("late_probability_pct"),
         )
     )
 
@@ -80,8 +88,8 @@ def late_hotspots(features: DataFrame) -> DataFrame:
         features.where(is_fast_service() & is_late())
         .groupBy("service_type", "rain_level")
         .agg(
-            F.count("*").alias("late_order_count"),
-            F.avg("flood_avg_severity").alias("avg_flood_severity_at_delivery"),
+            subtotals.count(features).alias("late_order_count"),
+            subtotals.mean(features, "flood_avg_severity").alias("avg_flood_severity_at_delivery"),
         )
     )
 

@@ -16,6 +16,7 @@ from stormlane.functions.columns import flag, or_default, positive, translate
 from stormlane.functions.conditions import is_flooded, is_wet, segment
 from stormlane.functions.delivery import per_minute
 from stormlane.functions.statistics import share
+from stormlane.operators import subtotals
 from stormlane.plans.delay import of_normal_segment
 from stormlane.plans.market import adjusted_fee
 
@@ -30,24 +31,35 @@ BONUS_PERCENTS = tuple(range(10, 101, 10))
 
 
 def _by_economic_segment(features: DataFrame) -> GroupedData:
-    return features.withColumn("context_segment", segment("economic")).groupBy("context_segment")
+    return subtotals.with_key(features, "context_segment", segment("economic")).groupBy("context_segment")
+
+
+def _raised(fee: str, surcharges: Mapping[str, float]) -> Column:
+    return F.col(fee) * translate("context_segment", surcharges, 1.0)
+
+
+def economic_subtotals(features: DataFrame, surcharges: Mapping[str, float] = SURCHARGES, fee: str = FEE) -> DataFrame:
+    """A few rows that ``economic_penalty`` and ``pricing_simulation``, on the same terms, take for the features."""
+    incomes = per_minute(fee), per_minute(_raised(fee, surcharges))
+    groups = _by_economic_segment(features)
+    return subtotals.per_group(groups, "actual_duration_min", "traffic_congestion_index", *incomes)
 
 
 def economic_penalty(features: DataFrame, fee: str = FEE) -> DataFrame:
     """Delivery time and income per minute under rain, flood, both or neither."""
     return _by_economic_segment(features).agg(
-        F.count("*").alias("order_volume"),
-        F.avg("actual_duration_min").alias("avg_time_mins"),
-        F.avg(per_minute(fee)).alias("income_per_min_raw"),
-        F.avg("traffic_congestion_index").alias("avg_traffic"),
+        subtotals.count(features).alias("order_volume"),
+        subtotals.mean(features, "actual_duration_min").alias("avg_time_mins"),
+        subtotals.mean(features, per_minute(fee)).alias("income_per_min_raw"),
+        subtotals.mean(features, "traffic_congestion_index").alias("avg_traffic"),
     )
 
 
 def pricing_simulation(features: DataFrame, surcharges: Mapping[str, float] = SURCHARGES, fee: str = FEE) -> DataFrame:
     """Income per minute before and after the surcharges."""
-    raised = F.col(fee) * translate("context_segment", surcharges, 1.0)
     return _by_economic_segment(features).agg(
-        F.avg(per_minute(fee)).alias("old_income_min"), F.avg(per_minute(raised)).alias("new_income_min")
+        subtotals.mean(features, per_minute(fee)).alias("old_income_min"),
+        subtotals.mean(features, per_minute(_raised(fee, surcharges))).alias("new_income_min"),
     )
 
 

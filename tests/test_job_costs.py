@@ -5,9 +5,10 @@ from collections import Counter
 from unittest.mock import Mock
 
 import pytest
+from pyspark.errors import AnalysisException
 
-from stormlane.jobs import batch, processing
-from stormlane.plans import features
+from stormlane.jobs import batch, processing, reports
+from stormlane.plans import delay, features, income
 from stormlane.sources.formats import RawFolder
 from stormlane.sources.warehouse import Warehouse
 from tests.odd_rows import odd_rows
@@ -105,3 +106,30 @@ def test_a_sample_opens_only_the_files_that_it_needs(spark, cost_of, stored, siz
     table, _ = out.write("numbers", spark.range(0, stored, numPartitions=8))
     assert cost_of(out.export_sample, "sample", table, size) == Counter(read=read, shuffled=0)
     assert len({row["id"] for row in csv_rows(out.csv_path("sample"))}) == min(stored, size)
+
+
+@pytest.mark.parametrize("job", [reports.analyse_delays, reports.analyse_income])
+def test_the_reports_of_a_job_share_one_scan(busy, cost_of, job):
+    assert cost_of(job, busy)["read"] // ORDER_COUNT == 1
+
+
+@pytest.fixture(scope="module")
+def odd_features(spark, tables):
+    return processing.build_features(processed(spark, tables))
+
+
+@pytest.mark.parametrize("kept", ["true", "false", "prcp_mm IS NULL", "delay_min IS NULL", "actual_duration_min <= 0"])
+def test_reports_from_subtotals_equal_those_from_the_features(odd_features, kept):
+    rows = odd_features.where(kept)
+    for report in (delay.rain_impact, delay.compound_risk, delay.late_hotspots):
+        assert_same_rows(report(delay.lateness_subtotals(rows)), report(rows), tolerance=1e-12)
+    for report in (income.economic_penalty, income.pricing_simulation):
+        assert_same_rows(report(income.economic_subtotals(rows)), report(rows), tolerance=1e-12)
+
+
+@pytest.mark.parametrize("terms", [{"surcharges": {"rain_flood": 1.8, "rain_only": 1.3}}, {"fee": "weight"}])
+def test_subtotals_serve_only_the_terms_that_they_were_made_on(odd_features, terms):
+    simulated = income.pricing_simulation(income.economic_subtotals(odd_features, **terms), **terms)
+    assert_same_rows(simulated, income.pricing_simulation(odd_features, **terms))
+    with pytest.raises(AnalysisException):
+        income.pricing_simulation(income.economic_subtotals(odd_features), **terms)
